@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions, evaluated in the JVM."""
+"""Column expressions. All but the trigram fingerprint are built-in Spark functions."""

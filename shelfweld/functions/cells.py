@@ -1,8 +1,4 @@
-"""Cutting one physical line into pieces.
-
-A line holds neither CR nor LF, so the expressions here use those two as markers. That keeps them
-to plain regular-expression passes, which stay inside whole-stage code generation.
-"""
+"""Cutting one physical line, which holds no line break, into pieces."""
 
 from __future__ import annotations
 
@@ -25,7 +21,8 @@ def quoted(quote: str) -> str:
     return quote + quoted_body(quote) + quote
 
 
-_CELL = ',(?:"(' + quoted_body('"') + ')"?)?([^,]*+)'
+_QUOTED_STRETCH = '"(' + quoted_body('"') + ')"?+'
+_CELL = f",((?:{_QUOTED_STRETCH})?+[^,]*+)"
 
 
 def csv_cells(line: Text) -> Column:
@@ -35,11 +32,9 @@ def csv_cells(line: Text) -> Column:
     next undoubled quote or to the end of the line, and text after it joins the cell.
     """
     line = as_column(line)
-    # Each cell becomes LF, its quoted stretch, CR, its bare rest; quotes collapse before the CR only.
-    marked = F.regexp_replace(F.concat(F.lit(","), line), _CELL, "\n$1\r$2")
-    unquoted = F.regexp_replace(marked, r'\r([^\n]*+)|"(")', "$1$2")
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
     return (
-        F.when(line.contains('"'), F.split(F.substr(unquoted, F.lit(2)), "\n"))
+        F.when(line.contains('"'), F.transform(as_written, _unquote))
         .when(line == "", F.array().cast("array<string>"))
         .otherwise(F.split(line, ","))
     )
@@ -64,3 +59,15 @@ def captures(line: Text, pattern: str, groups: int) -> Column:
     template = "".join(f"\n${group}" for group in range(1, groups + 1))
     marked = F.regexp_replace(line, rf"{UNICODE}\A(?:{pattern}).*+", template)
     return F.slice(F.split(marked, "\n"), 2, groups)
+
+
+def _unquote(cell: Column) -> Column:
+    """Most quoted cells are just two quotes around plain text, which needs no second pattern match."""
+    quote = F.lit('"')
+    inside = F.replace(cell, quote)
+    stretch, rest = (F.regexp_extract(cell, f"(?s){_QUOTED_STRETCH}(.*+)", group) for group in (1, 2))
+    return (
+        F.when(~cell.startswith(quote), cell)
+        .when(cell == F.concat(quote, inside, quote), inside)
+        .otherwise(F.concat(F.replace(stretch, F.lit('""'), quote), rest))
+    )

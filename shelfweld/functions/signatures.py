@@ -7,64 +7,74 @@ Jaccard index of two sets exceeds ``t`` and the left set has ``n`` elements, the
 ``n * (1 - t) / t`` elements. Hash the elements into that many parts, and at least one part is the same
 in both sets. At ``t = 0.9`` a part holds about nine trigrams, so unrelated texts hardly ever share one.
 
+*Covering* (Pagh, SODA 2016). At lower thresholds such parts would be too small to tell texts apart. So
+there are ``k`` times fewer, and one of them has fewer than ``k`` differences. Its elements go to the
+``2**k - 1`` non-zero bit vectors, and each such vector signs the elements that it has an odd number of
+bits in common with. Fewer than ``k`` linear equations always have a solution, so one signature avoids
+all the differences.
+
 *Sketches* (Sandes, Teodoro and Melo, 2017). Each element flips one of 64 bits. Two sets differ in at
 least as many elements as their sketches differ in bits, which rules out a pair in nanoseconds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfweld.functions.similarity import trigrams
-from shelfweld.functions.text import Text, as_column
+from shelfweld.functions.similarity import spaced_words
+from shelfweld.functions.text import Text, as_column, bind
+from shelfweld.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Lengths of the substrings by which a contained text finds its containers, longest first.
 ANCHOR_LENGTHS = (20, 8, 3)
 
+# The numbers of parts in use: 1 to 8, 10, 12, 14, 16, 20, 24 and so on. A long text thus needs few of them.
+_PART_COUNTS = np.unique(np.arange(1, 8) << np.arange(40)[:, None])
+_WANTED_TRIGRAMS_PER_SIGNATURE = 6.5
+_DEEPEST_COVERING = 5
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often a lambda in the body mentions it."""
-    return F.get(F.transform(F.array(value), body), 0)
 
+def fingerprint(
+    text: Text, side: str | None = None, threshold: float = 0.9, seed: int = 0, max_parts: int | None = None
+) -> Column:
+    """A struct that describes a text's trigram set: its ``size``, its ``sketch`` and its ``signatures``.
 
-def trigram_hashes(text: Text, seed: int = 0) -> Column:
-    """The sorted hashes of a text's trigrams. Each seed partitions them independently."""
-    return F.sort_array(F.transform(trigrams(text), lambda trigram: F.hash(F.lit(seed), trigram)))
+    A text on the ``left`` side is signed for the number of parts that its own size calls for, and one on
+    the ``right`` for every number that a similar left text can have. Without a side it has no signatures.
+    Each seed gives an independent partition. Null counts as empty text.
 
+    This is the one expression that leaves the JVM. As Spark lambdas, which are interpreted element by
+    element, the same arithmetic takes eight times as long as it does on whole Arrow batches.
+    """
+    ratio = _ratio(threshold)
 
-def left_signatures(hashes: Column | str, threshold: float, limit: int | None = None) -> Column:
-    """One signature per part, for the number of parts that this set's own size calls for."""
-    parts = _part_count(F.array_size(hashes), threshold)
-    return _signatures(hashes, F.array(_on_grid(parts)), limit)
+    @F.arrow_udf("struct<size: int, sketch: bigint, signatures: array<bigint>>")
+    def fingerprint_trigrams(spaced: pa.Array) -> pa.Array:
+        rows, hashes = _trigram_hashes(spaced, seed)
+        sizes = np.bincount(rows, minlength=len(spaced))
+        sketches = np.zeros(len(spaced), np.uint64)
+        np.bitwise_xor.at(sketches, rows, np.uint64(1) << (hashes >> 58))
+        signatures = _signatures(rows, hashes, sizes if side else sizes * 0, side == "right", ratio, max_parts)
+        fields = {"size": sizes.astype(np.int32), "sketch": sketches.view(np.int64), "signatures": signatures}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-
-def right_signatures(hashes: Column | str, threshold: float, limit: int | None = None) -> Column:
-    """The signatures for every number of parts that a similar left set can have."""
-    numerator, denominator = _ratio(threshold)
-    size = F.array_size(hashes).cast("long")
-    smallest_partner = F.floor(size * numerator / denominator) + 1
-    largest_partner = F.ceil(size * denominator / numerator) - 1
-    part_counts = F.sequence(_part_count(smallest_partner, threshold), _part_count(largest_partner, threshold))
-    return _signatures(hashes, F.array_distinct(F.transform(part_counts, _on_grid)), limit)
+    return fingerprint_trigrams(spaced_words(text))
 
 
-def sketch(hashes: Column | str) -> Column:
-    """The 64-bit parity sketch of a set."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(hashes, one - one, lambda bits, value: bits.bitwiseXOR(F.call_function("shiftleft", one, value)))
-
-
-def may_exceed(threshold: float, left_size: str, left_sketch: str, right_size: str, right_sketch: str) -> Column:
-    """False only if two sets, known by the columns of their sizes and sketches, cannot be that similar."""
+def may_exceed(threshold: float, left: Column | str, right: Column | str) -> Column:
+    """False only if two texts cannot be that similar, going by the ``size`` and ``sketch`` of their fingerprints."""
     numerator, denominator = _ratio(threshold)
-    fewest_differences = f"greatest(abs({left_size} - {right_size}), bit_count({left_sketch} ^ {right_sketch}))"
-    return F.expr(
-        f"{fewest_differences} * {denominator + numerator}L < ({left_size} + {right_size}) * {denominator - numerator}L"
-    )
+    left, right = as_column(left), as_column(right)
+    left_size, right_size = left["size"].cast("long"), right["size"].cast("long")
+    differences = F.greatest(F.abs(left_size - right_size), F.bit_count(left["sketch"].bitwiseXOR(right["sketch"])))
+    return differences * (denominator + numerator) < (left_size + right_size) * (denominator - numerator)
 
 
 def container_tokens(text: Text) -> Column:
@@ -88,30 +98,77 @@ def anchor_token(part: Text) -> Column:
 
 def _ratio(threshold: float) -> tuple[int, int]:
     """The threshold in small integers. Cutting it off after six decimals only admits more candidates."""
-    if not 1e-6 <= threshold < 1:
-        raise ValueError(f"a similarity threshold must lie between 0 and 1, not {threshold}")
+    if not 0.01 <= threshold < 1:
+        raise ValueError(f"a similarity threshold must be at least 0.01 and below 1, not {threshold}")
     return Fraction(int(Fraction(str(threshold)) * 10**6), 10**6).as_integer_ratio()
 
 
-def _part_count(size: Column, threshold: float) -> Column:
-    numerator, denominator = _ratio(threshold)
-    return F.ceil(size * float(denominator - numerator) / numerator)
-
-
-def _on_grid(parts: Column) -> Column:
-    """The next of 1, 2, ... 8, 10, 12, 14, 16, 20, 24, ..., so that a long text needs few partitionings."""
-    step = F.pow(2.0, F.greatest(F.floor(F.log2(parts)) - 2, F.lit(0)))
-    return (F.ceil(parts / step) * step).cast("int")
-
-
-def _signatures(hashes: Column | str, part_counts: Column, limit: int | None) -> Column:
-    hashes = as_column(hashes)
-
-    def partitioned(parts: Column) -> Column:
-        used = F.least(parts, F.lit(limit)) if limit else parts
-        return F.transform(
-            F.sequence(F.lit(0), used - 1),
-            lambda part: F.xxhash64(parts, part, F.filter(hashes, lambda value: F.pmod(value, parts) == part)),
-        )
-
-    return F.flatten(F.transform(part_counts, partitioned))
+def _trigram_hashes(spaced: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of each distinct trigram of each ``spaced_words`` text.
+
+    A window that runs from one text into the next ends in two spaces, like one between two words.
+    """
+    texts = spaced.fill_null("").to_pylist()
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    rows = np.repeat(np.arange(len(texts)), [len(text) for text in texts])[:-2]
+    first, second, third = characters[:-2], characters[1:-1], characters[2:]
+    counts = (second != ord(" ")) | (third != ord(" "))
+    trigrams = pa.array((first << 42 | second << 21 | third)[counts]).dictionary_encode()
+    occurrences = np.sort(rows[counts] << 32 | trigrams.indices.to_numpy())
+    distinct = occurrences[np.diff(occurrences, prepend=-1) != 0]
+    return distinct >> 32, _split_mix(trigrams.dictionary.to_numpy(), seed)[distinct & 0xFFFFFFFF]
+
+
+def _split_mix(values: np.ndarray, seed: int) -> np.ndarray:
+    """The SplitMix64 hash (Steele, Lea and Flood, 2014)."""
+    values = values + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
+def _signatures(
+    rows: np.ndarray,
+    hashes: np.ndarray,
+    sizes: np.ndarray,
+    for_partners: bool,
+    ratio: tuple[int, int],
+    max_parts: int | None,
+) -> pa.ListArray:
+    """Per row, the sum of the hashes under each signature, marked with the signature's place."""
+    numerator, denominator = ratio
+    depth = _covering_depth(numerator / denominator)
+    vectors = np.arange(1, 2**depth)
+    covering = (np.bitwise_count(vectors[:, None] & vectors) & 1).astype(np.uint64)
+
+    def part_count_index(left_sizes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(_PART_COUNTS, -(-left_sizes * (denominator - numerator) // (numerator * depth)))
+
+    lowest = part_count_index(sizes * numerator // denominator + 1 if for_partners else sizes)
+    highest = part_count_index((sizes * denominator - 1) // numerator if for_partners else sizes)
+    owners, values = [], []
+    for step in range((highest - lowest).max(initial=0) + 1):
+        cells = np.where((sizes > 0) & (lowest + step <= highest), _PART_COUNTS[lowest + step] * len(vectors), 0)
+        starts = np.cumsum(cells) - cells
+        active = cells[rows] > 0
+        cell = (hashes[active] & 0xFFFFFFFF).astype(np.int64) * cells[rows[active]] >> 32
+        sums = np.zeros(cells.sum(), np.uint64)
+        np.add.at(sums, starts[rows[active]] + cell, hashes[active])
+        owner = np.repeat(np.arange(len(sizes)), cells)
+        place = np.arange(len(owner)) - starts[owner]
+        signed = (sums.reshape(-1, len(vectors)) @ covering).ravel().view(np.int64) ^ (cells[owner] << 32 | place)
+        used = place < max_parts * len(vectors) if max_parts else slice(None)
+        owners.append(owner[used])
+        values.append(signed[used])
+    owner = np.concatenate(owners)
+    offsets = np.cumsum(np.bincount(owner + 1, minlength=len(sizes) + 1), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(values)[np.argsort(owner, kind="stable")])
+
+
+def _covering_depth(threshold: float) -> int:
+    """The smallest ``k`` that makes signatures selective."""
+    for depth in range(1, _DEEPEST_COVERING):
+        signed_share = 2 ** (depth - 1) / (2**depth - 1)
+        if depth * signed_share * threshold / (1 - threshold) >= _WANTED_TRIGRAMS_PER_SIGNATURE:
+            return depth
+    return _DEEPEST_COVERING

@@ -9,12 +9,12 @@ from shelfweld.functions.text import Text
 
 SOUNDEX_LENGTH = 4
 
-_BETWEEN_WORDS = r"[^\p{L}\p{Nd}]+"
+_WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 
 def words(text: Text) -> Column:
     """The lower-cased runs of Unicode letters and digits, in order."""
-    return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]++"), 0)
 
 
 def word_set_key(text: Text) -> Column:
@@ -22,14 +22,18 @@ def word_set_key(text: Text) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(words(text))), " ")
 
 
+def spaced_words(text: Text) -> Column:
+    """The ``words`` with at least two spaces before each and one after the last."""
+    return F.concat(F.lit("  "), F.regexp_replace(F.lower(text), f"[^{_WORD_CHARACTERS}]++", "  "), F.lit(" "))
+
+
 def trigrams(text: Text) -> Column:
     """The distinct three-character windows of each word, padded with two spaces before and one after.
 
-    One pass over the text, however long: words are set two spaces apart, and the windows that end
-    in both of those spaces are skipped.
+    Those are the windows of ``spaced_words`` that do not end in two spaces, found in one pass however
+    long the text is.
     """
-    spaced = F.concat(F.lit("  "), F.regexp_replace(F.lower(text), _BETWEEN_WORDS, "  "), F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(spaced, F.lit("(?=(.(?!  )..)).")))
+    return F.array_distinct(F.regexp_extract_all(spaced_words(text), F.lit("(?=(.(?!  )..)).")))
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:

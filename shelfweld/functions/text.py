@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Text = Column | str
+Key = Callable[[Text], Column]
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -21,6 +24,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strip(text: Text) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` only knows the ASCII space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -64,11 +72,6 @@ def digit_mask(text: Text) -> Column:
     return F.regexp_replace(text, "[0-9]", "x")
 
 
-def contains_literally(text: Text, part: Text) -> Column:
-    """Case-insensitive containment in which every character stands for itself."""
-    return F.contains(F.lower(text), F.lower(part))
-
-
 def contains_like(text: Text, part: Text) -> Column:
     """SQL's ``text ILIKE '%' || part || '%'``, where a backslash escapes whatever follows it.
 
@@ -76,8 +79,17 @@ def contains_like(text: Text, part: Text) -> Column:
     expression for every row and backtracks without bound on a value with many ``%``. Here only the
     rare values with a special character need a regular expression, and it never backtracks over a ``%``.
     """
-    as_regex = F.regexp_like(F.lower(text), _like_to_regex(F.concat(F.lit("%"), F.lower(part), F.lit("%"))))
-    return F.when(F.regexp_like(part, F.lit(r"[%_\\]")), as_regex).otherwise(contains_literally(text, part))
+    return fits_like(F.lower(text), like_pattern(F.lower(part)))
+
+
+def like_pattern(part: Column) -> Column:
+    """The pattern ``'%' || part || '%'``, prepared for any number of ``fits_like`` tests."""
+    regex = F.when(part.rlike(r"[%_\\]"), _like_to_regex(F.concat(F.lit("%"), part, F.lit("%"))))
+    return F.struct(part.alias("literal"), regex.alias("regex"))
+
+
+def fits_like(text: Column, pattern: Column) -> Column:
+    return F.coalesce(F.regexp_like(text, pattern["regex"]), text.contains(pattern["literal"]))
 
 
 def _like_to_regex(pattern: Column) -> Column:

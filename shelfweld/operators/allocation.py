@@ -17,21 +17,27 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfweld.operators.components import connected_components, edges_through
 from shelfweld.operators.ordering import rank_within
 from shelfweld.operators.skew import lookup_join
 from shelfweld.operators.updates import union_all
+from shelfweld.session import ship_with_tasks
 from shelfweld.sources.scratch import materialize, materialize_all
 
+ship_with_tasks(__name__)
+
 MAX_BIDS_PER_REPLAY = 500_000
 
+_WIN = pa.schema({"bidder": pa.int64(), "pool": pa.int64(), "seat": pa.int64(), "score": pa.float64()})
+
 
 def allocate(bids: DataFrame, seats: DataFrame) -> DataFrame:
     """``bidder, pool, seat, score`` for every bidder that gets a seat.
@@ -82,32 +88,30 @@ def _take_best(final_offers: DataFrame) -> DataFrame:
 
 
 def _replay(offers: DataFrame) -> DataFrame:
-    """Play the turns of each component in order. The functions are nested so that they ship with the task."""
-    schema = pa.schema({"bidder": pa.int64(), "pool": pa.int64(), "seat": pa.int64(), "score": pa.float64()})
-
-    def play(component: Iterator[dict]) -> Iterator[dict]:
-        free, seated = defaultdict(deque), set()
-        for _, turn in groupby(component, itemgetter("turn")):
-            turn = list(turn)
-            for pool, seat in {(bid["pool"], bid["seat"]) for bid in turn if bid["seat"] is not None}:
-                free[pool].append(seat)
-            open_bids = [{**bid, "seat": free[bid["pool"]][0]} for bid in turn if free[bid["pool"]]]
-            taken = set()
-            for bid in sorted(open_bids, key=lambda bid: (-bid["score"], bid["seat"])):
-                if bid["bidder"] not in seated:
-                    seated.add(bid["bidder"])
-                    taken.add(bid["pool"])
-                    yield bid
-            for pool in taken:
-                free[pool].popleft()
-
-    def play_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bids = (bid for batch in batches for bid in batch.to_pylist())
-        wins = (win for _, component in groupby(bids, itemgetter("component")) for win in play(component))
-        for chunk in batched(wins, 10_000):
-            yield pa.RecordBatch.from_pylist(list(chunk), schema)
-
-    ordered = offers.repartition("component").sortWithinPartitions("component", "turn")
-    return ordered.select("component", "turn", *schema.names).mapInArrow(
-        play_all, "bidder bigint, pool bigint, seat bigint, score double"
-    )
+    ordered = offers.select("component", "turn", *_WIN.names).repartition("component")
+    return ordered.sortWithinPartitions("component", "turn").mapInArrow(_play_components, from_arrow_schema(_WIN))
+
+
+def _play_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    offers = (offer for batch in batches for offer in batch.to_pylist())
+    wins = (win for _, component in groupby(offers, itemgetter("component")) for win in _play(component))
+    while chunk := list(islice(wins, 10_000)):
+        yield pa.RecordBatch.from_pylist(chunk, _WIN)
+
+
+def _play(offers: Iterator[dict]) -> Iterator[dict]:
+    """Play one component's turns. An offered seat that nobody takes waits in its pool's queue."""
+    free, seated = defaultdict(deque), set()
+    for _, same_turn in groupby(offers, itemgetter("turn")):
+        bids = list(same_turn)
+        for pool, seat in {(bid["pool"], bid["seat"]) for bid in bids if bid["seat"] is not None}:
+            free[pool].append(seat)
+        open_bids = [{**bid, "seat": free[bid["pool"]][0]} for bid in bids if free[bid["pool"]]]
+        taken = set()
+        for bid in sorted(open_bids, key=lambda bid: (-bid["score"], bid["seat"])):
+            if bid["bidder"] not in seated:
+                seated.add(bid["bidder"])
+                taken.add(bid["pool"])
+                yield bid
+        for pool in taken:
+            free[pool].popleft()

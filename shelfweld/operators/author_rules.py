@@ -2,78 +2,108 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.functions.signatures import (
-    anchor_token,
-    bind,
-    container_tokens,
-    left_signatures,
-    right_signatures,
-    trigram_hashes,
-)
+from shelfweld.functions.signatures import anchor_token, container_tokens, fingerprint, may_exceed
 from shelfweld.functions.similarity import trigram_similarity
-from shelfweld.functions.text import Text, alnum_key, contains_like, contains_literally
+from shelfweld.functions.text import Key, alnum_key, as_column, fits_like, like_pattern
 from shelfweld.operators.skew import HeavyKeys, pair_join
 from shelfweld.sources.scratch import materialize_all
 
 # Under a title that gives more pairs than this, authors are looked up by token and not compared one by one.
-CROWDED_TITLE_PAIRS = 20_000
+CROWDED_TITLE_PAIRS = 250_000
 
 
-@dataclass(frozen=True)
-class AuthorRule:
-    """A test on the columns ``l1_author`` and ``l2_author``, with tokens that every accepted pair shares."""
+class AuthorRule(ABC):
+    """A test on the columns ``l1_author``, a list as text, and ``l2_author``, one name.
+
+    All costly work on an author is done once per row, so that testing a pair takes nanoseconds.
+    """
+
+    @abstractmethod
+    def form(self, side: str) -> Column:
+        """What the test needs to know of the author on side ``l1`` or ``l2``."""
 
-    accepts: Callable[[Text, Text], Column]
-    left_tokens: Callable[[Text], Column]
-    right_tokens: Callable[[Text], Column]
+    @abstractmethod
+    def test(self, left_form: Column, right_form: Column) -> Column:
+        """Whether the pair is accepted; never true if an author is null."""
+
+    @abstractmethod
+    def tokens(self, side: str) -> Column:
+        """An array of bigints, of which the two authors of every accepted pair share at least one."""
+
+    def prepare(self, rows: DataFrame, side: str) -> DataFrame:
+        return rows.withColumn(f"_{side}_form", self.form(side))
 
     def holds(self) -> Column:
-        """The test; null if an author is null."""
-        return self.accepts("l1_author", "l2_author")
-
-    def on_keys(self) -> AuthorRule:
-        """The same rule on the authors' ``alnum_key``, where spacing and punctuation do not count."""
-        return AuthorRule(
-            lambda left, right: self.accepts(alnum_key(left), alnum_key(right)),
-            lambda left: self.left_tokens(alnum_key(left)),
-            lambda right: self.right_tokens(alnum_key(right)),
-        )
-
-    def __or__(self, other: AuthorRule) -> AuthorRule:
-        return AuthorRule(
-            lambda left, right: self.accepts(left, right) | other.accepts(left, right),
-            lambda left: F.concat(self.left_tokens(left), other.left_tokens(left)),
-            lambda right: F.concat(self.right_tokens(right), other.right_tokens(right)),
-        )
-
-
-def contained(literal: bool = False) -> AuthorRule:
-    """The list contains the name, ignoring case. Unless ``literal``, the name is a LIKE pattern."""
-    return AuthorRule(
-        contains_literally if literal else contains_like,
-        lambda left: container_tokens(F.lower(left)),
-        lambda right: anchor_token(F.lower(right)),
-    )
-
-
-def similar(threshold: float) -> AuthorRule:
-    """The list and the name have a trigram similarity above the threshold."""
-    return AuthorRule(
-        lambda left, right: trigram_similarity(left, right) > threshold,
-        lambda left: bind(trigram_hashes(left), lambda hashes: left_signatures(hashes, threshold)),
-        lambda right: bind(trigram_hashes(right), lambda hashes: right_signatures(hashes, threshold)),
-    )
+        """The test, for pairs of prepared rows."""
+        return self.test(F.col("_l1_form"), F.col("_l2_form"))
+
+    def accepted(self, pairs: DataFrame) -> DataFrame:
+        return pairs.where(self.holds()).drop("_l1_form", "_l2_form")
+
+
+@dataclass(frozen=True)
+class Contained(AuthorRule):
+    """The normalized list contains the normalized name. With ``wildcards``, the name is a LIKE pattern."""
+
+    normalize: Key = F.lower
+    wildcards: bool = True
+
+    def form(self, side: str) -> Column:
+        author = self.normalize(f"{side}_author")
+        return like_pattern(author) if self.wildcards and side == "l2" else author
+
+    def test(self, left_form: Column, right_form: Column) -> Column:
+        return fits_like(left_form, right_form) if self.wildcards else left_form.contains(right_form)
+
+    def tokens(self, side: str) -> Column:
+        return (container_tokens if side == "l1" else anchor_token)(self.normalize(f"{side}_author"))
+
+
+@dataclass(frozen=True)
+class Similar(AuthorRule):
+    """The normalized list and name have a trigram similarity above the threshold."""
+
+    threshold: float
+    normalize: Key = as_column
+
+    def form(self, side: str) -> Column:
+        author = self.normalize(f"{side}_author")
+        return F.struct(author.alias("text"), fingerprint(author).alias("fingerprint"))
+
+    def test(self, left_form: Column, right_form: Column) -> Column:
+        plausible = may_exceed(self.threshold, left_form["fingerprint"], right_form["fingerprint"])
+        return F.when(plausible, trigram_similarity(left_form["text"], right_form["text"])).otherwise(0) > self.threshold
+
+    def tokens(self, side: str) -> Column:
+        author = self.normalize(f"{side}_author")
+        return fingerprint(author, "left" if side == "l1" else "right", self.threshold)["signatures"]
+
+
+@dataclass(frozen=True)
+class Either(AuthorRule):
+    first: AuthorRule
+    second: AuthorRule
+
+    def form(self, side: str) -> Column:
+        return F.struct(self.first.form(side).alias("first"), self.second.form(side).alias("second"))
+
+    def test(self, left_form: Column, right_form: Column) -> Column:
+        by_first = self.first.test(left_form["first"], right_form["first"])
+        return by_first | self.second.test(left_form["second"], right_form["second"])
+
+    def tokens(self, side: str) -> Column:
+        return F.concat(self.first.tokens(side), self.second.tokens(side))
 
 
 def verified(threshold: float) -> AuthorRule:
     """What confirms a pair that was found by title alone: author keys that are contained or similar."""
-    return (contained(literal=True) | similar(threshold)).on_keys()
+    return Either(Contained(alnum_key, wildcards=False), Similar(threshold, alnum_key))
 
 
 def join_on_authors(left: DataFrame, right: DataFrame, rule: AuthorRule, crowded: HeavyKeys) -> DataFrame:
@@ -83,18 +113,18 @@ def join_on_authors(left: DataFrame, right: DataFrame, rule: AuthorRule, crowded
     have millions, of which few agree; under those ``crowded`` titles only authors that share a token meet.
     """
     if not crowded:
-        return left.join(right, "l2_key").where(rule.holds())
+        return rule.accepted(rule.prepare(left, "l1").join(rule.prepare(right, "l2"), "l2_key"))
 
-    def tokens(df: DataFrame, side: str, tokens_of: Callable[[Text], Column]) -> DataFrame:
-        named = df.where(F.isnotnull(f"{side}_author"))
-        exploded = named.select("l2_key", f"{side}_group", F.explode(tokens_of(f"{side}_author")).alias("token"))
+    def tokens(rows: DataFrame, side: str) -> DataFrame:
+        named = crowded.mark(rows, "semi").where(F.isnotnull(f"{side}_author"))
+        exploded = named.select("l2_key", f"{side}_group", F.explode(rule.tokens(side)).alias("token"))
         return exploded.select(f"{side}_group", F.xxhash64("l2_key", "token").alias("token"))
 
-    crowded_left, crowded_right = crowded.mark(left, "semi"), crowded.mark(right, "semi")
-    left_tokens, right_tokens = materialize_all(
-        tokens(crowded_left, "l1", rule.left_tokens), tokens(crowded_right, "l2", rule.right_tokens)
-    )
-    candidates = pair_join(left_tokens, right_tokens, ["token"]).select("l1_group", "l2_group").distinct()
+    def prepared(how: str) -> tuple[DataFrame, DataFrame]:
+        return rule.prepare(crowded.mark(left, how), "l1"), rule.prepare(crowded.mark(right, how), "l2")
+
+    (crowded_left, crowded_right), (other_left, other_right) = prepared("semi"), prepared("anti")
+    sharing_token = pair_join(*materialize_all(tokens(left, "l1"), tokens(right, "l2")), ["token"])
+    candidates = sharing_token.select("l1_group", "l2_group").distinct()
     looked_up = candidates.join(crowded_right, "l2_group").join(crowded_left, ["l1_group", "l2_key"])
-    compared = crowded.mark(left, "anti").join(crowded.mark(right, "anti"), "l2_key")
-    return compared.unionByName(looked_up).where(rule.holds())
+    return rule.accepted(other_left.join(other_right, "l2_key").unionByName(looked_up))

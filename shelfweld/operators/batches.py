@@ -32,7 +32,7 @@ def number_batches(editions: DataFrame, batch_size: int, spec: LinkSpec = BOOKS)
 def claim_books(editions: DataFrame, links: DataFrame, free_books: DataFrame) -> DataFrame:
     """Settle any number of consecutive batches at once: ``l2_id, batch_no, l1_id, sim``, null for a miss.
 
-    ``editions`` are ``Side.keyed`` rows with a ``batch_no``, ``links`` lead to their candidates, and
+    ``editions`` are ``Side.rows`` with a ``batch_no``, ``links`` lead to their candidates, and
     ``free_books`` has the ``l1_id, l1_group`` of the books that no earlier batch has claimed.
     """
     demand = [*_EDITION_GROUP, "batch_no"]

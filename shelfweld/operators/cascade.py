@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.functions.signatures import may_exceed, sketch, trigram_hashes
-from shelfweld.functions.similarity import trigram_similarity
-from shelfweld.functions.text import alnum_key
-from shelfweld.operators import author_rules
 from shelfweld.operators.author_rules import AuthorRule
 from shelfweld.operators.matching import (
     BOOKS,
@@ -18,11 +15,12 @@ from shelfweld.operators.matching import (
     Side,
     both_sides,
     exact_links,
+    link_keys,
     links_under,
     row_pairs,
     similar_titles,
 )
-from shelfweld.operators.skew import expand_pairs, lookup_join
+from shelfweld.operators.skew import expand_pairs, frequent_keys, lookup_join
 from shelfweld.operators.updates import flag_members, union_labelled
 from shelfweld.session import concurrently
 
@@ -37,15 +35,21 @@ class Cascade:
     - Stage ``fuzzy``: similar title keys among the rows that are not matched, on either side. Such a pair
       is verified if the author keys are contained or similar.
 
-    Each step is computed when it is first needed and then stored. ``already_matched`` holds the
-    ``l1_id`` of books that have an exact partner outside these editions.
+    Each step is computed when it is first needed and then stored. ``carry`` names source columns to
+    keep in the rows of the sides. ``already_matched`` holds the ``l1_id`` of books that have an exact
+    partner outside these editions.
     """
 
     def __init__(
-        self, books: DataFrame, editions: DataFrame, spec: LinkSpec = BOOKS, already_matched: DataFrame | None = None
+        self,
+        books: DataFrame,
+        editions: DataFrame,
+        spec: LinkSpec = BOOKS,
+        carry: Sequence[str] = (),
+        already_matched: DataFrame | None = None,
     ):
         self.spec = spec
-        self.left, self.right = both_sides(books, editions, spec)
+        self.left, self.right = both_sides(books, editions, spec, carry)
         self._already_matched = already_matched
 
     @property
@@ -68,7 +72,7 @@ class Cascade:
     @cached_property
     def verified_links(self) -> DataFrame:
         """The verified links of both stages, with their ``stage``."""
-        fuzzy = self.fuzzy_links(author_rules.verified(self.spec.author_threshold))
+        fuzzy = self.fuzzy_links(self.spec.verifies_author)
         return union_labelled("stage", {"exact": self.exact_links, "fuzzy": fuzzy})
 
     def pairs(self) -> DataFrame:
@@ -83,15 +87,16 @@ class Cascade:
         """The verified ``pairs``, without ever making the others."""
         return self._verified_pairs(self.verified_links).select(*PAIR_COLUMNS)
 
-    def flagged_rows(self, side: Side) -> DataFrame:
-        """The source with its ``title_key`` and whether each row is ``matched``."""
-        flagged = flag_members(side.rows, self._matched_groups(side), side.identity, "matched")
-        return flagged.withColumnRenamed(side.key, "title_key").drop(side.id, *side.identity)
+    def flag_source(self, source: DataFrame, side: Side) -> DataFrame:
+        """The source of a side with its ``title_key`` and whether each row is ``matched``."""
+        keyed = source.withColumns(link_keys(side.name, self.spec))
+        flagged = flag_members(keyed, self._matched_groups(side), side.identity, "matched", frequent_keys(side.rows, side.identity))
+        return flagged.select(*source.columns, F.col(side.key).alias("title_key"), "matched")
 
-    def unmatched_rows(self, side: Side, *extra: str) -> DataFrame:
-        """The ``Side.keyed`` rows that enter the second stage."""
+    def unmatched_rows(self, side: Side) -> DataFrame:
+        """The rows that enter the second stage."""
         matched = self._matched_groups(side).select(*side.identity).distinct()
-        return lookup_join(side.keyed(*extra), matched, side.identity, "anti")
+        return lookup_join(side.rows, matched, side.identity, "anti")
 
     def unpaired_ids(self, side: Side) -> DataFrame:
         """The ids of the rows that are in no pair at all."""
@@ -110,24 +115,15 @@ class Cascade:
         return groups
 
     def _verified_pairs(self, links: DataFrame) -> DataFrame:
-        return row_pairs(links, self.left.keyed(), self.right.keyed()).withColumn("authors_match", F.lit(True))
+        return row_pairs(links, *self.sides).withColumn("authors_match", F.lit(True))
 
     def _fuzzy_pairs(self, titles: DataFrame) -> DataFrame:
-        """Author keys are sketched per row, so that a pair of different authors costs a few instructions."""
-
-        def sketched(side: Side) -> DataFrame:
-            author = f"{side.name}_author"
-            rows = self.unmatched_rows(side).withColumn(author, alnum_key(author))
-            return rows.withColumn("_hashes", trigram_hashes(author)).select(
-                *rows.columns,
-                F.array_size("_hashes").alias(f"{side.name}_size"),
-                sketch("_hashes").alias(f"{side.name}_sketch"),
-            )
-
-        threshold = self.spec.author_threshold
-        plausible = may_exceed(threshold, "l1_size", "l1_sketch", "l2_size", "l2_sketch")
-        verdict = F.when(F.contains("l1_author", "l2_author"), True).when(
-            plausible, F.when(trigram_similarity("l1_author", "l2_author") > threshold, True)
-        )
-        pairs = expand_pairs(titles, sketched(self.left), ["l1_key"], sketched(self.right), ["l2_key"])
-        return pairs.withColumn("authors_match", verdict)
+        rule = self.spec.verifies_author
+
+        def candidates(side: Side) -> DataFrame:
+            paired_keys = titles.select(side.key).distinct()
+            rows = lookup_join(self.unmatched_rows(side), paired_keys, [side.key], "semi", frequent_keys(side.rows, [side.key]))
+            return rule.prepare(rows, side.name)
+
+        pairs = expand_pairs(titles, candidates(self.left), ["l1_key"], candidates(self.right), ["l2_key"])
+        return pairs.withColumn("authors_match", F.when(rule.holds(), True))

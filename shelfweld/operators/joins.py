@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.functions.text import Text, alnum_key, as_column, lower_trim_key, no_punct_key
+from shelfweld.functions.text import Key, Text, alnum_key, as_column, lower_trim_key, no_punct_key
 from shelfweld.operators.skew import lookup_join, pair_join
 
-Key = Callable[[Text], Column]
-
 # Each of the first three is computed from the one before, so it joins at least the same titles.
 TITLE_KEYS: dict[str, Key] = {
     "raw": as_column,

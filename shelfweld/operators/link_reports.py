@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.functions.similarity import trigram_similarity
+from shelfweld.functions.text import contains_like
 from shelfweld.operators import author_rules
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.matching import BOOKS, LinkSpec, Side, both_sides, links_under, row_pairs, similar_titles
@@ -25,20 +26,25 @@ def with_both_records(pairs: DataFrame, books: DataFrame, editions: DataFrame) -
 
 
 def funnel(cascade: Cascade, ratings: DataFrame) -> DataFrame:
-    """One row: the pairs of each stage, the fuzzy pairs under each raw-author rule, and what is left alone."""
+    """One row: the pairs of each stage, the fuzzy pairs under each raw-author rule, and what is left alone.
+
+    The cascade must carry the editions' ``isbn``.
+    """
     n_pairs = F.expr("n_left * n_right")
-    contained, similar = author_rules.contained(), author_rules.similar(cascade.spec.author_threshold)
+    threshold = cascade.spec.author_threshold
+    either_rule = author_rules.Either(author_rules.Contained(), author_rules.Similar(threshold))
+    contained, similar = contains_like("l1_author", "l2_author"), trigram_similarity("l1_author", "l2_author") > threshold
     verified = cascade.verified_links
-    rated_editions = lookup_join(cascade.right.keyed("isbn"), ratings.select("isbn").distinct(), ["isbn"], "semi")
+    rated_editions = lookup_join(cascade.right.rows, ratings.select("isbn").distinct(), ["isbn"], "semi")
     rated_groups = rated_editions.groupBy(*cascade.right.identity).agg(F.count("*").alias("n_right"))
     partners = verified.groupBy(*cascade.right.identity).agg(F.sum("n_left").alias("n_left"))
     terms = union_all(
         cascade.exact_links.select(n_pairs.alias("exact_pairs")),
         cascade.fuzzy_titles.select(n_pairs.alias("fuzzy_pairs")),
-        cascade.fuzzy_links(contained | similar).select(
-            F.when(contained.holds(), n_pairs).alias("author_contained"),
-            F.when(similar.holds(), n_pairs).alias("author_similar"),
-            F.when(~contained.holds(), n_pairs).alias("similar_not_contained"),
+        cascade.fuzzy_links(either_rule).select(
+            F.when(contained, n_pairs).alias("author_contained"),
+            F.when(similar, n_pairs).alias("author_similar"),
+            F.when(~contained, n_pairs).alias("similar_not_contained"),
         ),
         verified.select(n_pairs.alias("verified_pairs")),
         partners.join(rated_groups, cascade.right.identity).select(n_pairs.alias("verified_rated")),
@@ -47,22 +53,22 @@ def funnel(cascade: Cascade, ratings: DataFrame) -> DataFrame:
     return terms.agg(*_totals(terms.columns))
 
 
-def unverified_records(cascade: Cascade, side: Side, *extra: str) -> DataFrame:
-    """The ``Side.keyed`` rows that have pairs but no verified one, with ``n_pairs`` and ``best_sim``."""
+def unverified_records(cascade: Cascade, side: Side) -> DataFrame:
+    """The rows of a side that have pairs but no verified one, with ``n_pairs`` and ``best_sim``."""
     partners = "n_right" if side is cascade.left else "n_left"
     titles = cascade.fuzzy_titles.groupBy(side.key).agg(
         F.sum(partners).alias("n_pairs"), F.max("sim").alias("best_sim")
     )
     verified = cascade.verified_links.select(*side.identity).distinct()
-    return lookup_join(lookup_join(side.keyed(*extra), verified, side.identity, "anti"), titles, [side.key])
+    return lookup_join(lookup_join(side.rows, verified, side.identity, "anti"), titles, [side.key])
 
 
 def rule_disagreements(cascade: Cascade) -> DataFrame:
     """``l1_id, l2_id, author_sim`` of the fuzzy pairs whose raw authors are similar but not contained."""
-    similar = cascade.fuzzy_links(author_rules.similar(cascade.spec.author_threshold))
-    links = similar.where(~author_rules.contained().holds())
+    similar = cascade.fuzzy_links(author_rules.Similar(cascade.spec.author_threshold))
+    links = similar.where(~contains_like("l1_author", "l2_author"))
     scored = links.withColumn("author_sim", trigram_similarity("l1_author", "l2_author"))
-    return row_pairs(scored, cascade.left.keyed(), cascade.right.keyed()).select("l1_id", "l2_id", "author_sim")
+    return row_pairs(scored, *cascade.sides).select("l1_id", "l2_id", "author_sim")
 
 
 def sweep_thresholds(
@@ -74,7 +80,7 @@ def sweep_thresholds(
     """
     left, right = both_sides(books, editions, spec)
     titles = similar_titles(left, right, min(percents) / 100)
-    links = links_under(titles, left, right, author_rules.verified(spec.author_threshold))
+    links = links_under(titles, left, right, spec.verifies_author)
     terms = union_all(
         titles.selectExpr("sim", "n_left * n_right AS n_pairs"),
         titles.groupBy("l1_key").agg(F.max("sim").alias("sim"), F.max("n_left").alias("l1_rows")).drop("l1_key"),

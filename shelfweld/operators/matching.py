@@ -9,7 +9,7 @@ that asks for the pairs themselves; best matches, counts and clusters never need
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.functions.similarity import word_set_key
-from shelfweld.functions.text import Text, alnum_key
+from shelfweld.functions.text import Key, alnum_key
 from shelfweld.operators import author_rules
 from shelfweld.operators.author_rules import AuthorRule, join_on_authors
 from shelfweld.operators.similarity_join import TrigramJoin
-from shelfweld.operators.skew import HeavyKeys, expand_pairs, lookup_join
+from shelfweld.operators.skew import HeavyKeys, expand_pairs, lookup_join, spread
+from shelfweld.session import concurrently
 from shelfweld.sources.scratch import materialize, materialize_all
 
 
@@ -47,15 +48,24 @@ class LinkSpec:
     author_threshold: float = 0.9
     guarded: bool = False
 
+    @property
+    def names_author(self) -> AuthorRule:
+        """The raw author list contains the raw name, ignoring case."""
+        return author_rules.Contained(wildcards=not self.guarded)
+
+    @property
+    def verifies_author(self) -> AuthorRule:
+        return author_rules.verified(self.author_threshold)
+
 
 BOOKS = LinkSpec()
 
 
 @dataclass(frozen=True)
 class Side:
-    """One source, ready for matching.
+    """One source, keyed and grouped for matching.
 
-    ``rows`` is the source with ``<name>_id``, ``<name>_key`` and ``<name>_author`` added.
+    ``rows`` has ``<name>_id``, ``<name>_key``, ``<name>_author`` and the source columns asked for as ``carry``.
     """
 
     name: str
@@ -63,18 +73,18 @@ class Side:
     groups: DataFrame
 
     @classmethod
-    def of(cls, source: DataFrame, name: str, spec: LinkSpec, title_key: Callable[[Text], Column]) -> Side:
+    def of(
+        cls, source: DataFrame, name: str, spec: LinkSpec, title_key: Key = alnum_key, carry: Sequence[str] = ()
+    ) -> Side:
+        """Compute and store the keys and groups of a source. Its other columns are never read."""
         columns: Columns = getattr(spec, name)
-        key, author = title_key(columns.title), F.col(columns.author)
-        if spec.guarded:
-            key = F.nullif(key, F.lit(""))
-        if spec.guarded and name == "l2":
-            author = F.when(alnum_key(author) != "", author)
-        rows = source.withColumns({f"{name}_id": F.col(columns.id), f"{name}_key": key, f"{name}_author": author})
-        groups = rows.groupBy(f"{name}_key", f"{name}_author").agg(
-            F.min(f"{name}_id").alias(f"{name}_group"), F.count("*").alias(size_column(name))
-        )
-        return cls(name, rows, groups)
+        carried = [column for column in carry if column in source.columns]
+        narrow = spread(source.select(*dict.fromkeys([*columns, *carried])), columns.id)
+        keys = link_keys(name, spec, title_key)
+        rows = materialize(narrow.withColumns(keys).select(F.col(columns.id).alias(f"{name}_id"), *keys, *carried))
+        size = "n_left" if name == "l1" else "n_right"
+        groups = rows.groupBy(*keys).agg(F.min(f"{name}_id").alias(f"{name}_group"), F.count("*").alias(size))
+        return cls(name, rows, materialize(groups))
 
     @property
     def id(self) -> str:
@@ -93,31 +103,33 @@ class Side:
         """The columns that a row shares with its group."""
         return [self.key, f"{self.name}_author"]
 
-    def keyed(self, *extra: Column | str) -> DataFrame:
-        """The rows without their payload."""
-        return self.rows.select(self.id, *self.identity, *extra)
-
-    def members(self, links: DataFrame, *extra: Column | str, how: str = "inner") -> DataFrame:
-        """The ids of the rows whose group has a link, with that group."""
+    def members(self, links: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows whose group has a link, with that group in place of its ``identity``."""
         linked = links.select(*self.identity, self.group).distinct()
-        return lookup_join(self.keyed(*extra), linked, self.identity, how).drop(*self.identity)
+        return lookup_join(self.rows, linked, self.identity, how).drop(*self.identity)
 
     def without(self, groups: DataFrame) -> Side:
         """This side with the given groups withdrawn from matching."""
         return replace(self, groups=self.groups.join(groups.select(self.group).distinct(), self.group, "anti"))
 
 
-def size_column(side: str) -> str:
-    return {"l1": "n_left", "l2": "n_right"}[side]
+def link_keys(side: str, spec: LinkSpec, title_key: Key = alnum_key) -> dict[str, Column]:
+    """The columns ``<side>_key`` and ``<side>_author`` of a source; null where they must match nothing."""
+    columns: Columns = getattr(spec, side)
+    key, author = title_key(columns.title), F.col(columns.author)
+    if spec.guarded:
+        key = F.nullif(key, F.lit(""))
+    if spec.guarded and side == "l2":
+        author = F.when(author.rlike("[A-Za-z0-9]"), author)
+    return {f"{side}_key": key, f"{side}_author": author}
 
 
-def both_sides(
-    books: DataFrame, editions: DataFrame, spec: LinkSpec = BOOKS, title_key: Callable[[Text], Column] = alnum_key
-) -> tuple[Side, Side]:
-    """Both sources, with their groups stored."""
-    left, right = Side.of(books, "l1", spec, title_key), Side.of(editions, "l2", spec, title_key)
-    left_groups, right_groups = materialize_all(left.groups, right.groups)
-    return replace(left, groups=left_groups), replace(right, groups=right_groups)
+def both_sides(books: DataFrame, editions: DataFrame, spec: LinkSpec = BOOKS, carry: Sequence[str] = ()) -> list[Side]:
+    return concurrently(
+        books.sparkSession,
+        lambda: Side.of(books, "l1", spec, carry=carry),
+        lambda: Side.of(editions, "l2", spec, carry=carry),
+    )
 
 
 def exact_links(left: Side, right: Side, spec: LinkSpec = BOOKS) -> DataFrame:
@@ -125,7 +137,7 @@ def exact_links(left: Side, right: Side, spec: LinkSpec = BOOKS) -> DataFrame:
     left_groups = left.groups.dropna().withColumns({"l2_key": F.col("l1_key"), "sim": F.lit(1.0)})
     right_groups = right.groups.dropna()
     crowded = HeavyKeys.between(left_groups, right_groups, ["l2_key"], author_rules.CROWDED_TITLE_PAIRS)
-    return materialize(join_on_authors(left_groups, right_groups, author_rules.contained(spec.guarded), crowded))
+    return materialize(join_on_authors(left_groups, right_groups, spec.names_author, crowded))
 
 
 def similar_titles(left: Side, right: Side, threshold: float) -> DataFrame:
@@ -139,18 +151,19 @@ def links_under(titles: DataFrame, left: Side, right: Side, rule: AuthorRule) ->
         titles, ["l2_key"], F.sum("n_left"), F.max("n_right"), author_rules.CROWDED_TITLE_PAIRS
     )
     left_groups = lookup_join(left.groups, titles.select("l1_key", "l2_key", "sim"), ["l1_key"])
+    right_groups = lookup_join(right.groups, titles.select("l2_key").distinct(), ["l2_key"], "semi")
     if crowded:
-        left_groups = materialize(left_groups)
-    return materialize(join_on_authors(left_groups, right.groups, rule, crowded))
+        left_groups, right_groups = materialize_all(left_groups, right_groups)
+    return materialize(join_on_authors(left_groups, right_groups, rule, crowded))
 
 
-def row_pairs(links: DataFrame, left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
-    """Every pair of ``Side.keyed`` rows behind the links."""
-    return expand_pairs(links, left_rows, ["l1_key", "l1_author"], right_rows, ["l2_key", "l2_author"])
+def row_pairs(links: DataFrame, left: Side, right: Side) -> DataFrame:
+    """Every pair of rows behind the links."""
+    return expand_pairs(links, left.rows, left.identity, right.rows, right.identity)
 
 
 def best_books(links: DataFrame, editions: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to ``Side.keyed`` editions their best book: ``l1_id``, ``sim``, and ``n_candidates``.
+    """Add to the ``Side.rows`` of editions their best book: ``l1_id``, ``sim``, and ``n_candidates``.
 
     The highest score wins, then the lowest id. A ``left`` join keeps the editions without a link.
     """
@@ -172,24 +185,20 @@ class BookIndex:
     def __init__(self, books: DataFrame, spec: LinkSpec = BOOKS):
         self.spec = spec
         self._join = TrigramJoin(spec.title_threshold)
-        self.books = self._side(books, "l1")
+        self.books = Side.of(books, "l1", spec, word_set_key)
         self._signed = materialize(self._join.sign(self.books.groups.dropna(), "l1_key", "left"))
 
-    def prepare(self, editions: DataFrame) -> Side:
-        return self._side(editions, "l2")
+    def prepare(self, editions: DataFrame, carry: Sequence[str] = ()) -> Side:
+        return Side.of(editions, "l2", self.spec, word_set_key, carry)
 
     def links(self, editions: Side) -> DataFrame:
         """The links from prepared editions to all their candidates."""
         signed = materialize(self._join.sign(editions.groups.dropna(), "l2_key", "right"))
         titles = self._join.match(self._signed, signed, "l1_key", "l2_key")
-        return links_under(titles, self.books, editions, author_rules.contained(self.spec.guarded))
+        return links_under(titles, self.books, editions, self.spec.names_author)
 
     def best_matches(self, editions: DataFrame, keep_misses: bool = False) -> DataFrame:
         """``l2_id, l1_id, sim`` for each edition with a candidate, and with nulls for the others if asked."""
         side = self.prepare(editions)
-        best = best_books(self.links(side), side.keyed(), "left" if keep_misses else "inner")
+        best = best_books(self.links(side), side.rows, "left" if keep_misses else "inner")
         return best.select("l2_id", "l1_id", "sim")
-
-    def _side(self, source: DataFrame, name: str) -> Side:
-        side = Side.of(source, name, self.spec, word_set_key)
-        return replace(side, groups=materialize(side.groups))

@@ -56,7 +56,7 @@ def extract_by_landmarks(records: DataFrame, line: str = "line") -> DataFrame:
     and title and description lead up to a comma that opens a list. A pair not found is null.
     """
     opener = r",\s*+\["
-    head = rf'"?+([^",]++)"?+\s*+(?:{opener}|,\s*+"([^"]*+)"{opener}|,\s*+"?+(.*?)"?{opener})'
+    head = rf'"?+(?!\s*+,)([^",]++)"?+\s*+(?:{opener}|,\s*+"([^"]*+)"{opener}|,\s*+"?+(.*?)"?{opener})'
     found = {
         "_head": captures(line, head, 3),
         "_lists": captures(line, _FIRST_LIST * 2, 2),

@@ -17,14 +17,14 @@ def cluster_records(cascade: Cascade, shared_key: str = "isbn") -> DataFrame:
     """Every book and edition with its cluster: all that verified pairs or a shared ``shared_key`` connect.
 
     Returns ``source, id, root_source, root_id, cluster_size``; the root is the cluster's first book, or
-    its first edition if it has no book.
+    its first edition if it has no book. The cascade must carry ``shared_key``.
 
     The graph is made small before it is searched. Its nodes are editions only, linked copies count as
     one node, and a book merely connects the editions that it is linked to.
     """
     links = cascade.verified_links
     editions = materialize(
-        cascade.right.members(links, shared_key, how="left").select(
+        cascade.right.members(links, how="left").select(
             F.col("l2_id").alias("id"), F.coalesce("l2_group", "l2_id").alias("node"), shared_key
         )
     )
@@ -38,7 +38,7 @@ def cluster_records(cascade: Cascade, shared_key: str = "isbn") -> DataFrame:
         return placed.withColumn("component", F.coalesce("component", "node")).drop("node")
 
     book_groups = with_component(links.groupBy(*cascade.left.identity).agg(F.min("l2_group").alias("node")))
-    books = lookup_join(cascade.left.keyed(), book_groups, cascade.left.identity, "left")
+    books = lookup_join(cascade.left.rows, book_groups, cascade.left.identity, "left")
     sources = {"l1": books.selectExpr("l1_id AS id", "component"), "l2": with_component(editions.drop(shared_key))}
     members = materialize(union_labelled("source", sources))
 
@@ -63,7 +63,7 @@ def one_to_one(cascade: Cascade) -> DataFrame:
     identity = cascade.left.identity
     heavy = HeavyKeys.from_counts(links, identity, F.max("n_left"), F.count("*"))
     book_links = materialize(
-        pair_join(cascade.left.keyed(), links, identity, heavy).selectExpr(
+        pair_join(cascade.left.rows, links, identity, heavy).selectExpr(
             "l1_id AS bidder", "l2_group AS pool", "struct(-sim AS rank, l1_id) AS turn", "sim AS score", "stage"
         )
     )

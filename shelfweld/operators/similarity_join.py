@@ -9,13 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.functions.signatures import left_signatures, may_exceed, right_signatures, sketch, trigram_hashes
+from shelfweld.functions.signatures import fingerprint, may_exceed
 from shelfweld.functions.similarity import trigram_similarity
 from shelfweld.operators.skew import HeavyKeys, expand_pairs, pair_join
 from shelfweld.sources.scratch import materialize, materialize_all
 
-_SIGNATURES = {"left": left_signatures, "right": right_signatures}
-
 
 @dataclass(frozen=True)
 class TrigramJoin:
@@ -25,17 +23,20 @@ class TrigramJoin:
     2. Texts meet in an equi-join on partition signatures, which similar texts cannot avoid sharing.
     3. Sketches discard nearly all chance meetings, and the rest are scored on the whole texts.
 
-    ``block`` names columns that both sides have and that must be equal as well. ``max_signatures``
-    makes the join approximate: a long text then keeps only that many parts, which fixes the work
-    per text and risks the pairs whose differences touch every one of them.
+    ``block`` names columns that both sides have and that must be equal as well. ``max_parts`` makes the
+    join approximate: a long text then signs only that many of its parts, which fixes the join work per
+    text and risks the pairs whose differences touch every one of them.
     """
 
     threshold: float = 0.9
     block: Sequence[str] = ()
-    max_signatures: int | None = None
+    max_parts: int | None = None
 
     def rows(self, left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
-        """All columns of both sides, whose names must differ, and ``sim`` for every similar pair of rows."""
+        """Every similar pair of rows, with ``sim`` and the columns of both, whose names must differ.
+
+        Both inputs are read twice.
+        """
         similar = self.texts(left, right, left_on, right_on)
         return expand_pairs(similar, left, [*self.block, left_on], right, [*self.block, right_on])
 
@@ -49,27 +50,19 @@ class TrigramJoin:
 
         If the rows are groups already, their sizes are taken from the column ``n_<side>``.
         """
-        n_rows = f"n_{side}"
+        size = f"n_{side}"
         return (
-            df.dropna(subset=[*self.block, text])
-            .groupBy(*self.block, F.col(text).alias(f"{side}_text"))
-            .agg((F.sum(n_rows) if n_rows in df.columns else F.count("*")).alias(n_rows))
-            .withColumn("_hashes", trigram_hashes(f"{side}_text"))
-            .select(
-                *self.block,
-                f"{side}_text",
-                n_rows,
-                F.xxhash64(*self.block, f"{side}_text").alias(f"{side}_hash"),
-                F.array_size("_hashes").alias(f"{side}_size"),
-                sketch("_hashes").alias(f"{side}_sketch"),
-                _SIGNATURES[side]("_hashes", self.threshold, self.max_signatures).alias("signatures"),
-            )
+            df.groupBy(*self.block, F.col(text).alias("text"))
+            .agg((F.sum(size) if size in df.columns else F.count("*")).alias("n_rows"))
+            .withColumn("hash", F.xxhash64(*self.block, "text"))
+            .withColumn("fingerprint", fingerprint("text", side, self.threshold, max_parts=self.max_parts))
         )
 
     def match(self, signed_left: DataFrame, signed_right: DataFrame, left_on: str, right_on: str) -> DataFrame:
         """``texts`` for two sides that are signed and stored."""
-        left = signed_left.select("left_hash", *self.block, F.col("left_text").alias(left_on), "n_left")
-        right = signed_right.select("right_hash", *self.block, F.col("right_text").alias(right_on), "n_right")
+        columns = ("hash", "text", "n_rows", *self.block)
+        left = signed_left.select(*columns).toDF("left_hash", left_on, "n_left", *self.block)
+        right = signed_right.select(*columns).toDF("right_hash", right_on, "n_right", *self.block)
         score = F.when(F.col(left_on) == F.col(right_on), 1.0).otherwise(trigram_similarity(left_on, right_on))
         # Two texts with one hash would both be fetched and scored here, so a collision changes nothing.
         scored = (
@@ -78,6 +71,7 @@ class TrigramJoin:
             .join(right, ["right_hash", *self.block])
             .select(*self.block, left_on, right_on, score.alias("sim"), "n_left", "n_right")
         )
+        # Filtering before the store would make Spark compute every score twice.
         return materialize(scored).where(F.col("sim") > self.threshold)
 
     def _candidates(self, signed_left: DataFrame, signed_right: DataFrame) -> DataFrame:
@@ -87,16 +81,15 @@ class TrigramJoin:
         being similar enough. Its members are partitioned again under another seed, which similar texts
         survive for the same reason as the first time. That repeats while it at least halves the pairs.
         """
-        start = F.xxhash64(F.lit(0), *self.block)
-        left = _into_buckets(signed_left.where("left_size > 0"), start, "signatures")
-        right = _into_buckets(signed_right.where("right_size > 0"), start, "signatures")
+        left, right = (_into_buckets(df, F.xxhash64(F.lit(0), *self.block)) for df in (signed_left, signed_right))
         heavy = HeavyKeys.between(left, right, ["bucket"])
         meetings = []
         while crowded := heavy.on_both_sides():
             seed = len(meetings) + 1
-            finer_left = self._partition_again(crowded.mark(left, "semi"), "left", seed)
-            finer_right = self._partition_again(crowded.mark(right, "semi"), "right", seed)
-            finer_left, finer_right = materialize_all(finer_left, finer_right)
+            finer_left, finer_right = materialize_all(
+                self._partition_again(crowded.mark(left, "semi"), "left", seed),
+                self._partition_again(crowded.mark(right, "semi"), "right", seed),
+            )
             finer = HeavyKeys.between(finer_left, finer_right, ["bucket"])
             if finer.pairs() > crowded.pairs() / 2:
                 break
@@ -105,19 +98,20 @@ class TrigramJoin:
         return reduce(DataFrame.union, meetings, self._meet(left, right, heavy)).distinct()
 
     def _partition_again(self, entries: DataFrame, side: str, seed: int) -> DataFrame:
-        rehashed = entries.withColumn("_hashes", trigram_hashes(f"{side}_text", seed))
-        return _into_buckets(rehashed, F.col("bucket"), _SIGNATURES[side]("_hashes", self.threshold)).drop("_hashes")
+        signed = entries.withColumn("fingerprint", fingerprint("text", side, self.threshold, seed))
+        return _into_buckets(signed, F.col("bucket"))
 
     def _meet(self, left: DataFrame, right: DataFrame, heavy: HeavyKeys) -> DataFrame:
-        left = left.select("bucket", "left_hash", "left_size", "left_sketch")
-        right = right.select("bucket", "right_hash", "right_size", "right_sketch")
+        left = left.selectExpr("bucket", "hash AS left_hash", "size AS left_size", "sketch AS left_sketch")
+        right = right.selectExpr("bucket", "hash AS right_hash", "size AS right_size", "sketch AS right_sketch")
         # Size estimates ignore that each text has many signatures, so they must not decide on a broadcast.
         met = pair_join(left, right if heavy else right.hint("merge"), ["bucket"], heavy)
-        plausible = may_exceed(self.threshold, "left_size", "left_sketch", "right_size", "right_sketch")
-        return met.where(plausible).select("left_hash", "right_hash")
+        prints = (F.expr(f"struct({side}_size AS size, {side}_sketch AS sketch)") for side in ("left", "right"))
+        return met.where(may_exceed(self.threshold, *prints)).select("left_hash", "right_hash")
 
 
-def _into_buckets(df: DataFrame, parent: Column, signatures: Column | str) -> DataFrame:
+def _into_buckets(signed: DataFrame, parent: Column) -> DataFrame:
     """One row per signature, in a bucket that subdivides the parent bucket."""
-    entries = df.withColumn("_signature", F.explode_outer(signatures))
-    return entries.withColumn("bucket", F.xxhash64(parent, "_signature")).drop("_signature", "signatures")
+    entries = signed.select(parent.alias("parent"), "hash", "text", "fingerprint.*")
+    exploded = entries.withColumn("signature", F.explode("signatures"))
+    return exploded.select(F.xxhash64("parent", "signature").alias("bucket"), "hash", "text", "size", "sketch")

@@ -27,6 +27,8 @@ SLICE_ROWS = 50_000
 MAX_HEAVY_KEYS = 100_000
 # An input below this size is no burden for a single task, so its keys are not counted for a lookup.
 SMALL_INPUT_BYTES = 1 << 20
+# From this size per core on, a scan has enough row groups to occupy every core.
+WELL_SPLIT_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -161,6 +163,17 @@ def attach(rows: DataFrame, how: str = "inner", **lookups: DataFrame) -> DataFra
     return joined
 
 
+def spread(df: DataFrame, *keys: str, bytes_per_task: int = 256 << 10) -> DataFrame:
+    """Deal a mid-sized input out to all cores, by a key of many values, before costly work on each row.
+
+    Such an input has too few row groups for that. A tiny or a large one is returned as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(df)
+    tasks = min(cores, size // bytes_per_task)
+    return df.repartition(tasks, *keys) if tasks > 1 and size < cores * WELL_SPLIT_BYTES else df
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a result's size; it runs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.operators.ordering import with_positions
-from shelfweld.operators.skew import lookup_join
+from shelfweld.operators.skew import HeavyKeys, lookup_join
 
 
 def project_to_layout(df: DataFrame, layout: Mapping[str, str], **sources: Column) -> DataFrame:
@@ -45,10 +45,12 @@ def update_from(df: DataFrame, changes: DataFrame, on: Sequence[str], flag: str
     return updated.select(*df.columns, flag)
 
 
-def flag_members(df: DataFrame, members: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+def flag_members(
+    df: DataFrame, members: DataFrame, on: Sequence[str], flag: str, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Add whether a row's key occurs in ``members``: true or false, however often it occurs."""
     keys = members.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(df, keys, on, "left").select(*df.columns, F.isnotnull(flag).alias(flag))
+    return lookup_join(df, keys, on, "left", heavy).select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:

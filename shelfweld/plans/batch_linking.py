@@ -69,10 +69,10 @@ class BatchRun:
             )
         )
         index = BookIndex(books, self.spec)
-        numbered = index.prepare(batches.number_batches(editions, self.batch_size, self.spec))
+        numbered = index.prepare(batches.number_batches(editions, self.batch_size, self.spec), carry=["batch_no"])
         links = index.links(numbered)
         return self.opening.commit(
-            run=record, editions=numbered.keyed("batch_no"), links=links, books=index.books.members(links)
+            run=record, editions=numbered.rows, links=links, books=index.books.members(links)
         )
 
     def _last_status(self) -> tuple[int, int] | None:

@@ -157,15 +157,15 @@ def top_rated_books(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
     The first ``k`` entries come from the first ``k`` linked editions, so only those are paired and described.
     """
     books, editions, ratings = read_tables(spark, data_dir, "l1_books", "l2_books", "l2_ratings")
-    cascade = Cascade(books, editions)
+    cascade = Cascade(books, editions, carry=["isbn", "book_title"])
     links = cascade.verified_links
-    linked_editions = materialize(cascade.right.members(links, "isbn", "book_title"))
+    linked_editions = materialize(cascade.right.members(links))
     rated = with_average(linked_editions, average_ratings(ratings)).where("avg_rating IS NOT NULL")
     by_rating = [F.desc("avg_rating"), "l2_id"]
     best_links = links.join(F.broadcast(rated.orderBy(*by_rating).limit(k)), "l2_group")
     # A group is named after its lowest id, so the first k pairs lie within the first k links as well.
     first_links = best_links.orderBy(*by_rating, "l1_group").limit(k)
-    best = top_k(cascade.left.keyed().join(F.broadcast(first_links), cascade.left.identity), [*by_rating, "l1_id"], k)
+    best = top_k(cascade.left.rows.join(F.broadcast(first_links), cascade.left.identity), [*by_rating, "l1_id"], k)
     details = [name for name in BOOK_FIELDS if name != "title"]
     described = books.withColumnRenamed("id", "l1_id").join(F.broadcast(best), "l1_id")
     return described.selectExpr("position", "l1_id", "l2_id", "isbn", "book_title AS title", *details, "avg_rating")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfweld.functions.similarity import soundex_agreement, soundex_code, trigram_similarity
 from shelfweld.functions.text import alnum_key, contains_like
-from shelfweld.operators import author_rules, link_reports
+from shelfweld.operators import link_reports
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.joins import TITLE_KEYS, key_yield
-from shelfweld.operators.skew import lookup_join
+from shelfweld.operators.skew import lookup_join, shuffle_partitions
 from shelfweld.operators.updates import flag_members, union_labelled
 from shelfweld.plans.linking import read_catalogs
 from shelfweld.sources.scratch import materialize
@@ -20,7 +20,9 @@ from shelfweld.sources.tables import read_table
 def with_titles_and_authors(pairs: DataFrame, data_dir: str) -> DataFrame:
     """The given pairs whose two books exist, with their ``title, authors, book_title, book_author``."""
     books, editions = read_catalogs(pairs.sparkSession, data_dir)
-    return link_reports.with_both_records(pairs, books.select("id", "title", "authors"), editions.drop("isbn"))
+    described = link_reports.with_both_records(pairs, books.select("id", "title", "authors"), editions.drop("isbn"))
+    # Comparing texts costs far more per byte than Spark assumes when it sizes tasks.
+    return described.repartition(shuffle_partitions(described), *pairs.columns)
 
 
 def title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +49,15 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linkage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each linking stage and author rule contributes, from exact pairs to books left alone."""
-    return link_reports.funnel(Cascade(*read_catalogs(spark, data_dir)), read_table(spark, data_dir, "l2_ratings"))
+    cascade = Cascade(*read_catalogs(spark, data_dir), carry=["isbn"])
+    return link_reports.funnel(cascade, read_table(spark, data_dir, "l2_ratings"))
 
 
 def lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the books that vanish from the fused catalog because none of their pairs is verified."""
-    cascade = Cascade(*read_catalogs(spark, data_dir))
-    books = link_reports.unverified_records(cascade, cascade.left, "title")
-    editions = materialize(link_reports.unverified_records(cascade, cascade.right, "book_title", "isbn"))
+    cascade = Cascade(*read_catalogs(spark, data_dir), carry=["title", "book_title", "isbn"])
+    books = link_reports.unverified_records(cascade, cascade.left)
+    editions = materialize(link_reports.unverified_records(cascade, cascade.right))
     rated = lookup_join(editions, read_table(spark, data_dir, "l2_ratings").groupBy("isbn").count(), ["isbn"], "left")
     lost = {
         "l1": books.selectExpr("l1_id AS id", "title", "n_pairs", "best_sim"),
@@ -95,15 +98,14 @@ def soundex_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_rule_quality(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Measure precision and recall of the matching rules against the verdicts on the hand-checked pairs."""
     decided = read_table(spark, data_dir, "pair_reviews").where("same_book IS NOT NULL")
-    left_key, right_key = alnum_key("title"), alnum_key("book_title")
-    pairs = with_titles_and_authors(decided, data_dir).withColumn(
-        "similar_title", trigram_similarity(left_key, right_key) > threshold
-    )
-    verified = author_rules.verified(threshold).accepts("authors", "book_author")
+    keys = {f"{text}_key": alnum_key(text) for text in ("title", "book_title", "authors", "book_author")}
+    similar_title = trigram_similarity("title_key", "book_title_key") > threshold
+    similar_author = trigram_similarity("authors_key", "book_author_key") > threshold
+    pairs = with_titles_and_authors(decided, data_dir).withColumns(keys).withColumn("similar_title", similar_title)
     rules = {
-        "exact": (left_key == right_key) & contains_like("authors", "book_author"),
+        "exact": F.expr("title_key = book_title_key") & contains_like("authors", "book_author"),
         "similar_title": F.col("similar_title"),
-        "similar_title_and_author": F.col("similar_title") & verified,
+        "similar_title_and_author": F.col("similar_title") & (F.contains("authors_key", "book_author_key") | similar_author),
     }
     return link_reports.rule_quality(pairs, "same_book", rules)
 

@@ -12,7 +12,7 @@ from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.matching import BookIndex, LinkSpec
 from shelfweld.operators.ordering import top_k
 from shelfweld.operators.similarity_join import TrigramJoin
-from shelfweld.operators.skew import lookup_join
+from shelfweld.operators.skew import lookup_join, spread
 from shelfweld.sources.scratch import materialize, materialize_all
 from shelfweld.sources.tables import read_table, read_tables
 from shelfweld.sources.warehouse import Warehouse
@@ -31,9 +31,12 @@ def link_cascade(
     The table ``pairs`` is replaced. Its parts ``l1_books`` and ``l2_books`` hold the sources with their
     title key and whether they are in an exact pair.
     """
-    cascade = Cascade(*read_catalogs(spark, data_dir), LinkSpec(title_threshold=threshold, guarded=guarded))
+    books, editions = read_catalogs(spark, data_dir)
+    cascade = Cascade(books, editions, LinkSpec(title_threshold=threshold, guarded=guarded))
     stored = Warehouse(spark, output_dir).table("pairs").commit(
-        rows=cascade.pairs(), l1_books=cascade.flagged_rows(cascade.left), l2_books=cascade.flagged_rows(cascade.right)
+        rows=cascade.pairs(),
+        l1_books=cascade.flag_source(books, cascade.left),
+        l2_books=cascade.flag_source(editions, cascade.right),
     )
     return stored["rows"]
 
@@ -41,17 +44,17 @@ def link_cascade(
 def match_exact_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match on equal title key and contained author, guarding against empty keys and accidental wildcards."""
     spec = LinkSpec(guarded=True)
-    left, right = matching.both_sides(*read_catalogs(spark, data_dir), spec)
-    pairs = matching.row_pairs(matching.exact_links(left, right, spec), left.keyed(), right.keyed("isbn"))
+    left, right = matching.both_sides(*read_catalogs(spark, data_dir), spec, carry=["isbn"])
+    pairs = matching.row_pairs(matching.exact_links(left, right, spec), left, right)
     return pairs.selectExpr("l1_id", "l2_id", "l1_key AS title_key", "isbn")
 
 
 def match_two_fields(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Match on similar title key and contained or similar author key, and score the raw values."""
-    left, right = matching.both_sides(*read_catalogs(spark, data_dir))
+    left, right = matching.both_sides(*read_catalogs(spark, data_dir), carry=["title", "book_title"])
     titles = matching.similar_titles(left, right, threshold)
     links = matching.links_under(titles, left, right, author_rules.verified(threshold))
-    return matching.row_pairs(links, left.keyed("title"), right.keyed("book_title")).select(
+    return matching.row_pairs(links, left, right).select(
         "l1_id",
         "l2_id",
         trigram_similarity("title", "book_title").alias("title_sim"),
@@ -62,8 +65,8 @@ def match_two_fields(spark: SparkSession, data_dir: str, threshold: float = 0.9)
 def best_match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each edition the first book that has its title key and names its author."""
     books, editions = read_catalogs(spark, data_dir)
-    left, right = matching.both_sides(books, editions)
-    best = materialize(matching.best_books(matching.exact_links(left, right), right.keyed("book_title")))
+    left, right = matching.both_sides(books, editions, carry=["book_title"])
+    best = materialize(matching.best_books(matching.exact_links(left, right), right.rows))
     titled = lookup_join(best, books.selectExpr("id AS l1_id", "title"), ["l1_id"])
     return titled.selectExpr("l2_id", "l1_id", "n_candidates", "title AS l1_title", "book_title AS l2_title")
 
@@ -76,20 +79,20 @@ def best_match_fuzzy(spark: SparkSession, data_dir: str, threshold: float = 0.9)
 
 def similarity_join(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Find every pair of a book and an edition with similar title keys, missing none."""
-    pairs = TrigramJoin(threshold).rows(*_title_keys(spark, data_dir), "l1_key", "l2_key")
+    pairs = TrigramJoin(threshold).rows(*materialize_all(*_title_keys(spark, data_dir)), "l1_key", "l2_key")
     return pairs.select("l1_id", "l2_id", "sim")
 
 
 def similarity_join_approx(
-    spark: SparkSession, data_dir: str, threshold: float = 0.9, max_signatures: int = 8
+    spark: SparkSession, data_dir: str, threshold: float = 0.9, max_parts: int = 8
 ) -> DataFrame:
     """Find nearly all similar title pairs, with a fixed amount of join work per title however long it is.
 
-    Scores are exact and equal keys are always found. With eight signatures, a pair of long titles right
+    Scores are exact and equal keys are always found. With eight parts, a pair of long titles right
     at the threshold is missed about one time in forty, and more similar pairs far less often.
     """
-    join = TrigramJoin(threshold, max_signatures=max_signatures)
-    return join.rows(*_title_keys(spark, data_dir), "l1_key", "l2_key").select("l1_id", "l2_id", "sim")
+    join = TrigramJoin(threshold, max_parts=max_parts)
+    return join.rows(*materialize_all(*_title_keys(spark, data_dir)), "l1_key", "l2_key").select("l1_id", "l2_id", "sim")
 
 
 def similarity_preview(
@@ -107,17 +110,17 @@ def similarity_preview(
 
 def near_duplicate_books(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Find likely duplicates among the books: similar title keys and the same, non-empty author key."""
-    books = read_table(spark, data_dir, "l1_books")
-    keyed = books.select("id", "title", alnum_key("title").alias("key"), alnum_key("authors").alias("authors_key"))
-    keyed = keyed.where("authors_key != ''")
-    first, second = (keyed.toDF(f"id_{side}", f"title_{side}", f"key_{side}", "authors_key") for side in "ab")
+    books = spread(read_table(spark, data_dir, "l1_books").select("id", "title", "authors"), "id")
+    authored = books.where(F.col("authors").rlike("[A-Za-z0-9]"))
+    keyed = materialize(authored.withColumns({"key": alnum_key("title"), "authors": alnum_key("authors")}))
+    first, second = (keyed.toDF(f"id_{side}", f"title_{side}", "authors_key", f"key_{side}") for side in "ab")
     pairs = TrigramJoin(threshold, block=["authors_key"]).rows(first, second, "key_a", "key_b")
     return pairs.where("id_a < id_b").selectExpr("id_a", "id_b", "sim", "title_a = title_b AS same_title")
 
 
 def cluster_linked_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the links into works: the records that verified pairs or a shared ISBN connect."""
-    return resolution.cluster_records(Cascade(*read_catalogs(spark, data_dir)))
+    return resolution.cluster_records(Cascade(*read_catalogs(spark, data_dir), carry=["isbn"]))
 
 
 def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +131,6 @@ def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def _title_keys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     books, editions = read_catalogs(spark, data_dir)
     return (
-        books.select("id", alnum_key("title")).toDF("l1_id", "l1_key"),
-        editions.select("id", alnum_key("book_title")).toDF("l2_id", "l2_key"),
+        spread(books.select("id", "title"), "id").select("id", alnum_key("title")).toDF("l1_id", "l1_key"),
+        spread(editions.select("id", "book_title"), "id").select("id", alnum_key("book_title")).toDF("l2_id", "l2_key"),
     )

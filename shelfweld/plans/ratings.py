@@ -44,16 +44,16 @@ def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each book by pooling the ratings of all editions that are linked to it."""
-    cascade = Cascade(*read_catalogs(spark, data_dir))
+    cascade = Cascade(*read_catalogs(spark, data_dir), carry=["isbn"])
     books, editions = cascade.sides
     links = cascade.verified_links
-    isbns = editions.keyed("isbn").drop(editions.id).distinct()
+    isbns = editions.rows.drop(editions.id).distinct()
     heavy = HeavyKeys.from_counts(links, editions.identity, F.count("*"), F.max("n_right"))
     held = pair_join(links.select(books.group, *editions.identity), isbns, editions.identity, heavy)
     holdings = materialize(held.select(books.group, "isbn").distinct())
     pooled = pooled_ratings(holdings, rating_totals(read_table(spark, data_dir, "l2_ratings")), books.group)
     rated_groups = links.select(books.group, *books.identity).distinct().join(pooled, books.group)
-    return lookup_join(books.keyed(), rated_groups, books.identity).select("l1_id", "n_isbns", "n_ratings", "avg_rating")
+    return lookup_join(books.rows, rated_groups, books.identity).select("l1_id", "n_isbns", "n_ratings", "avg_rating")
 
 
 def rating_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under a folder that fit a glob pattern."""
     literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfweld.operators.skew import spread
 from shelfweld.sources import files
 from shelfweld.sources.schemas import TABLES, ddl
 from shelfweld.sources.text_files import read_text_lines
 
-# Per core: below the first size a shuffle costs more than it saves, above the second the scan splits well.
-_SPREAD_FROM_BYTES = 128 << 10
-_SPREAD_UP_TO_BYTES = 64 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -26,25 +23,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str) -> DataFrame:
-    """``read_table`` for a job that does much work per row.
-
-    A mid-sized table has too few row groups to occupy every core, so it is spread over them by its
-    key. A large one is left as the scan splits it.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    bytes_per_core = files.size_in_bytes(spark, table_path(data_dir, name)) / cores
-    return table.repartition(cores, unique_key) if _SPREAD_FROM_BYTES < bytes_per_core < _SPREAD_UP_TO_BYTES else table
-
-
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw delivery, one row per physical line.
 
     It is either the table ``<name>.parquet`` or UTF-8 text at ``<name>.csv``, a file or a folder of files.
     """
     if files.exists(spark, table_path(data_dir, name)):
-        return read_spread(spark, data_dir, name, "line_no")
+        return spread(read_table(spark, data_dir, name), "line_no")
     return read_text_lines(spark, f"{data_dir}/{name}.csv").select(*TABLES[name])
 
 

@@ -57,7 +57,7 @@ def run_sql(sql, folder):
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def bag(df):
