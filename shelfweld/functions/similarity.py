@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfweld.functions.text import Text
+from shelfweld.functions.text import Text, as_column, bind
 
 SOUNDEX_LENGTH = 4
 
@@ -39,7 +39,7 @@ def trigrams(text: Text) -> Column:
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """Shared elements over all elements of two sets; 0 if either is empty, null if either is null."""
     shared = F.array_size(F.array_intersect(left, right))
-    return shared / F.greatest(F.array_size(left) + F.array_size(right) - shared, F.lit(1))
+    return bind(shared, lambda n: n / F.greatest(F.array_size(left) + F.array_size(right) - n, F.lit(1)))
 
 
 def overlap(left: Column | str, right: Column | str) -> Column:
@@ -53,7 +53,20 @@ def trigram_similarity(left: Text, right: Text) -> Column:
 
     It is one correctly rounded division, so a score of 9/10 equals the literal 0.9 and fails ``> 0.9``.
     """
-    return jaccard(trigrams(left), trigrams(right))
+    left, right = as_column(left), as_column(right)
+    sets = F.struct(trigrams(left).alias("left"), trigrams(right).alias("right"))
+    # Spark shares no subexpressions inside a conditional branch, so the two sets are bound explicitly.
+    computed = bind(sets, lambda pair: jaccard(pair["left"], pair["right"]))
+    return F.when((left == right) & left.rlike(f"[{_WORD_CHARACTERS}]"), 1.0).otherwise(computed)
+
+
+def is_similar(left: Text, right: Text, threshold: float) -> Column:
+    """``trigram_similarity > threshold`` for a join condition.
+
+    It does more work, but has no lambda, which would cost the whole join its generated code.
+    """
+    sets = trigrams(left), trigrams(right)
+    return F.try_divide(F.array_size(F.array_intersect(*sets)), F.array_size(F.array_union(*sets))) > threshold
 
 
 def soundex_code(text: Text) -> Column:

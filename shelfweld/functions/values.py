@@ -80,8 +80,11 @@ def numeric_value(text: Text) -> Column:
 
 
 def plain_isbn(isbn: Text) -> Column:
-    """An ISBN without the things that get lost or added in transit: separators, case, leading zeros."""
-    return F.regexp_replace(F.upper(F.regexp_replace(isbn, "[^0-9xX]+", "")), r"\A0+", "")
+    """An ISBN without the things that get lost or added in transit: separators, case, leading zeros.
+
+    Null if nothing remains.
+    """
+    return F.regexp_substr(F.upper(F.regexp_replace(isbn, "[^0-9xX]+", "")), F.lit("[^0].*"))
 
 
 def present_value(field: StructField) -> Column:

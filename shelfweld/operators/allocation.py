@@ -9,8 +9,9 @@ The order only matters among bids that compete, so most of the work is not seque
 - The k-th turn that bids on a pool can get no later seat of it than the k-th. Ranking turns and seats
   and joining them gives each bid that seat as its *offer*.
 - If a pool's bidders bid nowhere else, every offer is final. That settles groups of copies of any size.
-- The other pools form connected components, whose turns are replayed in order inside tasks. A task
-  takes a bounded number of a component's earliest bids, and the rest waits for another pass.
+- The other pools form connected components, whose turns are replayed in order inside tasks.
+- A component too large for a task is first simplified, which usually dissolves it. Failing that, a task
+  takes a bounded number of its earliest bids, and the rest waits for another pass.
 """
 
 from __future__ import annotations
@@ -21,39 +22,44 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfweld.operators.components import connected_components, edges_through
 from shelfweld.operators.ordering import rank_within
-from shelfweld.operators.skew import lookup_join
+from shelfweld.operators.skew import lookup_join, without_keys
 from shelfweld.operators.updates import union_all
 from shelfweld.session import ship_with_tasks
 from shelfweld.sources.scratch import materialize, materialize_all
 
 ship_with_tasks(__name__)
 
-MAX_BIDS_PER_REPLAY = 500_000
+MAX_BIDS_PER_REPLAY = 200_000
 
-_WIN = pa.schema({"bidder": pa.int64(), "pool": pa.int64(), "seat": pa.int64(), "score": pa.float64()})
+_WIN = pa.schema({"bidder": pa.int64(), "seat": pa.int64(), "score": pa.float64()})
 
 
 def allocate(bids: DataFrame, seats: DataFrame) -> DataFrame:
-    """``bidder, pool, seat, score`` for every bidder that gets a seat.
+    """``bidder, seat, score`` for every bidder that gets a seat.
 
     ``bids`` has ``bidder, pool, turn, score``, where ``turn`` is of any sortable type. ``seats`` has
     ``pool, seat``. Bidders, pools and seats are bigint. A seat is in one pool only, and a bidder bids
     on a pool at most once.
     """
-    settled = []
+    settled, simplified = [], False
     while True:
         bids, seats = materialize_all(bids.select("bidder", "pool", "turn", "score"), seats.select("pool", "seat"))
-        offers = _offers(bids, seats)
+        components = connected_components(edges_through(bids, "bidder", "pool")).withColumnRenamed("node", "pool")
+        offers = materialize(_with_offers(lookup_join(bids, components, ["pool"], "left"), seats))
         uncontested, contested = offers.where("component IS NULL"), offers.where("component IS NOT NULL")
         oversized = contested.groupBy("component").count().where(F.col("count") > MAX_BIDS_PER_REPLAY)
         if oversized.isEmpty():
             return union_all(*settled, _take_best(uncontested), _replay(contested))
+        if not simplified:
+            bids, seats = materialize_all(*_merge_twin_pools(bids, seats))
+            bids, simplified = _without_hopeless_bids(bids, seats), True
+            continue
 
         contested = materialize(lookup_join(contested, _turn_limits(contested, oversized), ["component"], "left"))
         fits = F.expr("next_turn IS NULL OR turn < next_turn")
@@ -62,17 +68,41 @@ def allocate(bids: DataFrame, seats: DataFrame) -> DataFrame:
         final_offers = union_all(uncontested, contested.where(opens))
         won = materialize(union_all(_take_best(final_offers), _replay(contested.where(fits))))
         settled.append(won)
-        seats = seats.join(won.select("seat").distinct(), "seat", "anti")
-        waiting = lookup_join(contested.where(~fits & ~opens), won.select("bidder"), ["bidder"], "anti")
-        bids = lookup_join(waiting, seats.select("pool").distinct(), ["pool"], "semi")
+        seats = without_keys(seats, won, "seat")
+        waiting = lookup_join(contested.where(~fits & ~opens), won, ["bidder"], "anti")
+        bids = lookup_join(waiting, seats, ["pool"], "semi", keys_of=contested)
 
 
-def _offers(bids: DataFrame, seats: DataFrame) -> DataFrame:
-    """The bids with their offered ``seat``, null if the pool has too few, and their ``component``, if any."""
-    components = connected_components(edges_through(bids, "bidder", "pool")).withColumnRenamed("node", "pool")
+def _with_offers(bids: DataFrame, seats: DataFrame) -> DataFrame:
+    """The bids with their offered ``seat``, which is null if the pool has too few."""
     turns = rank_within(bids.select("pool", "turn").distinct(), ["pool"], ["turn"], "rank")
     offered = turns.join(rank_within(seats, ["pool"], ["seat"], "rank"), ["pool", "rank"]).drop("rank")
-    return materialize(lookup_join(bids, components, ["pool"], "left").join(offered, ["pool", "turn"], "left"))
+    return bids.join(offered, ["pool", "turn"], "left")
+
+
+def _merge_twin_pools(bids: DataFrame, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pools that get the very same bids are one pool. Their sets of bids are compared by a 128-bit digest."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "bidder", "turn", "score")) for seed in range(2)]
+    pools = materialize(bids.groupBy("pool").agg(F.array(*digest).alias("digest")))
+    twins = materialize(edges_through(pools, "digest", "pool").toDF("pool", "twin"))
+    return (
+        lookup_join(bids, twins.where("pool = twin"), ["pool"], "semi"),
+        lookup_join(seats, twins, ["pool"]).selectExpr("twin AS pool", "seat"),
+    )
+
+
+def _without_hopeless_bids(bids: DataFrame, seats: DataFrame) -> DataFrame:
+    """Drop a bid if even the first seat of its pool is worse than an offer that the bidder is sure of."""
+    offers = _with_offers(bids, seats).where("seat IS NOT NULL")
+    sure = offers.groupBy("bidder").agg(F.min(_preference()).alias("sure"))
+    at_best = lookup_join(bids, seats.groupBy("pool").agg(F.min("seat").alias("seat")), ["pool"])
+    compared = lookup_join(at_best, sure, ["bidder"], "left", keys_of=bids)
+    return compared.where(F.isnull("sure") | (_preference() <= F.col("sure")))
+
+
+def _preference() -> Column:
+    """Of a bidder's offers, the one that is lowest in this wins."""
+    return F.struct("turn", (-F.col("score")).alias("rank"), "seat")
 
 
 def _turn_limits(contested: DataFrame, oversized: DataFrame) -> DataFrame:
@@ -83,12 +113,12 @@ def _turn_limits(contested: DataFrame, oversized: DataFrame) -> DataFrame:
 
 
 def _take_best(final_offers: DataFrame) -> DataFrame:
-    best = F.min_by(F.struct("pool", "seat", "score"), F.struct("turn", -F.col("score"), "seat"))
-    return final_offers.where("seat IS NOT NULL").groupBy("bidder").agg(best.alias("best")).select("bidder", "best.*")
+    best = F.min_by(F.struct(*_WIN.names), _preference())
+    return final_offers.where("seat IS NOT NULL").groupBy("bidder").agg(best.alias("best")).select("best.*")
 
 
 def _replay(offers: DataFrame) -> DataFrame:
-    ordered = offers.select("component", "turn", *_WIN.names).repartition("component")
+    ordered = offers.select("component", "turn", "pool", *_WIN.names).repartition("component")
     return ordered.sortWithinPartitions("component", "turn").mapInArrow(_play_components, from_arrow_schema(_WIN))
 
 

@@ -21,6 +21,8 @@ from shelfweld.sources.scratch import materialize
 
 # A text column is reduced to this many most frequent values and "other", a number to this many bins.
 CATEGORIES = 20
+# A rarer value counts as "other": two copies of one row would make any two columns look associated.
+FEWEST_ROWS_PER_CATEGORY = 10
 
 # Alert name: (the reported measure, when it is raised), over the columns of a column profile.
 COLUMN_ALERTS = {
@@ -28,7 +30,8 @@ COLUMN_ALERTS = {
     "constant": ("n_distinct", "n_distinct = 1"),
     "unique": ("n_distinct", "n_distinct = n_rows"),
     "high_cardinality": ("n_distinct", "top_rows IS NOT NULL AND n_distinct > 50"),
-    "dominant_value": ("top_rows / (n_rows - n_missing)", "n_distinct > 1 AND top_rows > 0.5 * (n_rows - n_missing)"),
+    # More than halfway from an even share to all of the values.
+    "dominant_value": ("top_rows / (n_rows - n_missing)", "top_rows > (1 + even_share) / 2 * (n_rows - n_missing)"),
     "zeros": ("n_zeros / n_rows", "n_zeros > 0.05 * n_rows"),
 }
 STRONG_ASSOCIATION = 0.5
@@ -74,7 +77,8 @@ def _contingency_tables(df: DataFrame, profile: DataFrame, frequent: DataFrame)
     """For each two columns, the rows ``n`` per pair of categories ``a, b``; a missing value has a null category."""
     ranges = {row.column_name: (row.min_value or 0.0, row.max_value or 0.0) for row in profile.collect()}
     top_values = defaultdict(list)
-    for column, value_hash in frequent.select("column_name", F.xxhash64("value")).collect():
+    categories = frequent.where(F.col("n_rows") >= FEWEST_ROWS_PER_CATEGORY)
+    for column, value_hash in categories.select("column_name", F.xxhash64("value")).collect():
         top_values[column].append(value_hash)
 
     def category(field: StructField) -> Column:
@@ -124,7 +128,9 @@ def _missing_correlation(cells: DataFrame) -> DataFrame:
 
 def _column_alerts(profile: DataFrame, frequent: DataFrame, overview: DataFrame) -> DataFrame:
     top = frequent.where("position = 1").selectExpr("column_name", "n_rows AS top_rows")
-    columns = profile.join(top, "column_name", "left").withColumn("n_rows", overview.select("n_rows").scalar())
+    columns = profile.join(top, "column_name", "left").withColumns(
+        {"n_rows": overview.select("n_rows").scalar(), "even_share": F.expr("try_divide(1, n_distinct)")}
+    )
     alerts = ", ".join(f"'{name}', IF({when}, double({value}), NULL)" for name, (value, when) in COLUMN_ALERTS.items())
     raised = columns.where("n_rows > 0").selectExpr(
         "column_name", "n_rows", f"stack({len(COLUMN_ALERTS)}, {alerts}) AS (metric, value)"

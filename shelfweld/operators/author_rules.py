@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.functions.signatures import anchor_token, container_tokens, fingerprint, may_exceed
-from shelfweld.functions.similarity import trigram_similarity
+from shelfweld.functions.similarity import is_similar
 from shelfweld.functions.text import Key, alnum_key, as_column, fits_like, like_pattern
 from shelfweld.operators.skew import HeavyKeys, pair_join
 from shelfweld.sources.scratch import materialize_all
 
+# Books are the left side of every join and editions the right.
+HANDS = {"l1": "left", "l2": "right"}
+
 # Under a title that gives more pairs than this, authors are looked up by token and not compared one by one.
 CROWDED_TITLE_PAIRS = 250_000
 
@@ -78,11 +81,11 @@ class Similar(AuthorRule):
 
     def test(self, left_form: Column, right_form: Column) -> Column:
         plausible = may_exceed(self.threshold, left_form["fingerprint"], right_form["fingerprint"])
-        return F.when(plausible, trigram_similarity(left_form["text"], right_form["text"])).otherwise(0) > self.threshold
+        return F.when(plausible, is_similar(left_form["text"], right_form["text"], self.threshold))
 
     def tokens(self, side: str) -> Column:
         author = self.normalize(f"{side}_author")
-        return fingerprint(author, "left" if side == "l1" else "right", self.threshold)["signatures"]
+        return fingerprint(author, HANDS[side], self.threshold)["signatures"]
 
 
 @dataclass(frozen=True)

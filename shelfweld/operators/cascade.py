@@ -20,7 +20,7 @@ from shelfweld.operators.matching import (
     row_pairs,
     similar_titles,
 )
-from shelfweld.operators.skew import expand_pairs, frequent_keys, lookup_join
+from shelfweld.operators.skew import expand_pairs, lookup_join
 from shelfweld.operators.updates import flag_members, union_labelled
 from shelfweld.session import concurrently
 
@@ -90,18 +90,19 @@ class Cascade:
     def flag_source(self, source: DataFrame, side: Side) -> DataFrame:
         """The source of a side with its ``title_key`` and whether each row is ``matched``."""
         keyed = source.withColumns(link_keys(side.name, self.spec))
-        flagged = flag_members(keyed, self._matched_groups(side), side.identity, "matched", frequent_keys(side.rows, side.identity))
+        flagged = flag_members(keyed, self._matched_groups(side), side.identity, "matched", keys_of=side.rows)
         return flagged.select(*source.columns, F.col(side.key).alias("title_key"), "matched")
 
     def unmatched_rows(self, side: Side) -> DataFrame:
         """The rows that enter the second stage."""
-        matched = self._matched_groups(side).select(*side.identity).distinct()
-        return lookup_join(side.rows, matched, side.identity, "anti")
+        return lookup_join(side.rows, self._matched_groups(side), side.identity, "anti")
 
-    def unpaired_ids(self, side: Side) -> DataFrame:
-        """The ids of the rows that are in no pair at all."""
-        paired_keys = self.fuzzy_titles.select(side.key).distinct()
-        return lookup_join(self.unmatched_rows(side), paired_keys, [side.key], "anti").select(side.id)
+    def unpaired_rows(self, side: Side) -> DataFrame:
+        """The rows that are in no pair at all."""
+        return self._by_fuzzy_title(side, "anti")
+
+    def _by_fuzzy_title(self, side: Side, how: str) -> DataFrame:
+        return lookup_join(self.unmatched_rows(side), self.fuzzy_titles, [side.key], how, keys_of=side.rows)
 
     @cached_property
     def _unmatched_sides(self) -> list[Side]:
@@ -119,11 +120,6 @@ class Cascade:
 
     def _fuzzy_pairs(self, titles: DataFrame) -> DataFrame:
         rule = self.spec.verifies_author
-
-        def candidates(side: Side) -> DataFrame:
-            paired_keys = titles.select(side.key).distinct()
-            rows = lookup_join(self.unmatched_rows(side), paired_keys, [side.key], "semi", frequent_keys(side.rows, [side.key]))
-            return rule.prepare(rows, side.name)
-
-        pairs = expand_pairs(titles, candidates(self.left), ["l1_key"], candidates(self.right), ["l2_key"])
+        left, right = (rule.prepare(self._by_fuzzy_title(side, "semi"), side.name) for side in self.sides)
+        pairs = expand_pairs(titles, left, ["l1_key"], right, ["l2_key"])
         return pairs.withColumn("authors_match", F.when(rule.holds(), True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfweld.functions.text import alnum_key
 from shelfweld.operators.ratings import with_average
-from shelfweld.operators.skew import frequent_keys, lookup_join
+from shelfweld.operators.skew import lookup_join, without_keys
 from shelfweld.operators.updates import union_all
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD, EDITION_RECORD, REVIEWED_BOOK_RECORD
 
@@ -16,30 +16,21 @@ LONGEST_ISBN = 13
 
 
 def ids_without_pair(source: DataFrame, pairs: DataFrame, id_column: str) -> DataFrame:
-    return source.select(F.col("id").alias(id_column)).join(pairs.select(id_column).distinct(), id_column, "anti")
+    return without_keys(source.select(F.col("id").alias(id_column)), pairs, id_column)
 
 
-def match_rows(
-    pairs: DataFrame,
-    books: DataFrame,
-    editions: DataFrame,
-    lone_books: DataFrame | None = None,
-    lone_editions: DataFrame | None = None,
-) -> DataFrame:
-    """Stored pairs with the fields of both rows, then a one-sided row for each lone book and edition.
+def match_rows(pairs: DataFrame, books: DataFrame, editions: DataFrame) -> DataFrame:
+    """Stored pairs with the fields of both rows, and a one-sided row for each book and edition in none of them.
 
-    Those are given by id and default to the ones in none of the pairs. The wide book rows are joined
-    last and once, so descriptions cross the network a single time.
+    The wide book rows are joined last and once, so descriptions cross the network a single time.
     """
-    lone_books = ids_without_pair(books, pairs, "l1_id") if lone_books is None else lone_books
-    lone_editions = ids_without_pair(editions, pairs, "l2_id") if lone_editions is None else lone_editions
     left = books.selectExpr(*(f"{name} AS l1_{name}" for name in ("id", *REVIEWED_BOOK_RECORD)))
     right = editions.selectExpr(*(f"{name} AS l2_{name}" for name in ("id", *EDITION_RECORD)))
 
-    needing_book = union_all(lookup_join(pairs, right, ["l2_id"]), lone_books)
-    with_book = lookup_join(needing_book, left, ["l1_id"], heavy=frequent_keys(pairs, ["l1_id"]))
+    needing_book = union_all(lookup_join(pairs, right, ["l2_id"]), ids_without_pair(books, pairs, "l1_id"))
+    with_book = lookup_join(needing_book, left, ["l1_id"], keys_of=pairs)
     is_pair = F.isnotnull("sim")
-    return union_all(with_book, lone_editions.join(right, "l2_id")).select(
+    return union_all(with_book, without_keys(right, pairs, "l2_id")).select(
         "l1_id",
         "l2_id",
         "sim",
@@ -76,7 +67,7 @@ def fuse(matches: DataFrame, averages: DataFrame, editions: DataFrame) -> DataFr
     entries = matches.withColumns(fields).select("l1_id", "l2_id", *fields).where("branch IS NOT NULL")
     # Entries without an ISBN, which hold most of the text, bypass the join and its shuffle.
     rated = with_average(entries.where("isbn IS NOT NULL"), averages)
-    unknown_isbns = averages.join(editions.select("isbn").distinct(), "isbn", "anti")
+    unknown_isbns = without_keys(averages, editions, "isbn")
     ratings_only = unknown_isbns.withColumn("branch", F.lit("ratings_only"))
     return union_all(rated, entries.where("isbn IS NULL"), ratings_only).select(*CATALOG_COLUMNS)
 

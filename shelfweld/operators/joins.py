@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfweld.functions.text import Key, Text, alnum_key, as_column, lower_trim_key, no_punct_key
 from shelfweld.operators.skew import lookup_join, pair_join
+from shelfweld.sources.scratch import materialize_all
 
 # Each of the first three is computed from the one before, so it joins at least the same titles.
 TITLE_KEYS: dict[str, Key] = {
@@ -22,16 +23,14 @@ TITLE_KEYS: dict[str, Key] = {
 def join_on_key(
     left: DataFrame, right: DataFrame, left_on: str, right_on: str, key: Key = as_column, nulls_equal: bool = False
 ) -> DataFrame:
-    """Inner join on a normalized key; both inputs are read twice and their column names must differ.
+    """Inner join on a normalized key. The column names of the two sides must differ.
 
     As in SQL a null key matches nothing, unless ``nulls_equal`` asks for the data-frame convention.
     """
-
-    def keyed(df: DataFrame, column: str) -> DataFrame:
-        rows = df if nulls_equal else df.where(F.isnotnull(column))
-        return rows.withColumn("_key", F.struct(key(column).alias("value")) if nulls_equal else key(column))
-
-    return pair_join(keyed(left, left_on), keyed(right, right_on), ["_key"]).drop("_key")
+    sides = materialize_all(left.withColumn("_key", key(left_on)), right.withColumn("_key", key(right_on)))
+    # Two structs that hold null are equal.
+    keyed = (df.withColumn("_key", F.struct("_key")) if nulls_equal else df.dropna(subset="_key") for df in sides)
+    return pair_join(*keyed, ["_key"]).drop("_key")
 
 
 def first_agreeing_key(left: Text, right: Text, keys: Mapping[str, Key]) -> Column:
@@ -47,7 +46,7 @@ def anti_join(df: DataFrame, other: DataFrame, on: str, null_aware: bool = False
     """
     if null_aware and not other.isEmpty():
         df = df.where(F.isnotnull(on) & F.lit(other.where(F.isnull(on)).isEmpty()))
-    return lookup_join(df, other.select(on).distinct(), [on], "anti").select(*df.columns)
+    return lookup_join(df, other.select(on), [on], "anti").select(*df.columns)
 
 
 def key_counts(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:

@@ -16,13 +16,17 @@ from shelfweld.functions.text import contains_like
 from shelfweld.operators import author_rules
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.matching import BOOKS, LinkSpec, Side, both_sides, links_under, row_pairs, similar_titles
-from shelfweld.operators.skew import attach, lookup_join
-from shelfweld.operators.updates import union_all
+from shelfweld.operators.profiling import missing_per_row
+from shelfweld.operators.ratings import with_average
+from shelfweld.operators.skew import lookup_join, without_keys
+from shelfweld.operators.updates import union_all, union_labelled
+from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD
 
 
 def with_both_records(pairs: DataFrame, books: DataFrame, editions: DataFrame) -> DataFrame:
     """Add the columns of the book ``l1_id`` and the edition ``l2_id``. Pairs with an unknown id drop out."""
-    return attach(pairs, l1_id=books.withColumnRenamed("id", "l1_id"), l2_id=editions.withColumnRenamed("id", "l2_id"))
+    with_edition = lookup_join(pairs, editions.withColumnRenamed("id", "l2_id"), ["l2_id"])
+    return lookup_join(with_edition, books.withColumnRenamed("id", "l1_id"), ["l1_id"], keys_of=pairs)
 
 
 def funnel(cascade: Cascade, ratings: DataFrame) -> DataFrame:
@@ -48,19 +52,64 @@ def funnel(cascade: Cascade, ratings: DataFrame) -> DataFrame:
         ),
         verified.select(n_pairs.alias("verified_pairs")),
         partners.join(rated_groups, cascade.right.identity).select(n_pairs.alias("verified_rated")),
-        *(cascade.unpaired_ids(side).select(F.lit(1).alias(f"{side.name}_only")) for side in cascade.sides),
+        *(cascade.unpaired_rows(side).select(F.lit(1).alias(f"{side.name}_only")) for side in cascade.sides),
     )
     return terms.agg(*_totals(terms.columns))
 
 
+def branch_quality(books: DataFrame, editions: DataFrame, averages: DataFrame, spec: LinkSpec = BOOKS) -> DataFrame:
+    """Per branch of the fused catalog, its size, ratings, missing cells and complete rows, without building it.
+
+    A linked entry has the cells that its book supplies plus those that its edition supplies. So it is
+    enough to know how many rows of each group supply how many cells.
+    """
+
+    def filled(df: DataFrame, *columns: str) -> Column:
+        return len(columns) - missing_per_row(df.select(*columns))
+
+    def with_cell_counts(df: DataFrame, in_link: Sequence[str], only_alone: str) -> DataFrame:
+        return df.withColumns({"linked_cells": filled(df, *in_link), "lone_cells": filled(df, *in_link, only_alone)})
+
+    cascade = Cascade(
+        with_cell_counts(books, [field for field in BOOK_FIELDS if field != "title"], "title"),
+        with_cell_counts(with_average(editions, averages), ["isbn", "book_title", "avg_rating"], "book_author"),
+        spec,
+        carry=["linked_cells", "lone_cells", "avg_rating"],
+    )
+    left, right = cascade.sides
+    links = cascade.verified_links
+    sums = [F.count("*").alias("n"), F.count("avg_rating").alias("n_rated"), F.sum("avg_rating").alias("rating_sum")]
+    book_cells = left.rows.groupBy(*left.identity, F.col("linked_cells").alias("book_cells")).count()
+    partners = lookup_join(links, book_cells, left.identity).groupBy(*right.identity, "book_cells").agg(
+        F.sum("count").alias("books")
+    )
+    linked = partners.join(right.rows.groupBy(*right.identity, "linked_cells").agg(*sums), right.identity).selectExpr(
+        "'linked' AS branch", "book_cells + linked_cells", "n * books", "n_rated * books", "rating_sum * books"
+    )
+    unknown_isbns = without_keys(averages, editions, "isbn")
+    one_sided = {
+        "l1_only": cascade.unpaired_rows(left),
+        "l2_only": cascade.unpaired_rows(right),
+        "ratings_only": unknown_isbns.withColumn("lone_cells", filled(averages, "isbn", "avg_rating")),
+    }
+    entries = union_labelled("branch", one_sided).groupBy("branch", F.col("lone_cells").alias("cells")).agg(*sums)
+    return entries.union(linked).groupBy("branch").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_rated").alias("n_rated"),
+        F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).alias("mean_rating"),
+        F.expr(f"sum(n * ({len(CATALOG_RECORD)} - cells)) AS missing_cells"),
+        F.expr(f"sum(IF(cells = {len(CATALOG_RECORD)}, n, 0)) AS complete_rows"),
+    )
+
+
 def unverified_records(cascade: Cascade, side: Side) -> DataFrame:
     """The rows of a side that have pairs but no verified one, with ``n_pairs`` and ``best_sim``."""
     partners = "n_right" if side is cascade.left else "n_left"
     titles = cascade.fuzzy_titles.groupBy(side.key).agg(
         F.sum(partners).alias("n_pairs"), F.max("sim").alias("best_sim")
     )
-    verified = cascade.verified_links.select(*side.identity).distinct()
-    return lookup_join(lookup_join(side.rows, verified, side.identity, "anti"), titles, [side.key])
+    unverified = lookup_join(side.rows, cascade.verified_links, side.identity, "anti")
+    return lookup_join(unverified, titles, [side.key], keys_of=side.rows)
 
 
 def rule_disagreements(cascade: Cascade) -> DataFrame:

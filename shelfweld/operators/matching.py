@@ -16,12 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.functions.similarity import word_set_key
 from shelfweld.functions.text import Key, alnum_key
 from shelfweld.operators import author_rules
-from shelfweld.operators.author_rules import AuthorRule, join_on_authors
+from shelfweld.operators.author_rules import HANDS, AuthorRule, join_on_authors
 from shelfweld.operators.similarity_join import TrigramJoin
-from shelfweld.operators.skew import HeavyKeys, expand_pairs, lookup_join, spread
+from shelfweld.operators.skew import HeavyKeys, expand_pairs, lookup_join, spread, without_keys
 from shelfweld.session import concurrently
 from shelfweld.sources.scratch import materialize, materialize_all
 
@@ -82,10 +81,14 @@ class Side:
         narrow = spread(source.select(*dict.fromkeys([*columns, *carried])), columns.id)
         keys = link_keys(name, spec, title_key)
         rows = materialize(narrow.withColumns(keys).select(F.col(columns.id).alias(f"{name}_id"), *keys, *carried))
-        size = "n_left" if name == "l1" else "n_right"
+        size = f"n_{HANDS[name]}"
         groups = rows.groupBy(*keys).agg(F.min(f"{name}_id").alias(f"{name}_group"), F.count("*").alias(size))
         return cls(name, rows, materialize(groups))
 
+    @property
+    def hand(self) -> str:
+        return HANDS[self.name]
+
     @property
     def id(self) -> str:
         return f"{self.name}_id"
@@ -110,7 +113,7 @@ class Side:
 
     def without(self, groups: DataFrame) -> Side:
         """This side with the given groups withdrawn from matching."""
-        return replace(self, groups=self.groups.join(groups.select(self.group).distinct(), self.group, "anti"))
+        return replace(self, groups=without_keys(self.groups, groups, self.group))
 
 
 def link_keys(side: str, spec: LinkSpec, title_key: Key = alnum_key) -> dict[str, Column]:
@@ -151,7 +154,7 @@ def links_under(titles: DataFrame, left: Side, right: Side, rule: AuthorRule) ->
         titles, ["l2_key"], F.sum("n_left"), F.max("n_right"), author_rules.CROWDED_TITLE_PAIRS
     )
     left_groups = lookup_join(left.groups, titles.select("l1_key", "l2_key", "sim"), ["l1_key"])
-    right_groups = lookup_join(right.groups, titles.select("l2_key").distinct(), ["l2_key"], "semi")
+    right_groups = lookup_join(right.groups, titles, ["l2_key"], "semi")
     if crowded:
         left_groups, right_groups = materialize_all(left_groups, right_groups)
     return materialize(join_on_authors(left_groups, right_groups, rule, crowded))
@@ -160,45 +163,3 @@ def links_under(titles: DataFrame, left: Side, right: Side, rule: AuthorRule) ->
 def row_pairs(links: DataFrame, left: Side, right: Side) -> DataFrame:
     """Every pair of rows behind the links."""
     return expand_pairs(links, left.rows, left.identity, right.rows, right.identity)
-
-
-def best_books(links: DataFrame, editions: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to the ``Side.rows`` of editions their best book: ``l1_id``, ``sim``, and ``n_candidates``.
-
-    The highest score wins, then the lowest id. A ``left`` join keeps the editions without a link.
-    """
-    best = links.groupBy("l2_key", "l2_author").agg(
-        F.min_by("l1_group", F.struct(-F.col("sim"), "l1_group")).alias("l1_id"),
-        F.max("sim").alias("sim"),
-        F.sum("n_left").alias("n_candidates"),
-    )
-    return lookup_join(editions, best, ["l2_key", "l2_author"], how).drop("l2_key", "l2_author")
-
-
-class BookIndex:
-    """The books, prepared once for matching any number of batches of editions on their raw titles.
-
-    A book is a candidate for an edition if their titles are similar, whatever the case and order of
-    the words, and its author list contains the edition's author.
-    """
-
-    def __init__(self, books: DataFrame, spec: LinkSpec = BOOKS):
-        self.spec = spec
-        self._join = TrigramJoin(spec.title_threshold)
-        self.books = Side.of(books, "l1", spec, word_set_key)
-        self._signed = materialize(self._join.sign(self.books.groups.dropna(), "l1_key", "left"))
-
-    def prepare(self, editions: DataFrame, carry: Sequence[str] = ()) -> Side:
-        return Side.of(editions, "l2", self.spec, word_set_key, carry)
-
-    def links(self, editions: Side) -> DataFrame:
-        """The links from prepared editions to all their candidates."""
-        signed = materialize(self._join.sign(editions.groups.dropna(), "l2_key", "right"))
-        titles = self._join.match(self._signed, signed, "l1_key", "l2_key")
-        return links_under(titles, self.books, editions, self.spec.names_author)
-
-    def best_matches(self, editions: DataFrame, keep_misses: bool = False) -> DataFrame:
-        """``l2_id, l1_id, sim`` for each edition with a candidate, and with nulls for the others if asked."""
-        side = self.prepare(editions)
-        best = best_books(self.links(side), side.rows, "left" if keep_misses else "inner")
-        return best.select("l2_id", "l1_id", "sim")

@@ -50,7 +50,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order_by: Order, name: str)
         return df.withColumn(name, in_group)
     numbered = with_positions(heavy.mark(df, "semi"), [*keys, *order_by], name)
     group_starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
-    large = lookup_join(numbered, group_starts, keys, heavy=heavy).withColumn(name, F.expr(f"{name} - _start + 1"))
+    large = lookup_join(numbered, group_starts, keys).withColumn(name, F.expr(f"{name} - _start + 1"))
     return heavy.mark(df, "anti").withColumn(name, in_group).unionByName(large.drop("_start"))
 
 
@@ -68,6 +68,13 @@ def slice_by_position(df: DataFrame, order_by: Order, start: int, stop: int, nam
     return numbered.where(F.col(name).between(start, stop - 1))
 
 
+def page(df: DataFrame, unique_key: str, start: int, stop: int) -> DataFrame:
+    """``slice_by_position`` for a wide table: the keys alone are sliced, and their range is pushed to the scan."""
+    keys = slice_by_position(df.select(unique_key), [unique_key], start, stop)
+    lowest, highest = keys.agg(F.min(unique_key), F.max(unique_key)).first()
+    return df.where(F.col(unique_key).between(lowest, highest)).join(keys, unique_key)
+
+
 def split_contiguous(df: DataFrame, unique_key: str, parts: int, name: str = "part") -> DataFrame:
     """Cut a table, in key order, into parts 1 to ``parts``. Part ``p`` ends at row ``floor(p * n / parts)``.
 

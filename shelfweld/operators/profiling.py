@@ -35,10 +35,6 @@ def per_column(df: DataFrame, aggregates: Callable[[StructField], Mapping[str, C
     return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
 
 
-def missing_as_null(df: DataFrame) -> DataFrame:
-    return df.select(*(present_value(field).alias(field.name) for field in df.schema))
-
-
 def missing_per_row(df: DataFrame) -> Column:
     """How many of a row's values are missing."""
     return sum(F.isnull(present_value(field)).cast("long") for field in df.schema)

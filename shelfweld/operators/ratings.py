@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.functions.values import numeric_value
-from shelfweld.operators.skew import lookup_join
+from shelfweld.operators.skew import lookup_join, pair_join
+from shelfweld.sources.scratch import materialize
 
 
 def rating_totals(ratings: DataFrame, keys: Sequence[str] = ("isbn",), value: str = "book_rating") -> DataFrame:
@@ -37,11 +38,27 @@ def with_average(items: DataFrame, averages: DataFrame, key: str = "isbn") -> Da
     return lookup_join(items, averages, [key], "left")
 
 
-def pooled_ratings(holdings: DataFrame, totals: DataFrame, owner: str, key: str = "isbn") -> DataFrame:
-    """From distinct rows of owner and key, each owner's ``n_isbns``, ``n_ratings`` and ``avg_rating``."""
-    pooled = with_average(holdings, totals, key).groupBy(owner).agg(
-        F.count(key).alias("n_isbns"),
-        F.zeroifnull(F.sum("n_ratings")).alias("n_ratings"),
-        F.sum("rating_sum").alias("rating_sum"),
-    )
-    return pooled.select(owner, "n_isbns", "n_ratings", mean_rating())
+def correlated_average(items: DataFrame, ratings: DataFrame, key: str = "isbn", value: str = "book_rating") -> DataFrame:
+    """``avg_rating`` as a scalar subquery per item, for ad hoc use.
+
+    Spark rewrites it into the aggregation and join that ``with_average`` spells out, but without salt.
+    """
+    own_ratings = ratings.alias("rating").where(F.col(f"rating.{key}") == F.col(f"item.{key}").outer())
+    return items.alias("item").withColumn("avg_rating", own_ratings.select(F.avg(numeric_value(value))).scalar())
+
+
+def pooled_ratings(links: DataFrame, editions: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per ``l1_group``, the distinct ISBNs of its linked editions: ``n_isbns``, ``n_ratings``, ``avg_rating``.
+
+    ``editions`` has ``l2_group, isbn``. The ISBNs that only one group holds are summed before they meet
+    the links; only an ISBN that several groups share stays apart, so that it can be counted once.
+    Groups without any ISBN are left out.
+    """
+    held = materialize(editions.select("l2_group", "isbn").dropna().distinct())
+    per_isbn = held.groupBy("isbn").agg(F.expr("count(*) > 1 AS shared")).join(totals, "isbn", "left")
+    bundle = F.expr("struct(IF(shared, isbn, NULL) AS isbn, IF(shared, NULL, l2_group) AS l2_group) AS bundle")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_isbns", "n_ratings", "rating_sum")]
+    rated = lookup_join(held, per_isbn, ["isbn"]).withColumn("n_isbns", F.lit(1))
+    bundles = materialize(rated.groupBy("l2_group", bundle).agg(*sums))
+    owned = pair_join(links.select("l1_group", "l2_group"), bundles, ["l2_group"]).drop("l2_group").distinct()
+    return owned.groupBy("l1_group").agg(*sums).select("l1_group", "n_isbns", "n_ratings", mean_rating())

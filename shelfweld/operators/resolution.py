@@ -62,11 +62,9 @@ def one_to_one(cascade: Cascade) -> DataFrame:
     links = cascade.verified_links
     identity = cascade.left.identity
     heavy = HeavyKeys.from_counts(links, identity, F.max("n_left"), F.count("*"))
-    book_links = materialize(
-        pair_join(cascade.left.rows, links, identity, heavy).selectExpr(
-            "l1_id AS bidder", "l2_group AS pool", "struct(-sim AS rank, l1_id) AS turn", "sim AS score", "stage"
-        )
+    bids = pair_join(cascade.left.rows, links, identity, heavy).selectExpr(
+        "l1_id AS bidder", "l2_group AS pool", "struct(-sim AS rank, l1_id) AS turn", "sim AS score"
     )
-    won = allocate(book_links, cascade.right.members(links).selectExpr("l2_group AS pool", "l2_id AS seat"))
-    staged = won.join(book_links.select("bidder", "pool", "stage"), ["bidder", "pool"])
-    return staged.selectExpr("bidder AS l1_id", "seat AS l2_id", "stage", "score AS sim")
+    won = allocate(bids, cascade.right.members(links).selectExpr("l2_group AS pool", "l2_id AS seat"))
+    stages = lookup_join(cascade.left.rows, links.select(*identity, "stage").distinct(), identity)
+    return won.toDF("l1_id", "l2_id", "sim").join(stages, "l1_id").select("l1_id", "l2_id", "stage", "sim")

@@ -63,7 +63,7 @@ class TrigramJoin:
         columns = ("hash", "text", "n_rows", *self.block)
         left = signed_left.select(*columns).toDF("left_hash", left_on, "n_left", *self.block)
         right = signed_right.select(*columns).toDF("right_hash", right_on, "n_right", *self.block)
-        score = F.when(F.col(left_on) == F.col(right_on), 1.0).otherwise(trigram_similarity(left_on, right_on))
+        score = trigram_similarity(left_on, right_on)
         # Two texts with one hash would both be fetched and scored here, so a collision changes nothing.
         scored = (
             self._candidates(signed_left, signed_right)

@@ -27,6 +27,8 @@ SLICE_ROWS = 50_000
 MAX_HEAVY_KEYS = 100_000
 # An input below this size is no burden for a single task, so its keys are not counted for a lookup.
 SMALL_INPUT_BYTES = 1 << 20
+# A lookup below this size and the session's own threshold is broadcast by Spark, so no key needs salt.
+SMALL_LOOKUP_BYTES = 10 << 20
 # From this size per core on, a scan has enough row groups to occupy every core.
 WELL_SPLIT_BYTES = 64 << 20
 
@@ -93,12 +95,13 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: Heavy
         return F.expr(f"coalesce(ceil({own} / greatest({TILE_SIDE}, {TILE_SIDE**2} / {other})), 1)")
 
     def tiled(df: DataFrame, row: Column, column: Column) -> DataFrame:
-        return heavy.mark(df).select(*df.columns, row.alias("_row"), column.alias("_column"))
+        tiles = heavy.mark(df).select(*df.columns, row.alias("_row"), column.alias("_column"))
+        return tiles.repartition(shuffle_partitions(df), *on, "_row", "_column")
 
     rows, columns = slices("_n_left", "_n_right"), slices("_n_right", "_n_left")
     left_tiles = tiled(left, _one_slice(left, rows), _every_slice(columns))
     right_tiles = tiled(right, _every_slice(rows), _one_slice(right, columns))
-    # A broadcast join would make all pairs where the rows already are; the shuffle is what spreads them.
+    # Tiles are small and their pairs many, so Spark must neither broadcast them nor coalesce their partitions.
     return left_tiles.join(right_tiles.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
 
 
@@ -134,15 +137,19 @@ def frequent_keys(df: DataFrame, on: Sequence[str]) -> HeavyKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
 ) -> DataFrame:
-    """Inner, left, semi or anti join to a ``lookup`` of any size that has few rows per key.
+    """Inner or left join to a ``lookup`` of any size with few rows per key, or semi or anti join to any table.
 
-    The rows of a heavy key are salted and the lookup's rows for it are copied to each salt. Unless
-    ``heavy`` is given, the key columns of ``rows`` are read twice.
+    The rows of a heavy key are salted and the lookup's rows for it are copied to each salt. To find
+    those keys, the key columns of ``rows`` are read an extra time, or else those of ``keys_of``, a cheaper
+    table that ``rows`` is derived from.
     """
-    if heavy is None:
-        heavy = frequent_keys(rows, on)
+    if _is_broadcast(lookup):
+        return rows.join(lookup, list(on), how)
+    if how in ("semi", "anti"):
+        lookup = lookup.select(*on).distinct()
+    heavy = frequent_keys(rows if keys_of is None else keys_of, on)
     if not heavy:
         return rows.join(lookup, list(on), how)
     most_useful = 8 * shuffle_partitions(rows)
@@ -152,15 +159,10 @@ def lookup_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, how: str = "inner", **lookups: DataFrame) -> DataFrame:
-    """Chain lookup joins, each on the column that its keyword names.
-
-    All heavy keys are counted on ``rows`` itself, so no join of the chain runs twice.
-    """
-    joined = rows
-    for key, lookup in lookups.items():
-        joined = lookup_join(joined, lookup, [key], how, frequent_keys(rows, [key]))
-    return joined
+def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Anti join for rows that are unique in ``key``. In ``others`` a key may repeat without limit."""
+    keys = others.select(key)
+    return rows.join(keys if _is_broadcast(keys) else keys.distinct(), key, "anti")
 
 
 def spread(df: DataFrame, *keys: str, bytes_per_task: int = 256 << 10) -> DataFrame:
@@ -183,6 +185,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_broadcast(lookup: DataFrame) -> bool:
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(lookup) <= min(SMALL_LOOKUP_BYTES, threshold)
+
+
 def _one_slice(df: DataFrame, slices: Column) -> Column:
     """A salt that a retried task repeats. The partition id separates rows that are exact copies."""
     return F.when(slices > 1, F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), slices)).otherwise(0)

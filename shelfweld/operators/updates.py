@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.operators.ordering import with_positions
-from shelfweld.operators.skew import HeavyKeys, lookup_join
+from shelfweld.operators.skew import lookup_join, without_keys
 
 
 def project_to_layout(df: DataFrame, layout: Mapping[str, str], **sources: Column) -> DataFrame:
@@ -46,11 +46,11 @@ def update_from(df: DataFrame, changes: DataFrame, on: Sequence[str], flag: str
 
 
 def flag_members(
-    df: DataFrame, members: DataFrame, on: Sequence[str], flag: str, heavy: HeavyKeys | None = None
+    df: DataFrame, members: DataFrame, on: Sequence[str], flag: str, keys_of: DataFrame | None = None
 ) -> DataFrame:
     """Add whether a row's key occurs in ``members``: true or false, however often it occurs."""
     keys = members.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(df, keys, on, "left", heavy).select(*df.columns, F.isnotnull(flag).alias(flag))
+    return lookup_join(df, keys, on, "left", keys_of).select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
@@ -68,6 +68,6 @@ def merge_by_key(target: DataFrame, changes: DataFrame, key: str, id_column: str
     existing = update_from(target, changes, [key], "_updated")
     existing = existing.withColumn("action", F.when(F.col("_updated"), "updated").otherwise("kept")).drop("_updated")
     last_id = target.agg(F.max(id_column)).first()[0] or 0
-    new_rows = changes.join(target.select(key).distinct(), key, "anti")
+    new_rows = without_keys(changes, target, key)
     inserted = with_positions(new_rows, [key], id_column, start=last_id + 1).withColumn("action", F.lit("inserted"))
     return union_all(existing, inserted)

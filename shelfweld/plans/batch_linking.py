@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 import math
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweld.operators import batches
-from shelfweld.operators.matching import BOOKS, BookIndex, LinkSpec
-from shelfweld.plans.linking import read_catalogs
-from shelfweld.sources.scratch import materialize
+from shelfweld.operators.best_match import best_candidates, candidate_links, index_both
+from shelfweld.operators.matching import BOOKS, LinkSpec
+from shelfweld.plans.inputs import read_catalogs
+from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import read_table
 from shelfweld.sources.warehouse import Table, Warehouse
 
@@ -22,6 +24,9 @@ log = logging.getLogger(__name__)
 MOST_COMMITS = 16
 FEWEST_BATCHES_PER_COMMIT = 1000
 
+# The label of the commit that completes a run.
+_FINAL = "final"
+
 
 class BatchRun:
     """One run over all editions, with its state in a warehouse.
@@ -45,14 +50,16 @@ class BatchRun:
         record = state["run"].first()
         if record.batch_size != self.batch_size:
             raise ValueError(f"this run was opened with batch_size={record.batch_size}")
-        n_batches = math.ceil(record.n_editions / self.batch_size)
+        if self.progress.commits(_FINAL):
+            return
+        n_batches = max(1, math.ceil(record.n_editions / self.batch_size))
         step = batches_per_commit or max(FEWEST_BATCHES_PER_COMMIT, math.ceil(n_batches / MOST_COMMITS))
-        while (stored := self._last_status()) is None or stored[0] < n_batches:
-            done, matched = stored or (0, 0)
-            self._commit_batches(state, done + 1, done + step, record.n_editions, matched)
-            log.info("Linked %d of %d batches", min(done + step, n_batches), n_batches)
-            if done + step >= n_batches:
-                return
+        for first in range(self._stored("batch_no") + 1, n_batches + 1, step):
+            last = min(first + step - 1, n_batches)
+            with scratch_scope(books.sparkSession):
+                parts = self._link_batches(state, first, last, record.n_editions)
+                self.progress.commit(_FINAL if last == n_batches else "batches", **parts)
+            log.info("Linked %d of %d batches", last, n_batches)
 
     def matches(self) -> DataFrame:
         return self.progress.read_all("matches")
@@ -61,38 +68,34 @@ class BatchRun:
         return self.progress.read_all("status")
 
     def _open(self, books: DataFrame, editions: DataFrame) -> dict[str, DataFrame]:
-        record = materialize(
-            editions.agg(
-                F.current_timestamp().alias("started_at"),
-                F.lit(self.batch_size).alias("batch_size"),
-                F.count("*").alias("n_editions"),
+        record = editions.agg(F.lit(datetime.now(UTC)), F.lit(self.batch_size), F.count("*"))
+        with scratch_scope(books.sparkSession):
+            numbered = batches.number_batches(editions, self.batch_size, self.spec)
+            book_index, edition_index = index_both(books, numbered, self.spec, carry=["batch_no"])
+            links = candidate_links(book_index, edition_index, self.spec)
+            return self.opening.commit(
+                run=record.toDF("started_at", "batch_size", "n_editions"),
+                editions=edition_index.side.rows,
+                links=links,
+                books=book_index.side.members(links),
             )
-        )
-        index = BookIndex(books, self.spec)
-        numbered = index.prepare(batches.number_batches(editions, self.batch_size, self.spec), carry=["batch_no"])
-        links = index.links(numbered)
-        return self.opening.commit(
-            run=record, editions=numbered.rows, links=links, books=index.books.members(links)
-        )
-
-    def _last_status(self) -> tuple[int, int] | None:
-        """The last stored batch and the matches up to it; ``None`` before the first commit."""
-        if not self.progress.exists():
-            return None
-        return tuple(self.status().agg(F.max("batch_no"), F.max("total_matched")).fillna(0).first())
-
-    def _commit_batches(self, state: dict[str, DataFrame], first: int, last: int, n_editions: int, matched: int) -> None:
+
+    def _stored(self, total: str) -> int:
+        """A column of the status table as of the last stored batch."""
+        return self.status().agg(F.max(total)).first()[0] if self.progress.exists() else 0
+
+    def _link_batches(self, state: dict[str, DataFrame], first: int, last: int, n_editions: int) -> dict[str, DataFrame]:
         free_books = state["books"]
         if first > 1:
             free_books = free_books.join(self.progress.read_all("claimed"), "l1_id", "anti")
         editions = state["editions"].where(F.col("batch_no").between(first, last))
         matches = materialize(batches.claim_books(editions, state["links"], free_books))
-        status = batches.batch_progress(matches, self.batch_size, n_editions, matched)
-        self.progress.commit(
-            matches=matches,
-            claimed=matches.select("l1_id").dropna().distinct(),
-            status=status.withColumn("finished_at", F.current_timestamp()),
-        )
+        status = batches.batch_progress(matches, self.batch_size, n_editions, self._stored("total_matched"))
+        return {
+            "matches": matches,
+            "claimed": matches.select("l1_id").dropna().distinct(),
+            "status": status.withColumn("finished_at", F.current_timestamp()),
+        }
 
 
 def link_in_batches(
@@ -139,8 +142,8 @@ def link_next_batch(
         _record_links(state, no_matches, settled=confirmed)
     books, editions = read_catalogs(spark, data_dir)
     unclaimed = books.join(state.read_all("claimed"), "id", "anti")
-    batch = materialize(batches.first_batch(editions.join(state.read_all("processed"), "id", "anti"), batch_size))
-    matches = materialize(BookIndex(unclaimed).best_matches(batch, keep_misses=True))
+    batch = batches.first_batch(editions.join(state.read_all("processed"), "id", "anti"), batch_size)
+    matches = materialize(best_candidates(*index_both(unclaimed, batch), keep_misses=True))
     return _record_links(state, matches, settled=matches)
 
 

@@ -18,17 +18,17 @@ from shelfweld.operators.constraints import (
     require_none,
     violation_report,
 )
+from shelfweld.operators.link_reports import branch_quality
 from shelfweld.operators.ordering import top_k
-from shelfweld.operators.profiling import missing_per_row
 from shelfweld.operators.ratings import average_ratings, with_average
 from shelfweld.operators.updates import union_labelled
-from shelfweld.plans.linking import read_catalogs
+from shelfweld.plans.inputs import read_catalogs
 from shelfweld.plans.loading import load_books, load_editions, load_ratings
 from shelfweld.plans.ratings import store_averages
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD
 from shelfweld.sources.scratch import materialize
-from shelfweld.sources.tables import read_lines, read_table, read_tables
+from shelfweld.sources.tables import read_lines, read_tables
 from shelfweld.sources.text_files import write_csv
 from shelfweld.sources.warehouse import Warehouse
 
@@ -173,15 +173,5 @@ def top_rated_books(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
 
 def catalog_branch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete the fused catalog is in each of its four branches."""
-    books, editions = read_catalogs(spark, data_dir)
-    cascade = Cascade(books, editions)
-    lone = (cascade.unpaired_ids(side) for side in cascade.sides)
-    matches = materialize(fusion.match_rows(materialize(cascade.verified_pairs()), books, editions, *lone))
-    catalog = fusion.fuse(matches, average_ratings(read_table(spark, data_dir, "l2_ratings")), editions)
-    return catalog.withColumn("missing", missing_per_row(catalog.select(*CATALOG_RECORD))).groupBy("branch").agg(
-        F.count("*").alias("n_rows"),
-        F.count("avg_rating").alias("n_rated"),
-        F.avg("avg_rating").alias("mean_rating"),
-        F.sum("missing").alias("missing_cells"),
-        F.expr("count_if(missing = 0) AS complete_rows"),
-    )
+    books, editions, ratings = read_tables(spark, data_dir, "l1_books", "l2_books", "l2_ratings")
+    return branch_quality(books, editions, materialize(average_ratings(ratings)))

@@ -9,6 +9,7 @@ from shelfweld.functions.text import shape_mask
 from shelfweld.operators import parsers, repair
 from shelfweld.operators.joins import TITLE_KEYS, first_agreeing_key, join_on_key
 from shelfweld.operators.profiling import cell_count_histogram
+from shelfweld.plans.inputs import read_records
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS
 from shelfweld.sources.scratch import materialize
@@ -17,11 +18,6 @@ from shelfweld.sources.text_files import write_csv, write_text_lines
 from shelfweld.sources.warehouse import Warehouse
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stripped lines of the raw L1 file, without blanks and headers."""
-    return repair.to_records(read_lines(spark, data_dir, "l1_lines"))
-
-
 def write_reviewed_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Review the lines and write them, marked and in order, as the text output ``reviewed_lines``."""
     reviewed = materialize(repair.review_lines(lines).select("line_no", "correct", "reviewed"))
@@ -74,8 +70,7 @@ def merge_cleaned_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     The report ``title_form_pairs`` counts the pairs that first agree in each form, and all that it joins.
     """
     forms = {name: TITLE_KEYS[name] for name in ("raw", "lower_trim", "no_punct")}
-    screened = repair.screen_records(read_records(spark, data_dir))
-    titles = materialize(screened.select("line_no", "title"))
+    titles = repair.screen_records(read_records(spark, data_dir)).select("line_no", "title")
     editions = read_table(spark, data_dir, "l2_books").selectExpr("id AS l2_id", "isbn", "book_title")
     level = first_agreeing_key("title", "book_title", forms).alias("level")
     joined = join_on_key(titles, editions, "title", "book_title", forms["no_punct"])

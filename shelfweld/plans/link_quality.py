@@ -12,7 +12,7 @@ from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.joins import TITLE_KEYS, key_yield
 from shelfweld.operators.skew import lookup_join, shuffle_partitions
 from shelfweld.operators.updates import flag_members, union_labelled
-from shelfweld.plans.linking import read_catalogs
+from shelfweld.plans.inputs import read_catalogs
 from shelfweld.sources.scratch import materialize
 from shelfweld.sources.tables import read_table
 

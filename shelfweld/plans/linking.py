@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from shelfweld.functions.similarity import trigram_similarity
 from shelfweld.functions.text import alnum_key
 from shelfweld.operators import author_rules, matching, resolution
+from shelfweld.operators.best_match import best_books, best_candidates, index_both
 from shelfweld.operators.cascade import Cascade
-from shelfweld.operators.matching import BookIndex, LinkSpec
+from shelfweld.operators.matching import LinkSpec
 from shelfweld.operators.ordering import top_k
 from shelfweld.operators.similarity_join import TrigramJoin
 from shelfweld.operators.skew import lookup_join, spread
+from shelfweld.plans.inputs import read_catalogs
 from shelfweld.sources.scratch import materialize, materialize_all
-from shelfweld.sources.tables import read_table, read_tables
+from shelfweld.sources.tables import read_table
 from shelfweld.sources.warehouse import Warehouse
 
 
-def read_catalogs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The books and the editions."""
-    return read_tables(spark, data_dir, "l1_books", "l2_books")
-
-
 def link_cascade(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 0.9, guarded: bool = False
 ) -> DataFrame:
@@ -41,12 +38,14 @@ def link_cascade(
     return stored["rows"]
 
 
+def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match on equal title key and contained author: the first stage of the cascade on its own."""
+    return _exact_pairs(spark, data_dir, LinkSpec())
+
+
 def match_exact_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match on equal title key and contained author, guarding against empty keys and accidental wildcards."""
-    spec = LinkSpec(guarded=True)
-    left, right = matching.both_sides(*read_catalogs(spark, data_dir), spec, carry=["isbn"])
-    pairs = matching.row_pairs(matching.exact_links(left, right, spec), left, right)
-    return pairs.selectExpr("l1_id", "l2_id", "l1_key AS title_key", "isbn")
+    return _exact_pairs(spark, data_dir, LinkSpec(guarded=True))
 
 
 def match_two_fields(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
@@ -54,27 +53,24 @@ def match_two_fields(spark: SparkSession, data_dir: str, threshold: float = 0.9)
     left, right = matching.both_sides(*read_catalogs(spark, data_dir), carry=["title", "book_title"])
     titles = matching.similar_titles(left, right, threshold)
     links = matching.links_under(titles, left, right, author_rules.verified(threshold))
-    return matching.row_pairs(links, left, right).select(
-        "l1_id",
-        "l2_id",
-        trigram_similarity("title", "book_title").alias("title_sim"),
-        trigram_similarity("l1_author", "l2_author").alias("author_sim"),
-    )
+    scored = links.withColumn("author_sim", trigram_similarity("l1_author", "l2_author"))
+    title_sim = trigram_similarity("title", "book_title").alias("title_sim")
+    return matching.row_pairs(scored, left, right).select("l1_id", "l2_id", title_sim, "author_sim")
 
 
 def best_match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each edition the first book that has its title key and names its author."""
     books, editions = read_catalogs(spark, data_dir)
     left, right = matching.both_sides(books, editions, carry=["book_title"])
-    best = materialize(matching.best_books(matching.exact_links(left, right), right.rows))
+    best = materialize(best_books(matching.exact_links(left, right), right))
     titled = lookup_join(best, books.selectExpr("id AS l1_id", "title"), ["l1_id"])
     return titled.selectExpr("l2_id", "l1_id", "n_candidates", "title AS l1_title", "book_title AS l2_title")
 
 
 def best_match_fuzzy(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Give each edition the book with the most similar raw title among those that name its author."""
-    books, editions = read_catalogs(spark, data_dir)
-    return BookIndex(books, LinkSpec(title_threshold=threshold)).best_matches(editions)
+    spec = LinkSpec(title_threshold=threshold)
+    return best_candidates(*index_both(*read_catalogs(spark, data_dir), spec), spec)
 
 
 def similarity_join(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
@@ -128,6 +124,12 @@ def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.one_to_one(Cascade(*read_catalogs(spark, data_dir)))
 
 
+def _exact_pairs(spark: SparkSession, data_dir: str, spec: LinkSpec) -> DataFrame:
+    left, right = matching.both_sides(*read_catalogs(spark, data_dir), spec, carry=["isbn"])
+    pairs = matching.row_pairs(matching.exact_links(left, right, spec), left, right)
+    return pairs.selectExpr("l1_id", "l2_id", "l1_key AS title_key", "isbn")
+
+
 def _title_keys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     books, editions = read_catalogs(spark, data_dir)
     return (

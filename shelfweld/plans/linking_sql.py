@@ -72,3 +72,7 @@ reach AS (SELECT record, record AS other FROM node UNION SELECT record, b FROM r
 SELECT record.source AS source, record.id AS id, min(other).source AS root_source, min(other).id AS root_id,
        count(*) AS cluster_size
 FROM reach GROUP BY record"""
+
+EXACT_PAIRS = f"""
+SELECT b.id AS l1_id, e.id AS l2_id, {key("title")} AS title_key, isbn
+FROM l1_books b JOIN l2_books e ON {EQUAL_KEYS} WHERE {NAMES_AUTHOR}"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.ratings import average_ratings, mean_rating, rating_totals
 from shelfweld.operators.updates import flag_members, latest_per_key, merge_by_key, union_all, union_labelled
-from shelfweld.plans.linking import read_catalogs
+from shelfweld.plans.inputs import read_catalogs
 from shelfweld.plans.loading import delivered_editions, delivered_ratings
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import EDITION_RECORD

@@ -12,23 +12,16 @@ from shelfweld.functions.text import digit_mask, shape_mask
 from shelfweld.functions.values import is_list, is_name, is_prose
 from shelfweld.operators import profiling
 from shelfweld.operators.associations import association_report
-from shelfweld.operators.loading import with_inferred_types
 from shelfweld.operators.updates import union_labelled
+from shelfweld.plans.inputs import read_catalog_entries
+from shelfweld.plans.tables import export_catalog_halves
 from shelfweld.sources.schemas import BOOK_FIELDS
 from shelfweld.sources.tables import read_table
-from shelfweld.sources.text_files import read_csv
 from shelfweld.sources.warehouse import Warehouse
 
 SOURCE_TABLES = ("l1_books", "l2_books", "l2_ratings")
 
 
-def read_catalog_entries(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """The catalog without its id: the table, or the halves exported to ``csv_dir`` with their types inferred."""
-    if csv_dir is None:
-        return read_table(spark, data_dir, "old_catalog").drop("id")
-    return with_inferred_types(read_csv(spark, csv_dir).drop("id", "half"), text_columns=["isbn"])
-
-
 def profile_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +30,16 @@ def profile_catalog(
     return Warehouse(spark, output_dir).table("catalog_profile").replace(profile)
 
 
+def profile_exported_halves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the catalog, and report per column what a recipient without the schema finds in the CSV files.
+
+    That is the inferred type and how much is filled, as in ``source_completeness``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    export_catalog_halves(spark, data_dir, warehouse.folder)
+    return profiling.completeness(read_catalog_entries(spark, data_dir, warehouse.table("catalog_halves").current()))
+
+
 def profile_columns(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Profile each catalog column exactly: missing and distinct counts, text lengths, rating statistics."""
     return profiling.column_profile(read_catalog_entries(spark, data_dir, csv_dir))

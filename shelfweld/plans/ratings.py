@@ -10,8 +10,8 @@ from shelfweld.operators import joins
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.ordering import with_positions
 from shelfweld.operators.ratings import average_ratings, mean_rating, pooled_ratings, rating_totals, with_average
-from shelfweld.operators.skew import HeavyKeys, lookup_join, pair_join
-from shelfweld.plans.linking import read_catalogs
+from shelfweld.operators.skew import lookup_join
+from shelfweld.plans.inputs import read_catalogs
 from shelfweld.sources.schemas import EDITION_RECORD
 from shelfweld.sources.scratch import materialize
 from shelfweld.sources.tables import read_table, read_tables
@@ -47,13 +47,10 @@ def pooled_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     cascade = Cascade(*read_catalogs(spark, data_dir), carry=["isbn"])
     books, editions = cascade.sides
     links = cascade.verified_links
-    isbns = editions.rows.drop(editions.id).distinct()
-    heavy = HeavyKeys.from_counts(links, editions.identity, F.count("*"), F.max("n_right"))
-    held = pair_join(links.select(books.group, *editions.identity), isbns, editions.identity, heavy)
-    holdings = materialize(held.select(books.group, "isbn").distinct())
-    pooled = pooled_ratings(holdings, rating_totals(read_table(spark, data_dir, "l2_ratings")), books.group)
-    rated_groups = links.select(books.group, *books.identity).distinct().join(pooled, books.group)
-    return lookup_join(books.rows, rated_groups, books.identity).select("l1_id", "n_isbns", "n_ratings", "avg_rating")
+    pooled = pooled_ratings(links, editions.members(links), rating_totals(read_table(spark, data_dir, "l2_ratings")))
+    groups = links.select(books.group, *books.identity).distinct().join(pooled, books.group, "left")
+    rated = lookup_join(books.rows, groups, books.identity).select("l1_id", "n_isbns", "n_ratings", "avg_rating")
+    return rated.fillna(0, ["n_isbns", "n_ratings"])
 
 
 def rating_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +69,10 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_orphan_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the editions of rated ISBNs that miss them only through lost zeros, hyphens, spaces or case."""
     editions, ratings = read_tables(spark, data_dir, "l2_books", "l2_ratings")
-    rated = ratings.groupBy("isbn").agg(F.count("*").alias("n_ratings"))
-    known = editions.select("isbn").distinct().withColumn("known", F.lit(True))
-    # Not an anti join, which Spark would move below the count and so apply to every single rating.
-    orphans = materialize(rated.join(known, "isbn", "left").where("known IS NULL").selectExpr("isbn AS rating_isbn", "n_ratings"))
+    counts = joins.key_counts(editions.select("isbn"), ratings.select("isbn"))
     recovered = joins.join_on_key(
-        orphans.where(plain_isbn("rating_isbn") != ""),
-        editions.selectExpr("id AS l2_id", "isbn AS book_isbn").where(plain_isbn("book_isbn") != ""),
+        counts.where("n_left = 0").selectExpr("isbn AS rating_isbn", "n_right AS n_ratings"),
+        editions.selectExpr("id AS l2_id", "isbn AS book_isbn"),
         "rating_isbn",
         "book_isbn",
         plain_isbn,

@@ -9,7 +9,7 @@ from shelfweld.functions import values
 from shelfweld.functions.text import has_pattern, is_pattern
 from shelfweld.operators import constraints, profiling, repair
 from shelfweld.operators.fusion import LONGEST_ISBN
-from shelfweld.operators.ordering import slice_by_position, split_contiguous, with_positions
+from shelfweld.operators.ordering import page, split_contiguous, top_k, with_positions
 from shelfweld.operators.updates import project_to_layout, union_labelled
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD, RATING_RECORD
 from shelfweld.sources.tables import read_table, read_tables
@@ -97,7 +97,13 @@ def sort_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_rows(spark: SparkSession, data_dir: str, start: int = 100, stop: int = 150) -> DataFrame:
     """Page through the books by their position in id order."""
     books = read_table(spark, data_dir, "l1_books")
-    return slice_by_position(books, ["id"], start, stop).select("position", *books.columns)
+    return page(books, "id", start, stop).select("position", *books.columns)
+
+
+def longest_isbns(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """List the editions with the longest ISBNs, to size the catalog's ISBN column or to find junk in it."""
+    editions = read_table(spark, data_dir, "l2_books").where("isbn IS NOT NULL").withColumn("length", F.length("isbn"))
+    return top_k(editions, [F.desc("length"), "id"], k).select("position", "id", "isbn", "length", "book_title")
 
 
 def export_catalog_halves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,3 +58,8 @@ CATALOG_HALVES = f"""
 SELECT id, if(row_number() OVER (ORDER BY id) <= count(*) OVER () // 2, 1, 2) AS half,
        {", ".join(f"nullif({text}, '') AS {text}" for text in _TEXTS)}, avg_rating
 FROM old_catalog"""
+
+LONGEST_ISBNS = """
+SELECT (row_number() OVER (ORDER BY length(isbn) DESC, id))::INT AS position, id, isbn, length(isbn)::INT AS length,
+       book_title
+FROM l2_books WHERE isbn IS NOT NULL QUALIFY position <= 20"""

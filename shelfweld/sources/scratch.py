@@ -6,12 +6,17 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfweld.session import concurrently
+from shelfweld.sources import files
 
 _choosing_folder = threading.Lock()
+_stages_in_scope: ContextVar[list[str]] = ContextVar("stages_in_scope")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -43,10 +48,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result once for several readers and cut its lineage.
 
-    It goes to Parquet, so that later steps prune columns and plan their joins on its real size.
+    It goes to Parquet, so that later steps prune columns and plan their joins on its real size. Without
+    dictionaries it is written twice as fast, and its size on disk is nearer to what a broadcast would cost.
     """
     path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
+    _stages_in_scope.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -55,6 +62,23 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, *(lambda df=df: materialize(df) for df in frames))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes inside the block when it ends, and nothing else.
+
+    A long-running application puts each unit of work in one, and stores its result before the end.
+    """
+    made_here: list[str] = []
+    outer = _stages_in_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _stages_in_scope.reset(outer)
+        for stage in made_here:
+            file_system, location = files.locate(spark, stage)
+            file_system.delete(location, True)
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Checkpoint a result whose partitions, and the order of rows in them, must not change any more."""
     shared_folder(df.sparkSession)

@@ -14,6 +14,8 @@ from shelfweld.operators.ordering import with_positions
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then get lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

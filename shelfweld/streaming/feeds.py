@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweld.operators import repair
-from shelfweld.operators.matching import BookIndex
+from shelfweld.operators.best_match import TitleIndex, best_candidates
 from shelfweld.operators.ratings import mean_rating, rating_totals
 from shelfweld.operators.updates import flag_members
 from shelfweld.sources.scratch import materialize
@@ -99,10 +99,10 @@ def stream_link_editions(
 ) -> DataFrame:
     """Link editions to their best book as they arrive, appending hits and misses to ``edition_links``."""
     table = Warehouse(spark, output_dir).table("edition_links")
-    index = BookIndex(read_table(spark, data_dir, "l1_books"))
+    books = TitleIndex.of(read_table(spark, data_dir, "l1_books"), "l1")
 
     def append(editions: DataFrame, label: str) -> None:
-        table.commit(label, rows=index.best_matches(materialize(editions), keep_misses=True))
+        table.commit(label, rows=best_candidates(books, TitleIndex.of(editions, "l2"), keep_misses=True))
 
     run_stream(stream_table(spark, data_dir, "l2_books", files_per_batch).drop("isbn"), table, append, interval)
     return table.read_all()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfweld.operators.updates import latest_per_key
 from shelfweld.session import default_setting
+from shelfweld.sources.scratch import scratch_scope
 from shelfweld.sources.warehouse import ROWS, Table
 
 # State that grows with the feed belongs on disk, not on the executors' heaps.
@@ -33,7 +34,8 @@ def run_stream(
         label = f"batch-{batch_id:010d}"
         if table.commits(f"{label}*"):
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(stream.sparkSession):
             commit(batch, label)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_stream")

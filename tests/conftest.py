@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from shelfweld.operators import allocation, author_rules, ordering, skew
 from shelfweld.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import shrink_limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Any join without a key fails the test that plans it.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
@@ -29,15 +32,19 @@ def sample_data():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_limits(monkeypatch):
-    """Make a handful of rows count as a heavy key, so that small inputs take the paths meant for skew."""
-    monkeypatch.setattr(skew, "TILE_SIDE", 2)
-    monkeypatch.setattr(skew, "SLICE_ROWS", 3)
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(author_rules, "CROWDED_TITLE_PAIRS", 3)
-    monkeypatch.setattr(allocation, "MAX_BIDS_PER_REPLAY", 60)
-    monkeypatch.setattr(ordering, "MAX_TOP_K", 5)
+    shrink_limits(monkeypatch)
 
 
 @pytest.fixture(params=["default limits", "tiny limits"])

@@ -2,12 +2,16 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from shelfweld.operators import author_rules, ordering, skew
+from shelfweld.sources import files
 from shelfweld.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -20,6 +24,40 @@ ARROW_TYPES = {
 }
 
 
+def shrink_limits(monkeypatch):
+    """Make a handful of rows count as a heavy key, so that small inputs take the paths meant for skew."""
+    monkeypatch.setattr(skew, "TILE_SIDE", 2)
+    monkeypatch.setattr(skew, "SLICE_ROWS", 3)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(skew, "SMALL_LOOKUP_BYTES", -1)
+    monkeypatch.setattr(author_rules, "CROWDED_TITLE_PAIRS", 3)
+    monkeypatch.setattr(ordering, "MAX_TOP_K", 5)
+
+
+@contextmanager
+def stopped_at(table, commit=1, after_marking=False):
+    """Expect the job in the block to die while it finishes a table's n-th commit, with all its files written."""
+    create_marker, seen = files.create_marker, []
+
+    def failing(spark, path):
+        seen.extend([path] if f"/{table}/" in path else [])
+        dies = seen[commit - 1 : commit] == [path]
+        if after_marking or not dies:
+            create_marker(spark, path)
+        if dies:
+            raise RuntimeError("simulated stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(files, "create_marker", failing)
+        yield
+
+
+def written_lines(folder, suffix):
+    """The lines of a folder's part files, in order of their names."""
+    parts = sorted(Path(folder.removeprefix("file:")).glob(f"part-*.{suffix}"))
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
 def arrow_table(rows, layout):
     """Rows are tuples in the order of the layout, or dicts, where absent columns are null."""
     schema = pa.schema({name: ARROW_TYPES[data_type] for name, data_type in layout.items()})
