@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -82,5 +84,5 @@ def cross_fit(featured: DataFrame, verdict: str = "same_book") -> tuple[Pipeline
     """
     fold = F.pmod(F.xxhash64("l1_id", "l2_id"), F.lit(FOLDS))
     training_sets = [featured, *(featured.where(fold != held_out) for held_out in range(FOLDS))]
-    full, *models = concurrently(featured.sparkSession, *(lambda rows=rows: fit(rows, verdict) for rows in training_sets))
+    full, *models = concurrently(featured.sparkSession, *(partial(fit, rows, verdict) for rows in training_sets))
     return full, union_all(*(score(model, featured.where(fold == held_out)) for held_out, model in enumerate(models)))

@@ -63,7 +63,8 @@ def association_report(df: DataFrame) -> DataFrame:
         "missing_pattern": missing_patterns(df),
         "alert": union_all(_column_alerts(profile, frequent, overview), duplicates, strong),
     }
-    return union_labelled("section", sections).select("section", "metric", "column_name", "other_column", "value", "n_rows")
+    findings = union_labelled("section", sections)
+    return findings.select("section", "metric", "column_name", "other_column", "value", "n_rows")
 
 
 def missing_patterns(df: DataFrame) -> DataFrame:
@@ -110,9 +111,14 @@ def _cramers_v(cells: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT a) - 1D AS free_a"),
         F.expr("count(DISTINCT b) - 1D AS free_b"),
     )
-    corrected = "greatest(0, phi2 - try_divide(free_a * free_b, n_rows - 1))"
-    largest = "least(free_a - try_divide(free_a * free_a, n_rows - 1), free_b - try_divide(free_b * free_b, n_rows - 1))"
-    return tables.selectExpr(*pair, "'cramers_v' AS metric", f"sqrt(try_divide({corrected}, {largest})) AS value", "n_rows")
+    corrected = tables.selectExpr(
+        *pair,
+        "n_rows",
+        "greatest(0, phi2 - try_divide(free_a * free_b, n_rows - 1)) AS phi2",
+        *(f"free_{side} - try_divide(pow(free_{side}, 2), n_rows - 1) AS free_{side}" for side in "ab"),
+    )
+    value = "sqrt(try_divide(phi2, least(free_a, free_b))) AS value"
+    return corrected.selectExpr(*pair, "'cramers_v' AS metric", value, "n_rows")
 
 
 def _missing_correlation(cells: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shelfweld.functions.signatures import anchor_token, container_tokens, fingerprint, may_exceed
 from shelfweld.functions.similarity import is_similar
 from shelfweld.functions.text import Key, alnum_key, as_column, fits_like, like_pattern
-from shelfweld.operators.skew import HeavyKeys, pair_join
-from shelfweld.sources.scratch import materialize_all
+from shelfweld.operators.skew import HeavyKeys, lookup_join, pair_join
+from shelfweld.sources.scratch import materialize, materialize_all
 
 # Books are the left side of every join and editions the right.
 HANDS = {"l1": "left", "l2": "right"}
@@ -116,18 +116,22 @@ def join_on_authors(left: DataFrame, right: DataFrame, rule: AuthorRule, crowded
     have millions, of which few agree; under those ``crowded`` titles only authors that share a token meet.
     """
     if not crowded:
-        return rule.accepted(rule.prepare(left, "l1").join(rule.prepare(right, "l2"), "l2_key"))
+        return _compare_all(left, right, rule)
+    compared = _compare_all(crowded.light_rows(left), crowded.light_rows(right), rule)
+    return compared.unionByName(_look_up(crowded.heavy_rows(left), crowded.heavy_rows(right), rule))
 
+
+def _compare_all(left: DataFrame, right: DataFrame, rule: AuthorRule) -> DataFrame:
+    return rule.accepted(rule.prepare(left, "l1").join(rule.prepare(right, "l2"), "l2_key"))
+
+
+def _look_up(left: DataFrame, right: DataFrame, rule: AuthorRule) -> DataFrame:
     def tokens(rows: DataFrame, side: str) -> DataFrame:
-        named = crowded.mark(rows, "semi").where(F.isnotnull(f"{side}_author"))
+        named = rows.where(F.isnotnull(f"{side}_author"))
         exploded = named.select("l2_key", f"{side}_group", F.explode(rule.tokens(side)).alias("token"))
         return exploded.select(f"{side}_group", F.xxhash64("l2_key", "token").alias("token"))
 
-    def prepared(how: str) -> tuple[DataFrame, DataFrame]:
-        return rule.prepare(crowded.mark(left, how), "l1"), rule.prepare(crowded.mark(right, how), "l2")
-
-    (crowded_left, crowded_right), (other_left, other_right) = prepared("semi"), prepared("anti")
     sharing_token = pair_join(*materialize_all(tokens(left, "l1"), tokens(right, "l2")), ["token"])
-    candidates = sharing_token.select("l1_group", "l2_group").distinct()
-    looked_up = candidates.join(crowded_right, "l2_group").join(crowded_left, ["l1_group", "l2_key"])
-    return rule.accepted(other_left.join(other_right, "l2_key").unionByName(looked_up))
+    candidates = materialize(sharing_token.select("l1_group", "l2_group").distinct())
+    with_right = lookup_join(candidates, rule.prepare(right, "l2"), ["l2_group"])
+    return rule.accepted(with_right.join(rule.prepare(left, "l1"), ["l1_group", "l2_key"]))

@@ -77,9 +77,9 @@ class Cascade:
 
     def pairs(self) -> DataFrame:
         """All pairs of rows. ``authors_match`` is true for the verified ones and null for the others."""
-        exact_links, fuzzy_titles = self.exact_links, self.fuzzy_titles
+        titles = self.fuzzy_titles
         exact, fuzzy = concurrently(
-            exact_links.sparkSession, lambda: self._verified_pairs(exact_links), lambda: self._fuzzy_pairs(fuzzy_titles)
+            titles.sparkSession, lambda: self._verified_pairs(self.exact_links), lambda: self._fuzzy_pairs(titles)
         )
         return union_labelled("stage", {"exact": exact, "fuzzy": fuzzy}).select(*PAIR_COLUMNS)
 
@@ -93,16 +93,14 @@ class Cascade:
         flagged = flag_members(keyed, self._matched_groups(side), side.identity, "matched", keys_of=side.rows)
         return flagged.select(*source.columns, F.col(side.key).alias("title_key"), "matched")
 
-    def unmatched_rows(self, side: Side) -> DataFrame:
-        """The rows that enter the second stage."""
-        return lookup_join(side.rows, self._matched_groups(side), side.identity, "anti")
-
     def unpaired_rows(self, side: Side) -> DataFrame:
         """The rows that are in no pair at all."""
         return self._by_fuzzy_title(side, "anti")
 
     def _by_fuzzy_title(self, side: Side, how: str) -> DataFrame:
-        return lookup_join(self.unmatched_rows(side), self.fuzzy_titles, [side.key], how, keys_of=side.rows)
+        """The unmatched rows whose key has (``semi``) or lacks (``anti``) a partner in the second stage."""
+        unmatched = lookup_join(side.rows, self._matched_groups(side), side.identity, "anti")
+        return lookup_join(unmatched, self.fuzzy_titles, [side.key], how, keys_of=side.rows)
 
     @cached_property
     def _unmatched_sides(self) -> list[Side]:
@@ -121,5 +119,5 @@ class Cascade:
     def _fuzzy_pairs(self, titles: DataFrame) -> DataFrame:
         rule = self.spec.verifies_author
         left, right = (rule.prepare(self._by_fuzzy_title(side, "semi"), side.name) for side in self.sides)
-        pairs = expand_pairs(titles, left, ["l1_key"], right, ["l2_key"])
+        pairs = expand_pairs(titles, left, ["l1_key"], right, ["l2_key"], keys_of=(self.left.rows, self.right.rows))
         return pairs.withColumn("authors_match", F.when(rule.holds(), True))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.functions.text import Key, Text, alnum_key, as_column, lower_trim_key, no_punct_key
+from shelfweld.operators.profiling import labelled_aggregates
 from shelfweld.operators.skew import lookup_join, pair_join
 from shelfweld.sources.scratch import materialize_all
 
@@ -103,13 +104,11 @@ def key_yield(left: DataFrame, right: DataFrame, left_on: str, right_on: str, ke
         "null_pairs": ("sum(n_left * n_right)", "key IS NULL"),
     }
 
-    def summary(kind: int, name: str) -> Column:
-        values = (
-            F.expr(f"coalesce({total} FILTER (WHERE kind = {kind} AND {condition}), 0) AS {measure}")
+    def summary(kind: int) -> dict[str, Column]:
+        return {
+            measure: F.expr(f"coalesce({total} FILTER (WHERE kind = {kind} AND {condition}), 0)")
             for measure, (total, condition) in measures.items()
-        )
-        return F.struct(F.lit(name).alias("key_kind"), *values)
+        }
 
     counts = key_counts(all_keys(left, left_on), all_keys(right, right_on))
-    summaries = F.array(*(summary(kind, name) for kind, name in enumerate(keys)))
-    return counts.agg(summaries.alias("kinds")).select(F.inline("kinds"))
+    return labelled_aggregates(counts, "key_kind", {name: summary(kind) for kind, name in enumerate(keys)})

@@ -16,7 +16,7 @@ from shelfweld.functions.text import contains_like
 from shelfweld.operators import author_rules
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.matching import BOOKS, LinkSpec, Side, both_sides, links_under, row_pairs, similar_titles
-from shelfweld.operators.profiling import missing_per_row
+from shelfweld.operators.profiling import labelled_aggregates, missing_per_row
 from shelfweld.operators.ratings import with_average
 from shelfweld.operators.skew import lookup_join, without_keys
 from shelfweld.operators.updates import union_all, union_labelled
@@ -37,7 +37,8 @@ def funnel(cascade: Cascade, ratings: DataFrame) -> DataFrame:
     n_pairs = F.expr("n_left * n_right")
     threshold = cascade.spec.author_threshold
     either_rule = author_rules.Either(author_rules.Contained(), author_rules.Similar(threshold))
-    contained, similar = contains_like("l1_author", "l2_author"), trigram_similarity("l1_author", "l2_author") > threshold
+    contained = contains_like("l1_author", "l2_author")
+    similar = trigram_similarity("l1_author", "l2_author") > threshold
     verified = cascade.verified_links
     rated_editions = lookup_join(cascade.right.rows, ratings.select("isbn").distinct(), ["isbn"], "semi")
     rated_groups = rated_editions.groupBy(*cascade.right.identity).agg(F.count("*").alias("n_right"))
@@ -54,7 +55,7 @@ def funnel(cascade: Cascade, ratings: DataFrame) -> DataFrame:
         partners.join(rated_groups, cascade.right.identity).select(n_pairs.alias("verified_rated")),
         *(cascade.unpaired_rows(side).select(F.lit(1).alias(f"{side.name}_only")) for side in cascade.sides),
     )
-    return terms.agg(*_totals(terms.columns))
+    return terms.agg(*(F.sum(name).alias(name) for name in terms.columns)).fillna(0)
 
 
 def branch_quality(books: DataFrame, editions: DataFrame, averages: DataFrame, spec: LinkSpec = BOOKS) -> DataFrame:
@@ -136,32 +137,29 @@ def sweep_thresholds(
         titles.groupBy("l2_key").agg(F.max("sim").alias("sim"), F.max("n_right").alias("l2_rows")).drop("l2_key"),
         links.selectExpr("sim", "n_left * n_right AS author_pairs"),
     )
-    measures = terms.columns[1:]
-    levels = (
-        F.struct(F.lit(percent).alias("threshold_pct"), *_totals(measures, F.col("sim") > percent / 100))
-        for percent in percents
-    )
-    return terms.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
+    levels = {percent: _totals(terms.columns[1:], F.col("sim") > percent / 100) for percent in percents}
+    return labelled_aggregates(terms, "threshold_pct", levels)
 
 
 def rule_quality(labelled: DataFrame, truth: str, rules: Mapping[str, Column]) -> DataFrame:
     """The confusion counts, precision and recall of each rule, in one pass. A null verdict of a rule rejects."""
-    verdicts = F.array(*(F.struct(F.lit(name).alias("rule"), test.alias("accepted")) for name, test in rules.items()))
-    judged = labelled.where(F.isnotnull(truth)).select(F.col(truth).alias("truth"), F.inline(verdicts))
-    counts = judged.fillna(False, "accepted").groupBy("rule").agg(
-        F.expr("count_if(accepted AND truth) AS true_pos"),
-        F.expr("count_if(accepted AND NOT truth) AS false_pos"),
-        F.expr("count_if(NOT accepted AND truth) AS false_neg"),
-        F.expr("count_if(NOT accepted AND NOT truth) AS true_neg"),
-    )
-    every_rule = labelled.sparkSession.range(1).select(F.explode(F.lit(list(rules))).alias("rule"))
-    return every_rule.join(counts, "rule", "left").fillna(0).selectExpr(
+    verdicts = {f"rule_{at}": F.coalesce(test, F.lit(False)) for at, test in enumerate(rules.values())}
+
+    def confusion(accepted: str) -> dict[str, Column]:
+        return {
+            "true_pos": F.expr(f"count_if({accepted} AND {truth})"),
+            "false_pos": F.expr(f"count_if({accepted} AND NOT {truth})"),
+            "false_neg": F.expr(f"count_if(NOT {accepted} AND {truth})"),
+            "true_neg": F.expr(f"count_if(NOT {accepted} AND NOT {truth})"),
+        }
+
+    per_rule = dict(zip(rules, map(confusion, verdicts), strict=True))
+    return labelled_aggregates(labelled.withColumns(verdicts), "rule", per_rule).selectExpr(
         "*",
         "try_divide(true_pos, true_pos + false_pos) AS precision",
         "try_divide(true_pos, true_pos + false_neg) AS recall",
     )
 
 
-def _totals(columns: Sequence[str], condition: Column | None = None) -> list[Column]:
-    terms = {name: F.col(name) if condition is None else F.when(condition, F.col(name)) for name in columns}
-    return [F.zeroifnull(F.sum(term)).alias(name) for name, term in terms.items()]
+def _totals(columns: Sequence[str], condition: Column) -> dict[str, Column]:
+    return {name: F.zeroifnull(F.sum(F.when(condition, F.col(name)))) for name in columns}

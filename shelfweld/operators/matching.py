@@ -20,7 +20,8 @@ from shelfweld.functions.text import Key, alnum_key
 from shelfweld.operators import author_rules
 from shelfweld.operators.author_rules import HANDS, AuthorRule, join_on_authors
 from shelfweld.operators.similarity_join import TrigramJoin
-from shelfweld.operators.skew import HeavyKeys, expand_pairs, lookup_join, spread, without_keys
+from shelfweld.operators.sizing import spread
+from shelfweld.operators.skew import HeavyKeys, expand_pairs, lookup_join, without_keys
 from shelfweld.session import concurrently
 from shelfweld.sources.scratch import materialize, materialize_all
 
@@ -150,9 +151,7 @@ def similar_titles(left: Side, right: Side, threshold: float) -> DataFrame:
 
 def links_under(titles: DataFrame, left: Side, right: Side, rule: AuthorRule) -> DataFrame:
     """Links whose title keys form one of the ``similar_titles`` and whose authors pass the rule."""
-    crowded = HeavyKeys.from_counts(
-        titles, ["l2_key"], F.sum("n_left"), F.max("n_right"), author_rules.CROWDED_TITLE_PAIRS
-    )
+    crowded = HeavyKeys.between(titles, right.groups, ["l2_key"], author_rules.CROWDED_TITLE_PAIRS, "n_left")
     left_groups = lookup_join(left.groups, titles.select("l1_key", "l2_key", "sim"), ["l1_key"])
     right_groups = lookup_join(right.groups, titles, ["l2_key"], "semi")
     if crowded:

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfweld.operators.skew import frequent_keys, lookup_join
+from shelfweld.operators.skew import HeavyKeys, lookup_join
 from shelfweld.sources.scratch import freeze
 
 Order = Sequence[Column | str]
@@ -45,13 +45,13 @@ def with_running_total(df: DataFrame, order_by: Order, weight: str, name: str) -
 def rank_within(df: DataFrame, keys: Sequence[str], order_by: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1. Large groups are sorted across tasks. Keys must not be null."""
     in_group = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)).cast("long")
-    heavy = frequent_keys(df, keys)
+    heavy = HeavyKeys.within(df, keys)
     if not heavy:
         return df.withColumn(name, in_group)
-    numbered = with_positions(heavy.mark(df, "semi"), [*keys, *order_by], name)
+    numbered = with_positions(heavy.heavy_rows(df), [*keys, *order_by], name)
     group_starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
     large = lookup_join(numbered, group_starts, keys).withColumn(name, F.expr(f"{name} - _start + 1"))
-    return heavy.mark(df, "anti").withColumn(name, in_group).unionByName(large.drop("_start"))
+    return heavy.light_rows(df).withColumn(name, in_group).unionByName(large.drop("_start"))
 
 
 def top_k(df: DataFrame, order_by: Order, k: int, name: str = "position") -> DataFrame:

@@ -26,13 +26,21 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
-def per_column(df: DataFrame, aggregates: Callable[[StructField], Mapping[str, Column]]) -> DataFrame:
-    """One row per column, ``column_name`` and its named aggregates, all from a single pass."""
-    rows = (
-        F.struct(F.lit(field.name).alias("column_name"), *(value.alias(name) for name, value in aggregates(field).items()))
-        for field in df.schema
+def labelled_aggregates(df: DataFrame, label: str, rows: Mapping[object, Mapping[str, Column]]) -> DataFrame:
+    """One row per key of ``rows``, with that key as ``label`` and its named aggregates.
+
+    They all come from a single pass, and unlike groups they exist even if the table is empty.
+    """
+    structs = (
+        F.struct(F.lit(key).alias(label), *(value.alias(name) for name, value in aggregates.items()))
+        for key, aggregates in rows.items()
     )
-    return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+    return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+
+
+def per_column(df: DataFrame, aggregates: Callable[[StructField], Mapping[str, Column]]) -> DataFrame:
+    """One row per column: ``column_name`` and its named aggregates."""
+    return labelled_aggregates(df, "column_name", {field.name: aggregates(field) for field in df.schema})
 
 
 def missing_per_row(df: DataFrame) -> Column:

@@ -38,7 +38,9 @@ def with_average(items: DataFrame, averages: DataFrame, key: str = "isbn") -> Da
     return lookup_join(items, averages, [key], "left")
 
 
-def correlated_average(items: DataFrame, ratings: DataFrame, key: str = "isbn", value: str = "book_rating") -> DataFrame:
+def correlated_average(
+    items: DataFrame, ratings: DataFrame, key: str = "isbn", value: str = "book_rating"
+) -> DataFrame:
     """``avg_rating`` as a scalar subquery per item, for ad hoc use.
 
     Spark rewrites it into the aggregation and join that ``with_average`` spells out, but without salt.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfweld.operators.allocation import allocate
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.components import connected_components, edges_through
-from shelfweld.operators.skew import HeavyKeys, lookup_join, pair_join
+from shelfweld.operators.skew import lookup_join, pair_join
 from shelfweld.operators.updates import union_labelled
 from shelfweld.sources.scratch import materialize
 
@@ -61,8 +61,7 @@ def one_to_one(cascade: Cascade) -> DataFrame:
     """
     links = cascade.verified_links
     identity = cascade.left.identity
-    heavy = HeavyKeys.from_counts(links, identity, F.max("n_left"), F.count("*"))
-    bids = pair_join(cascade.left.rows, links, identity, heavy).selectExpr(
+    bids = pair_join(cascade.left.rows, links, identity).selectExpr(
         "l1_id AS bidder", "l2_group AS pool", "struct(-sim AS rank, l1_id) AS turn", "sim AS score"
     )
     won = allocate(bids, cascade.right.members(links).selectExpr("l2_group AS pool", "l2_id AS seat"))

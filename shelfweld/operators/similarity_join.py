@@ -87,13 +87,13 @@ class TrigramJoin:
         while crowded := heavy.on_both_sides():
             seed = len(meetings) + 1
             finer_left, finer_right = materialize_all(
-                self._partition_again(crowded.mark(left, "semi"), "left", seed),
-                self._partition_again(crowded.mark(right, "semi"), "right", seed),
+                self._partition_again(crowded.heavy_rows(left), "left", seed),
+                self._partition_again(crowded.heavy_rows(right), "right", seed),
             )
             finer = HeavyKeys.between(finer_left, finer_right, ["bucket"])
             if finer.pairs() > crowded.pairs() / 2:
                 break
-            meetings.append(self._meet(crowded.mark(left, "anti"), crowded.mark(right, "anti"), heavy))
+            meetings.append(self._meet(crowded.light_rows(left), crowded.light_rows(right), heavy))
             left, right, heavy = finer_left, finer_right, finer
         return reduce(DataFrame.union, meetings, self._meet(left, right, heavy)).distinct()
 

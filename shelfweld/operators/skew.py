@@ -1,9 +1,9 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Both joins first count rows per key, which aggregates map-side, and then salt only the keys that
-turn out to be heavy. Adaptive execution cannot do this job alone: it measures bytes read, so it does
-not see a small key that *produces* a billion pairs, and it does not split a join whose other side
-comes straight from an aggregation. Salting changes where rows meet, never which rows meet.
+They first count rows per key, which aggregates map-side, and then salt only the keys that turn out
+to be heavy. Adaptive execution cannot do this job alone: it measures bytes read, so it does not see
+a small key that *produces* a billion pairs, and it does not split a join whose other side comes
+straight from an aggregation. Salting changes where rows meet, never which rows meet.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfweld.operators.sizing import estimated_bytes, is_broadcast, shuffle_partitions
 from shelfweld.session import concurrently
 
 # A heavy key of a many-to-many join is cut into tiles of about TILE_SIDE x TILE_SIDE pairs.
@@ -27,37 +28,48 @@ SLICE_ROWS = 50_000
 MAX_HEAVY_KEYS = 100_000
 # An input below this size is no burden for a single task, so its keys are not counted for a lookup.
 SMALL_INPUT_BYTES = 1 << 20
-# A lookup below this size and the session's own threshold is broadcast by Spark, so no key needs salt.
-SMALL_LOOKUP_BYTES = 10 << 20
-# From this size per core on, a scan has enough row groups to occupy every core.
-WELL_SPLIT_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys of a join that give the most pairs, by hash, with their row count on either side."""
+    """The keys of a join that make the most work: their hashes, and their row counts on the left and right."""
 
     on: Sequence[str]
     sizes: pa.Table
 
     @classmethod
-    def between(cls, left: DataFrame, right: DataFrame, on: Sequence[str], min_pairs: int | None = None) -> HeavyKeys:
-        """Count the keys of both sides in one pass."""
-        one, zero = F.lit(1), F.lit(0)
-        counts = left.select(*on, one.alias("n_left"), zero.alias("n_right")).union(right.select(*on, zero, one))
-        return cls.from_counts(counts, on, F.sum("n_left"), F.sum("n_right"), min_pairs)
+    def between(
+        cls,
+        left: DataFrame,
+        right: DataFrame,
+        on: Sequence[str],
+        min_pairs: int | None = None,
+        left_weight: str = "1L",
+    ) -> HeavyKeys:
+        """The keys that give more than ``min_pairs`` pairs, by default more than fit a tile.
+
+        ``left_weight`` may name a column that says how many rows each left row will have become.
+        """
+        left_counts = left.selectExpr(*on, f"{left_weight} AS n_left", "0L AS n_right")
+        right_counts = right.selectExpr(*on, "0L AS n_left", "1L AS n_right")
+        return cls._heaviest(left_counts.union(right_counts).dropna(), on, min_pairs or TILE_SIDE**2)
 
     @classmethod
-    def from_counts(
-        cls, counts: DataFrame, on: Sequence[str], n_left: Column, n_right: Column, min_pairs: int | None = None
-    ) -> HeavyKeys:
-        """Take each key's two row counts from aggregates over a table that knows them already."""
-        pairs = F.expr("double(_n_left) * _n_right")
+    def within(cls, rows: DataFrame, on: Sequence[str]) -> HeavyKeys:
+        """The keys, null included, that have more rows than fit a slice."""
+        if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+            return cls(on, pa.table({}))
+        return cls._heaviest(rows.selectExpr(*on, "1L AS n_left", "0L AS n_right"), on, SLICE_ROWS)
+
+    @classmethod
+    def _heaviest(cls, counts: DataFrame, on: Sequence[str], min_work: int) -> HeavyKeys:
+        """Rows without a partner must be shuffled and sorted too, so an empty side counts as one row."""
+        work = F.expr("double(_n_left) * _n_right")
         heaviest = (
             counts.groupBy(F.xxhash64(*on).alias("_key_hash"))
-            .agg(n_left.alias("_n_left"), n_right.alias("_n_right"))
-            .where(pairs > (min_pairs or TILE_SIDE**2))
-            .orderBy(pairs.desc())
+            .agg(F.expr("greatest(sum(n_left), 1) AS _n_left"), F.expr("greatest(sum(n_right), 1) AS _n_right"))
+            .where(work > min_work)
+            .orderBy(work.desc())
             .limit(MAX_HEAVY_KEYS)
         )
         return cls(on, heaviest.toArrow())
@@ -74,10 +86,19 @@ class HeavyKeys:
         both = (pc.field("_n_left") > TILE_SIDE) & (pc.field("_n_right") > TILE_SIDE)
         return HeavyKeys(self.on, self.sizes.filter(both))
 
-    def mark(self, df: DataFrame, how: str = "left") -> DataFrame:
-        """Join the list to ``df`` without a shuffle: ``semi`` keeps its heavy rows, ``anti`` the others."""
+    def heavy_rows(self, df: DataFrame) -> DataFrame:
+        return self._join(df, "semi")
+
+    def light_rows(self, df: DataFrame) -> DataFrame:
+        return self._join(df, "anti")
+
+    def with_sizes(self, df: DataFrame) -> DataFrame:
+        """Add ``_n_left`` and ``_n_right``, which are null for a light key."""
+        return self._join(df, "left").drop("_key_hash")
+
+    def _join(self, df: DataFrame, how: str) -> DataFrame:
         sizes = F.broadcast(df.sparkSession.createDataFrame(self.sizes))
-        return df.join(sizes, F.xxhash64(*self.on) == F.col("_key_hash"), how).drop("_key_hash")
+        return df.join(sizes, F.xxhash64(*self.on) == F.col("_key_hash"), how)
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys | None = None) -> DataFrame:
@@ -95,7 +116,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: Heavy
         return F.expr(f"coalesce(ceil({own} / greatest({TILE_SIDE}, {TILE_SIDE**2} / {other})), 1)")
 
     def tiled(df: DataFrame, row: Column, column: Column) -> DataFrame:
-        tiles = heavy.mark(df).select(*df.columns, row.alias("_row"), column.alias("_column"))
+        tiles = heavy.with_sizes(df.dropna(subset=on)).select(*df.columns, row.alias("_row"), column.alias("_column"))
         return tiles.repartition(shuffle_partitions(df), *on, "_row", "_column")
 
     rows, columns = slices("_n_left", "_n_right"), slices("_n_right", "_n_left")
@@ -106,88 +127,55 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: Heavy
 
 
 def expand_pairs(
-    links: DataFrame, left: DataFrame, left_on: Sequence[str], right: DataFrame, right_on: Sequence[str]
+    links: DataFrame,
+    left: DataFrame,
+    left_on: Sequence[str],
+    right: DataFrame,
+    right_on: Sequence[str],
+    keys_of: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Turn stored links between groups of rows into the pairs of their rows.
 
-    ``links`` holds both keys and the two group sizes, ``n_left`` and ``n_right``. The tiles are planned
-    from those, so each side's rows are read once.
+    ``links`` holds both keys and the two group sizes, ``n_left`` and ``n_right``. Heavy keys are counted
+    on the two sides, or on ``keys_of``, cheaper tables that they are derived from.
     """
+    left_keys, right_keys = keys_of or (left, right)
     heavy_left, heavy_right = concurrently(
         links.sparkSession,
-        lambda: HeavyKeys.from_counts(links, left_on, F.max("n_left"), F.count("*")),
-        lambda: HeavyKeys.from_counts(links, right_on, F.sum("n_left"), F.max("n_right")),
+        lambda: HeavyKeys.between(left_keys, links, left_on),
+        lambda: HeavyKeys.between(links, right_keys, right_on, left_weight="n_left"),
     )
     linked_rows = pair_join(left, links.drop("n_left", "n_right"), left_on, heavy_left)
     return pair_join(linked_rows, right, right_on, heavy_right)
 
 
-def frequent_keys(df: DataFrame, on: Sequence[str]) -> HeavyKeys:
-    """The keys, null included, that have more rows in ``df`` than one task should get."""
-    if estimated_bytes(df) <= SMALL_INPUT_BYTES:
-        return HeavyKeys(on, pa.table({}))
-    heaviest = (
-        df.groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .agg(F.count("*").alias("_n_left"))
-        .where(F.col("_n_left") > SLICE_ROWS)
-        .orderBy(F.desc("_n_left"))
-        .limit(MAX_HEAVY_KEYS)
-    )
-    return HeavyKeys(on, heaviest.toArrow())
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
 ) -> DataFrame:
     """Inner or left join to a ``lookup`` of any size with few rows per key, or semi or anti join to any table.
 
-    The rows of a heavy key are salted and the lookup's rows for it are copied to each salt. To find
-    those keys, the key columns of ``rows`` are read an extra time, or else those of ``keys_of``, a cheaper
-    table that ``rows`` is derived from.
+    A small lookup is left to Spark to broadcast. Otherwise the rows of a heavy key are salted, and the
+    lookup's rows for it are copied to each salt. Heavy keys are counted on ``rows``, or on ``keys_of``, a
+    cheaper table that it is derived from.
     """
-    if _is_broadcast(lookup):
+    if is_broadcast(lookup):
         return rows.join(lookup, list(on), how)
     if how in ("semi", "anti"):
         lookup = lookup.select(*on).distinct()
-    heavy = frequent_keys(rows if keys_of is None else keys_of, on)
+    heavy = HeavyKeys.within(rows if keys_of is None else keys_of, on)
     if not heavy:
         return rows.join(lookup, list(on), how)
     most_useful = 8 * shuffle_partitions(rows)
     slices = F.expr(f"least(ceil(coalesce(_n_left, 1) / {SLICE_ROWS}), {most_useful})")
-    salted = heavy.mark(rows).select(*rows.columns, _one_slice(rows, slices).alias("_salt"))
-    copied = heavy.mark(lookup).select(*lookup.columns, _every_slice(slices).alias("_salt"))
+    salted = heavy.with_sizes(rows).select(*rows.columns, _one_slice(rows, slices).alias("_salt"))
+    copied = heavy.with_sizes(lookup).select(*lookup.columns, _every_slice(slices).alias("_salt"))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Anti join for rows that are unique in ``key``. In ``others`` a key may repeat without limit."""
     keys = others.select(key)
-    return rows.join(keys if _is_broadcast(keys) else keys.distinct(), key, "anti")
-
-
-def spread(df: DataFrame, *keys: str, bytes_per_task: int = 256 << 10) -> DataFrame:
-    """Deal a mid-sized input out to all cores, by a key of many values, before costly work on each row.
-
-    Such an input has too few row groups for that. A tiny or a large one is returned as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    tasks = min(cores, size // bytes_per_task)
-    return df.repartition(tasks, *keys) if tasks > 1 and size < cores * WELL_SPLIT_BYTES else df
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of a result's size; it runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _is_broadcast(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(lookup) <= min(SMALL_LOOKUP_BYTES, threshold)
+    return rows.join(keys if is_broadcast(keys) else keys.distinct(), key, "anti")
 
 
 def _one_slice(df: DataFrame, slices: Column) -> Column:

@@ -33,7 +33,8 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Change the rows where the condition is true. All assignments see the values from before."""
-    return df.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()})
+    updated = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
+    return df.withColumns(updated)
 
 
 def update_from(df: DataFrame, changes: DataFrame, on: Sequence[str], flag: str = "updated") -> DataFrame:

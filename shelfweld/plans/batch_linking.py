@@ -84,7 +84,9 @@ class BatchRun:
         """A column of the status table as of the last stored batch."""
         return self.status().agg(F.max(total)).first()[0] if self.progress.exists() else 0
 
-    def _link_batches(self, state: dict[str, DataFrame], first: int, last: int, n_editions: int) -> dict[str, DataFrame]:
+    def _link_batches(
+        self, state: dict[str, DataFrame], first: int, last: int, n_editions: int
+    ) -> dict[str, DataFrame]:
         free_books = state["books"]
         if first > 1:
             free_books = free_books.join(self.progress.read_all("claimed"), "l1_id", "anti")

@@ -6,4 +6,5 @@ FIRST_BATCH_MATCHES = f"""
 WITH confirmed AS (FROM pair_reviews WHERE same_book),
 unclaimed AS (FROM l1_books ANTI JOIN confirmed ON id = l1_id),
 batch AS (FROM l2_books ANTI JOIN confirmed ON id = l2_id ORDER BY book_title NULLS LAST, id LIMIT 5000)
-SELECT id AS l2_id, l1_id, sim FROM batch LEFT JOIN ({best_by_raw_title("unclaimed", "batch")}) best ON id = best.l2_id"""
+SELECT id AS l2_id, l1_id, sim
+FROM batch LEFT JOIN ({best_by_raw_title("unclaimed", "batch")}) best ON id = best.l2_id"""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweld.functions.text import shape_mask
 from shelfweld.operators import parsers, repair
 from shelfweld.operators.joins import TITLE_KEYS, first_agreeing_key, join_on_key
-from shelfweld.operators.profiling import cell_count_histogram
+from shelfweld.operators.profiling import cell_count_histogram, labelled_aggregates
 from shelfweld.plans.inputs import read_records
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS
@@ -74,18 +76,14 @@ def merge_cleaned_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     editions = read_table(spark, data_dir, "l2_books").selectExpr("id AS l2_id", "isbn", "book_title")
     level = first_agreeing_key("title", "book_title", forms).alias("level")
     joined = join_on_key(titles, editions, "title", "book_title", forms["no_punct"])
+    pairs = materialize(joined.select("line_no", "l2_id", level, "title", "isbn", "book_title"))
 
-    warehouse = Warehouse(spark, output_dir)
-    pairs = warehouse.table("title_pairs").replace(joined.select("line_no", "l2_id", level, "title", "isbn", "book_title"))
-    counts = (
-        F.struct(
-            F.lit(name).alias("level"),
-            F.count_if(F.col("level") == name).alias("new_pairs"),
-            F.count_if(F.col("level").isin(list(forms)[:rank])).alias("n_pairs"),
-        )
-        for rank, name in enumerate(forms, 1)
-    )
-    warehouse.table("title_form_pairs").replace(pairs.agg(F.array(*counts).alias("forms")).select(F.inline("forms")))
+    new_pairs = [F.count_if(F.col("level") == name) for name in forms]
+    counts = {
+        name: {"new_pairs": new, "n_pairs": total}
+        for name, new, total in zip(forms, new_pairs, accumulate(new_pairs), strict=True)
+    }
+    Warehouse(spark, output_dir).table("title_form_pairs").replace(labelled_aggregates(pairs, "level", counts))
     return pairs
 
 

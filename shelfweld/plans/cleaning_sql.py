@@ -46,7 +46,8 @@ SELECT line_no, len(cells)::INT AS n_cells,
        {_fields("coalesce(if(# < 6, cells[#], array_to_string(cells[6:], ',')), '')")}
 FROM {RECORDS}"""
 
-WIDTH_TRUNCATED = f"SELECT line_no, greatest(len(cells) - 6, 0)::INT AS dropped_cells, {_fields('cells[#]')} FROM {RECORDS}"
+WIDTH_TRUNCATED = f"""
+SELECT line_no, greatest(len(cells) - 6, 0)::INT AS dropped_cells, {_fields("cells[#]")} FROM {RECORDS}"""
 
 
 def _mirror(text: str) -> str:
@@ -55,7 +56,8 @@ def _mirror(text: str) -> str:
 
 PARSED_FROM_RIGHT = f"""
 SELECT line_no, {_fields("coalesce(" + _mirror("if(# > 1, cells[7 - #], array_to_string(cells[6:], ','))") + ", '')")}
-FROM (SELECT line_no, {sql.cells("mirrored")} AS cells FROM (SELECT line_no, {_mirror("line")} AS mirrored FROM {RECORDS}))"""
+FROM (SELECT line_no, {sql.cells("mirrored")} AS cells
+      FROM (SELECT line_no, {_mirror("line")} AS mirrored FROM {RECORDS}))"""
 
 _LOOSE = f"^(.*?),(.*?),{_LIST_FIELD},(.*?),(.*?),{_LIST_FIELD}$"
 PARSED_LOOSELY = f"""
@@ -106,7 +108,8 @@ REPAIRED_LINES = f"SELECT line_no, parse_stage, swapped, {FIELD_LIST} FROM ({sql
 
 _SCREENED = rf"""(
 SELECT line_no,
-       CASE WHEN regexp_matches(line, '\p{{Nd}}{{2}}$') THEN 'digit_end' WHEN len(cells) > 6 THEN 'too_wide' ELSE 'kept' END AS status,
+       CASE WHEN regexp_matches(line, '\p{{Nd}}{{2}}$') THEN 'digit_end'
+            WHEN len(cells) > 6 THEN 'too_wide' ELSE 'kept' END AS status,
        {_fields("CASE WHEN status = 'kept' AND cells[#] NOT IN ('', 'NaN') THEN cells[#] END")}
 FROM {RECORDS})"""
 SCREENED_LINES = f"SELECT * EXCLUDE (swapped) FROM ({sql.swap_dates(_SCREENED)})"
@@ -151,7 +154,8 @@ WITH cut AS (
            regexp_extract_all(head, '"(.*?)"', 1) AS quoted, regexp_extract_all(line, '\[(.*?)\]', 1) AS lists,
            string_split(regexp_extract(line, '\],(.*?),\[', 1), ',') AS middle,
            CASE WHEN len(middle) = 2 THEN {strip("middle[2]")}
-                WHEN len(middle) > 2 THEN regexp_extract(line, '\],{SPACE}*,{SPACE}*([\p{{Nd}}-]+){SPACE}*,{SPACE}*\[', 1)
+                WHEN len(middle) > 2
+                THEN regexp_extract(line, '\],{SPACE}*,{SPACE}*([\p{{Nd}}-]+){SPACE}*,{SPACE}*\[', 1)
                 END AS dated
     FROM {RECORDS})
 SELECT line_no, {_fields("trim(" + strip("if(# < 6, pieces[#], pieces[6] || ',' || pieces[7])") + ", '" + '"' + "')")}
@@ -160,36 +164,42 @@ UNION ALL
 SELECT line_no,
        CASE len(quoted) WHEN 0 THEN {strip("split_part(head, ',', 1)")}
                         WHEN 1 THEN {strip("replace(split_part(head, ',', 1), chr(34), '')")} ELSE quoted[1] END,
-       CASE len(quoted) WHEN 0 THEN {strip("regexp_extract(head, ',(.*)', 1)")} WHEN 1 THEN quoted[1] ELSE quoted[2] END,
+       CASE len(quoted) WHEN 0 THEN {strip("regexp_extract(head, ',(.*)', 1)")}
+                        WHEN 1 THEN quoted[1] ELSE quoted[2] END,
        coalesce(lists[1], ''), if(len(middle) <= 2, {strip("middle[1]")}, ''),
        if({sql.is_date("dated")}, dated, ''), coalesce(lists[2], '')
 FROM cut WHERE len(pieces) != 7"""
 
 REASSIGNED_BY_CONTENT = f"""
 WITH cell AS (
-    SELECT *, {sql.is_list("text")} AS is_list, length({strip("text")}) AS size, regexp_extract(text, '{sql.YEAR}') AS year
+    SELECT *, {sql.is_list("text")} AS is_list, length({strip("text")}) AS size,
+           regexp_extract(text, '{sql.YEAR}') AS year
     FROM (SELECT line_no, unnest(range(1, 7)) AS place, unnest([{FIELD_LIST}]) AS text FROM ({WIDTH_MERGED}))),
 chosen AS (
     SELECT line_no,
            coalesce(any_value(text) FILTER (place = 1 AND size BETWEEN 1 AND 29),
                     first(text ORDER BY size, place) FILTER (place <= 2 AND NOT is_list AND year = ''),
                     any_value(text) FILTER (place = 1)) AS title,
-           coalesce(first(text ORDER BY place != 4, place) FILTER (place IN (4, 1, 2, 5) AND {sql.is_name("text")}), '') AS publisher,
+           coalesce(first(text ORDER BY place != 4, place)
+                        FILTER (place IN (4, 1, 2, 5) AND {sql.is_name("text")}), '') AS publisher,
            list(text ORDER BY place) FILTER (is_list) AS lists,
            coalesce(first(year ORDER BY place) FILTER (year != ''), '') AS first_year
     FROM cell GROUP BY line_no),
 described AS (
     SELECT line_no,
-           coalesce(first(text ORDER BY length(text) DESC, place) FILTER (size >= 30 AND NOT is_list AND text NOT IN (title, publisher)),
+           coalesce(first(text ORDER BY length(text) DESC, place)
+                        FILTER (size >= 30 AND NOT is_list AND text NOT IN (title, publisher)),
                     any_value(text) FILTER (place = 2)) AS description
     FROM cell JOIN chosen USING (line_no) GROUP BY line_no)
 SELECT line_no, {strip("title")} AS title, {strip("description")} AS description,
-       {sql.with_semicolons("CASE WHEN len(lists) > 1 THEN lists[1] END")} AS authors, {strip("publisher")} AS publisher,
+       {sql.with_semicolons("CASE WHEN len(lists) > 1 THEN lists[1] END")} AS authors,
+       {strip("publisher")} AS publisher,
        first_year AS publisheddate, {sql.with_semicolons("lists[-1]")} AS categories
 FROM chosen JOIN described USING (line_no)"""
 
 DATE_SHAPES_PER_PARSER = sql.union_all(
-    f"SELECT '{parser}' AS parser, {sql.shape('publisheddate')} AS shape, count(*) AS n_records FROM ({query}) GROUP BY ALL"
+    f"""SELECT '{parser}' AS parser, {sql.shape("publisheddate")} AS shape, count(*) AS n_records
+        FROM ({query}) GROUP BY ALL"""
     for parser, query in {
         "fit_width_truncate": WIDTH_TRUNCATED,
         "parse_by_brackets": PARSED_BY_BRACKETS,

@@ -10,7 +10,8 @@ from shelfweld.functions.text import alnum_key, contains_like
 from shelfweld.operators import link_reports
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.joins import TITLE_KEYS, key_yield
-from shelfweld.operators.skew import lookup_join, shuffle_partitions
+from shelfweld.operators.sizing import spread
+from shelfweld.operators.skew import lookup_join
 from shelfweld.operators.updates import flag_members, union_labelled
 from shelfweld.plans.inputs import read_catalogs
 from shelfweld.sources.scratch import materialize
@@ -21,8 +22,8 @@ def with_titles_and_authors(pairs: DataFrame, data_dir: str) -> DataFrame:
     """The given pairs whose two books exist, with their ``title, authors, book_title, book_author``."""
     books, editions = read_catalogs(pairs.sparkSession, data_dir)
     described = link_reports.with_both_records(pairs, books.select("id", "title", "authors"), editions.drop("isbn"))
-    # Comparing texts costs far more per byte than Spark assumes when it sizes tasks.
-    return described.repartition(shuffle_partitions(described), *pairs.columns)
+    # A pair takes a few bytes to store, but comparing its texts is costly.
+    return spread(described, *pairs.columns, sized_by=pairs, bytes_per_task=8 << 10)
 
 
 def title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +101,13 @@ def link_rule_quality(spark: SparkSession, data_dir: str, threshold: float = 0.9
     decided = read_table(spark, data_dir, "pair_reviews").where("same_book IS NOT NULL")
     keys = {f"{text}_key": alnum_key(text) for text in ("title", "book_title", "authors", "book_author")}
     similar_title = trigram_similarity("title_key", "book_title_key") > threshold
-    similar_author = trigram_similarity("authors_key", "book_author_key") > threshold
+    author_keys = "authors_key", "book_author_key"
+    author_verified = F.contains(*author_keys) | (trigram_similarity(*author_keys) > threshold)
     pairs = with_titles_and_authors(decided, data_dir).withColumns(keys).withColumn("similar_title", similar_title)
     rules = {
         "exact": F.expr("title_key = book_title_key") & contains_like("authors", "book_author"),
         "similar_title": F.col("similar_title"),
-        "similar_title_and_author": F.col("similar_title") & (F.contains("authors_key", "book_author_key") | similar_author),
+        "similar_title_and_author": F.col("similar_title") & author_verified,
     }
     return link_reports.rule_quality(pairs, "same_book", rules)
 

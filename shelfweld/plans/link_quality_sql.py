@@ -78,8 +78,10 @@ def _soundex(text: str) -> str:
 
 SOUNDEX_AGREEMENT = f"""
 SELECT *, CASE WHEN l1_code || l2_code IS NOT NULL
-               THEN len(list_filter([1, 2, 3, 4], lambda i: l1_code != '' AND l1_code[i] = l2_code[i]))::INT END AS agreement
-FROM (SELECT l1_id, l2_id, {_soundex("authors")} AS l1_code, {_soundex("book_author")} AS l2_code FROM {_CHECKED_PAIRS})"""
+               THEN len(list_filter([1, 2, 3, 4], lambda i: l1_code != '' AND l1_code[i] = l2_code[i]))::INT
+               END AS agreement
+FROM (SELECT l1_id, l2_id, {_soundex("authors")} AS l1_code, {_soundex("book_author")} AS l2_code
+      FROM {_CHECKED_PAIRS})"""
 
 RULE_QUALITY = sql.union_all(
     f"""

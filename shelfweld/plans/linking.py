@@ -13,7 +13,8 @@ from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.matching import LinkSpec
 from shelfweld.operators.ordering import top_k
 from shelfweld.operators.similarity_join import TrigramJoin
-from shelfweld.operators.skew import lookup_join, spread
+from shelfweld.operators.sizing import spread
+from shelfweld.operators.skew import lookup_join
 from shelfweld.plans.inputs import read_catalogs
 from shelfweld.sources.scratch import materialize, materialize_all
 from shelfweld.sources.tables import read_table
@@ -75,20 +76,16 @@ def best_match_fuzzy(spark: SparkSession, data_dir: str, threshold: float = 0.9)
 
 def similarity_join(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Find every pair of a book and an edition with similar title keys, missing none."""
-    pairs = TrigramJoin(threshold).rows(*materialize_all(*_title_keys(spark, data_dir)), "l1_key", "l2_key")
-    return pairs.select("l1_id", "l2_id", "sim")
+    return _similar_title_pairs(spark, data_dir, TrigramJoin(threshold))
 
 
-def similarity_join_approx(
-    spark: SparkSession, data_dir: str, threshold: float = 0.9, max_parts: int = 8
-) -> DataFrame:
+def similarity_join_approx(spark: SparkSession, data_dir: str, threshold: float = 0.9, max_parts: int = 8) -> DataFrame:
     """Find nearly all similar title pairs, with a fixed amount of join work per title however long it is.
 
     Scores are exact and equal keys are always found. With eight parts, a pair of long titles right
     at the threshold is missed about one time in forty, and more similar pairs far less often.
     """
-    join = TrigramJoin(threshold, max_parts=max_parts)
-    return join.rows(*materialize_all(*_title_keys(spark, data_dir)), "l1_key", "l2_key").select("l1_id", "l2_id", "sim")
+    return _similar_title_pairs(spark, data_dir, TrigramJoin(threshold, max_parts=max_parts))
 
 
 def similarity_preview(
@@ -101,7 +98,8 @@ def similarity_preview(
         right.where("l2_key != ''").orderBy("l2_key", "l2_id").limit(titles),
     )
     pairs = TrigramJoin(threshold).rows(*heads, "l1_key", "l2_key")
-    return top_k(pairs, ["sim", "l1_id", "l2_id"], weakest).select("position", "l1_id", "l2_id", "l1_key", "l2_key", "sim")
+    ranked = top_k(pairs, ["sim", "l1_id", "l2_id"], weakest)
+    return ranked.select("position", "l1_id", "l2_id", "l1_key", "l2_key", "sim")
 
 
 def near_duplicate_books(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
@@ -130,9 +128,14 @@ def _exact_pairs(spark: SparkSession, data_dir: str, spec: LinkSpec) -> DataFram
     return pairs.selectExpr("l1_id", "l2_id", "l1_key AS title_key", "isbn")
 
 
+def _similar_title_pairs(spark: SparkSession, data_dir: str, join: TrigramJoin) -> DataFrame:
+    left, right = materialize_all(*_title_keys(spark, data_dir))
+    return join.rows(left, right, "l1_key", "l2_key").select("l1_id", "l2_id", "sim")
+
+
 def _title_keys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    def keyed(source: DataFrame, title: str, side: str) -> DataFrame:
+        return spread(source.select("id", title), "id").select("id", alnum_key(title)).toDF(f"{side}_id", f"{side}_key")
+
     books, editions = read_catalogs(spark, data_dir)
-    return (
-        spread(books.select("id", "title"), "id").select("id", alnum_key("title")).toDF("l1_id", "l1_key"),
-        spread(editions.select("id", "book_title"), "id").select("id", alnum_key("book_title")).toDF("l2_id", "l2_key"),
-    )
+    return keyed(books, "title", "l1"), keyed(editions, "book_title", "l2")

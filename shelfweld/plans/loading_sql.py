@@ -14,7 +14,8 @@ def _lines(table: str) -> str:
 
 
 def _sound_records(table: str) -> str:
-    return f"(SELECT * FROM {_lines(table)} WHERE NOT is_header QUALIFY bool_and(len(cells) = 3) OVER (PARTITION BY file_name))"
+    return f"""(SELECT * FROM {_lines(table)} WHERE NOT is_header
+                QUALIFY bool_and(len(cells) = 3) OVER (PARTITION BY file_name))"""
 
 
 LOADED_BOOKS = f"""
@@ -30,7 +31,8 @@ SELECT line_no, file_name, {_by_position("user_id", "isbn", "book_rating")} FROM
 INFERRED_TYPES = sql.union_all(
     rf"""
     WITH cell AS (
-        SELECT file_name, is_header, generate_subscripts(cells, 1)::INT AS position, unnest(cells) AS text FROM {_lines(table)})
+        SELECT file_name, is_header, generate_subscripts(cells, 1)::INT AS position, unnest(cells) AS text
+        FROM {_lines(table)})
     SELECT '{source}' AS source, h.file_name, h.position, h.text AS column_name, count(c.text) AS n_filled,
            CASE WHEN h.text = 'ISBN' THEN 'text'
                 WHEN count(c.text) = 0 THEN 'empty'

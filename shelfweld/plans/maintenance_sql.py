@@ -28,8 +28,10 @@ WITH editions AS MATERIALIZED (
     SELECT {{origin: 'stored', id: id}} AS id, book_title, book_author FROM l2_books
     UNION ALL SELECT {{origin: 'delivered', id: id}}, book_title, book_author FROM ({LOADED_EDITIONS})),
 before AS MATERIALIZED (SELECT 'stored' AS origin, * FROM ({CASCADE_PAIRS})),
-after AS MATERIALIZED (SELECT l2_id.origin AS origin, * REPLACE (l2_id.id AS l2_id) FROM ({cascade(editions="editions")}))
+after AS MATERIALIZED (SELECT l2_id.origin AS origin, * REPLACE (l2_id.id AS l2_id)
+                       FROM ({cascade(editions="editions")}))
 SELECT l1_id, origin, l2_id, 'added' AS change, stage, sim, authors_match
 FROM after ANTI JOIN before USING (l1_id, origin, l2_id)
 UNION ALL
-SELECT l1_id, origin, l2_id, 'withdrawn', stage, sim, authors_match FROM before ANTI JOIN after USING (l1_id, origin, l2_id)"""
+SELECT l1_id, origin, l2_id, 'withdrawn', stage, sim, authors_match
+FROM before ANTI JOIN after USING (l1_id, origin, l2_id)"""

@@ -42,7 +42,8 @@ RATING_HISTOGRAM = """
 WITH rating AS (
     SELECT avg_rating AS v, min(v) OVER () AS lo, max(v) OVER () AS hi FROM old_catalog WHERE isfinite(avg_rating)),
 bins AS (SELECT unnest(range(if(lo = hi, 1, 50)))::INT AS bin, lo, hi FROM (SELECT DISTINCT lo, hi FROM rating)),
-counts AS (SELECT if(lo = hi, 0, least(floor(50 * (v - lo) / (hi - lo)), 49)) AS bin, count(*) AS n FROM rating GROUP BY ALL)
+counts AS (SELECT if(lo = hi, 0, least(floor(50 * (v - lo) / (hi - lo)), 49)) AS bin, count(*) AS n
+           FROM rating GROUP BY ALL)
 SELECT bins.bin, lo + bins.bin * (hi - lo) / 50 AS lower_edge, lo + (bins.bin + 1) * (hi - lo) / 50 AS upper_edge,
        coalesce(n, 0) AS n_rows
 FROM bins LEFT JOIN counts ON bins.bin = counts.bin"""
@@ -61,13 +62,15 @@ SOURCE_COMPLETENESS = sql.union_all(
 CELL_KIND_COUNTS = sql.union_all(
     f"""
     SELECT '{field}' AS column_name, count({field}) AS n_values, count(*) FILTER ({sql.is_list(field)}) AS n_lists,
-           count(*) FILTER {sql.is_name(field)} AS n_names, count(*) FILTER (length({sql.strip(field)}) >= 30) AS n_prose
+           count(*) FILTER {sql.is_name(field)} AS n_names,
+           count(*) FILTER (length({sql.strip(field)}) >= 30) AS n_prose
     FROM l1_books"""
     for field in FIELDS
 )
 
 FORMAT_PATTERNS = sql.union_all(
-    f"SELECT '{column}' AS column_name, '{mask}' AS mask, {pattern} AS pattern, count(*) AS n_rows FROM l1_books GROUP BY ALL"
+    f"""SELECT '{column}' AS column_name, '{mask}' AS mask, {pattern} AS pattern, count(*) AS n_rows
+        FROM l1_books GROUP BY ALL"""
     for column in ("publisheddate", "publisher")
     for mask, pattern in {"digits": f"regexp_replace({column}, '[0-9]', 'x', 'g')", "shape": sql.shape(column)}.items()
 )

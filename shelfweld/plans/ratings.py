@@ -55,9 +55,9 @@ def pooled_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct rating values and label each as numeric or not."""
-    values = read_table(spark, data_dir, "l2_ratings").groupBy("book_rating").count()
+    values = read_table(spark, data_dir, "l2_ratings").groupBy("book_rating").agg(F.count("*").alias("n_rows"))
     value_class = F.when(is_numeric("book_rating"), "numeric").otherwise("non-numeric")
-    classes = materialize(values.select("book_rating", value_class.alias("value_class"), F.col("count").alias("n_rows")))
+    classes = materialize(values.select("book_rating", value_class.alias("value_class"), "n_rows"))
     return with_positions(classes, ["value_class", F.asc_nulls_last("book_rating")])
 
 

@@ -26,7 +26,8 @@ def is_list(text: str) -> str:
 
 
 def is_name(text: str) -> str:
-    return rf"(length({strip(text)}) BETWEEN 1 AND 120 AND NOT {is_list(text)} AND NOT regexp_matches({text}, '\p{{Nd}}'))"
+    has_digit = rf"regexp_matches({text}, '\p{{Nd}}')"
+    return f"(length({strip(text)}) BETWEEN 1 AND 120 AND NOT {is_list(text)} AND NOT {has_digit})"
 
 
 def with_semicolons(text: str) -> str:
@@ -61,7 +62,8 @@ def trigrams(text: str) -> str:
 
 def similarity(left: str, right: str) -> str:
     shared = f"len(list_intersect({trigrams(left)}, {trigrams(right)}))"
-    return f"({shared} / greatest(len({trigrams(left)}) + len({trigrams(right)}) - {shared}, 1) + 0 * length({left} || {right}))"
+    either = f"len({trigrams(left)}) + len({trigrams(right)}) - {shared}"
+    return f"CASE WHEN {left} || {right} IS NOT NULL THEN {shared} / greatest({either}, 1) END"
 
 
 def verified(authors: str, author: str) -> str:
@@ -72,7 +74,8 @@ def similar_pairs(left: str, left_text: str, right: str, right_text: str, thresh
     """``l1_id, l2_id, sim`` of two tables with an ``id``, from counting the shared trigrams of all pairs."""
 
     def exploded(table: str, text: str) -> str:
-        return f"SELECT id, len(grams) AS n, unnest(grams) AS gram FROM (SELECT id, {trigrams(text)} AS grams FROM {table})"
+        sets = f"SELECT id, {trigrams(text)} AS grams FROM {table}"
+        return f"SELECT id, len(grams) AS n, unnest(grams) AS gram FROM ({sets})"
 
     return f"""
     SELECT a.id AS l1_id, b.id AS l2_id, count(*) / (a.n + b.n - count(*)) AS sim

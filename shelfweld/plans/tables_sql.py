@@ -30,7 +30,8 @@ LIST_TEXTS = sql.union_all(
 DATE_CHECKS = f"""
 SELECT id, {sql.is_date("publisheddate")} AS strict_ok,
        coalesce(regexp_full_match({sql.strip("publisheddate")}, '{sql.DATE}|NaN|'), false) AS lenient_ok,
-       coalesce(regexp_extract_all(publisheddate, '{sql.YEAR}')[1], regexp_extract_all(categories, '{sql.YEAR}')[1], '') AS first_year
+       coalesce(regexp_extract_all(publisheddate, '{sql.YEAR}')[1],
+                regexp_extract_all(categories, '{sql.YEAR}')[1], '') AS first_year
 FROM l1_books"""
 
 CONSTRAINT_VIOLATIONS = """

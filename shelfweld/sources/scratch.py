@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
     not see such a folder, so the setting is required.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfweld-"))
-        return context.getCheckpointDir()
+    return f"{configured}/{context.applicationId}" if configured else context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -59,7 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` independent results side by side."""
-    return concurrently(frames[0].sparkSession, *(lambda df=df: materialize(df) for df in frames))
+    return concurrently(frames[0].sparkSession, *(partial(materialize, df) for df in frames))
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfweld.operators.skew import spread
+from shelfweld.operators.sizing import spread
 from shelfweld.sources import files
 from shelfweld.sources.schemas import TABLES, ddl
 from shelfweld.sources.text_files import read_text_lines

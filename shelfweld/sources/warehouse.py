@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,7 @@ class Table:
     def commit(self, label: str = "commit", /, **parts: DataFrame) -> dict[str, DataFrame]:
         """Store several named parts in one commit and return them as read back."""
         with self.new_commit(label) as folder:
-            writes = (lambda name=name: self._store(parts[name], f"{folder}/{name}") for name in parts)
+            writes = (partial(self._store, rows, f"{folder}/{name}") for name, rows in parts.items())
             return dict(zip(parts, concurrently(self.spark, *writes), strict=True))
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:

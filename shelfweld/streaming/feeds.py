@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfweld.operators import repair
 from shelfweld.operators.best_match import TitleIndex, best_candidates
 from shelfweld.operators.ratings import mean_rating, rating_totals
+from shelfweld.operators.sizing import spread
 from shelfweld.operators.updates import flag_members
 from shelfweld.sources.scratch import materialize
 from shelfweld.sources.tables import read_table, stream_table
@@ -73,11 +74,10 @@ def stream_repair_lines(
     Each commit to ``repaired_feed`` appends ``rows`` and ``quarantine`` and renews the ``counts``.
     """
     table = Warehouse(spark, output_dir).table("repaired_feed")
-    records = repair.to_records(stream_table(spark, data_dir, "l1_lines", files_per_batch))
-    repaired = repair.repair_records(records.withColumn("correct", repair.is_wellformed("line")))
 
-    def append(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
+    def append(lines: DataFrame, label: str) -> None:
+        records = repair.to_records(spread(lines, "line_no"))
+        batch = materialize(repair.repair_records(records.withColumn("correct", repair.is_wellformed("line"))))
         counts = batch.selectExpr("parse_stage", "correct", "1L AS n_records", "bigint(swapped) AS n_swapped")
         table.commit(
             label,
@@ -86,7 +86,7 @@ def stream_repair_lines(
             counts=_added_to_stored(counts, ["parse_stage", "correct"], table, "counts"),
         )
 
-    run_stream(repaired, table, append, interval)
+    run_stream(stream_table(spark, data_dir, "l1_lines", files_per_batch), table, append, interval)
     return table.read("counts")
 
 

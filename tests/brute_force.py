@@ -21,7 +21,8 @@ def contains_like(text, part):
         return None
     wildcards = {"%": ".*", "_": "."}
     tokens = re.findall(r"\\.|.", f"%{part.lower()}%", re.S)
-    return bool(re.fullmatch("".join(wildcards.get(token) or re.escape(token[-1]) for token in tokens), text.lower(), re.S))
+    pattern = "".join(wildcards.get(token) or re.escape(token[-1]) for token in tokens)
+    return bool(re.fullmatch(pattern, text.lower(), re.S))
 
 
 def linked_in_batches(books, editions, batch_size, claimed=()):

@@ -9,16 +9,17 @@ from shelfweld.sources.schemas import L1_HEADER
 
 NBSP, NEXT_LINE, LINE_SEPARATOR = "\xa0", "\x85", chr(0x2028)
 HUGE_ID = 2**62
+PROSE = "a sentence that is long enough to be prose"
 
 LINE_PIECES = [
     *[","] * 9,
     *['"', '"', '""', "'", "''", "[", "]", "],", ",[", '",', ',"', " ", "\t", NBSP, NEXT_LINE, LINE_SEPARATOR, "\\"],
     *["['A B']", "['A', 'B']", '"[x]"', "NaN", "1999", "1999-01", "2001-02-03", "１９９９", "08/01/65", "-", "$1"],
-    *["a", "Dune", "é", "📗", "a sentence that is long enough to be prose"],
+    *["a", "Dune", "é", "📗", PROSE],
 ]
 FIELD_CHOICES = [
-    ["Dune", '"Cats, Dogs"', "'It''s, so'", '""', '" "', "1984", "", "A, B", "a title that is far too long to be one", '"x'],
-    ["Epic", "", '"Said ""hi"", twice"', "'a, b'", "Sand, spice", "[note]", "prose that goes on for thirty letters", "''"],
+    ["Dune", '"Cats, Dogs"', "'It''s, so'", '""', '" "', "1984", "", "A, B", PROSE.title(), '"x'],
+    ["Epic", "", '"Said ""hi"", twice"', "'a, b'", "Sand, spice", "[note]", PROSE + "!", "''"],
     ["['F H']", "['A B', 'C D']", "\"['A B', 'C D']\"", "", "NaN", " ['x'] ", "F H", "[open"],
     ["Ace", "", '"Ace, Inc"', "Ace, Inc", "NaN", "House 21", f"{NBSP}Ace"],
     ["1965", "1965-08", "1965-08-01", "", "NaN", " 1965 ", "08/01/65", "１９６５", "196", " "],
@@ -38,15 +39,18 @@ AUTHOR_LISTS = [
     "['The Northern Committee for Weights and Measures']",
 ]
 AUTHORS = [
-    *["John Carey", "John Carey", "JOHN CAREY", "Carey, John", "J. Carey", "John. Carey", "Ann Lee", "A_n Lee", "Jo%rey"],
-    *["ZOË MÜLLER _", "zo_ müller 📗", "100\\%", "50\\", "A\\\\B", "\\Ann", "%", "_", "", " ", "?", None, "Pfister", "Li"],
+    *["John Carey", "John Carey", "JOHN CAREY", "Carey, John", "J. Carey", "John. Carey"],
+    *["Ann Lee", "A_n Lee", "Jo%rey", "Pfister", "Li"],
+    *["ZOË MÜLLER _", "zo_ müller 📗", "100\\%", "50\\", "A\\\\B", "\\Ann", "%", "_", "", " ", "?", None],
     "The Northern Committee for Weights and Measurez",
 ]
-ISBNS = ["0345338219", "345338219", "034545104X", "034545104x", "0-345-45104-X", "978-0-345-33821-1", "", " ", "000", None]
+ISBNS = ["0345338219", "345338219", "034545104X", "034545104x", "0-345-45104-X", "978-0-345-33821-1"]
+JUNK_ISBNS = ["", " ", "000", None]
 RATINGS = ["0", "0", "7", "10", "08", "7.5", "99", "-1", "1e1", ".5", "6.", " 8", "8\n", "８", "NaN", "n/a", "", None]
 TEXTS = [
-    *[None, "", " ", "NaN", "null", "plain", '"quoted"', 'a "b", c', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n"],
-    *[f" padded{NBSP}", "#hash", "['A,  B', 'C']", " [x]\n[y] ", "1999", " 2001-02 ", "c1850?", "１９９９", "📗" * 40, "x" * 200],
+    *[None, "", " ", "NaN", "null", "plain", '"quoted"', 'a "b", c', "back\\slash\\", '\\"'],
+    *["two\nlines", "cr\rlf\r\n", "📗" * 40, "x" * 200],
+    *[f" padded{NBSP}", "#hash", "['A,  B', 'C']", " [x]\n[y] ", "1999", " 2001-02 ", "c1850?", "１９９９"],
 ]
 
 
@@ -55,7 +59,8 @@ def scrambled_lines(rng, count):
     lines = []
     for _ in range(count // 2):
         lines.append("".join(rng.choices(LINE_PIECES, k=rng.randint(0, 16))))
-        fields = [rng.choice(choices) for choices in FIELD_CHOICES for _ in range(rng.choices((0, 1, 2), (1, 16, 1))[0])]
+        repeats = rng.choices((0, 1, 2), (1, 16, 1), k=len(FIELD_CHOICES))
+        fields = [text for texts, n in zip(FIELD_CHOICES, repeats, strict=True) for text in rng.choices(texts, k=n)]
         lines.append(rng.choice([",", ",", ",", ", "]).join(fields))
     return lines
 
@@ -67,7 +72,7 @@ def odd_tables(seed=7, n_lines=4000, n_books=90, n_editions=120):
         return rng.sample([*range(-20, 3 * count), HUGE_ID, HUGE_ID + 1, -HUGE_ID], count)
 
     def isbn():
-        return rng.choice(ISBNS) if rng.random() < 0.3 else f"{rng.randrange(150):010d}"
+        return rng.choice(ISBNS + JUNK_ISBNS) if rng.random() < 0.3 else f"{rng.randrange(150):010d}"
 
     def rating():
         spelling = rng.choice([isbn(), isbn(), isbn(), f" {rng.randrange(150)}", "0 345 45104 x"])
@@ -113,7 +118,7 @@ def odd_tables(seed=7, n_lines=4000, n_books=90, n_editions=120):
         "l2_ratings": [rating() for _ in range(300)] + [("1", ISBNS[0], "5")] * 150,
         "rating_feed": events + events[::3],
         "pair_reviews": [
-            (n, rng.choice(book_ids), rng.choice(edition_ids), rng.choice([True, False, None] if n < 60 else [False, None]))
+            (n, rng.choice(book_ids), rng.choice(edition_ids), rng.choice([n < 60, False, None]))
             for n in range(1500)
         ],
         "old_catalog": [(id_, *entry) for id_, entry in zip(ids(161), entries + entries[:11], strict=True)],

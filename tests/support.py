@@ -29,7 +29,7 @@ def shrink_limits(monkeypatch):
     monkeypatch.setattr(skew, "TILE_SIDE", 2)
     monkeypatch.setattr(skew, "SLICE_ROWS", 3)
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(skew, "SMALL_LOOKUP_BYTES", -1)
+    monkeypatch.setattr(skew, "is_broadcast", lambda df: False)
     monkeypatch.setattr(author_rules, "CROWDED_TITLE_PAIRS", 3)
     monkeypatch.setattr(ordering, "MAX_TOP_K", 5)
 
@@ -110,9 +110,8 @@ def assert_same_table(actual, expected):
     if len(ours) != len(theirs) or not all(all(map(_same_value, a, b)) for a, b in zip(ours, theirs, strict=True)):
         surplus, lacking = Counter(map(repr, ours)), Counter(map(repr, theirs))
         surplus, lacking = list(surplus - lacking), list(lacking - surplus)
-        raise AssertionError(
-            f"{len(ours)} rows for {len(theirs)}\nsurplus: {str(surplus[:4])[:1500]}\nlacking: {str(lacking[:4])[:1500]}"
-        )
+        examples = f"surplus: {surplus[:4]!s:.1500}\nlacking: {lacking[:4]!s:.1500}"
+        raise AssertionError(f"{len(ours)} rows for {len(theirs)}\n{examples}")
 
 
 def assert_matches_sql(df, sql, folder):
@@ -127,7 +126,7 @@ def assert_matches_sql(df, sql, folder):
 
 def _sorted_rows(table):
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row])
+    return sorted(rows, key=lambda row: [f"{v + 0.0:.6e}" if isinstance(v, float) else repr(v) for v in row])
 
 
 def _same_value(ours, theirs):

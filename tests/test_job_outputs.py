@@ -13,7 +13,13 @@ from shelfweld.sources.text_files import read_csv
 from shelfweld.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_table, bag, read_rows, stopped_at, written_lines
 
-BOOK_LINES = [L1_HEADER, ' "A, ""B""", pad ,[x],,1999, ', "", "Dune,Sand, spice,[a],Ace,1965,[b]", "Emma,,[j],Ace,,1815"]
+BOOK_LINES = [
+    L1_HEADER,
+    ' "A, ""B""", pad ,[x],,1999, ',
+    "",
+    "Dune,Sand, spice,[a],Ace,1965,[b]",
+    "Emma,,[j],Ace,,1815",
+]
 
 
 @pytest.fixture
@@ -74,7 +80,8 @@ def test_book_load_quarantines_or_aborts(spark, text_data, warehouse):
     with pytest.raises(DataError, match="six cells"):
         loading.load_l1_file(spark, text_data, warehouse.folder, strict=True)
     assert not warehouse.table("l1_books").exists()
-    assert set(bag(loading.load_l1_file(spark, text_data, warehouse.folder).select("id", "correct"))) == {(2, True), (5, False)}
+    loaded = loading.load_l1_file(spark, text_data, warehouse.folder)
+    assert set(bag(loaded.select("id", "correct"))) == {(2, True), (5, False)}
     assert list(bag(warehouse.table("l1_books").read("quarantine"))) == [(4, 7, BOOK_LINES[3])]
 
 
@@ -168,4 +175,5 @@ def test_exported_halves_are_in_id_order_and_profile_like_the_table(spark, odd_d
             with part.open(newline="", encoding="utf-8") as file:
                 written += [int(row["id"]) for row in csv.DictReader(file)]
         assert written == expected
-    assert bag(profiling.profile_catalog(spark, odd_data, csv_dir=export)) == bag(profiling.profile_catalog(spark, odd_data))
+    from_files = profiling.profile_catalog(spark, odd_data, csv_dir=export)
+    assert bag(from_files) == bag(profiling.profile_catalog(spark, odd_data))

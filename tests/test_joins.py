@@ -51,14 +51,17 @@ def test_counting_under_a_stock_title_does_not_enumerate_its_pairs(spark):
     size = 40_000
     authors = spark.range(size).selectExpr("id", "'Poems' AS title", "md5(string(id)) AS name")
     books = authors.selectExpr("id", "title", "concat('[', name, ']') AS authors")
-    editions = authors.selectExpr("id", "name AS isbn", "title AS book_title", "IF(id < 10, name, reverse(name)) AS book_author")
+    editions = authors.selectExpr(
+        "id", "name AS isbn", "title AS book_title", "IF(id < 10, name, reverse(name)) AS book_author"
+    )
     counts = funnel(Cascade(books, editions, carry=["isbn"]), editions.limit(0)).first()
     assert (counts.exact_pairs, counts.fuzzy_pairs, counts.verified_pairs) == (10, (size - 10) ** 2, 10)
 
 
 def test_cascade_links_any_columns_and_can_guard_against_loopholes(spark):
-    left = frame(spark, [(1, "???", "[Ann]"), (2, "Dune", "[Frank]"), (3, "Emma", "[Jane]")], "k bigint, name string, by string")
-    right = frame(spark, [(1, "!!", "Ann"), (2, "Dune", "%"), (3, "EMMA", "jane")], "k bigint, name string, by string")
+    layout = "k bigint, name string, by string"
+    left = frame(spark, [(1, "???", "[Ann]"), (2, "Dune", "[Frank]"), (3, "Emma", "[Jane]")], layout)
+    right = frame(spark, [(1, "!!", "Ann"), (2, "Dune", "%"), (3, "EMMA", "jane")], layout)
     columns = Columns("k", "name", "by")
     for guarded, expected in {False: {1, 2, 3}, True: {3}}.items():
         pairs = Cascade(left, right, LinkSpec(columns, columns, guarded=guarded)).verified_pairs()
@@ -67,8 +70,9 @@ def test_cascade_links_any_columns_and_can_guard_against_loopholes(spark):
 
 def test_null_keys_join_only_on_request(sides):
     left, right = sides[0], sides[1].withColumnRenamed("key", "other")
-    assert bag(join_on_key(left, right, "key", "other")) == bag(left.join(right, F.expr("key = other")))
-    assert bag(join_on_key(left, right, "key", "other", nulls_equal=True)) == bag(left.join(right, F.expr("key <=> other")))
+    for nulls_equal, condition in {False: "key = other", True: "key <=> other"}.items():
+        joined = join_on_key(left, right, "key", "other", nulls_equal=nulls_equal)
+        assert bag(joined) == bag(left.join(right, F.expr(condition)))
 
 
 @pytest.mark.parametrize("others", ["true", "key IS NOT NULL", "false"])

@@ -12,7 +12,8 @@ from tests.support import bag, frame
 @pytest.fixture
 def rows(spark):
     rng = random.Random(9)
-    values = [(key, rng.choice(["hot", "hot", str(key % 40)]), rng.randrange(5)) for key in rng.sample(range(-500, 500), 201)]
+    keys = rng.sample(range(-500, 500), 201)
+    values = [(key, rng.choice(["hot", "hot", str(key % 40)]), rng.randrange(5)) for key in keys]
     return frame(spark, values, "id bigint, tag string, weight bigint").repartition(5)
 
 
@@ -52,7 +53,8 @@ def test_ranks_within_small_and_large_groups(rows, either_limits):
 @pytest.mark.parametrize(("start", "stop"), [(0, 3), (190, 300), (500, 600), (7, 7)])
 def test_pages(rows, either_limits, start, stop):
     ids = sorted(row.id for row in rows.collect())
-    assert sorted(bag(ordering.page(rows, "id", start, stop).select("position", "id"))) == list(enumerate(ids))[start:stop]
+    found = ordering.page(rows, "id", start, stop).select("position", "id")
+    assert sorted(bag(found)) == list(enumerate(ids))[start:stop]
 
 
 @pytest.mark.parametrize(("n_rows", "parts", "expected"), [(5, 2, [1, 1, 2, 2, 2]), (1, 2, [2]), (4, 3, [1, 2, 3, 3])])

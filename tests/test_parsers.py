@@ -85,7 +85,7 @@ def test_quoted_parser_prefers_quoted_fields_then_early_commas(spark, records):
 
 def test_review_and_repair_of_typical_damage(spark):
     cases = {
-        "Dune,Epic,['F H'],Ace,1965-08-01,['X']": (True, "csv", "Dune", "Epic", "['F H']", "Ace", "1965-08-01", "['X']"),
+        "Dune,Epic,['F H'],Ace,1965-08-01,[b]": (True, "csv", "Dune", "Epic", "['F H']", "Ace", "1965-08-01", "[b]"),
         '"A, B","Said ""hi""",,Ace,1999,': (True, "csv", "A, B", 'Said "hi"', "", "Ace", "1999", ""),
         'Dune,Epic,[a],"Ace, Inc",1965,[b]': (False, "csv", "Dune", "Epic", "[a]", "Ace, Inc", "1965", "[b]"),
         "Dune,Sand, spice,[a],Ace,1965,[b]": (False, "realign", "Dune", "Sand, spice", "[a]", "Ace", "1965", "[b]"),
@@ -133,8 +133,9 @@ def test_a_very_long_field_survives_whole(spark):
 def test_time_is_linear_even_on_lines_built_to_backtrack(spark, parser):
     units = [",", ",[", "],", "[],,,", '"', '",', " ", ", ", "],x,1999,[", "'"]
     lines = [f"a,b,[{unit * (200_000 // len(unit))}{ending}" for unit in units for ending in ("x", "]", ",")]
+    table = frame(spark, [(line,) for line in lines], "line string").repartition(8)
     started = time.monotonic()
-    parser(frame(spark, [(line,) for line in lines], "line string").repartition(8)).write.format("noop").save(mode="append")
+    parser(table).write.format("noop").save(mode="append")
     assert time.monotonic() - started < 30
 
 

@@ -50,8 +50,9 @@ def test_heavy_hitter_on_the_limit_is_found_among_a_million_rare_values(spark):
 
 
 def test_missing_values_equal_each_other_in_duplicate_rows(spark):
-    rows = [("a", None, 0.0), ("a", "", -0.0), (None, "a", 0.0), ("", "a", 0.0), ("b", "b", float("nan")), ("b", "b", None)]
-    profile = table_profile(frame(spark, [*rows, (" ", "NaN", 1.0)], "x string, y string, z double")).first()
+    rows = [("a", None, 0.0), ("a", "", -0.0), (None, "a", 0.0), ("", "a", 0.0)]
+    rows += [("b", "b", float("nan")), ("b", "b", None), (" ", "NaN", 1.0)]
+    profile = table_profile(frame(spark, rows, "x string, y string, z double")).first()
     assert (profile.duplicate_rows, profile.missing_cells, profile.complete_rows) == (3, 6, 1)
 
 
@@ -79,7 +80,8 @@ def test_association_report_finds_what_was_planted(spark):
         rows.append((genre, shelf, rng.choice("xy"), "same", rng.choice([0.0, 5.0, 9.0]) if shelf else None))
     columns = ["genre", "shelf", "coin", "fixed", "price"]
     table = pd.DataFrame(rows, columns=columns)
-    report = association_report(frame(spark, rows, "genre string, shelf string, coin string, fixed string, price double"))
+    layout = "genre string, shelf string, coin string, fixed string, price double"
+    report = association_report(frame(spark, rows, layout))
     found = {(row.metric, row.column_name, row.other_column): row.value for row in report.collect()}
 
     for first, second in [("genre", "shelf"), ("genre", "coin"), ("shelf", "price")]:
@@ -99,5 +101,6 @@ def test_association_report_finds_what_was_planted(spark):
 
 def test_missing_patterns_cover_the_whole_catalog(spark, folder):
     report = profiling.profile_associations(spark, folder).collect()
-    assert sum(row.n_rows for row in report if row.section == "missing_pattern") == len(read_rows(folder, "old_catalog"))
+    in_patterns = sum(row.n_rows for row in report if row.section == "missing_pattern")
+    assert in_patterns == len(read_rows(folder, "old_catalog"))
     assert all(0 <= row.value <= 1 + 1e-9 for row in report if row.section == "association" and row.value is not None)

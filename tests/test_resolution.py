@@ -45,8 +45,8 @@ def test_allocation_equals_playing_every_turn(spark, monkeypatch, bids_per_task)
         last_turn = rng.choice([0, 3, 30])
         for bidder in range(base, base + rng.randint(1, 12)):
             turn = rng.randint(0, last_turn)
-            chosen = rng.sample(pools, rng.randint(1, len(pools)))
-            bids += [(bidder, pool, turn + rng.choice([0, 0, 0, last_turn]), rng.choice([0.95, 1.0])) for pool in chosen]
+            for pool in rng.sample(pools, rng.randint(1, len(pools))):
+                bids.append((bidder, pool, turn + rng.choice([0, 0, 0, last_turn]), rng.choice([0.95, 1.0])))
     assert allocated(spark, bids, seats) == one_turn_after_another(bids, seats)
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfweld.functions.signatures import fingerprint
-from shelfweld.operators import author_rules, skew
+from shelfweld.operators import skew
+from shelfweld.operators.author_rules import Contained, Similar, verified
 from shelfweld.operators.similarity_join import TrigramJoin
 from shelfweld.plans import linking, linking_sql
 from tests import brute_force
@@ -27,8 +28,9 @@ def variants(rng, originals, most_edits):
 
 
 def joined(spark, join, left, right):
-    frames = (frame(spark, list(enumerate(texts)), f"{n}_id bigint, {n} string") for n, texts in dict(a=left, b=right).items())
-    return bag(join.rows(*frames, "a", "b").select("a_id", "b_id", "sim"))
+    left = frame(spark, list(enumerate(left)), "a_id bigint, a string")
+    right = frame(spark, list(enumerate(right)), "b_id bigint, b string")
+    return bag(join.rows(left, right, "a", "b").select("a_id", "b_id", "sim"))
 
 
 def all_similar(left, right, threshold):
@@ -90,7 +92,7 @@ def test_threshold_must_be_a_proper_fraction(spark, threshold):
 
 @pytest.mark.parametrize(
     "rule",
-    [author_rules.Contained(), author_rules.Contained(wildcards=False), author_rules.Similar(0.8), author_rules.verified(0.9)],
+    [Contained(), Contained(wildcards=False), Similar(0.8), verified(0.9)],
     ids=["like", "literal", "similar", "verified"],
 )
 def test_accepted_authors_always_share_a_token(spark, rule):
