@@ -33,7 +33,7 @@ def trigrams(text: Text) -> Column:
     Those are the windows of ``spaced_words`` that do not end in two spaces, found in one pass however
     long the text is.
     """
-    return F.array_distinct(F.regexp_extract_all(spaced_words(text), F.lit("(?=(.(?!  )..)).")))
+    return F.array_distinct(F.regexp_extract_all(spaced_words(text), F.lit("(?s)(?=(.(?!  )..)).")))
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:

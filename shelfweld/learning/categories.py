@@ -43,23 +43,25 @@ class TextClassifier:
     @classmethod
     def fit(cls, examples: DataFrame, classes: Sequence[str]) -> TextClassifier:
         """Train on rows with ``features``, a ``label`` among the classes, and their fold as ``model``."""
-        counts = examples.select("model", "label", F.explode("features").alias("feature")).groupBy(
-            F.col("model").alias("fold"), "label", "feature"
-        )
-        taught = counts.count().withColumn("model", F.explode(F.expr(f"array_remove(sequence(0, {FULL_MODEL}), fold)")))
+        occurrences = examples.select(F.col("model").alias("fold"), "label", F.explode("features").alias("feature"))
+        counts = occurrences.groupBy("fold", "label", "feature").count()
+        taught = counts.withColumn("model", F.explode(F.expr(f"array_remove(sequence(0, {FULL_MODEL}), fold)")))
         per_class = (F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0)) for name in classes)
         observed = materialize(
-            taught.groupBy("model", "feature").agg(F.array(*per_class).cast("array<double>").alias("observed"))
+            taught.groupBy("model", "feature").agg(
+                F.array(*per_class).cast("array<double>").alias("observed"), F.sum("count").alias("total")
+            )
+        )
+        class_shares = observed.groupBy("model").agg(
+            _sum_arrays("observed", len(classes)).alias("sizes"), F.sum("total").alias("model_total")
         )
-        class_sizes = observed.groupBy("model").agg(_sum_arrays("observed", len(classes)).alias("sizes"))
-        frequency = F.expr("aggregate(observed, 0D, (a, b) -> a + b) / aggregate(sizes, 0D, (a, b) -> a + b)")
-        weight = f"IF(feature = {_PRIOR}, ln(n + 0.01D), ln((n + 1) / (frequency * size + 1)))"
-        weights = (
-            observed.join(F.broadcast(class_sizes), "model")
-            .withColumn("frequency", frequency)
-            .selectExpr("model", "feature", f"zip_with(observed, sizes, (n, size) -> float({weight})) AS weights")
+        class_shares = class_shares.selectExpr("model", "transform(sizes, size -> size / model_total) AS shares")
+        weights = _per_class(
+            f"IF(feature = {_PRIOR}, ln(observed[#] + 0.01D), ln((observed[#] + 1) / (total * shares[#] + 1)))",
+            len(classes),
         )
-        return cls(classes, weights)
+        weighted = observed.join(F.broadcast(class_shares), "model").withColumn("weights", weights.cast("array<float>"))
+        return cls(classes, weighted.select("model", "feature", "weights"))
 
     def predict(self, texts: DataFrame, keys: Sequence[str], name: str = "predicted") -> DataFrame:
         """The best class for each row, identified by ``keys``; null if its model had no labels.
@@ -87,5 +89,11 @@ class TextClassifier:
         return cls(table.read("classes").first().classes, table.read("weights"))
 
 
-def _sum_arrays(column: str, length: int) -> Column:
-    return F.expr(f"CAST(array({', '.join(f'sum({column}[{i}])' for i in range(length))}) AS array<double>)")
+def _sum_arrays(column: str, n_classes: int) -> Column:
+    return _per_class(f"sum({column}[#])", n_classes)
+
+
+def _per_class(template: str, n_classes: int) -> Column:
+    """An array of the SQL expression with each class's index in place of ``#``. Unlike a lambda, it is compiled."""
+    elements = ", ".join(template.replace("#", str(index)) for index in range(n_classes))
+    return F.expr(f"CAST(array({elements}) AS array<double>)")

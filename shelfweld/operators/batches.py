@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.operators.allocation import allocate
+from shelfweld.operators.best_match import TitleIndex, best_books, candidate_links
 from shelfweld.operators.matching import BOOKS, LinkSpec
 from shelfweld.operators.ordering import slice_by_position, with_positions, with_running_total
-from shelfweld.operators.skew import pair_join
+from shelfweld.operators.skew import lookup_join, pair_join, without_keys
 from shelfweld.sources.scratch import materialize
 
 _EDITION_GROUP = ["l2_key", "l2_author"]
@@ -29,6 +30,16 @@ def number_batches(editions: DataFrame, batch_size: int, spec: LinkSpec = BOOKS)
     return numbered.withColumn("batch_no", F.expr(f"position DIV {batch_size:d} + 1")).drop("position")
 
 
+def link_one_batch(books: TitleIndex, batch: TitleIndex, claimed: DataFrame, spec: LinkSpec = BOOKS) -> DataFrame:
+    """``l2_id, l1_id, sim`` for every edition of the batch: its best candidate whose ``l1_id`` is not claimed."""
+    links = candidate_links(books, batch, spec)
+    free_books = without_keys(books.side.members(links), claimed, "l1_id")
+    free_groups = free_books.groupBy("l1_group").agg(F.min("l1_id").alias("first_free"), F.count("*").alias("n_left"))
+    open_links = lookup_join(links.drop("n_left"), free_groups, ["l1_group"])
+    best = best_books(open_links.withColumn("l1_group", F.col("first_free")), batch.side, "left")
+    return best.select("l2_id", "l1_id", "sim")
+
+
 def claim_books(editions: DataFrame, links: DataFrame, free_books: DataFrame) -> DataFrame:
     """Settle any number of consecutive batches at once: ``l2_id, batch_no, l1_id, sim``, null for a miss.
 

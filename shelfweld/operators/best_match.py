@@ -6,7 +6,7 @@ and order of the words, and its author list contains the edition's author.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,14 @@ class TitleIndex:
         side = Side.of(source, name, spec, word_set_key, carry)
         return cls(side, materialize(TrigramJoin(spec.title_threshold).sign(side.groups.dropna(), side.key, side.hand)))
 
+    def parts(self) -> dict[str, DataFrame]:
+        """The index as tables, to be stored for a later run."""
+        return {"rows": self.side.rows, "groups": self.side.groups, "signed": self.signed}
+
+    @classmethod
+    def from_parts(cls, name: str, parts: Mapping[str, DataFrame]) -> TitleIndex:
+        return cls(Side(name, parts["rows"], parts["groups"]), parts["signed"])
+
 
 def index_both(
     books: DataFrame, editions: DataFrame, spec: LinkSpec = BOOKS, carry: Sequence[str] = ()

@@ -15,6 +15,7 @@ from shelfweld.functions.cells import cell_count, csv_cells
 from shelfweld.functions.text import is_pattern
 from shelfweld.functions.values import named
 from shelfweld.operators.skew import lookup_join
+from shelfweld.sources.scratch import materialize
 
 # From narrowest to widest: each type fits every cell that the one before it fits.
 CELL_TYPES = ("empty", "integer", "decimal", "text")
@@ -79,21 +80,19 @@ def infer_file_types(delivery: DataFrame, text_columns: Sequence[str] = ()) -> D
 
     Columns named in ``text_columns`` are text whatever they hold, as identifiers made of digits must be.
     """
-    lines = lookup_join(delivery, _files(delivery), ["file_name"])
-    cells = lines.select(
-        "file_name",
-        F.expr("line_no = header_line_no").alias("in_header"),
-        F.posexplode(csv_cells("line")).alias("index", "cell"),
-    )
-    filled = F.expr("NOT in_header AND cell != ''")
+    files = materialize(_files(delivery))
+    header_lines = files.select(F.col("header_line_no").alias("line_no"))
+
+    def cells(how: str, name: str) -> DataFrame:
+        lines = delivery.join(header_lines, "line_no", how)
+        return lines.select("file_name", F.posexplode(csv_cells("line")).alias("index", name))
+
     type_rank = F.when(is_pattern("cell", _INTEGER), 1).when(is_pattern("cell", _DECIMAL), 2).otherwise(3)
-    columns = cells.groupBy("file_name", "index").agg(
-        F.max(F.when(F.col("in_header"), F.col("cell"))).alias("column_name"),
-        F.count_if(filled).alias("n_filled"),
-        F.max(F.when(filled, type_rank).otherwise(0)).alias("widest"),
-    )
+    filled = cells("anti", "cell").where("cell != ''")
+    found = filled.groupBy("file_name", "index").agg(F.count("*").alias("n_filled"), F.max(type_rank).alias("widest"))
+    columns = cells("semi", "column_name").join(found, ["file_name", "index"], "left").fillna(0)
     widest = F.get(F.lit(list(CELL_TYPES)), "widest")
-    return columns.where("column_name IS NOT NULL").select(
+    return columns.select(
         "file_name",
         (F.col("index") + 1).alias("position"),
         "column_name",

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfweld.functions.signatures import fingerprint, may_exceed
 from shelfweld.functions.similarity import trigram_similarity
+from shelfweld.operators.sizing import is_broadcast
 from shelfweld.operators.skew import HeavyKeys, expand_pairs, pair_join
 from shelfweld.sources.scratch import materialize, materialize_all
 
+# A signature takes 8 bytes in storage and 40 as a row of the join.
+_ENTRY_GROWTH = 5
+
 
 @dataclass(frozen=True)
 class TrigramJoin:
@@ -64,10 +68,13 @@ class TrigramJoin:
         left = signed_left.select(*columns).toDF("left_hash", left_on, "n_left", *self.block)
         right = signed_right.select(*columns).toDF("right_hash", right_on, "n_right", *self.block)
         score = trigram_similarity(left_on, right_on)
+        candidates = self._candidates(signed_left, signed_right)
+        if not is_broadcast(left):
+            # Once their size is known, a few candidates go to the texts instead of all texts being shuffled.
+            candidates = materialize(candidates)
         # Two texts with one hash would both be fetched and scored here, so a collision changes nothing.
         scored = (
-            self._candidates(signed_left, signed_right)
-            .join(left, "left_hash")
+            candidates.join(left, "left_hash")
             .join(right, ["right_hash", *self.block])
             .select(*self.block, left_on, right_on, score.alias("sim"), "n_left", "n_right")
         )
@@ -77,11 +84,24 @@ class TrigramJoin:
     def _candidates(self, signed_left: DataFrame, signed_right: DataFrame) -> DataFrame:
         """The hashes of the texts that share a bucket and pass the sketch test.
 
+        A small right side, such as one batch, is broadcast so that the left side is scanned but not
+        shuffled. Its stored size includes its signatures, and it must have no large bucket.
+        """
+        left, right = (_into_buckets(df, F.xxhash64(F.lit(0), *self.block)) for df in (signed_left, signed_right))
+        if is_broadcast(signed_right, _ENTRY_GROWTH) and not HeavyKeys.between(right, right, ["bucket"]):
+            met = _entries(left, "left").join(F.broadcast(_entries(right, "right")), "bucket")
+        else:
+            met = self._meet_in_shuffle(left, right)
+        prints = (F.expr(f"struct({side}_size AS size, {side}_sketch AS sketch)") for side in ("left", "right"))
+        return met.where(may_exceed(self.threshold, *prints)).select("left_hash", "right_hash").distinct()
+
+    def _meet_in_shuffle(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join the buckets of two large sides.
+
         A large family of texts with a common stem, such as numbered volumes, can crowd a bucket without
         being similar enough. Its members are partitioned again under another seed, which similar texts
         survive for the same reason as the first time. That repeats while it at least halves the pairs.
         """
-        left, right = (_into_buckets(df, F.xxhash64(F.lit(0), *self.block)) for df in (signed_left, signed_right))
         heavy = HeavyKeys.between(left, right, ["bucket"])
         meetings = []
         while crowded := heavy.on_both_sides():
@@ -93,21 +113,24 @@ class TrigramJoin:
             finer = HeavyKeys.between(finer_left, finer_right, ["bucket"])
             if finer.pairs() > crowded.pairs() / 2:
                 break
-            meetings.append(self._meet(crowded.light_rows(left), crowded.light_rows(right), heavy))
+            meetings.append(_meet(crowded.light_rows(left), crowded.light_rows(right), heavy))
             left, right, heavy = finer_left, finer_right, finer
-        return reduce(DataFrame.union, meetings, self._meet(left, right, heavy)).distinct()
+        return reduce(DataFrame.union, meetings, _meet(left, right, heavy))
 
     def _partition_again(self, entries: DataFrame, side: str, seed: int) -> DataFrame:
         signed = entries.withColumn("fingerprint", fingerprint("text", side, self.threshold, seed))
         return _into_buckets(signed, F.col("bucket"))
 
-    def _meet(self, left: DataFrame, right: DataFrame, heavy: HeavyKeys) -> DataFrame:
-        left = left.selectExpr("bucket", "hash AS left_hash", "size AS left_size", "sketch AS left_sketch")
-        right = right.selectExpr("bucket", "hash AS right_hash", "size AS right_size", "sketch AS right_sketch")
-        # Size estimates ignore that each text has many signatures, so they must not decide on a broadcast.
-        met = pair_join(left, right if heavy else right.hint("merge"), ["bucket"], heavy)
-        prints = (F.expr(f"struct({side}_size AS size, {side}_sketch AS sketch)") for side in ("left", "right"))
-        return met.where(may_exceed(self.threshold, *prints)).select("left_hash", "right_hash")
+
+def _meet(left: DataFrame, right: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    left, right = _entries(left, "left"), _entries(right, "right")
+    # Spark's own estimate ignores that each text has many signatures, so it must not decide on a broadcast.
+    return pair_join(left, right if heavy else right.hint("merge"), ["bucket"], heavy)
+
+
+def _entries(buckets: DataFrame, side: str) -> DataFrame:
+    """What takes part in the join: four numbers, and no text."""
+    return buckets.selectExpr("bucket", *(f"{name} AS {side}_{name}" for name in ("hash", "size", "sketch")))
 
 
 def _into_buckets(signed: DataFrame, parent: Column) -> DataFrame:

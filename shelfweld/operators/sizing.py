@@ -12,9 +12,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_broadcast(df: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark joins it without a shuffle."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def is_broadcast(df: DataFrame, growth: int = 1) -> bool:
+    """Whether a table, even at ``growth`` times its size, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return growth * estimated_bytes(df) <= threshold
 
 
 def shuffle_partitions(df: DataFrame) -> int:

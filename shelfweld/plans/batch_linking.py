@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweld.operators import batches
-from shelfweld.operators.best_match import best_candidates, candidate_links, index_both
+from shelfweld.operators.best_match import TitleIndex, candidate_links, index_both
 from shelfweld.operators.matching import BOOKS, LinkSpec
 from shelfweld.plans.inputs import read_catalogs
+from shelfweld.session import concurrently
 from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import read_table
 from shelfweld.sources.warehouse import Table, Warehouse
@@ -135,20 +136,30 @@ def link_next_batch(
     """Link the next batch of unprocessed editions to their best unclaimed books, recording hits and misses.
 
     The table ``batch_links`` starts from the pairs confirmed by hand. Each call appends its parts
-    ``matches``, ``processed`` and ``claimed`` in one commit, so a failed call changes nothing.
+    ``matches``, ``processed`` and ``claimed`` in one commit, so a failed call changes nothing. The books
+    are indexed by the first call only, in the table ``book_index``.
     """
-    state = Warehouse(spark, output_dir).table("batch_links")
-    if not state.exists():
-        confirmed = read_table(spark, data_dir, "pair_reviews").where("same_book")
-        no_matches = confirmed.selectExpr("l2_id", "l1_id", "double(NULL) AS sim").where(F.lit(False))
-        _record_links(state, no_matches, settled=confirmed)
+    warehouse = Warehouse(spark, output_dir)
+    state, stored_index = warehouse.table("batch_links"), warehouse.table("book_index")
     books, editions = read_catalogs(spark, data_dir)
-    unclaimed = books.join(state.read_all("claimed"), "id", "anti")
-    batch = batches.first_batch(editions.join(state.read_all("processed"), "id", "anti"), batch_size)
-    matches = materialize(best_candidates(*index_both(unclaimed, batch), keep_misses=True))
+
+    def index_books() -> TitleIndex:
+        if stored_index.exists():
+            return TitleIndex.from_parts("l1", stored_index.read_parts())
+        return TitleIndex.from_parts("l1", stored_index.commit(**TitleIndex.of(books, "l1").parts()))
+
+    def index_batch() -> TitleIndex:
+        if not state.exists():
+            confirmed = read_table(spark, data_dir, "pair_reviews").where("same_book")
+            _record_links(state, confirmed.selectExpr("l2_id", "l1_id", "1D AS sim").limit(0), settled=confirmed)
+        unprocessed = editions.join(state.read_all("processed").toDF("id"), "id", "anti")
+        return TitleIndex.of(batches.first_batch(unprocessed, batch_size), "l2")
+
+    indexes = concurrently(spark, index_books, index_batch)
+    matches = materialize(batches.link_one_batch(*indexes, claimed=state.read_all("claimed")))
     return _record_links(state, matches, settled=matches)
 
 
 def _record_links(state: Table, matches: DataFrame, settled: DataFrame) -> DataFrame:
-    processed, claimed = (settled.selectExpr(f"{side}_id AS id").dropna().distinct() for side in ("l2", "l1"))
+    processed, claimed = (settled.select(ids).dropna().distinct() for ids in ("l2_id", "l1_id"))
     return state.commit(matches=matches, processed=processed, claimed=claimed)["matches"]

@@ -11,6 +11,7 @@ from shelfweld.functions.text import shape_mask
 from shelfweld.operators import parsers, repair
 from shelfweld.operators.joins import TITLE_KEYS, first_agreeing_key, join_on_key
 from shelfweld.operators.profiling import cell_count_histogram, labelled_aggregates
+from shelfweld.operators.sizing import spread
 from shelfweld.plans.inputs import read_records
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS
@@ -73,7 +74,7 @@ def merge_cleaned_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     forms = {name: TITLE_KEYS[name] for name in ("raw", "lower_trim", "no_punct")}
     titles = repair.screen_records(read_records(spark, data_dir)).select("line_no", "title")
-    editions = read_table(spark, data_dir, "l2_books").selectExpr("id AS l2_id", "isbn", "book_title")
+    editions = spread(read_table(spark, data_dir, "l2_books"), "id").selectExpr("id AS l2_id", "isbn", "book_title")
     level = first_agreeing_key("title", "book_title", forms).alias("level")
     joined = join_on_key(titles, editions, "title", "book_title", forms["no_punct"])
     pairs = materialize(joined.select("line_no", "l2_id", level, "title", "isbn", "book_title"))

@@ -39,7 +39,9 @@ def title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_key_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how many pairs and books each title normalization would join."""
-    report = key_yield(*read_catalogs(spark, data_dir), "title", "book_title", TITLE_KEYS)
+    books, editions = read_catalogs(spark, data_dir)
+    titles = spread(books.select("id", "title"), "id"), spread(editions.select("id", "book_title"), "id")
+    report = key_yield(*titles, "title", "book_title", TITLE_KEYS)
     return report.withColumnsRenamed({"left_rows": "l1_rows", "right_rows": "l2_rows"})
 
 

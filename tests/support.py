@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfweld.operators import author_rules, ordering, skew
+from shelfweld.operators import author_rules, ordering, similarity_join, skew
 from shelfweld.sources import files
 from shelfweld.sources.schemas import TABLES
 
@@ -29,7 +29,8 @@ def shrink_limits(monkeypatch):
     monkeypatch.setattr(skew, "TILE_SIDE", 2)
     monkeypatch.setattr(skew, "SLICE_ROWS", 3)
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(skew, "is_broadcast", lambda df: False)
+    for module in (skew, similarity_join):
+        monkeypatch.setattr(module, "is_broadcast", lambda *table: False)
     monkeypatch.setattr(author_rules, "CROWDED_TITLE_PAIRS", 3)
     monkeypatch.setattr(ordering, "MAX_TOP_K", 5)
 
