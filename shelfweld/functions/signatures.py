@@ -50,10 +50,11 @@ def fingerprint(
     the ``right`` for every number that a similar left text can have. Without a side it has no signatures.
     Each seed gives an independent partition. Null counts as empty text.
 
-    This is the one expression that leaves the JVM. As Spark lambdas, which are interpreted element by
-    element, the same arithmetic takes eight times as long as it does on whole Arrow batches.
+    It is the one column expression that leaves the JVM. As Spark lambdas, which are interpreted element by
+    element, the same arithmetic takes several times as long as it does on whole Arrow batches.
     """
     ratio = _ratio(threshold)
+    depth = _covering_depth(threshold)
 
     @F.arrow_udf("struct<size: int, sketch: bigint, signatures: array<bigint>>")
     def fingerprint_trigrams(spaced: pa.Array) -> pa.Array:
@@ -61,7 +62,9 @@ def fingerprint(
         sizes = np.bincount(rows, minlength=len(spaced))
         sketches = np.zeros(len(spaced), np.uint64)
         np.bitwise_xor.at(sketches, rows, np.uint64(1) << (hashes >> 58))
-        signatures = _signatures(rows, hashes, sizes if side else sizes * 0, side == "right", ratio, max_parts)
+        layouts = _part_counts(sizes, side, ratio, depth) if side else [np.zeros_like(sizes)]
+        signed = [_sign_parts(rows, hashes, parts, depth, max_parts) for parts in layouts]
+        signatures = _as_lists(*map(np.concatenate, zip(*signed, strict=True)), n_rows=len(spaced))
         fields = {"size": sizes.astype(np.int32), "sketch": sketches.view(np.int64), "signatures": signatures}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -112,9 +115,9 @@ def _trigram_hashes(spaced: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray
     characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
     rows = np.repeat(np.arange(len(texts)), [len(text) for text in texts])[:-2]
     first, second, third = characters[:-2], characters[1:-1], characters[2:]
-    counts = (second != ord(" ")) | (third != ord(" "))
-    trigrams = pa.array((first << 42 | second << 21 | third)[counts]).dictionary_encode()
-    occurrences = np.sort(rows[counts] << 32 | trigrams.indices.to_numpy())
+    is_trigram = (second != ord(" ")) | (third != ord(" "))
+    trigrams = pa.array((first << 42 | second << 21 | third)[is_trigram]).dictionary_encode()
+    occurrences = np.sort(rows[is_trigram] << 32 | trigrams.indices.to_numpy())
     distinct = occurrences[np.diff(occurrences, prepend=-1) != 0]
     return distinct >> 32, _split_mix(trigrams.dictionary.to_numpy(), seed)[distinct & 0xFFFFFFFF]
 
@@ -127,42 +130,47 @@ def _split_mix(values: np.ndarray, seed: int) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _signatures(
-    rows: np.ndarray,
-    hashes: np.ndarray,
-    sizes: np.ndarray,
-    for_partners: bool,
-    ratio: tuple[int, int],
-    max_parts: int | None,
-) -> pa.ListArray:
-    """Per row, the sum of the hashes under each signature, marked with the signature's place."""
+def _part_counts(sizes: np.ndarray, side: str, ratio: tuple[int, int], depth: int) -> list[np.ndarray]:
+    """The numbers of parts to sign each row for: its first choice, its second and so on, 0 where it has no more."""
     numerator, denominator = ratio
-    depth = _covering_depth(numerator / denominator)
+    if side == "left":
+        smallest_left = largest_left = sizes
+    else:
+        smallest_left, largest_left = sizes * numerator // denominator + 1, (sizes * denominator - 1) // numerator
+    first, last = (
+        np.searchsorted(_PART_COUNTS, -(-left_sizes * (denominator - numerator) // (numerator * depth)))
+        for left_sizes in (smallest_left, largest_left)
+    )
+    choices = range((last - first).max(initial=0) + 1)
+    return [np.where((sizes > 0) & (first + choice <= last), _PART_COUNTS[first + choice], 0) for choice in choices]
+
+
+def _sign_parts(
+    rows: np.ndarray, hashes: np.ndarray, parts: np.ndarray, depth: int, max_parts: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each signature: the sum of the hashes that it covers, marked with its place."""
     vectors = np.arange(1, 2**depth)
     covering = (np.bitwise_count(vectors[:, None] & vectors) & 1).astype(np.uint64)
 
-    def part_count_index(left_sizes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(_PART_COUNTS, -(-left_sizes * (denominator - numerator) // (numerator * depth)))
-
-    lowest = part_count_index(sizes * numerator // denominator + 1 if for_partners else sizes)
-    highest = part_count_index((sizes * denominator - 1) // numerator if for_partners else sizes)
-    owners, values = [], []
-    for step in range((highest - lowest).max(initial=0) + 1):
-        cells = np.where((sizes > 0) & (lowest + step <= highest), _PART_COUNTS[lowest + step] * len(vectors), 0)
-        starts = np.cumsum(cells) - cells
-        active = cells[rows] > 0
-        cell = (hashes[active] & 0xFFFFFFFF).astype(np.int64) * cells[rows[active]] >> 32
-        sums = np.zeros(cells.sum(), np.uint64)
-        np.add.at(sums, starts[rows[active]] + cell, hashes[active])
-        owner = np.repeat(np.arange(len(sizes)), cells)
-        place = np.arange(len(owner)) - starts[owner]
-        signed = (sums.reshape(-1, len(vectors)) @ covering).ravel().view(np.int64) ^ (cells[owner] << 32 | place)
-        used = place < max_parts * len(vectors) if max_parts else slice(None)
-        owners.append(owner[used])
-        values.append(signed[used])
-    owner = np.concatenate(owners)
-    offsets = np.cumsum(np.bincount(owner + 1, minlength=len(sizes) + 1), dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(values)[np.argsort(owner, kind="stable")])
+    # Each part has one cell per bit vector. The cells of all rows lie side by side in one array.
+    n_cells = parts * len(vectors)
+    first_cell = np.cumsum(n_cells) - n_cells
+    rows, hashes = rows[parts[rows] > 0], hashes[parts[rows] > 0]
+    cell_in_row = (hashes & 0xFFFFFFFF).astype(np.int64) * n_cells[rows] >> 32
+    cell_sums = np.zeros(n_cells.sum(), np.uint64)
+    np.add.at(cell_sums, first_cell[rows] + cell_in_row, hashes)
+
+    owners = np.repeat(np.arange(len(parts)), n_cells)
+    places = np.arange(len(owners)) - first_cell[owners]
+    covered_sums = (cell_sums.reshape(-1, len(vectors)) @ covering).ravel().view(np.int64)
+    signatures = covered_sums ^ (n_cells[owners] << 32 | places)
+    used = places < max_parts * len(vectors) if max_parts else slice(None)
+    return owners[used], signatures[used]
+
+
+def _as_lists(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
+    offsets = np.cumsum(np.bincount(rows + 1, minlength=n_rows + 1), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, values[np.argsort(rows, kind="stable")])
 
 
 def _covering_depth(threshold: float) -> int:

@@ -37,7 +37,7 @@ def typed_records(lines: DataFrame, layout: Mapping[str, str], line: str = "line
 
 def split_by_width(lines: DataFrame, width: int, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """The lines with exactly ``width`` cells, and the others with their ``n_cells``."""
-    counted = lines.withColumn("n_cells", cell_count(line))
+    counted = materialize(lines.withColumn("n_cells", cell_count(line)))
     fits = F.col("n_cells") == width
     return counted.where(fits).drop("n_cells"), counted.where(~fits)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,16 @@ from shelfweld.operators.link_reports import branch_quality
 from shelfweld.operators.ordering import top_k
 from shelfweld.operators.ratings import average_ratings, with_average
 from shelfweld.operators.updates import union_labelled
+from shelfweld.plans.cleaning import write_reviewed_lines
 from shelfweld.plans.inputs import read_catalogs
 from shelfweld.plans.loading import load_books, load_editions, load_ratings
 from shelfweld.plans.ratings import store_averages
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD
 from shelfweld.sources.scratch import materialize
-from shelfweld.sources.tables import read_lines, read_tables
+from shelfweld.sources.tables import delivery_path, read_delivery, read_tables
 from shelfweld.sources.text_files import write_csv
-from shelfweld.sources.warehouse import Warehouse
+from shelfweld.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -105,50 +107,48 @@ def fuse_catalog_lossless(spark: SparkSession, data_dir: str, output_dir: str |
 
 def catalog_from_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole integration, from the three raw deliveries to the catalog and its CSV export."""
-    deliveries = (read_lines(spark, data_dir, name) for name in ("l1_lines", "l2_book_lines", "l2_rating_lines"))
-    return integrate_deliveries(*deliveries, output_dir)
+    paths = (delivery_path(spark, data_dir, name) for name in ("l1_lines", "l2_book_lines", "l2_rating_lines"))
+    return integrate_deliveries(spark, *paths, output_dir)
 
 
 def integrate_deliveries(
-    book_lines: DataFrame, edition_lines: DataFrame, rating_lines: DataFrame, output_dir: str | None = None
+    spark: SparkSession, book_path: str, edition_path: str, rating_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load three raw deliveries, link and fuse them, and export the catalog as ``catalog_csv``.
 
     Each finished stage appends its row count to the table ``stages``. Started again on the same
     ``output_dir``, the job skips the stages listed there; for new deliveries, take a new folder.
     """
-    spark = book_lines.sparkSession
     warehouse = Warehouse(spark, output_dir)
-    stages = warehouse.table("stages")
-
-    def stage(name: str, build: Callable[[], DataFrame], reopen: Callable[[], DataFrame] | None = None) -> DataFrame:
-        if stages.commits(name):
-            log.info("Stage %s is already finished", name)
-            return (reopen or warehouse.table(name).read)()
-        result = build()
-        summary = result.agg(F.lit(name), F.count("*"), F.current_timestamp())
-        stages.commit(name, rows=summary.toDF("stage", "n_rows", "finished_at"))
-        return result
-
-    def load_and_average() -> DataFrame:
-        all_loaded = warehouse.table("l2_ratings").read_all
-        ratings = stage("l2_ratings", lambda: load_ratings(rating_lines, warehouse), all_loaded)
-        return stage("rating_averages", lambda: store_averages(ratings, warehouse))
-
-    def export() -> DataFrame:
+    stage = partial(_run_stage_once, warehouse.table("stages"))
+    lines = cache(partial(read_delivery, spark))
+
+    def stored(name: str) -> DataFrame:
+        return warehouse.table(name).read()
+
+    def prepare_books() -> None:
+        stage("reviewed_lines", lambda: write_reviewed_lines(lines(book_path, "l1_lines"), warehouse))
+        stage("l1_books", lambda: load_books(lines(book_path, "l1_lines"), warehouse))
+
+    def prepare_editions() -> None:
+        stage("l2_books", lambda: load_editions(lines(edition_path, "l2_book_lines"), warehouse))
+
+    def prepare_ratings() -> None:
+        stage("l2_ratings", lambda: load_ratings(lines(rating_path, "l2_rating_lines"), warehouse))
+        stage("rating_averages", lambda: store_averages(warehouse.table("l2_ratings").read_all(), warehouse))
+
+    def export(catalog: DataFrame) -> DataFrame:
         with warehouse.table("catalog_csv").new_commit() as folder:
             write_csv(catalog.select("id", *CATALOG_RECORD), folder)
         return catalog
 
-    books, editions, averages = concurrently(
-        spark,
-        lambda: stage("l1_books", lambda: load_books(book_lines, warehouse)),
-        lambda: stage("l2_books", lambda: load_editions(edition_lines, warehouse)),
-        load_and_average,
-    )
-    matches = stage("matches", lambda: store_match_table(books, editions, warehouse))
-    catalog = stage("catalog", lambda: store_catalog(matches, averages, editions, warehouse))
-    return stage("catalog_csv", export, lambda: catalog)
+    concurrently(spark, prepare_books, prepare_editions, prepare_ratings)
+    editions = stored("l2_books")
+    stage("matches", lambda: store_match_table(stored("l1_books"), editions, warehouse))
+    stage("catalog", lambda: store_catalog(stored("matches"), stored("rating_averages"), editions, warehouse))
+    catalog = stored("catalog")
+    stage("catalog_csv", lambda: export(catalog))
+    return catalog
 
 
 def top_rated_books(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -175,3 +175,12 @@ def catalog_branch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete the fused catalog is in each of its four branches."""
     books, editions, ratings = read_tables(spark, data_dir, "l1_books", "l2_books", "l2_ratings")
     return branch_quality(books, editions, materialize(average_ratings(ratings)))
+
+
+def _run_stage_once(stages: Table, name: str, store: Callable[[], DataFrame]) -> None:
+    if stages.commits(name):
+        log.info("Stage %s is already finished", name)
+        return
+    summary = store().agg(F.lit(name), F.count("*"), F.current_timestamp())
+    stages.commit(name, rows=summary.toDF("stage", "n_rows", "finished_at"))
+    log.info("Finished stage %s", name)

@@ -23,14 +23,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw delivery, one row per physical line.
+def delivery_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a raw delivery: the table ``<name>.parquet``, or else the text ``<name>.csv``."""
+    table = table_path(data_dir, name)
+    return table if files.exists(spark, table) else f"{data_dir}/{name}.csv"
+
+
+def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One row per physical line, from a ``.parquet`` table of lines or from a UTF-8 text file or folder of files."""
+    if path.endswith(".parquet"):
+        return spread(spark.read.schema(ddl(TABLES[name])).parquet(path), "line_no")
+    return read_text_lines(spark, path).select(*TABLES[name])
 
-    It is either the table ``<name>.parquet`` or UTF-8 text at ``<name>.csv``, a file or a folder of files.
-    """
-    if files.exists(spark, table_path(data_dir, name)):
-        return spread(read_table(spark, data_dir, name), "line_no")
-    return read_text_lines(spark, f"{data_dir}/{name}.csv").select(*TABLES[name])
+
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The raw delivery of that name in a data folder."""
+    return read_delivery(spark, delivery_path(spark, data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

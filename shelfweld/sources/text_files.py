@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfweld.operators.ordering import with_positions
+from shelfweld.operators.ordering import with_running_total
+from shelfweld.operators.skew import lookup_join
+from shelfweld.sources.scratch import materialize
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and white space belongs to the value.
 _CSV_DIALECT = {
@@ -25,15 +25,23 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """UTF-8 text files as ``line_no, file_name, line``, numbered from 1 in order of path and place."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place_in_split"),
-        F.col("value").alias("line"),
+    """UTF-8 text files as ``line_no, file_name, line``, numbered from 1 in order of path and place.
+
+    A task reads its split in order, so only the sizes of the splits are sorted and not the lines.
+    """
+    split = ["file_name", "split_start"]
+    lines = materialize(
+        spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
     )
-    numbered = with_positions(lines, ["file_name", "split", "place_in_split"], "line_no")
-    return numbered.select("line_no", "file_name", "line")
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+    ends = materialize(with_running_total(splits, split, "n_lines", "last_line_no"))
+    line_no = F.expr("last_line_no - (last_place - place) AS line_no")
+    return lookup_join(lines, ends, split).select(line_no, "file_name", "line")
 
 
 def write_text_lines(df: DataFrame, column: str, order_by: str, path: str) -> None:
@@ -47,16 +55,9 @@ def write_csv(df: DataFrame, path: str, folder_per: str | None = None) -> None:
     (writer.partitionBy(folder_per) if folder_per else writer).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: StructType | str | None = None,
-    line_end: str | None = "\n",
-) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str | None = None) -> DataFrame:
     """Load well-formed CSV by position. An empty cell is null, and a malformed record stops the job.
 
-    Without a schema the header names the columns and all of them are text. With ``line_end=None``
-    the line ending of each file is detected.
+    Without a schema the header names the columns and all of them are text.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(paths if isinstance(paths, str) else list(paths), schema=schema, lineSep=line_end)
+    return spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(paths, schema=schema)

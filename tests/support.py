@@ -80,10 +80,11 @@ def write_tables(folder, **tables):
 
 
 def deliver_file(folder, table, file_name, rows):
-    """Add a file to a table that is a folder of files."""
+    """Add a file to a table that is a folder of files. It gets a name that readers see only once it is whole."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, TABLES[table]), path / f"{file_name}.parquet")
+    pq.write_table(arrow_table(rows, TABLES[table]), path / "_arriving")
+    (path / "_arriving").rename(path / f"{file_name}.parquet")
 
 
 def read_rows(folder, table):

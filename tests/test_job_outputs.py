@@ -123,6 +123,7 @@ def test_integration_resumes_and_skips_finished_stages(spark, odd_data, warehous
     stages = bag(warehouse.table("stages").read_all().select("stage", "n_rows"))
     stored = ("l1_books", "l2_books", "l2_ratings", "rating_averages", "matches", "catalog")
     counts = {name: warehouse.table(name).read_all().count() for name in stored}
+    counts["reviewed_lines"] = len(written_lines(warehouse.table("reviewed_lines").current(), "txt"))
     counts["catalog_csv"] = read_csv(spark, warehouse.table("catalog_csv").current()).count()
     assert stages == dict.fromkeys(counts.items(), 1)
     assert bag(warehouse.table("long_isbns").read()) == bag(result.where("length(isbn) > 13").groupBy("isbn").count())

@@ -6,7 +6,7 @@ from string import ascii_lowercase
 import pytest
 from pyspark.sql import functions as F
 
-from shelfweld.functions.signatures import fingerprint
+from shelfweld.functions.signatures import fingerprint, may_exceed
 from shelfweld.operators import skew
 from shelfweld.operators.author_rules import Contained, Similar, verified
 from shelfweld.operators.similarity_join import TrigramJoin
@@ -48,6 +48,28 @@ def test_join_equals_comparing_all_pairs(spark, threshold):
     assert any(sim < threshold + 0.01 for _, _, sim in expected)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 0.8, 0.85, 0.9, 0.95])
+def test_pairs_right_above_the_threshold_always_share_a_signature(spark, threshold):
+    """A word of one character adds two trigrams and its double one more, so any overlap can be built exactly."""
+    rng = random.Random(17)
+    characters = [chr(code) for code in range(0x4E00, 0x5E00)]
+
+    def text(words, size):
+        return " ".join(words[: size // 2]) + (words[size // 2 - 1] if size % 2 else "")
+
+    pairs = []
+    for shared in [*range(2, 200)] * 10:
+        most = max(extra for extra in range(shared + 1) if shared / (shared + extra) > threshold)
+        words, in_left = rng.sample(characters, 300), rng.choice([0, most, rng.randint(0, most)])
+        extras = [text(words[at:], size) if size > 1 else "" for at, size in ((100, in_left), (200, most - in_left))]
+        pairs.append(tuple(f"{text(words, shared)} {extra}" for extra in extras))
+    assert threshold < min(brute_force.similarity(*pair) for pair in pairs) < threshold + 0.002
+
+    prints = {"a": fingerprint("a", "left", threshold), "b": fingerprint("b", "right", threshold)}
+    found = F.arrays_overlap("a.signatures", "b.signatures") & may_exceed(threshold, "a", "b")
+    assert bag(frame(spark, pairs, "a string, b string").withColumns(prints).select(found)) == {(True,): len(pairs)}
+
+
 def test_crowded_family_is_partitioned_again_and_loses_no_pair(spark, monkeypatch):
     monkeypatch.setattr(skew, "TILE_SIDE", 8)
     rng = random.Random(5)

@@ -85,7 +85,7 @@ def test_typed_csv_load_stops_at_a_malformed_record(spark, tmp_path):
 
 def test_inferred_types_spare_identifiers(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"ISBN,n,mean.x,word,none\r\n007,1,1.0E-4,NaN,\r\n08,NA,3,NaN,\r\n")
-    text = read_csv(spark, str(tmp_path / "in.csv"), line_end=None)
+    text = read_csv(spark, str(tmp_path / "in.csv"))
     typed = with_inferred_types(text, text_columns=["ISBN"], null_words=["NA"])
     assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double", "string", "string"]
     assert set(bag(typed)) == {("007", 1, 0.0001, "NaN", None), ("08", None, 3.0, "NaN", None)}

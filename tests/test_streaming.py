@@ -1,4 +1,6 @@
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,6 +43,24 @@ def test_every_record_is_either_repaired_or_quarantined(spark, odd_data, tmp_pat
     assert table.read_all().count() == sum(row.n_records for row in counts if row.parse_stage != "none")
 
 
+def test_with_an_interval_the_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    data = str(tmp_path / "data")
+    deliver_file(data, "l1_lines", "first", [(1, "Dune,,,,,")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(feeds.stream_repair_lines, spark, data, interval="200 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver_file(data, "l1_lines", "second", [(2, "Emma,,,,,")])
+            while sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert list(bag(job.result())) == [("csv", True, 2, 0)]
+
+
 def test_upserts_are_folded_into_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMMITS_PER_SNAPSHOT", 2)
     keyed, expected = runner.KeyedTable(Warehouse(spark, tmp_path).table("latest"), "key"), {}
