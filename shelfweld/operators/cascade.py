@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfweld.operators import author_rules
 from shelfweld.operators.author_rules import AuthorRule
 from shelfweld.operators.matching import (
     BOOKS,
@@ -20,11 +21,12 @@ from shelfweld.operators.matching import (
     row_pairs,
     similar_titles,
 )
-from shelfweld.operators.skew import expand_pairs, lookup_join
-from shelfweld.operators.updates import flag_members, union_labelled
+from shelfweld.operators.skew import expand_pairs, lookup_join, pair_join
+from shelfweld.operators.updates import flag_members, union_all, union_labelled
 from shelfweld.session import concurrently
 
 PAIR_COLUMNS = ("l1_id", "l2_id", "stage", "sim", "authors_match")
+_BLOCK = ("l1_key", "l2_key", "sim")
 
 
 class Cascade:
@@ -77,11 +79,28 @@ class Cascade:
 
     def pairs(self) -> DataFrame:
         """All pairs of rows. ``authors_match`` is true for the verified ones and null for the others."""
-        titles = self.fuzzy_titles
-        exact, fuzzy = concurrently(
-            titles.sparkSession, lambda: self._verified_pairs(self.exact_links), lambda: self._fuzzy_pairs(titles)
+        return self._pairs_under(self.fuzzy_titles)
+
+    def pairs_and_blocks(self) -> tuple[DataFrame, DataFrame]:
+        """The same information as ``pairs``, at a size that stock titles do not make quadratic.
+
+        Under a pair of similar titles, every book is paired with every edition. Where that gives very many
+        pairs, only the verified ones are listed, and the titles become a *block*: one row of
+        ``l1_key, l2_key, sim`` with either an ``l1_id`` or an ``l2_id`` for each member.
+        ``unlisted_pairs`` spells out the rest.
+        """
+        is_crowded = F.col("n_left") * F.col("n_right") > author_rules.CROWDED_TITLE_PAIRS
+        crowded = self.fuzzy_titles.where(is_crowded)
+        blocks = crowded.select(*_BLOCK)
+        if crowded.isEmpty():
+            return self.pairs(), blocks.limit(0).selectExpr("*", "0L AS l1_id", "0L AS l2_id")
+        links = links_under(crowded, *self._unmatched_sides, self.spec.verifies_author)
+        verified = self._verified_pairs(links).withColumn("stage", F.lit("fuzzy")).select(*PAIR_COLUMNS)
+        members = (
+            lookup_join(self._unmatched_rows(side), blocks, [side.key], keys_of=side.rows).select(*_BLOCK, side.id)
+            for side in self.sides
         )
-        return union_labelled("stage", {"exact": exact, "fuzzy": fuzzy}).select(*PAIR_COLUMNS)
+        return self._pairs_under(self.fuzzy_titles.where(~is_crowded)).union(verified), union_all(*members)
 
     def verified_pairs(self) -> DataFrame:
         """The verified ``pairs``, without ever making the others."""
@@ -95,12 +114,10 @@ class Cascade:
 
     def unpaired_rows(self, side: Side) -> DataFrame:
         """The rows that are in no pair at all."""
-        return self._by_fuzzy_title(side, "anti")
+        return lookup_join(self._unmatched_rows(side), self.fuzzy_titles, [side.key], "anti", keys_of=side.rows)
 
-    def _by_fuzzy_title(self, side: Side, how: str) -> DataFrame:
-        """The unmatched rows whose key has (``semi``) or lacks (``anti``) a partner in the second stage."""
-        unmatched = lookup_join(side.rows, self._matched_groups(side), side.identity, "anti")
-        return lookup_join(unmatched, self.fuzzy_titles, [side.key], how, keys_of=side.rows)
+    def _unmatched_rows(self, side: Side) -> DataFrame:
+        return lookup_join(side.rows, self._matched_groups(side), side.identity, "anti")
 
     @cached_property
     def _unmatched_sides(self) -> list[Side]:
@@ -113,11 +130,27 @@ class Cascade:
             return groups.union(side.groups.join(ids, side.group, "semi").select(*groups.columns))
         return groups
 
+    def _pairs_under(self, titles: DataFrame) -> DataFrame:
+        """All exact pairs, and the fuzzy pairs of the given ``fuzzy_titles``."""
+        exact, fuzzy = concurrently(
+            titles.sparkSession, lambda: self._verified_pairs(self.exact_links), lambda: self._fuzzy_pairs(titles)
+        )
+        return union_labelled("stage", {"exact": exact, "fuzzy": fuzzy}).select(*PAIR_COLUMNS)
+
     def _verified_pairs(self, links: DataFrame) -> DataFrame:
         return row_pairs(links, *self.sides).withColumn("authors_match", F.lit(True))
 
     def _fuzzy_pairs(self, titles: DataFrame) -> DataFrame:
         rule = self.spec.verifies_author
-        left, right = (rule.prepare(self._by_fuzzy_title(side, "semi"), side.name) for side in self.sides)
+        left, right = (
+            rule.prepare(lookup_join(self._unmatched_rows(side), titles, [side.key], "semi", side.rows), side.name)
+            for side in self.sides
+        )
         pairs = expand_pairs(titles, left, ["l1_key"], right, ["l2_key"], keys_of=(self.left.rows, self.right.rows))
         return pairs.withColumn("authors_match", F.when(rule.holds(), True))
+
+
+def unlisted_pairs(listed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``l1_id, l2_id, sim`` of the unverified fuzzy pairs that ``Cascade.pairs_and_blocks`` left in its blocks."""
+    books, editions = (blocks.select(*_BLOCK, ids).dropna() for ids in ("l1_id", "l2_id"))
+    return pair_join(books, editions, _BLOCK).select("l1_id", "l2_id", "sim").join(listed, ["l1_id", "l2_id"], "anti")

@@ -19,18 +19,19 @@ def ids_without_pair(source: DataFrame, pairs: DataFrame, id_column: str) -> Dat
     return without_keys(source.select(F.col("id").alias(id_column)), pairs, id_column)
 
 
-def match_rows(pairs: DataFrame, books: DataFrame, editions: DataFrame) -> DataFrame:
-    """Stored pairs with the fields of both rows, and a one-sided row for each book and edition in none of them.
+def match_rows(pairs: DataFrame, books: DataFrame, editions: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Stored pairs with the fields of both rows, and a one-sided row for each record in no pair and no block.
 
     The wide book rows are joined last and once, so descriptions cross the network a single time.
     """
+    paired = pairs if blocks is None else union_all(pairs, blocks)
     left = books.selectExpr(*(f"{name} AS l1_{name}" for name in ("id", *REVIEWED_BOOK_RECORD)))
     right = editions.selectExpr(*(f"{name} AS l2_{name}" for name in ("id", *EDITION_RECORD)))
 
-    needing_book = union_all(lookup_join(pairs, right, ["l2_id"]), ids_without_pair(books, pairs, "l1_id"))
+    needing_book = union_all(lookup_join(pairs, right, ["l2_id"]), ids_without_pair(books, paired, "l1_id"))
     with_book = lookup_join(needing_book, left, ["l1_id"], keys_of=pairs)
     is_pair = F.isnotnull("sim")
-    return union_all(with_book, without_keys(right, pairs, "l2_id")).select(
+    return union_all(with_book, without_keys(right, paired, "l2_id")).select(
         "l1_id",
         "l2_id",
         "sim",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfweld.operators import fusion
 from shelfweld.operators.cascade import Cascade
+from shelfweld.operators.catalog_quality import branch_quality
 from shelfweld.operators.constraints import (
     DataError,
     foreign_key_violations,
@@ -19,7 +20,6 @@ from shelfweld.operators.constraints import (
     require_none,
     violation_report,
 )
-from shelfweld.operators.link_reports import branch_quality
 from shelfweld.operators.ordering import top_k
 from shelfweld.operators.ratings import average_ratings, with_average
 from shelfweld.operators.updates import union_labelled
@@ -29,7 +29,7 @@ from shelfweld.plans.loading import load_books, load_editions, load_ratings
 from shelfweld.plans.ratings import store_averages
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD
-from shelfweld.sources.scratch import materialize
+from shelfweld.sources.scratch import materialize, materialize_all
 from shelfweld.sources.tables import delivery_path, read_delivery, read_tables
 from shelfweld.sources.text_files import write_csv
 from shelfweld.sources.warehouse import Table, Warehouse
@@ -37,8 +37,14 @@ from shelfweld.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
-def store_match_table(books: DataFrame, editions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Link the sources and replace the table ``matches``, provided that its keys hold."""
+def store_match_table(
+    books: DataFrame, editions: DataFrame, warehouse: Warehouse, list_every_pair: bool = False
+) -> DataFrame:
+    """Link the sources and replace the table ``matches``, provided that its keys hold.
+
+    Unless ``list_every_pair``, the unverified pairs of a title that has hundreds of thousands of them are
+    stored by their members, in the part ``blocks``; see ``Cascade.pairs_and_blocks``.
+    """
 
     def check_keys(matches: DataFrame) -> None:
         violations = violation_report(
@@ -48,8 +54,13 @@ def store_match_table(books: DataFrame, editions: DataFrame, warehouse: Warehous
         )
         require_none(violations, "The match table breaks its key constraints")
 
-    matches = fusion.match_rows(materialize(Cascade(books, editions).pairs()), books, editions)
-    return warehouse.table("matches").replace(fusion.with_unique_id(matches), check_keys)
+    cascade, table = Cascade(books, editions), warehouse.table("matches")
+    if list_every_pair:
+        matches = fusion.match_rows(materialize(cascade.pairs()), books, editions)
+        return table.replace(fusion.with_unique_id(matches), check_keys)
+    pairs, blocks = materialize_all(*cascade.pairs_and_blocks())
+    matches = fusion.match_rows(pairs, books, editions, blocks)
+    return table.replace(fusion.with_unique_id(matches), check_keys, blocks=blocks)
 
 
 def store_catalog(matches: DataFrame, averages: DataFrame, editions: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -72,7 +83,7 @@ def store_catalog(matches: DataFrame, averages: DataFrame, editions: DataFrame,
 
 def build_match_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every candidate pair with both payloads, then a one-sided row for each book in no pair."""
-    return store_match_table(*read_catalogs(spark, data_dir), Warehouse(spark, output_dir))
+    return store_match_table(*read_catalogs(spark, data_dir), Warehouse(spark, output_dir), list_every_pair=True)
 
 
 def fuse_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -54,16 +54,17 @@ class Table:
     def commit(self, label: str = "commit", /, **parts: DataFrame) -> dict[str, DataFrame]:
         """Store several named parts in one commit and return them as read back."""
         with self.new_commit(label) as folder:
-            writes = (partial(self._store, rows, f"{folder}/{name}") for name, rows in parts.items())
-            return dict(zip(parts, concurrently(self.spark, *writes), strict=True))
+            return self._store(folder, parts)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Store the table anew and return it as read back.
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **parts: DataFrame
+    ) -> DataFrame:
+        """Store the table anew, with any further parts, and return its rows as read back.
 
         ``check`` sees the stored rows first; if it raises, the table stays as it was.
         """
         with self.new_commit() as folder:
-            stored = self._store(rows, f"{folder}/{ROWS}")
+            stored = self._store(folder, {ROWS: rows, **parts})[ROWS]
             if check:
                 check(stored)
             return stored
@@ -87,9 +88,12 @@ class Table:
             raise FileNotFoundError(f"{self.path} holds no finished commit")
         return commits
 
-    def _store(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def _store(self, folder: str, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        def store(name: str) -> DataFrame:
+            parts[name].write.parquet(f"{folder}/{name}")
+            return self.spark.read.schema(parts[name].schema).parquet(f"{folder}/{name}")
+
+        return dict(zip(parts, concurrently(self.spark, *(partial(store, name) for name in parts)), strict=True))
 
 
 class Warehouse:

@@ -5,8 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from shelfweld.operators import author_rules
+from shelfweld.operators.cascade import unlisted_pairs
 from shelfweld.operators.constraints import DataError
-from shelfweld.plans import catalog, catalog_sql, cleaning, linking, loading, maintenance, profiling, tables
+from shelfweld.operators.updates import union_all
+from shelfweld.plans import (
+    catalog,
+    catalog_sql,
+    cleaning,
+    linking,
+    linking_sql,
+    loading,
+    maintenance,
+    profiling,
+    tables,
+)
 from shelfweld.sources.schemas import BOOK_FIELDS, L1_HEADER
 from shelfweld.sources.tables import read_table
 from shelfweld.sources.text_files import read_csv
@@ -111,6 +124,17 @@ def test_sources_are_stored_with_key_and_matched_flag(spark, odd_data, warehouse
         assert {row.id for row in stored.where("matched").collect()} == {pair[f"{side}_id"] for pair in exact}
 
 
+def test_match_table_holds_every_pair_either_listed_or_in_a_block(spark, odd_data, warehouse, monkeypatch):
+    monkeypatch.setattr(author_rules, "CROWDED_TITLE_PAIRS", 10)
+    assert_matches_sql(catalog.fuse_catalog(spark, odd_data, warehouse.folder), catalog_sql.FUSED_CATALOG, odd_data)
+    table = warehouse.table("matches")
+    listed = table.read().where("sim IS NOT NULL").select("l1_id", "l2_id", "sim", "authors_match")
+    unlisted = unlisted_pairs(listed, table.read("blocks"))
+    assert not unlisted.isEmpty()
+    every_pair = f"SELECT * EXCLUDE (stage) FROM ({linking_sql.CASCADE_PAIRS})"
+    assert_matches_sql(union_all(listed, unlisted), every_pair, odd_data)
+
+
 def test_integration_resumes_and_skips_finished_stages(spark, odd_data, warehouse):
     with stopped_at("l2_ratings", after_marking=True):
         catalog.catalog_from_raw_files(spark, odd_data, warehouse.folder)
