@@ -24,6 +24,7 @@ from shelfweld.operators.matching import (
 from shelfweld.operators.skew import expand_pairs, lookup_join, pair_join
 from shelfweld.operators.updates import flag_members, union_all, union_labelled
 from shelfweld.session import concurrently
+from shelfweld.sources.scratch import materialize, materialize_all
 
 PAIR_COLUMNS = ("l1_id", "l2_id", "stage", "sim", "authors_match")
 _BLOCK = ("l1_key", "l2_key", "sim")
@@ -91,14 +92,14 @@ class Cascade:
         """
         is_crowded = F.col("n_left") * F.col("n_right") > author_rules.CROWDED_TITLE_PAIRS
         crowded = self.fuzzy_titles.where(is_crowded)
-        blocks = crowded.select(*_BLOCK)
         if crowded.isEmpty():
-            return self.pairs(), blocks.limit(0).selectExpr("*", "0L AS l1_id", "0L AS l2_id")
+            return self.pairs(), crowded.limit(0).selectExpr(*_BLOCK, "0L AS l1_id", "0L AS l2_id")
+        crowded = materialize(crowded)
         links = links_under(crowded, *self._unmatched_sides, self.spec.verifies_author)
         verified = self._verified_pairs(links).withColumn("stage", F.lit("fuzzy")).select(*PAIR_COLUMNS)
         members = (
-            lookup_join(self._unmatched_rows(side), blocks, [side.key], keys_of=side.rows).select(*_BLOCK, side.id)
-            for side in self.sides
+            lookup_join(rows, crowded, [side.key]).select(*_BLOCK, side.id)
+            for side, rows in zip(self.sides, self._fuzzy_rows, strict=True)
         )
         return self._pairs_under(self.fuzzy_titles.where(~is_crowded)).union(verified), union_all(*members)
 
@@ -114,10 +115,18 @@ class Cascade:
 
     def unpaired_rows(self, side: Side) -> DataFrame:
         """The rows that are in no pair at all."""
-        return lookup_join(self._unmatched_rows(side), self.fuzzy_titles, [side.key], "anti", keys_of=side.rows)
+        return self._unmatched_rows(side, "anti")
 
-    def _unmatched_rows(self, side: Side) -> DataFrame:
-        return lookup_join(side.rows, self._matched_groups(side), side.identity, "anti")
+    @cached_property
+    def _fuzzy_rows(self) -> list[DataFrame]:
+        """The rows of each side that are in a fuzzy pair, prepared for the author test."""
+        rule = self.spec.verifies_author
+        return materialize_all(*(rule.prepare(self._unmatched_rows(side, "semi"), side.name) for side in self.sides))
+
+    def _unmatched_rows(self, side: Side, how: str) -> DataFrame:
+        """The unmatched rows whose key has (``semi``) or lacks (``anti``) a partner in the second stage."""
+        by_title = lookup_join(side.rows, self.fuzzy_titles, [side.key], how)
+        return lookup_join(by_title, self._matched_groups(side), side.identity, "anti", keys_of=side.rows)
 
     @cached_property
     def _unmatched_sides(self) -> list[Side]:
@@ -141,13 +150,9 @@ class Cascade:
         return row_pairs(links, *self.sides).withColumn("authors_match", F.lit(True))
 
     def _fuzzy_pairs(self, titles: DataFrame) -> DataFrame:
-        rule = self.spec.verifies_author
-        left, right = (
-            rule.prepare(lookup_join(self._unmatched_rows(side), titles, [side.key], "semi", side.rows), side.name)
-            for side in self.sides
-        )
-        pairs = expand_pairs(titles, left, ["l1_key"], right, ["l2_key"], keys_of=(self.left.rows, self.right.rows))
-        return pairs.withColumn("authors_match", F.when(rule.holds(), True))
+        left, right = self._fuzzy_rows
+        pairs = expand_pairs(titles, left, ["l1_key"], right, ["l2_key"])
+        return pairs.withColumn("authors_match", F.when(self.spec.verifies_author.holds(), True))
 
 
 def unlisted_pairs(listed: DataFrame, blocks: DataFrame) -> DataFrame:

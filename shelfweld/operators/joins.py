@@ -47,7 +47,7 @@ def anti_join(df: DataFrame, other: DataFrame, on: str, null_aware: bool = False
     """
     if null_aware and not other.isEmpty():
         df = df.where(F.isnotnull(on) & F.lit(other.where(F.isnull(on)).isEmpty()))
-    return lookup_join(df, other.select(on), [on], "anti").select(*df.columns)
+    return lookup_join(df, other, [on], "anti").select(*df.columns)
 
 
 def key_counts(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:

@@ -151,9 +151,9 @@ def similar_titles(left: Side, right: Side, threshold: float) -> DataFrame:
 
 def links_under(titles: DataFrame, left: Side, right: Side, rule: AuthorRule) -> DataFrame:
     """Links whose title keys form one of the ``similar_titles`` and whose authors pass the rule."""
-    crowded = HeavyKeys.between(titles, right.groups, ["l2_key"], author_rules.CROWDED_TITLE_PAIRS, "n_left")
-    left_groups = lookup_join(left.groups, titles.select("l1_key", "l2_key", "sim"), ["l1_key"])
-    right_groups = lookup_join(right.groups, titles, ["l2_key"], "semi")
+    crowded = HeavyKeys.between(titles, right.rows, ["l2_key"], author_rules.CROWDED_TITLE_PAIRS, "n_left")
+    left_groups = lookup_join(left.groups, titles.select("l1_key", "l2_key", "sim"), ["l1_key"], keys_of=left.rows)
+    right_groups = lookup_join(right.groups, titles, ["l2_key"], "semi", keys_of=right.rows)
     if crowded:
         left_groups, right_groups = materialize_all(left_groups, right_groups)
     return materialize(join_on_authors(left_groups, right_groups, rule, crowded))

@@ -127,23 +127,16 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: Heavy
 
 
 def expand_pairs(
-    links: DataFrame,
-    left: DataFrame,
-    left_on: Sequence[str],
-    right: DataFrame,
-    right_on: Sequence[str],
-    keys_of: tuple[DataFrame, DataFrame] | None = None,
+    links: DataFrame, left: DataFrame, left_on: Sequence[str], right: DataFrame, right_on: Sequence[str]
 ) -> DataFrame:
-    """Turn stored links between groups of rows into the pairs of their rows.
+    """Turn links between groups of rows into the pairs of their rows. All three inputs are read twice.
 
-    ``links`` holds both keys and the two group sizes, ``n_left`` and ``n_right``. Heavy keys are counted
-    on the two sides, or on ``keys_of``, cheaper tables that they are derived from.
+    ``links`` holds both keys and the two group sizes, ``n_left`` and ``n_right``.
     """
-    left_keys, right_keys = keys_of or (left, right)
     heavy_left, heavy_right = concurrently(
         links.sparkSession,
-        lambda: HeavyKeys.between(left_keys, links, left_on),
-        lambda: HeavyKeys.between(links, right_keys, right_on, left_weight="n_left"),
+        lambda: HeavyKeys.between(left, links, left_on),
+        lambda: HeavyKeys.between(links, right, right_on, left_weight="n_left"),
     )
     linked_rows = pair_join(left, links.drop("n_left", "n_right"), left_on, heavy_left)
     return pair_join(linked_rows, right, right_on, heavy_right)
@@ -158,9 +151,10 @@ def lookup_join(
     lookup's rows for it are copied to each salt. Heavy keys are counted on ``rows``, or on ``keys_of``, a
     cheaper table that it is derived from.
     """
-    if is_broadcast(lookup):
+    keys_only = how in ("semi", "anti")
+    if is_broadcast(lookup.select(*on) if keys_only else lookup):
         return rows.join(lookup, list(on), how)
-    if how in ("semi", "anti"):
+    if keys_only:
         lookup = lookup.select(*on).distinct()
     heavy = HeavyKeys.within(rows if keys_of is None else keys_of, on)
     if not heavy:
