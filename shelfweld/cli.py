@@ -83,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfweld").setLevel(logging.INFO)
     spark = build_session(master)
-    with scratch_scope(spark):
+    with scratch_scope():
         result = job(spark, **options)
         if path:
             result.write.parquet(path)

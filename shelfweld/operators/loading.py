@@ -48,7 +48,7 @@ def audit_files(delivery: DataFrame, width: int) -> DataFrame:
     Those are counted in ``n_bad_lines``, and the first is given as ``bad_line_no`` and ``bad_line``.
     """
     files = _files(delivery)
-    _, malformed = split_by_width(delivery, width)
+    malformed = delivery.where(cell_count("line") != width)
     faults = (
         malformed.join(files.select(F.col("header_line_no").alias("line_no")), "line_no", "anti")
         .groupBy("file_name")

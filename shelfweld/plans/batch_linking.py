@@ -57,7 +57,7 @@ class BatchRun:
         step = batches_per_commit or max(FEWEST_BATCHES_PER_COMMIT, math.ceil(n_batches / MOST_COMMITS))
         for first in range(self._stored("batch_no") + 1, n_batches + 1, step):
             last = min(first + step - 1, n_batches)
-            with scratch_scope(books.sparkSession):
+            with scratch_scope():
                 parts = self._link_batches(state, first, last, record.n_editions)
                 self.progress.commit(_FINAL if last == n_batches else "batches", **parts)
             log.info("Linked %d of %d batches", last, n_batches)
@@ -70,7 +70,7 @@ class BatchRun:
 
     def _open(self, books: DataFrame, editions: DataFrame) -> dict[str, DataFrame]:
         record = editions.agg(F.lit(datetime.now(UTC)), F.lit(self.batch_size), F.count("*"))
-        with scratch_scope(books.sparkSession):
+        with scratch_scope():
             numbered = batches.number_batches(editions, self.batch_size, self.spec)
             book_index, edition_index = index_both(books, numbered, self.spec, carry=["batch_no"])
             links = candidate_links(book_index, edition_index, self.spec)
@@ -130,6 +130,7 @@ def link_run_status(
     return run.status().drop("finished_at")
 
 
+@scratch_scope()
 def link_next_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int = 5000
 ) -> DataFrame:

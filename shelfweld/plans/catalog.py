@@ -29,7 +29,7 @@ from shelfweld.plans.loading import load_books, load_editions, load_ratings
 from shelfweld.plans.ratings import store_averages
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD
-from shelfweld.sources.scratch import materialize, materialize_all
+from shelfweld.sources.scratch import materialize, materialize_all, scratch_scope
 from shelfweld.sources.tables import delivery_path, read_delivery, read_tables
 from shelfweld.sources.text_files import write_csv
 from shelfweld.sources.warehouse import Table, Warehouse
@@ -81,11 +81,13 @@ def store_catalog(matches: DataFrame, averages: DataFrame, editions: DataFrame,
     return catalog
 
 
+@scratch_scope()
 def build_match_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every candidate pair with both payloads, then a one-sided row for each book in no pair."""
     return store_match_table(*read_catalogs(spark, data_dir), Warehouse(spark, output_dir), list_every_pair=True)
 
 
+@scratch_scope()
 def fuse_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: link both catalogs, average the ratings and write one unified catalog.
 
@@ -100,6 +102,7 @@ def fuse_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store_catalog(matches, averages, editions, warehouse)
 
 
+@scratch_scope()
 def fuse_catalog_lossless(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``lossless_catalog``, where a book with only unverified pairs is a one-sided entry."""
     books, editions, ratings = read_tables(spark, data_dir, "l1_books", "l2_books", "l2_ratings")
@@ -122,6 +125,7 @@ def catalog_from_raw_files(spark: SparkSession, data_dir: str, output_dir: str |
     return integrate_deliveries(spark, *paths, output_dir)
 
 
+@scratch_scope()
 def integrate_deliveries(
     spark: SparkSession, book_path: str, edition_path: str, rating_path: str, output_dir: str | None = None
 ) -> DataFrame:

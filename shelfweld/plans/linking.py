@@ -16,11 +16,12 @@ from shelfweld.operators.similarity_join import TrigramJoin
 from shelfweld.operators.sizing import spread
 from shelfweld.operators.skew import lookup_join
 from shelfweld.plans.inputs import read_catalogs
-from shelfweld.sources.scratch import materialize, materialize_all
+from shelfweld.sources.scratch import materialize, materialize_all, scratch_scope
 from shelfweld.sources.tables import read_table
 from shelfweld.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def link_cascade(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 0.9, guarded: bool = False
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfweld.plans.inputs import read_catalogs
 from shelfweld.plans.loading import delivered_editions, delivered_ratings
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import EDITION_RECORD
-from shelfweld.sources.scratch import materialize
+from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import read_lines, read_table
 from shelfweld.sources.warehouse import Warehouse
 
@@ -48,6 +48,7 @@ def merge_catalog_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     return merged.selectExpr(_OLD_ID, "isbn", "title", "avg_rating", "action")
 
 
+@scratch_scope()
 def refresh_rating_averages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold late rating files into the table ``rating_totals`` without reading the old ratings again.
 
@@ -66,6 +67,7 @@ def refresh_rating_averages(spark: SparkSession, data_dir: str, output_dir: str
     return stored["rows"].drop("rating_sum")
 
 
+@scratch_scope()
 def relink_after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table ``pairs`` up to date with delivered editions, and list the pairs added and withdrawn.
 

@@ -17,7 +17,7 @@ from shelfweld.session import concurrently
 from shelfweld.sources import files
 
 _choosing_folder = threading.Lock()
-_stages_in_scope: ContextVar[list[str]] = ContextVar("stages_in_scope")
+_stages_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("stages_in_scope")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,7 +54,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "stage")
     df.write.option("parquet.enable.dictionary", False).parquet(path)
-    _stages_in_scope.get([]).append(path)
+    _stages_in_scope.get([]).append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -64,18 +64,18 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the folders that ``materialize`` makes inside the block when it ends, and nothing else.
 
-    A long-running application puts each unit of work in one, and stores its result before the end.
+    It also serves as a decorator. The work inside must store or consume its result before the end.
     """
-    made_here: list[str] = []
+    made_here: list[tuple[SparkSession, str]] = []
     outer = _stages_in_scope.set(made_here)
     try:
         yield
     finally:
         _stages_in_scope.reset(outer)
-        for stage in made_here:
+        for spark, stage in made_here:
             file_system, location = files.locate(spark, stage)
             file_system.delete(location, True)
 

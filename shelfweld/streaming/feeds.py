@@ -14,7 +14,7 @@ from shelfweld.operators.best_match import TitleIndex, best_candidates
 from shelfweld.operators.ratings import mean_rating, rating_totals
 from shelfweld.operators.sizing import spread
 from shelfweld.operators.updates import flag_members
-from shelfweld.sources.scratch import materialize
+from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import read_table, stream_table
 from shelfweld.sources.warehouse import ROWS, Table, Warehouse
 from shelfweld.streaming.runner import KeyedTable, run_stream
@@ -35,6 +35,7 @@ def stream_rating_averages(
     return averages.read()
 
 
+@scratch_scope()
 def stream_daily_rating_quality(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +91,7 @@ def stream_repair_lines(
     return table.read("counts")
 
 
+@scratch_scope()
 def stream_link_editions(
     spark: SparkSession,
     data_dir: str,

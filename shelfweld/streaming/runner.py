@@ -35,7 +35,7 @@ def run_stream(
         if table.commits(f"{label}*"):
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(stream.sparkSession):
+        with scratch_scope():
             commit(batch, label)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_stream")

@@ -35,7 +35,7 @@ def test_scope_removes_its_own_intermediates_only(spark):
         return Path(df.inputFiles()[0].removeprefix("file://")).parent
 
     outside = folder(scratch.materialize(spark.range(1)))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         inside = [folder(df) for df in scratch.materialize_all(spark.range(1), spark.range(2))]
         output = folder(Warehouse(spark).table("kept").replace(spark.range(1)))
     assert outside.exists() and output.exists() and not any(path.exists() for path in inside)
