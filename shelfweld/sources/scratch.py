@@ -6,7 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -52,10 +52,14 @@ def materialize(df: DataFrame) -> DataFrame:
     It goes to Parquet, so that later steps prune columns and plan their joins on its real size. Without
     dictionaries it is written twice as fast, and its size on disk is nearer to what a broadcast would cost.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
-    _stages_in_scope.get([]).append((df.sparkSession, path))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_stage(df, _stages_in_scope.get([]))
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a function returns, and remove the intermediates that it made on the way."""
+    callers_stages = _stages_in_scope.get([])
+    with scratch_scope():
+        return _write_stage(compute(), callers_stages)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -84,3 +88,10 @@ def freeze(df: DataFrame) -> DataFrame:
     """Checkpoint a result whose partitions, and the order of rows in them, must not change any more."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _write_stage(df: DataFrame, stages: list[tuple[SparkSession, str]]) -> DataFrame:
+    path = new_folder(df.sparkSession, "stage")
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
+    stages.append((df.sparkSession, path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
