@@ -14,19 +14,17 @@ than as many different ones. Windows are compared by two 64-bit hashes, one of e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.llm.arrays import from_lists, merge_intervals, owners_of, ranges, runs, scramble, to_lists
 from shelfweld.llm.steps import ids_and_texts, in_groups, store, stored, utf8
-from shelfweld.llm.texts import BATCH_BYTES, Columns, Texts, Words, cut_by_weight, map_texts
+from shelfweld.llm.texts import Columns, Texts, Words, map_texts, text_udf
 
 # Perfect difference sets by their period: the smallest possible covers.
 DIFFERENCE_COVERS = {
@@ -59,14 +57,10 @@ def remove_seen_passages(
     cover = Cover.for_window(window)
     texts = ids_and_texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
     claims = _claims(texts, cover)
-    cut = F.arrow_udf(lambda *columns: pa.concat_arrays(list(_cut(cover, *columns))), _CUT)
+    cut = text_udf(cover.cut, _CUT, text=utf8(docs[text_col]), anchors=claims["anchors"], owned=claims["owned"])
     return (
         docs.join(claims, docs[id_col] == claims["doc_id"], "left")
-        .select(
-            docs[id_col].cast("long").alias("doc_id"),
-            cut(utf8(docs[text_col]), claims["anchors"], claims["owned"]).alias("cut"),
-            F.struct(docs["*"]).alias("document"),
-        )
+        .select(docs[id_col].cast("long").alias("doc_id"), cut.alias("cut"), F.struct(docs["*"]).alias("document"))
         .selectExpr("doc_id", "cut.n_words", "cut.n_removed", "cut.spans", "string(cut.kept) AS kept_text", "document")
     )
 
@@ -118,6 +112,15 @@ class Cover:
         ids = rows["doc_id"].take(words.owners[starts])
         return {"doc_id": ids, "head": head.view(np.int64), "whole": whole.view(np.int64)}
 
+    def cut(self, rows: pa.RecordBatch, texts: Texts) -> Columns:
+        """Drop the words of the windows around shared anchors that a text does not own."""
+        words = Words(texts)
+        starts, _, hashes = self.extend(words, rows["anchors"])
+        own_hashes, n_own = from_lists(rows["owned"])
+        lost = starts[~np.isin(hashes.view(np.int64) + words.owners[starts], own_hashes + owners_of(n_own))]
+        firsts, stops = merge_intervals(lost, lost + self.window)
+        return _without_words(texts, words, ranges(firsts, stops - firsts))
+
 
 @stored
 def _shared_anchors(texts: DataFrame, cover: Cover) -> DataFrame:
@@ -137,20 +140,7 @@ def _claims(texts: DataFrame, cover: Cover) -> DataFrame:
     return shared.join(owned, "doc_id", "left")
 
 
-def _cut(cover: Cover, text: pa.Array, anchors: pa.Array, owned: pa.Array) -> Iterator[pa.StructArray]:
-    """Drop the words of the windows around shared anchors that a text does not own."""
-    batch = pa.record_batch({"text": text, "anchors": anchors, "owned": owned})
-    for rows in cut_by_weight(batch, pc.binary_length(text), BATCH_BYTES):
-        texts = Texts(rows["text"])
-        words = Words(texts)
-        starts, _, hashes = cover.extend(words, rows["anchors"])
-        own_hashes, n_own = from_lists(rows["owned"])
-        lost = starts[~np.isin(hashes.view(np.int64) + words.owners[starts], own_hashes + owners_of(n_own))]
-        firsts, stops = merge_intervals(lost, lost + cover.window)
-        yield _without_words(texts, words, ranges(firsts, stops - firsts))
-
-
-def _without_words(texts: Texts, words: Words, removed: np.ndarray) -> pa.StructArray:
+def _without_words(texts: Texts, words: Words, removed: np.ndarray) -> Columns:
     n_texts, owners = len(texts.each), words.owners[removed]
     heads, lengths = runs(removed - np.arange(len(removed)), owners)
     span_starts = removed[heads] - words.firsts[owners[heads]]
@@ -159,10 +149,9 @@ def _without_words(texts: Texts, words: Words, removed: np.ndarray) -> pa.Struct
     stays[removed] = False
     flags = np.split(stays, words.firsts[1:])
     kept = [b" ".join(compress(text.split(), stay.tobytes())) for text, stay in zip(texts.each, flags, strict=True)]
-    columns = {
+    return {
         "n_words": words.counts,
         "n_removed": np.bincount(owners, minlength=n_texts),
         "spans": to_lists(spans, np.bincount(owners[heads], minlength=n_texts)),
-        "kept": pa.array(kept, pa.binary()),
+        "kept": kept,
     }
-    return pa.record_batch(columns).to_struct_array()

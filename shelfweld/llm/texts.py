@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -125,6 +126,20 @@ def map_texts(
     return map_batches(df, run, schema)
 
 
+def text_udf(compute: Callable[[pa.RecordBatch, Texts], Columns], schema: str, **inputs: Column) -> Column:
+    """``map_texts`` for a function that gives one row per row, as a struct. Only ``inputs`` leave the JVM."""
+    struct, names = StructType.fromDDL(schema), list(inputs)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names)
+        slices = cut_by_weight(batch, pc.binary_length(batch["text"]), BATCH_BYTES)
+        results = [pa.RecordBatch.from_pydict(compute(rows, Texts(rows["text"])), arrow_schema) for rows in slices]
+        return pa.concat_batches(results).to_struct_array()
+
+    return F.arrow_udf(run, struct)(*inputs.values())
+
+
 def cut_by_weight(batch: pa.RecordBatch, weights: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive slices, each of which stays under ``limit`` but for its last row."""
     before = bounds_of(weights.fill_null(0).to_numpy())[:-1]
