@@ -5,14 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfweld.llm import language_model, quality_rules, substring_dedup
+from shelfweld.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    licenses,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    suffix_dedup,
+    url_filter,
+)
+from shelfweld.llm.url_filter import Rule
 from shelfweld.sources.tables import table_path
 
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def read_corpus_table(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3, max_training_rows: int = 50_000
+) -> DataFrame:
+    """Learn ``labels.quality`` from the texts and score every document.
+
+    A fifth of the ids are ``held_out``: their labels are never seen, so that the scores can be checked on them.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    features = quality_classifier.document_features(read_corpus_table("documents", spark, data_dir))
+    labels = read_corpus_table("labels", spark, data_dir).where(~held_out)
+    model = quality_classifier.fit_quality_model(features, labels, max_training_rows=max_training_rows)
+    scores = quality_classifier.score_quality(features, model)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that each document names, and where it has the phrases of the three most common."""
+    return licenses.scan_licenses(read_corpus_table("documents", spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(licenses.labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the URL of every page, by ``URL_RULES`` or else by the links between the pages' hosts."""
+    pages = read_corpus_table("pages", spark, data_dir)
+    return url_filter.judge_urls(pages, url_filter.host_links(pages), URL_RULES)
+
+
+def source_mix(spark: SparkSession, data_dir: str, exponent: float = 0.5, n_docs: int | None = None) -> DataFrame:
+    """Schedule the documents into a training order in which each source weighs a power of its size."""
+    docs = read_corpus_table("documents", spark, data_dir)
+    return mixing.mix_sources(docs, exponent=exponent, n_docs=n_docs).drop("document")
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str, max_host_rate: float = 0.6) -> DataFrame:
     """Judge every document by the quality rules and by the shrunk failure rate of its source.
 
@@ -26,6 +88,35 @@ def host_quality_rules(spark: SparkSession, data_dir: str, max_host_rate: float
     return verdicts.select("doc_id", *counts, base_failed, "kept", failed_rules, "host", "host_rate", "host_blocked")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Tell for every document whether it contains benchmark items, which ones, and the highest containment."""
+    docs, items = (read_corpus_table(name, spark, data_dir) for name in ("documents", "benchmark"))
+    per_document = (
+        decontamination.find_benchmark_items(docs, items, threshold)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("found"), F.max("containment").alias("highest"))
+    )
+    return docs.select("doc_id").join(per_document, "doc_id", "left").selectExpr(
+        "doc_id",
+        "highest IS NOT NULL AS contaminated",
+        "coalesce(highest, 0) AS containment",
+        "coalesce(array_size(found), 0) AS n_items",
+        "coalesce(array_join(found, ','), '') AS item_ids",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
+    """Give every document the smallest id among those that chains of near duplicates connect it to."""
+    return jaccard_join.group_near_duplicates(read_corpus_table("documents", spark, data_dir), threshold).drop("version")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
+    """Count the bytes that each document loses to long strings that occur twice, with a digest of what it keeps."""
+    cut = suffix_dedup.remove_repeats(read_corpus_table("documents", spark, data_dir), min_bytes)
+    digest = "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digest)
+
+
 def seen_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Count the words that each document loses to passages of earlier ones, with a digest of what it keeps."""
     cut = substring_dedup.remove_seen_passages(read_corpus_table("documents", spark, data_dir), window)
