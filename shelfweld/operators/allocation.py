@@ -9,75 +9,98 @@ The order only matters among bids that compete, so most of the work is not seque
 - The k-th turn that bids on a pool can get no later seat of it than the k-th. Ranking turns and seats
   and joining them gives each bid that seat as its *offer*.
 - If a pool's bidders bid nowhere else, every offer is final. That settles groups of copies of any size.
-- The other pools form connected components, whose turns are replayed in order inside tasks.
-- A component too large for a task is first simplified, which usually dissolves it. Failing that, a task
-  takes a bounded number of its earliest bids, and the rest waits for another pass.
+- The other pools form connected components. A task solves those that fit it, on arrays, as a fixed point.
+- A component too large for a task is narrowed by joins, which drop the bids that cannot win whatever the
+  earlier turns do, and usually dissolve it. What remains is a true chain of choices: a task solves its
+  earliest turns, and the rest is narrowed again.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfweld.operators.components import connected_components, edges_through
-from shelfweld.operators.ordering import rank_within
+from shelfweld.operators.ordering import rank_within, with_running_total
 from shelfweld.operators.skew import lookup_join, without_keys
-from shelfweld.operators.updates import union_all
+from shelfweld.operators.updates import flag_members, union_all
 from shelfweld.session import ship_with_tasks
 from shelfweld.sources.scratch import materialize, materialize_all
 
 ship_with_tasks(__name__)
 
-MAX_BIDS_PER_REPLAY = 200_000
+MAX_BIDS_PER_TASK = 500_000
+# A task looks for a fixed point among about this many bids at a time, which bounds the cost of a long chain.
+_BIDS_PER_STEP = 512
 
-_WIN = pa.schema({"bidder": pa.int64(), "seat": pa.int64(), "score": pa.float64()})
+_BID = ("bidder", "pool", "turn", "score")
+_WIN = ("bidder", "seat", "score")
 
 
 def allocate(bids: DataFrame, seats: DataFrame) -> DataFrame:
     """``bidder, seat, score`` for every bidder that gets a seat.
 
-    ``bids`` has ``bidder, pool, turn, score``, where ``turn`` is of any sortable type. ``seats`` has
-    ``pool, seat``. Bidders, pools and seats are bigint. A seat is in one pool only, and a bidder bids
-    on a pool at most once.
+    ``bids`` has ``bidder, pool, turn, score``, where ``turn`` is a number or a struct of numbers. ``seats`` has
+    ``pool, seat`` and is read more than once. Bidders, pools and seats are bigint. A seat is in one pool only,
+    and a bidder bids on a pool at most once.
     """
-    settled, simplified = [], False
-    while True:
-        bids, seats = materialize_all(bids.select("bidder", "pool", "turn", "score"), seats.select("pool", "seat"))
-        components = connected_components(edges_through(bids, "bidder", "pool")).withColumnRenamed("node", "pool")
-        offers = materialize(_with_offers(lookup_join(bids, components, ["pool"], "left"), seats))
-        uncontested, contested = offers.where("component IS NULL"), offers.where("component IS NOT NULL")
-        oversized = contested.groupBy("component").count().where(F.col("count") > MAX_BIDS_PER_REPLAY)
-        if oversized.isEmpty():
-            return union_all(*settled, _take_best(uncontested), _replay(contested))
-        if not simplified:
+    bids = materialize(bids.select(*_BID))
+    seats = lookup_join(seats.select("pool", "seat"), bids, ["pool"], "semi")
+    if bids.count() <= MAX_BIDS_PER_TASK:
+        return _solve(_with_offers(bids, seats).withColumn("task", F.lit(0)))
+
+    components = connected_components(edges_through(bids, "bidder", "pool")).withColumnRenamed("node", "pool")
+    bids, seats = materialize_all(lookup_join(bids, components, ["pool"], "left"), seats)
+    settled = []
+    while not bids.isEmpty():
+        if not _oversized(bids).isEmpty():
             bids, seats = materialize_all(*_merge_twin_pools(bids, seats))
-            bids, simplified = _without_hopeless_bids(bids, seats), True
-            continue
-
-        contested = materialize(lookup_join(contested, _turn_limits(contested, oversized), ["component"], "left"))
-        fits = F.expr("next_turn IS NULL OR turn < next_turn")
-        # A first turn too large for a task needs none: no seat is taken yet, so its offers are final.
-        opens = ~fits & F.expr("turn = first_turn")
-        final_offers = union_all(uncontested, contested.where(opens))
-        won = materialize(union_all(_take_best(final_offers), _replay(contested.where(fits))))
+            bids = materialize(_narrowed(bids, seats))
+        won, waiting = _settle_what_fits(bids, seats)
         settled.append(won)
-        seats = without_keys(seats, won, "seat")
-        waiting = lookup_join(contested.where(~fits & ~opens), won, ["bidder"], "anti")
-        bids = lookup_join(waiting, seats, ["pool"], "semi", keys_of=contested)
+        seats = materialize(without_keys(seats, won, "seat"))
+        unseated = lookup_join(waiting, won, ["bidder"], "anti")
+        bids = materialize(lookup_join(unseated, seats, ["pool"], "semi", keys_of=waiting))
+    return union_all(*settled)
+
+
+def _settle_what_fits(bids: DataFrame, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wins of all final offers and of as many turns of each component as fit a task, and the bids left over."""
+    undecided = _with_sureness(bids).where("NOT is_sure")
+    offers = materialize(_with_offers(flag_members(bids, undecided, ["pool"], "contested"), seats))
+    contested = offers.where("contested")
+    contested = materialize(lookup_join(contested, _turn_limits(contested), ["component"], "left"))
+    fits = F.expr("next_turn IS NULL OR turn < next_turn")
+    # A first turn too large for a task needs none: no seat is taken yet, so its offers are final.
+    opens = ~fits & F.expr("turn = first_turn")
+    final_offers = union_all(offers.where("NOT contested"), contested.where(opens))
+    n_tasks = 4 * contested.where(fits).count() // MAX_BIDS_PER_TASK + 1
+    solved = _solve(contested.where(fits).withColumn("task", F.pmod(F.xxhash64("component"), n_tasks)))
+    waiting = contested.where(~fits & ~opens).select(*_BID, "component")
+    return materialize(union_all(_take_best(final_offers), solved)), waiting
 
 
 def _with_offers(bids: DataFrame, seats: DataFrame) -> DataFrame:
     """The bids with their offered ``seat``, which is null if the pool has too few."""
     turns = rank_within(bids.select("pool", "turn").distinct(), ["pool"], ["turn"], "rank")
-    offered = turns.join(rank_within(seats, ["pool"], ["seat"], "rank"), ["pool", "rank"]).drop("rank")
-    return bids.join(offered, ["pool", "turn"], "left")
+    return bids.join(_seats_at(turns, seats), ["pool", "turn"], "left")
+
+
+def _seats_at(turns: DataFrame, seats: DataFrame) -> DataFrame:
+    return turns.join(rank_within(seats, ["pool"], ["seat"], "rank"), ["pool", "rank"]).select("pool", "turn", "seat")
+
+
+def _with_sureness(bids: DataFrame) -> DataFrame:
+    """A bidder's only bid ``is_sure`` to take a seat, if its pool has one left."""
+    return lookup_join(bids, bids.groupBy("bidder").agg(F.expr("count(*) = 1 AS is_sure")), ["bidder"])
+
+
+def _oversized(bids: DataFrame) -> DataFrame:
+    return bids.groupBy("component").count().dropna().where(F.col("count") > MAX_BIDS_PER_TASK)
 
 
 def _merge_twin_pools(bids: DataFrame, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,13 +114,20 @@ def _merge_twin_pools(bids: DataFrame, seats: DataFrame) -> tuple[DataFrame, Dat
     )
 
 
-def _without_hopeless_bids(bids: DataFrame, seats: DataFrame) -> DataFrame:
-    """Drop a bid if even the first seat of its pool is worse than an offer that the bidder is sure of."""
+def _narrowed(bids: DataFrame, seats: DataFrame) -> DataFrame:
+    """Drop a bid if the best seat that it can hope for is none, or worse than one of its bidder's offers.
+
+    At best, the earlier turns take only the seats that they are sure to take.
+    """
+    turns = _with_sureness(bids).groupBy("pool", "turn").agg(F.expr("max(int(is_sure)) AS takes"))
+    counted = with_running_total(turns, ["pool", "turn"], "takes", "taken").withColumn("before", F.expr("taken - takes"))
+    starts = counted.groupBy("pool").agg(F.min("before").alias("start"))
+    ranked = lookup_join(counted, starts, ["pool"]).withColumn("rank", F.expr("before - start + 1"))
+    at_best = bids.join(_seats_at(ranked, seats), ["pool", "turn"])
     offers = _with_offers(bids, seats).where("seat IS NOT NULL")
-    sure = offers.groupBy("bidder").agg(F.min(_preference()).alias("sure"))
-    at_best = lookup_join(bids, seats.groupBy("pool").agg(F.min("seat").alias("seat")), ["pool"])
-    compared = lookup_join(at_best, sure, ["bidder"], "left", keys_of=bids)
-    return compared.where(F.isnull("sure") | (_preference() <= F.col("sure")))
+    at_worst = offers.groupBy("bidder").agg(F.min(_preference()).alias("at_worst"))
+    compared = lookup_join(at_best, at_worst, ["bidder"], "left", keys_of=bids)
+    return compared.where(F.isnull("at_worst") | (_preference() <= F.col("at_worst"))).select(*bids.columns)
 
 
 def _preference() -> Column:
@@ -105,43 +135,63 @@ def _preference() -> Column:
     return F.struct("turn", (-F.col("score")).alias("rank"), "seat")
 
 
-def _turn_limits(contested: DataFrame, oversized: DataFrame) -> DataFrame:
+def _turn_limits(contested: DataFrame) -> DataFrame:
     """Per oversized component, its ``first_turn`` and the ``next_turn`` that no longer fits into a task."""
-    turns = lookup_join(contested.select("component", "turn"), oversized.select("component"), ["component"], "semi")
-    ranked = rank_within(turns, ["component"], ["turn"], "rank").where(F.col("rank").isin(1, MAX_BIDS_PER_REPLAY + 1))
+    turns = lookup_join(contested.select("component", "turn"), _oversized(contested), ["component"], "semi")
+    ranked = rank_within(turns, ["component"], ["turn"], "rank").where(F.col("rank").isin(1, MAX_BIDS_PER_TASK + 1))
     return ranked.groupBy("component").agg(F.min("turn").alias("first_turn"), F.max("turn").alias("next_turn"))
 
 
 def _take_best(final_offers: DataFrame) -> DataFrame:
-    best = F.min_by(F.struct(*_WIN.names), _preference())
+    best = F.min_by(F.struct(*_WIN), _preference())
     return final_offers.where("seat IS NOT NULL").groupBy("bidder").agg(best.alias("best")).select("best.*")
 
 
-def _replay(offers: DataFrame) -> DataFrame:
-    ordered = offers.select("component", "turn", "pool", *_WIN.names).repartition("component")
-    return ordered.sortWithinPartitions("component", "turn").mapInArrow(_play_components, from_arrow_schema(_WIN))
-
-
-def _play_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    offers = (offer for batch in batches for offer in batch.to_pylist())
-    wins = (win for _, component in groupby(offers, itemgetter("component")) for win in _play(component))
-    while chunk := list(islice(wins, 10_000)):
-        yield pa.RecordBatch.from_pylist(chunk, _WIN)
-
-
-def _play(offers: Iterator[dict]) -> Iterator[dict]:
-    """Play one component's turns. An offered seat that nobody takes waits in its pool's queue."""
-    free, seated = defaultdict(deque), set()
-    for _, same_turn in groupby(offers, itemgetter("turn")):
-        bids = list(same_turn)
-        for pool, seat in {(bid["pool"], bid["seat"]) for bid in bids if bid["seat"] is not None}:
-            free[pool].append(seat)
-        open_bids = [{**bid, "seat": free[bid["pool"]][0]} for bid in bids if free[bid["pool"]]]
-        taken = set()
-        for bid in sorted(open_bids, key=lambda bid: (-bid["score"], bid["seat"])):
-            if bid["bidder"] not in seated:
-                seated.add(bid["bidder"])
-                taken.add(bid["pool"])
-                yield bid
-        for pool in taken:
-            free[pool].popleft()
+def _solve(offers: DataFrame) -> DataFrame:
+    tasks = offers.select("task", *_BID, "seat").groupBy("task")
+    return tasks.applyInArrow(_solve_task, "bidder bigint, seat bigint, score double")
+
+
+def _solve_task(offers: pa.Table) -> pa.Table:
+    """Go through the turns in steps of many. The seats on offer are all that these bids can reach."""
+    offers = offers.flatten()
+    turn_fields = [name for name in offers.column_names if name.startswith("turn")]
+    offers = offers.sort_by([(name, "ascending") for name in turn_fields])
+    turn = np.cumsum(_starts_run(*(offers[name].to_numpy() for name in turn_fields)))
+    pools, pool = np.unique(offers["pool"].to_numpy(), return_inverse=True)
+    bidders, bidder = np.unique(offers["bidder"].to_numpy(), return_inverse=True)
+    score = offers["score"].to_numpy()
+    on_offer = offers.select(["pool", "seat"]).drop_null().group_by(["pool", "seat"]).aggregate([])
+    on_offer = on_offer.sort_by([("pool", "ascending"), ("seat", "ascending")])
+    seats = on_offer["seat"].to_numpy()
+    next_free, end = (np.searchsorted(on_offer["pool"].to_numpy(), pools, side) for side in ("left", "right"))
+
+    seated, wins = np.zeros(len(bidders), bool), []
+    for start, stop in pairwise([*np.unique(np.searchsorted(turn, turn[::_BIDS_PER_STEP])), len(turn)]):
+        bids = np.arange(start, stop)[~seated[bidder[start:stop]]]
+        bids = bids[np.argsort(pool[bids], kind="stable")]
+        # A visit is one turn at one pool. It takes a seat if one of its bids wins, which depends on earlier turns
+        # only. So guessing, and deciding anew by the guess, gets at least one more turn right each time.
+        visit = np.cumsum(_starts_run(pool[bids], turn[bids])) - 1
+        first_visit = visit[np.searchsorted(pool[bids], pool[bids])]
+        takes, guess = np.zeros(len(bids), bool), None
+        while not np.array_equal(takes, guess):
+            guess, taken = takes, np.cumsum(takes) - takes
+            place = next_free[pool[bids]] + taken[visit] - taken[first_visit]
+            served = np.flatnonzero(place < end[pool[bids]])
+            own = bids[served]
+            served = served[np.lexsort((seats[place[served]], -score[own], turn[own], bidder[own]))]
+            winning = served[_starts_run(bidder[bids[served]])]
+            takes = np.bincount(visit[winning], minlength=len(bids)) > 0
+        np.maximum.at(next_free, pool[bids[winning]], place[winning] + 1)
+        seated[bidder[bids[winning]]] = True
+        wins.append(np.stack([bids[winning], place[winning]]))
+    won, places = np.concatenate(wins, axis=1)
+    return pa.table({"bidder": bidders[bidder[won]], "seat": seats[places], "score": score[won]})
+
+
+def _starts_run(*keys: np.ndarray) -> np.ndarray:
+    """Whether each element differs from the one before it in any of the keys."""
+    starts = np.ones(len(keys[0]), bool)
+    starts[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return starts

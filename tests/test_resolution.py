@@ -36,7 +36,7 @@ def allocated(spark, bids, seats):
 
 @pytest.mark.parametrize("bids_per_task", [10**6, 16])
 def test_allocation_equals_playing_every_turn(spark, monkeypatch, bids_per_task):
-    monkeypatch.setattr(allocation, "MAX_BIDS_PER_REPLAY", bids_per_task)
+    monkeypatch.setattr(allocation, "MAX_BIDS_PER_TASK", bids_per_task)
     rng = random.Random(11)
     bids, seats = [], []
     for base in range(0, 15_000, 100):
@@ -50,14 +50,25 @@ def test_allocation_equals_playing_every_turn(spark, monkeypatch, bids_per_task)
     assert allocated(spark, bids, seats) == one_turn_after_another(bids, seats)
 
 
-def test_many_copies_in_two_spellings_need_no_replay(spark, monkeypatch):
-    monkeypatch.setattr(allocation, "MAX_BIDS_PER_REPLAY", 10)
-    monkeypatch.setattr(allocation, "_turn_limits", lambda *_: pytest.fail("the component was not dissolved"))
+def test_many_copies_in_two_spellings_are_settled_by_joins_alone(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "MAX_BIDS_PER_TASK", 10)
+    monkeypatch.setattr(allocation, "_solve_task", lambda offers: pytest.fail("the component was not dissolved"))
     bids = [(bidder, pool, bidder, 1.0) for bidder in range(2000) for pool in (0, 1)]
     seats = [(seat % 2, seat) for seat in range(1500)]
     assert allocated(spark, bids, seats) == Counter((at, at, 1.0) for at in range(1500))
 
 
+def test_one_tangled_component_far_larger_than_a_task(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "MAX_BIDS_PER_TASK", 150)
+    searches = []
+    monkeypatch.setattr(allocation, "connected_components", lambda df: searches.append(df) or connected_components(df))
+    rng = random.Random(19)
+    seats = [(seat % 100, seat) for seat in range(450)]
+    bids = [(bidder, pool, bidder // 2, rng.random()) for bidder in range(500) for pool in rng.sample(range(100), 3)]
+    assert allocated(spark, bids, seats) == one_turn_after_another(bids, seats)
+    assert len(searches) == 1
+
+
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_one_to_one_links_are_the_greedy_choice(spark, sample_data, odd_data, empty_data, data):
     folder = {"sample": str(sample_data / "sf0.01"), "odd": odd_data, "empty": empty_data}[data]
