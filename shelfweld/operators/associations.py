@@ -1,28 +1,25 @@
 """How the columns of a table relate to each other, and what about them deserves a warning.
 
-Everything is computed from counts over a fixed number of categories per column, so the tables that
-the windows and joins here work on do not grow with the data.
+Associations come from sparse contingency tables over all values, whose margins are aggregated and joined back.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from shelfweld.functions.values import present_value
 from shelfweld.operators import profiling
+from shelfweld.operators.skew import lookup_join
 from shelfweld.operators.updates import union_all, union_labelled
 from shelfweld.session import concurrently
-from shelfweld.sources.scratch import materialize
+from shelfweld.sources.scratch import materialize, materialize_all
 
-# A text column is reduced to this many most frequent values and "other", a number to this many bins.
-CATEGORIES = 20
-# A rarer value counts as "other": two copies of one row would make any two columns look associated.
-FEWEST_ROWS_PER_CATEGORY = 10
+# Every value of a text column is a category of its own. A number falls into one of this many equal bins.
+NUMBER_BINS = 20
 
 # Alert name: (the reported measure, when it is raised), over the columns of a column profile.
 COLUMN_ALERTS = {
@@ -48,18 +45,18 @@ def association_report(df: DataFrame) -> DataFrame:
     profile, frequent, overview = concurrently(
         df.sparkSession,
         lambda: materialize(profiling.column_profile(df)),
-        lambda: materialize(profiling.frequent_values(df, CATEGORIES)),
+        lambda: materialize(profiling.frequent_values(df, 1)),
         lambda: materialize(profiling.table_profile(df)),
     )
-    cells = materialize(_contingency_tables(df, profile, frequent))
-    associations = _cramers_v(cells)
+    cells = materialize(_contingency_tables(df, profile))
+    associations = materialize(_with_names(_cramers_v(cells), df))
     strong = associations.where(F.col("value") > STRONG_ASSOCIATION).withColumn("metric", F.lit("strong_association"))
     duplicates = overview.where("duplicate_rows > 0").selectExpr(
         "'duplicate_rows' AS metric", "duplicate_rows / n_rows AS value", "n_rows"
     )
     sections = {
         "association": associations,
-        "missing_correlation": _missing_correlation(cells),
+        "missing_correlation": _with_names(_missing_correlation(cells), df),
         "missing_pattern": missing_patterns(df),
         "alert": union_all(_column_alerts(profile, frequent, overview), duplicates, strong),
     }
@@ -74,62 +71,64 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     return patterns.withColumns({"metric": F.lit("share"), "value": F.col("n_rows") / df.agg(F.count("*")).scalar()})
 
 
-def _contingency_tables(df: DataFrame, profile: DataFrame, frequent: DataFrame) -> DataFrame:
-    """For each two columns, the rows ``n`` per pair of categories ``a, b``; a missing value has a null category."""
+def _contingency_tables(df: DataFrame, profile: DataFrame) -> DataFrame:
+    """For each numbered ``pair`` of columns, the rows ``n`` per two categories ``a, b``; null for a missing value."""
     ranges = {row.column_name: (row.min_value or 0.0, row.max_value or 0.0) for row in profile.collect()}
-    top_values = defaultdict(list)
-    categories = frequent.where(F.col("n_rows") >= FEWEST_ROWS_PER_CATEGORY)
-    for column, value_hash in categories.select("column_name", F.xxhash64("value")).collect():
-        top_values[column].append(value_hash)
 
     def category(field: StructField) -> Column:
         value = present_value(field)
         if isinstance(field.dataType, NumericType):
             low, high = ranges[field.name]
-            code = F.least(F.width_bucket(value, F.lit(low), F.lit(high), CATEGORIES), F.lit(CATEGORIES))
+            code = F.least(F.width_bucket(value, F.lit(low), F.lit(high), NUMBER_BINS), F.lit(NUMBER_BINS))
         else:
-            code = F.array_position(F.lit(top_values[field.name]).cast("array<bigint>"), F.xxhash64(value))
+            code = F.xxhash64(value)
         return F.when(value.isNotNull(), code)
 
-    pairs = ", ".join(f"{a}, {b}, codes[{a}], codes[{b}]" for a, b in combinations(range(len(df.columns)), 2))
-    n_pairs = len(df.columns) * (len(df.columns) - 1) // 2
+    pairs = [f"{pair}, codes[{a}], codes[{b}]" for pair, (a, b) in enumerate(combinations(range(len(df.columns)), 2))]
     coded = df.groupBy(F.array(*map(category, df.schema)).alias("codes")).count()
-    cells = coded.selectExpr("count", f"stack({n_pairs}, {pairs}) AS (first, second, a, b)")
-    names = F.lit(df.columns)
-    return cells.groupBy(
-        F.get(names, "first").alias("column_name"), F.get(names, "second").alias("other_column"), "a", "b"
-    ).agg(F.sum("count").alias("n"))
+    cells = coded.selectExpr("count", f"stack({len(pairs)}, {', '.join(pairs)}) AS (pair, a, b)")
+    return cells.groupBy("pair", "a", "b").agg(F.sum("count").alias("n"))
+
+
+def _with_names(findings: DataFrame, df: DataFrame) -> DataFrame:
+    """Put the two column names in the place of the number of their ``pair``."""
+    first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*combinations(df.columns, 2), strict=True))
+    return findings.withColumns({"column_name": first, "other_column": second}).drop("pair")
 
 
 def _cramers_v(cells: DataFrame) -> DataFrame:
-    """With Bergsma's correction, without which a sparse table looks associated. Null if a column is constant."""
-    pair = ["column_name", "other_column"]
-    margins = {f"n_{side}": F.sum("n").over(Window.partitionBy(*pair, side)) for side in "ab"}
-    tables = cells.dropna().withColumns(margins).groupBy(*pair).agg(
+    """With Bergsma's correction, without which a sparse table looks associated.
+
+    Null if a column is constant, or has no value twice, so that the table says nothing.
+    """
+    filled = cells.dropna()
+    rows, columns = materialize_all(*(filled.groupBy("pair", side).agg(F.sum("n").alias(f"n_{side}")) for side in "ab"))
+    with_margins = lookup_join(lookup_join(filled, rows, ["pair", "a"]), columns, ["pair", "b"], keys_of=filled)
+    terms = union_all(with_margins.selectExpr("pair", "n", "n / n_a * n / n_b AS term"), rows, columns)
+    tables = terms.groupBy("pair").agg(
         F.sum("n").alias("n_rows"),
-        F.expr("sum(n / n_a * n / n_b) - 1 AS phi2"),
-        F.expr("count(DISTINCT a) - 1D AS free_a"),
-        F.expr("count(DISTINCT b) - 1D AS free_b"),
+        F.expr("sum(term) - 1 AS phi2"),
+        *(F.expr(f"count({side}) - 1D AS free_{side}") for side in "ab"),
     )
     corrected = tables.selectExpr(
-        *pair,
+        "pair",
         "n_rows",
         "greatest(0, phi2 - try_divide(free_a * free_b, n_rows - 1)) AS phi2",
-        *(f"free_{side} - try_divide(pow(free_{side}, 2), n_rows - 1) AS free_{side}" for side in "ab"),
+        *(f"free_{side} * (1 - try_divide(free_{side}, n_rows - 1)) AS free_{side}" for side in "ab"),
     )
-    value = "sqrt(try_divide(phi2, least(free_a, free_b))) AS value"
-    return corrected.selectExpr(*pair, "'cramers_v' AS metric", value, "n_rows")
+    value = "sqrt(try_divide(least(phi2, free_a, free_b), least(free_a, free_b))) AS value"
+    return corrected.selectExpr("pair", "'cramers_v' AS metric", value, "n_rows")
 
 
 def _missing_correlation(cells: DataFrame) -> DataFrame:
-    shares = cells.groupBy("column_name", "other_column").agg(
+    shares = cells.groupBy("pair").agg(
         F.sum("n").alias("n_rows"),
         F.expr("sum(IF(a IS NULL, n, 0)) / sum(n) AS p_a"),
         F.expr("sum(IF(b IS NULL, n, 0)) / sum(n) AS p_b"),
         F.expr("sum(IF(a IS NULL AND b IS NULL, n, 0)) / sum(n) AS p_both"),
     )
     phi = "try_divide(p_both - p_a * p_b, sqrt(p_a * (1 - p_a) * p_b * (1 - p_b)))"
-    return shares.selectExpr("column_name", "other_column", "'phi' AS metric", f"{phi} AS value", "n_rows")
+    return shares.selectExpr("pair", "'phi' AS metric", f"{phi} AS value", "n_rows")
 
 
 def _column_alerts(profile: DataFrame, frequent: DataFrame, overview: DataFrame) -> DataFrame:

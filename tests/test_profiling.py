@@ -99,6 +99,15 @@ def test_association_report_finds_what_was_planted(spark):
     }
 
 
+def test_associations_count_every_value(spark):
+    rng = random.Random(18)
+    rows = [(f"name {row % 200}", f"code {row * 7 % 200}", f"lot {rng.randrange(200)}") for row in range(10_000)]
+    report = association_report(frame(spark, rows, "name string, code string, lot string"))
+    found = {(row.column_name, row.other_column): row.value for row in report.where("metric = 'cramers_v'").collect()}
+    assert found["name", "code"] == pytest.approx(1)
+    assert found["name", "lot"] < 0.03
+
+
 def test_missing_patterns_cover_the_whole_catalog(spark, folder):
     report = profiling.profile_associations(spark, folder).collect()
     in_patterns = sum(row.n_rows for row in report if row.section == "missing_pattern")
