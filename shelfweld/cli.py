@@ -10,6 +10,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,7 @@ from shelfweld.plans import (
     maintenance,
     profiling,
     ratings,
+    rematching,
     tables,
 )
 from shelfweld.session import build_session
@@ -35,6 +37,7 @@ JOB_MODULES = (
     loading,
     linking,
     batch_linking,
+    rematching,
     link_quality,
     ratings,
     catalog,
@@ -46,11 +49,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -58,10 +61,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfweld", description="Clean, link and fuse book catalogs on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shelfweld", description="Run a job on the tables of a data folder, with Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
@@ -77,8 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, master, path = (options.pop(name) for name in ("job", "master", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfweld").setLevel(logging.INFO)

@@ -15,10 +15,15 @@ all the differences.
 
 *Sketches* (Sandes, Teodoro and Melo, 2017). Each element flips one of 64 bits. Two sets differ in at
 least as many elements as their sketches differ in bits, which rules out a pair in nanoseconds.
+
+*Prefixes* (Xiao, Wang, Lin and Yu, WWW 2008; Wang, Li and Feng, SIGMOD 2012). Order the elements by
+rarity. If a set has at most ``d`` elements that its partner lacks, the two rarest that they share are among
+its first ``d + 2``. That tells apart texts that are mostly a common stem, where partitions cannot.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -33,22 +38,25 @@ from shelfweld.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Lengths of the substrings by which a contained text finds its containers, longest first.
-ANCHOR_LENGTHS = (20, 8, 3)
+ANCHOR_LENGTHS = (20, 8, 3, 2, 1)
 
 # The numbers of parts in use: 1 to 8, 10, 12, 14, 16, 20, 24 and so on. A long text thus needs few of them.
 _PART_COUNTS = np.unique(np.arange(1, 8) << np.arange(40)[:, None])
 _WANTED_TRIGRAMS_PER_SIGNATURE = 6.5
 _DEEPEST_COVERING = 5
+# A sampled signature survives the differences of a pair at the threshold a little more often than not.
+_SAMPLES, _SURVIVAL, _LARGEST_SAMPLE = 4, 0.53, 12
+# With more possible differences than this, a prefix would have too many pairs, and its elements stand alone.
+_MOST_DIFFERENCES_FOR_PAIRS = 20
 
 
-def fingerprint(
-    text: Text, side: str | None = None, threshold: float = 0.9, seed: int = 0, max_parts: int | None = None
-) -> Column:
+def fingerprint(text: Text, side: str | None = None, threshold: float = 0.9, sampled: bool = False) -> Column:
     """A struct that describes a text's trigram set: its ``size``, its ``sketch`` and its ``signatures``.
 
     A text on the ``left`` side is signed for the number of parts that its own size calls for, and one on
     the ``right`` for every number that a similar left text can have. Without a side it has no signatures.
-    Each seed gives an independent partition. Null counts as empty text.
+    If ``sampled``, every text gets four signatures that similar texts are only likely to share. Null counts as
+    empty text.
 
     It is the one column expression that leaves the JVM. As Spark lambdas, which are interpreted element by
     element, the same arithmetic takes several times as long as it does on whole Arrow batches.
@@ -58,12 +66,15 @@ def fingerprint(
 
     @F.arrow_udf("struct<size: int, sketch: bigint, signatures: array<bigint>>")
     def fingerprint_trigrams(spaced: pa.Array) -> pa.Array:
-        rows, hashes = _trigram_hashes(spaced, seed)
+        rows, hashes = _trigram_hashes(spaced)
         sizes = np.bincount(rows, minlength=len(spaced))
         sketches = np.zeros(len(spaced), np.uint64)
         np.bitwise_xor.at(sketches, rows, np.uint64(1) << (hashes >> 58))
-        layouts = _part_counts(sizes, side, ratio, depth) if side else [np.zeros_like(sizes)]
-        signed = [_sign_parts(rows, hashes, parts, depth, max_parts) for parts in layouts]
+        if sampled:
+            signed = _sign_samples(rows, hashes, sizes, threshold)
+        else:
+            layouts = _part_counts(sizes, side, ratio, depth) if side else [np.zeros_like(sizes)]
+            signed = [_sign_parts(rows, hashes, parts, depth) for parts in layouts]
         signatures = _as_lists(*map(np.concatenate, zip(*signed, strict=True)), n_rows=len(spaced))
         fields = {"size": sizes.astype(np.int32), "sketch": sketches.view(np.int64), "signatures": signatures}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -80,16 +91,55 @@ def may_exceed(threshold: float, left: Column | str, right: Column | str) -> Col
     return differences * (denominator + numerator) < (left_size + right_size) * (denominator - numerator)
 
 
+def prefix_tokens(spaced: pa.Array, side: str, typical: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each token of some ``spaced_words`` texts. Similar texts of two sides share one.
+
+    Trigrams are ranked by how few of the ``typical`` texts have them, which must be the same for both sides.
+    The smaller set of a pair can have only half as many differences as the larger one, so a text has a short
+    prefix for being the smaller and a long one for being the larger.
+    """
+    numerator, denominator = _ratio(threshold)
+    rows, hashes = _trigram_hashes(spaced)
+    common = np.sort(_trigram_hashes(typical)[1])
+    frequencies = np.searchsorted(common, hashes, "right") - np.searchsorted(common, hashes)
+    hashes = hashes[np.lexsort((hashes, frequencies, rows))]
+    sizes = np.bincount(rows, minlength=len(spaced))
+    firsts = np.cumsum(sizes) - sizes
+
+    # Whether a pair of texts meets on pairs of trigrams or on single ones goes by the size of its left text.
+    paired = -(-denominator // numerator), _MOST_DIFFERENCES_FOR_PAIRS * denominator // (denominator - numerator)
+    smallest, largest = _left_sizes(sizes, side, (numerator, denominator))
+    in_pairs, singly = (largest >= paired[0]) & (smallest <= paired[1]), (smallest < paired[0]) | (largest > paired[1])
+    as_smaller, as_larger = 2 * numerator * sizes // (numerator + denominator), numerator * sizes // denominator
+    tokens = []
+    for case, too_few_shared in enumerate((as_smaller, as_larger) if side == "left" else (as_larger, as_smaller)):
+        prefix = sizes - too_few_shared
+        owners, places = _count_up(prefix * singly)
+        tokens.append((owners, hashes[firsts[owners] + places].view(np.int64) ^ case))
+        owners, later = _count_up(np.minimum(prefix + 1, sizes) * in_pairs)
+        chosen, earlier = _count_up(later)
+        starts = firsts[owners[chosen]]
+        tokens.append((owners[chosen], (hashes[starts + earlier] + hashes[starts + later[chosen]]).view(np.int64) ^ case))
+    owners, values = map(np.concatenate, zip(*tokens, strict=True))
+    return owners, values
+
+
 def container_tokens(text: Text) -> Column:
     """The hash of every substring that a contained text may have chosen as its anchor."""
     windows = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).")) for length in ANCHOR_LENGTHS]
     return F.transform(F.array_distinct(F.concat(*windows, F.array(F.lit("")))), lambda window: F.xxhash64(window))
 
 
-def anchor_token(part: Text) -> Column:
-    """A one-element array: the hash of the middle of the part's longest stretch without LIKE wildcards."""
-    stretches = F.split(part, r"[%_\\]")
-    longest = F.array_max(F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text"))))["text"]
+def anchor_token(part: Text, wildcards: bool = True) -> Column:
+    """A one-element array: the hash of the middle of the part, or of its longest stretch without LIKE wildcards.
+
+    Only a part without any literal character gets the empty anchor, which every container has.
+    """
+    longest = as_column(part)
+    if wildcards:
+        escaped = F.regexp_extract_all(part, F.lit(r"(?s)(?:[^%_\\]++|\\.)*+"), 0)
+        stretches = F.transform(escaped, lambda text: F.regexp_replace(text, r"(?s)\\(.)", "$1"))
+        longest = F.array_max(F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text"))))["text"]
 
     def middle(text: Column) -> Column:
         size = F.length(text)
@@ -106,7 +156,7 @@ def _ratio(threshold: float) -> tuple[int, int]:
     return Fraction(int(Fraction(str(threshold)) * 10**6), 10**6).as_integer_ratio()
 
 
-def _trigram_hashes(spaced: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _trigram_hashes(spaced: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each distinct trigram of each ``spaced_words`` text.
 
     A window that runs from one text into the next ends in two spaces, like one between two words.
@@ -119,35 +169,37 @@ def _trigram_hashes(spaced: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray
     trigrams = pa.array((first << 42 | second << 21 | third)[is_trigram]).dictionary_encode()
     occurrences = np.sort(rows[is_trigram] << 32 | trigrams.indices.to_numpy())
     distinct = occurrences[np.diff(occurrences, prepend=-1) != 0]
-    return distinct >> 32, _split_mix(trigrams.dictionary.to_numpy(), seed)[distinct & 0xFFFFFFFF]
+    return distinct >> 32, _split_mix(trigrams.dictionary.to_numpy())[distinct & 0xFFFFFFFF]
 
 
-def _split_mix(values: np.ndarray, seed: int) -> np.ndarray:
+def _split_mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash (Steele, Lea and Flood, 2014)."""
-    values = values + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    values = values + np.uint64(0x9E3779B97F4A7C15)
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> 31
 
 
+def _left_sizes(sizes: np.ndarray, side: str, ratio: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and the largest size of the left set in a similar pair that has one of these sets."""
+    numerator, denominator = ratio
+    if side == "left":
+        return sizes, sizes
+    return sizes * numerator // denominator + 1, (sizes * denominator - 1) // numerator
+
+
 def _part_counts(sizes: np.ndarray, side: str, ratio: tuple[int, int], depth: int) -> list[np.ndarray]:
     """The numbers of parts to sign each row for: its first choice, its second and so on, 0 where it has no more."""
     numerator, denominator = ratio
-    if side == "left":
-        smallest_left = largest_left = sizes
-    else:
-        smallest_left, largest_left = sizes * numerator // denominator + 1, (sizes * denominator - 1) // numerator
     first, last = (
         np.searchsorted(_PART_COUNTS, -(-left_sizes * (denominator - numerator) // (numerator * depth)))
-        for left_sizes in (smallest_left, largest_left)
+        for left_sizes in _left_sizes(sizes, side, ratio)
     )
     choices = range((last - first).max(initial=0) + 1)
     return [np.where((sizes > 0) & (first + choice <= last), _PART_COUNTS[first + choice], 0) for choice in choices]
 
 
-def _sign_parts(
-    rows: np.ndarray, hashes: np.ndarray, parts: np.ndarray, depth: int, max_parts: int | None
-) -> tuple[np.ndarray, np.ndarray]:
+def _sign_parts(rows: np.ndarray, hashes: np.ndarray, parts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of each signature: the sum of the hashes that it covers, marked with its place."""
     vectors = np.arange(1, 2**depth)
     covering = (np.bitwise_count(vectors[:, None] & vectors) & 1).astype(np.uint64)
@@ -163,9 +215,29 @@ def _sign_parts(
     owners = np.repeat(np.arange(len(parts)), n_cells)
     places = np.arange(len(owners)) - first_cell[owners]
     covered_sums = (cell_sums.reshape(-1, len(vectors)) @ covering).ravel().view(np.int64)
-    signatures = covered_sums ^ (n_cells[owners] << 32 | places)
-    used = places < max_parts * len(vectors) if max_parts else slice(None)
-    return owners[used], signatures[used]
+    return owners, covered_sums ^ (n_cells[owners] << 32 | places)
+
+
+def _sign_samples(
+    rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, threshold: float
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Bottom-k MinHash: on the circle of hashes, the ``k`` of a row that follow each of some evenly spaced points."""
+    k = min(max(int(math.log(_SURVIVAL, threshold)), 1), _LARGEST_SAMPLE)
+    hashes = hashes[np.lexsort((hashes, rows))]
+    filled = np.flatnonzero(sizes)
+    firsts = (np.cumsum(sizes) - sizes)[filled, None]
+    signed = []
+    for sample in range(_SAMPLES):
+        n_before = np.bincount(rows[hashes < sample * 2**64 // _SAMPLES], minlength=len(sizes))
+        following = hashes[firsts + (n_before[filled, None] + np.arange(k)) % sizes[filled, None]]
+        signed.append((filled, following.sum(axis=1).view(np.int64) ^ sample))
+    return signed
+
+
+def _count_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and beside it the numbers from 0 to that count less one."""
+    indexes = np.repeat(np.arange(len(counts)), counts)
+    return indexes, np.arange(len(indexes)) - (np.cumsum(counts) - counts)[indexes]
 
 
 def _as_lists(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:

@@ -63,6 +63,13 @@ def no_punct_key(text: Text) -> Column:
     return F.regexp_replace(lower_trim_key(text), r"\p{Punct}+", "")
 
 
+def bare_words(text: Text) -> Column:
+    """The lower-cased pieces between white space, without ASCII punctuation at their ends. Empty ones are left out."""
+    punctuation = r"[!-/:-@\[-`{-~]"
+    inner = rf"[\S&&[^{punctuation}]]"
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"{UNICODE}{inner}(?:\S*{inner})?"), 0)
+
+
 def shape_mask(text: Text) -> Column:
     """ASCII letters become ``a`` and digits ``n``: ``May 1999`` has the shape ``aaa nnnn``."""
     return F.regexp_replace(F.regexp_replace(text, r"\p{Alpha}", "a"), r"\p{Nd}", "n")

@@ -53,6 +53,16 @@ def list_contents(text: Text) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(r"\A[^\[]*+\[([^\]]*+)\]")), 0)
 
 
+def list_elements(text: Text) -> Column:
+    """The distinct names in a list, each the text between two like quotes. Any other text is one name.
+
+    Names are stripped, and empty ones and ``NaN`` are left out, as is all from an unclosed quote on.
+    """
+    in_quotes = F.regexp_extract_all(text, F.lit(r"""(?s)\G[^'"]*+(['"])(.*?)\1"""), 2)
+    names = F.transform(F.when(is_list(text), in_quotes).otherwise(F.array(or_empty(text))), strip)
+    return F.array_except(names, F.lit(["", MISSING_WORD]))
+
+
 def with_semicolons(text: Text) -> Column:
     """The stripped text with ``; `` in place of each comma, so that it survives a naive CSV reader."""
     return F.regexp_replace(strip(or_empty(text)), UNICODE + r",\s*", "; ")

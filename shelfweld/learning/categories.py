@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from shelfweld.functions.similarity import words
 from shelfweld.functions.text import Text
+from shelfweld.operators.skew import lookup_join
 from shelfweld.sources.scratch import materialize
-from shelfweld.sources.warehouse import Table
+from shelfweld.sources.warehouse import SNAPSHOT, Table
 
 FOLDS = 3
 # Models 0 to FOLDS - 1 each leave out their own fold. This one learns from all labels.
 FULL_MODEL = FOLDS
-# Words are hashed, so a model has at most this many rows however large the vocabulary: about 15 MB
-# for twenty classes. That bound is what allows it to be broadcast.
+# Words are hashed, so a model has at most this many rows however large the vocabulary.
 FEATURES = 1 << 17
+# The models are broadcast if they cannot be larger than this together, which holds up to about fifty classes.
+MAX_BROADCAST_BYTES = 128 << 20
 # A feature that every text has; its weights are the class priors.
 _PRIOR = -1
 
@@ -66,23 +68,24 @@ class TextClassifier:
     def predict(self, texts: DataFrame, keys: Sequence[str], name: str = "predicted") -> DataFrame:
         """The best class for each row, identified by ``keys``; null if its model had no labels.
 
-        ``texts`` has ``features`` and may choose a ``model`` per row. The weights come to the texts, so
-        a text's words are summed where they are and only the scores are shuffled.
+        ``texts`` has ``features`` and may choose a ``model`` per row. If the weights are small enough
+        they come to the texts, so that a text's words are summed where they are and only the scores are shuffled.
         """
         model = "model" if "model" in texts.columns else F.lit(FULL_MODEL).alias("model")
         occurrences = texts.select(*keys, model, F.explode("features").alias("feature"))
-        scores = (
-            occurrences.join(F.broadcast(self.weights), ["model", "feature"], "left")
-            .groupBy(*keys)
-            .agg(_sum_arrays("weights", len(self.classes)).alias("scores"))
-        )
+        most_bytes = (FOLDS + 1) * FEATURES * (48 + 4 * len(self.classes))
+        if most_bytes <= MAX_BROADCAST_BYTES:
+            weighted = occurrences.join(F.broadcast(self.weights), ["model", "feature"], "left")
+        else:
+            weighted = lookup_join(occurrences, self.weights, ["model", "feature"], "left")
+        scores = weighted.groupBy(*keys).agg(_sum_arrays("weights", len(self.classes)).alias("scores"))
         best = F.expr("int(array_position(scores, array_max(scores))) - 1")
         return scores.select(*keys, F.get(F.lit(list(self.classes)).cast("array<string>"), best).alias(name))
 
     def save(self, table: Table, **reports: DataFrame) -> None:
         """Store the full model, together with any reports on it."""
         classes = table.spark.range(1).select(F.lit(list(self.classes)).cast("array<string>").alias("classes"))
-        table.commit(weights=self.weights.where(F.col("model") == FULL_MODEL), classes=classes, **reports)
+        table.commit(SNAPSHOT, weights=self.weights.where(F.col("model") == FULL_MODEL), classes=classes, **reports)
 
     @classmethod
     def load(cls, table: Table) -> TextClassifier:

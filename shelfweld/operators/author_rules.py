@@ -65,7 +65,8 @@ class Contained(AuthorRule):
         return fits_like(left_form, right_form) if self.wildcards else left_form.contains(right_form)
 
     def tokens(self, side: str) -> Column:
-        return (container_tokens if side == "l1" else anchor_token)(self.normalize(f"{side}_author"))
+        author = self.normalize(f"{side}_author")
+        return container_tokens(author) if side == "l1" else anchor_token(author, self.wildcards)
 
 
 @dataclass(frozen=True)

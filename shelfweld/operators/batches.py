@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfweld.operators.allocation import allocate
 from shelfweld.operators.best_match import TitleIndex, best_books, candidate_links
 from shelfweld.operators.matching import BOOKS, LinkSpec
-from shelfweld.operators.ordering import slice_by_position, with_positions, with_running_total
+from shelfweld.operators.ordering import slice_by_position, with_positions
 from shelfweld.operators.skew import lookup_join, pair_join, without_keys
 from shelfweld.sources.scratch import materialize
 
@@ -61,8 +61,9 @@ def batch_progress(matches: DataFrame, batch_size: int, n_editions: int, matched
     """The run's totals after each of the batches in ``matches``, which continue where others left off."""
     per_batch = matches.groupBy("batch_no").agg(F.count("*").alias("n_rows"), F.count("l1_id").alias("n_matched"))
     processed = (F.col("batch_no") - 1) * batch_size + F.col("n_rows")
-    matched = F.col("running") + matched_before
-    return with_running_total(per_batch, ["batch_no"], "n_matched", "running").select(
+    # The window has one row for each batch of one commit.
+    matched = F.sum("n_matched").over(Window.orderBy("batch_no")) + matched_before
+    return per_batch.select(
         "batch_no",
         processed.alias("total_processed"),
         matched.alias("total_matched"),

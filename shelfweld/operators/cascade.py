@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.operators import author_rules
 from shelfweld.operators.author_rules import AuthorRule
 from shelfweld.operators.matching import (
     BOOKS,
@@ -21,13 +20,12 @@ from shelfweld.operators.matching import (
     row_pairs,
     similar_titles,
 )
-from shelfweld.operators.skew import expand_pairs, lookup_join, pair_join
-from shelfweld.operators.updates import flag_members, union_all, union_labelled
+from shelfweld.operators.skew import expand_pairs, lookup_join
+from shelfweld.operators.updates import union_labelled
 from shelfweld.session import concurrently
-from shelfweld.sources.scratch import materialize, materialize_all
+from shelfweld.sources.scratch import materialize_all
 
 PAIR_COLUMNS = ("l1_id", "l2_id", "stage", "sim", "authors_match")
-_BLOCK = ("l1_key", "l2_key", "sim")
 
 
 class Cascade:
@@ -80,28 +78,10 @@ class Cascade:
 
     def pairs(self) -> DataFrame:
         """All pairs of rows. ``authors_match`` is true for the verified ones and null for the others."""
-        return self._pairs_under(self.fuzzy_titles)
-
-    def pairs_and_blocks(self) -> tuple[DataFrame, DataFrame]:
-        """The same information as ``pairs``, at a size that stock titles do not make quadratic.
-
-        Under a pair of similar titles, every book is paired with every edition. Where that gives very many
-        pairs, only the verified ones are listed, and the titles become a *block*: one row of
-        ``l1_key, l2_key, sim`` with either an ``l1_id`` or an ``l2_id`` for each member.
-        ``unlisted_pairs`` spells out the rest.
-        """
-        is_crowded = F.col("n_left") * F.col("n_right") > author_rules.CROWDED_TITLE_PAIRS
-        crowded = self.fuzzy_titles.where(is_crowded)
-        if crowded.isEmpty():
-            return self.pairs(), crowded.limit(0).selectExpr(*_BLOCK, "0L AS l1_id", "0L AS l2_id")
-        crowded = materialize(crowded)
-        links = links_under(crowded, *self._unmatched_sides, self.spec.verifies_author)
-        verified = self._verified_pairs(links).withColumn("stage", F.lit("fuzzy")).select(*PAIR_COLUMNS)
-        members = (
-            lookup_join(rows, crowded, [side.key]).select(*_BLOCK, side.id)
-            for side, rows in zip(self.sides, self._fuzzy_rows, strict=True)
+        exact, fuzzy = concurrently(
+            self.exact_links.sparkSession, lambda: self._verified_pairs(self.exact_links), self._fuzzy_pairs
         )
-        return self._pairs_under(self.fuzzy_titles.where(~is_crowded)).union(verified), union_all(*members)
+        return union_labelled("stage", {"exact": exact, "fuzzy": fuzzy}).select(*PAIR_COLUMNS)
 
     def verified_pairs(self) -> DataFrame:
         """The verified ``pairs``, without ever making the others."""
@@ -109,9 +89,15 @@ class Cascade:
 
     def flag_source(self, source: DataFrame, side: Side) -> DataFrame:
         """The source of a side with its ``title_key`` and whether each row is ``matched``."""
-        keyed = source.withColumns(link_keys(side.name, self.spec))
-        flagged = flag_members(keyed, self._matched_groups(side), side.identity, "matched", keys_of=side.rows)
-        return flagged.select(*source.columns, F.col(side.key).alias("title_key"), "matched")
+        id_column = getattr(self.spec, side.name).id
+        matched = lookup_join(side.rows, self._matched_groups(side), side.identity, "semi")
+        keyed = source.withColumn("title_key", link_keys(side.name, self.spec)[side.key])
+        flagged = keyed.join(matched.select(F.col(side.id).alias(id_column), side.id), id_column, "left")
+        return flagged.select(*keyed.columns, F.isnotnull(side.id).alias("matched"))
+
+    def fuzzy_members(self, side: Side) -> DataFrame:
+        """The rows that are in a pair of the second stage."""
+        return self._unmatched_rows(side, "semi")
 
     def unpaired_rows(self, side: Side) -> DataFrame:
         """The rows that are in no pair at all."""
@@ -121,7 +107,7 @@ class Cascade:
     def _fuzzy_rows(self) -> list[DataFrame]:
         """The rows of each side that are in a fuzzy pair, prepared for the author test."""
         rule = self.spec.verifies_author
-        return materialize_all(*(rule.prepare(self._unmatched_rows(side, "semi"), side.name) for side in self.sides))
+        return materialize_all(*(rule.prepare(self.fuzzy_members(side), side.name) for side in self.sides))
 
     def _unmatched_rows(self, side: Side, how: str) -> DataFrame:
         """The unmatched rows whose key has (``semi``) or lacks (``anti``) a partner in the second stage."""
@@ -139,23 +125,10 @@ class Cascade:
             return groups.union(side.groups.join(ids, side.group, "semi").select(*groups.columns))
         return groups
 
-    def _pairs_under(self, titles: DataFrame) -> DataFrame:
-        """All exact pairs, and the fuzzy pairs of the given ``fuzzy_titles``."""
-        exact, fuzzy = concurrently(
-            titles.sparkSession, lambda: self._verified_pairs(self.exact_links), lambda: self._fuzzy_pairs(titles)
-        )
-        return union_labelled("stage", {"exact": exact, "fuzzy": fuzzy}).select(*PAIR_COLUMNS)
-
     def _verified_pairs(self, links: DataFrame) -> DataFrame:
         return row_pairs(links, *self.sides).withColumn("authors_match", F.lit(True))
 
-    def _fuzzy_pairs(self, titles: DataFrame) -> DataFrame:
+    def _fuzzy_pairs(self) -> DataFrame:
         left, right = self._fuzzy_rows
-        pairs = expand_pairs(titles, left, ["l1_key"], right, ["l2_key"])
+        pairs = expand_pairs(self.fuzzy_titles, left, ["l1_key"], right, ["l2_key"])
         return pairs.withColumn("authors_match", F.when(self.spec.verifies_author.holds(), True))
-
-
-def unlisted_pairs(listed: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``l1_id, l2_id, sim`` of the unverified fuzzy pairs that ``Cascade.pairs_and_blocks`` left in its blocks."""
-    books, editions = (blocks.select(*_BLOCK, ids).dropna() for ids in ("l1_id", "l2_id"))
-    return pair_join(books, editions, _BLOCK).select("l1_id", "l2_id", "sim").join(listed, ["l1_id", "l2_id"], "anti")

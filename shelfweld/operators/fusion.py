@@ -2,36 +2,97 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.functions.text import alnum_key
+from shelfweld.operators.cascade import Cascade
+from shelfweld.operators.ordering import with_positions
 from shelfweld.operators.ratings import with_average
-from shelfweld.operators.skew import lookup_join, without_keys
+from shelfweld.operators.skew import expand_pairs, lookup_join, without_keys
 from shelfweld.operators.updates import union_all
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD, EDITION_RECORD, REVIEWED_BOOK_RECORD
 
 CATALOG_COLUMNS = ("branch", "l1_id", "l2_id", *CATALOG_RECORD)
+# What tells the entries of a catalog apart, with nulls equal to each other.
+ENTRY_KEY = ("branch", "l1_id", "l2_id", "isbn")
 LONGEST_ISBN = 13
 
 
+class Matches(NamedTuple):
+    """All that the match table says, at a size that stock titles do not make quadratic.
+
+    Under a pair of similar ``titles``, every one of the ``l1_members`` is paired with every one of the
+    ``l2_members``, so only the ``verified`` pairs need listing. The payload of a record is kept once, in
+    ``books`` or ``editions``, and not with each of its pairs.
+    """
+
+    verified: DataFrame
+    titles: DataFrame
+    l1_members: DataFrame
+    l2_members: DataFrame
+    books: DataFrame
+    editions: DataFrame
+
+    @classmethod
+    def between(cls, books: DataFrame, editions: DataFrame) -> Matches:
+        cascade = Cascade(books, editions)
+        members = (cascade.fuzzy_members(side).select(side.id, side.key) for side in cascade.sides)
+        return cls(cascade.verified_pairs(), cascade.fuzzy_titles, *members, books, editions)
+
+    def rows(self) -> DataFrame:
+        """The match table: every pair with both payloads, and the one-sided rows. Each read gives the same ids."""
+        pair = ["l1_id", "l2_id"]
+        similar = expand_pairs(self.titles, self.l1_members, ["l1_key"], self.l2_members, ["l2_key"])
+        unverified = similar.select(*pair, "sim").join(self.verified, pair, "anti")
+        numbered = with_positions(union_all(self._decided(), unverified), pair, "id")
+        return with_payloads(numbered, self.books, self.editions)
+
+    def decided_rows(self) -> DataFrame:
+        """The ``rows`` that reach the catalog, which are all but the unverified pairs, without ids."""
+        return with_payloads(self._decided(), self.books, self.editions, keys_of=self.verified)
+
+    def n_decided(self) -> int:
+        return self._decided().count()
+
+    def n_rows(self) -> int:
+        """The number of ``rows``, without making them."""
+        n_similar = self.titles.agg(F.expr("sum(n_left * n_right)")).first()[0] or 0
+        return self.n_decided() + n_similar - self.verified.where("stage = 'fuzzy'").count()
+
+    def paired_ids(self) -> DataFrame:
+        """Every ``l1_id`` and every ``l2_id`` that is in a pair, at least once."""
+        return union_all(self.verified, self.l1_members, self.l2_members).select("l1_id", "l2_id")
+
+    def _decided(self) -> DataFrame:
+        return with_unpaired(self.verified, self.books, self.editions, self.paired_ids())
+
+
 def ids_without_pair(source: DataFrame, pairs: DataFrame, id_column: str) -> DataFrame:
     return without_keys(source.select(F.col("id").alias(id_column)), pairs, id_column)
 
 
-def match_rows(pairs: DataFrame, books: DataFrame, editions: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
-    """Stored pairs with the fields of both rows, and a one-sided row for each record in no pair and no block.
+def with_unpaired(pairs: DataFrame, books: DataFrame, editions: DataFrame, paired: DataFrame) -> DataFrame:
+    """The pairs, and a one-sided row for each record whose id is not among the ``paired``."""
+    alone = ids_without_pair(books, paired, "l1_id"), ids_without_pair(editions, paired, "l2_id")
+    return union_all(pairs.select("l1_id", "l2_id", "sim", "authors_match"), *alone)
+
+
+def with_payloads(rows: DataFrame, books: DataFrame, editions: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
+    """Pairs and one-sided rows with the fields of their records. Ids in many pairs are looked for in ``keys_of``.
 
     The wide book rows are joined last and once, so descriptions cross the network a single time.
     """
-    paired = pairs if blocks is None else union_all(pairs, blocks)
     left = books.selectExpr(*(f"{name} AS l1_{name}" for name in ("id", *REVIEWED_BOOK_RECORD)))
     right = editions.selectExpr(*(f"{name} AS l2_{name}" for name in ("id", *EDITION_RECORD)))
-
-    needing_book = union_all(lookup_join(pairs, right, ["l2_id"]), ids_without_pair(books, paired, "l1_id"))
-    with_book = lookup_join(needing_book, left, ["l1_id"], keys_of=pairs)
+    with_edition = lookup_join(rows.where("l2_id IS NOT NULL"), right, ["l2_id"], keys_of=keys_of)
+    needing_book = union_all(with_edition.where("l1_id IS NOT NULL"), rows.where("l2_id IS NULL"))
+    with_book = lookup_join(needing_book, left, ["l1_id"], keys_of=rows if keys_of is None else keys_of)
     is_pair = F.isnotnull("sim")
-    return union_all(with_book, without_keys(right, paired, "l2_id")).select(
+    return union_all(with_book, with_edition.where("l1_id IS NULL")).select(
+        *(["id"] if "id" in rows.columns else []),
         "l1_id",
         "l2_id",
         "sim",

@@ -43,7 +43,7 @@ def split_by_width(lines: DataFrame, width: int, line: str = "line") -> tuple[Da
 
 
 def audit_files(delivery: DataFrame, width: int) -> DataFrame:
-    """One row per file: ``header_line_no``, ``n_records``, and its malformed records, if it has any.
+    """One row per file: ``header_line_no``, ``last_line_no``, ``n_records``, and its malformed records, if any.
 
     Those are counted in ``n_bad_lines``, and the first is given as ``bad_line_no`` and ``bad_line``.
     """
@@ -62,11 +62,11 @@ def audit_files(delivery: DataFrame, width: int) -> DataFrame:
 
 
 def accepted_files(audit: DataFrame) -> DataFrame:
-    return audit.where("n_bad_lines = 0").select("file_name", "header_line_no", "n_records")
+    return audit.where("n_bad_lines = 0").select("file_name", "header_line_no", "last_line_no", "n_records")
 
 
 def refused_files(audit: DataFrame) -> DataFrame:
-    return audit.where("n_bad_lines > 0").drop("header_line_no")
+    return audit.where("n_bad_lines > 0").drop("header_line_no", "last_line_no")
 
 
 def load_files(delivery: DataFrame, files: DataFrame, layout: Mapping[str, str]) -> DataFrame:
@@ -123,5 +123,7 @@ def with_inferred_types(df: DataFrame, text_columns: Sequence[str] = (), null_wo
 
 def _files(delivery: DataFrame) -> DataFrame:
     return delivery.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"), (F.count("*") - 1).alias("n_records")
+        F.min("line_no").alias("header_line_no"),
+        F.max("line_no").alias("last_line_no"),
+        (F.count("*") - 1).alias("n_records"),
     )

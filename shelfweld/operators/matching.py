@@ -10,10 +10,10 @@ that asks for the pairs themselves; best matches, counts and clusters never need
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfweld.functions.text import Key, alnum_key
@@ -57,6 +57,15 @@ class LinkSpec:
     def verifies_author(self) -> AuthorRule:
         return author_rules.verified(self.author_threshold)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row, to be stored with the pairs that these rules gave."""
+        values = {name: list(value) if isinstance(value, Columns) else value for name, value in asdict(self).items()}
+        return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    @classmethod
+    def from_row(cls, row: Row) -> LinkSpec:
+        return cls(**row.asDict() | {side: Columns(*row[side]) for side in HANDS})
+
 
 BOOKS = LinkSpec()
 
@@ -128,11 +137,13 @@ def link_keys(side: str, spec: LinkSpec, title_key: Key = alnum_key) -> dict[str
     return {f"{side}_key": key, f"{side}_author": author}
 
 
-def both_sides(books: DataFrame, editions: DataFrame, spec: LinkSpec = BOOKS, carry: Sequence[str] = ()) -> list[Side]:
+def both_sides(
+    books: DataFrame, editions: DataFrame, spec: LinkSpec = BOOKS, carry: Sequence[str] = (), title_key: Key = alnum_key
+) -> list[Side]:
     return concurrently(
         books.sparkSession,
-        lambda: Side.of(books, "l1", spec, carry=carry),
-        lambda: Side.of(editions, "l2", spec, carry=carry),
+        lambda: Side.of(books, "l1", spec, title_key, carry),
+        lambda: Side.of(editions, "l2", spec, title_key, carry),
     )
 
 

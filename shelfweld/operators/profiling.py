@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from shelfweld.functions.cells import cell_count
-from shelfweld.functions.text import Text
+from shelfweld.functions.text import Text, bare_words
 from shelfweld.functions.values import MISSING_WORD, named, present_value
 from shelfweld.operators.ordering import with_positions, with_running_total
 from shelfweld.sources.scratch import materialize
@@ -184,6 +184,19 @@ def frequent_values(df: DataFrame, k: int) -> DataFrame:
     return top.select("column_name", "position", "value", "n_rows", share.alias("share"))
 
 
+def token_counts(df: DataFrame) -> DataFrame:
+    """Per text column, ``kind`` (``character`` or ``word``) and ``token``: ``n_occurrences``, and their ``share``."""
+    values = df.unpivot([], [named(name) for name in text_columns(df)], "column_name", "value").where("value != ''")
+    kinds = F.create_map(F.lit("character"), F.split("value", ""), F.lit("word"), bare_words("value"))
+    lists = values.select("column_name", F.explode_outer(kinds).alias("kind", "tokens"))
+    tokens = lists.select("column_name", "kind", F.explode("tokens").alias("token"))
+    counts = materialize(tokens.groupBy(*tokens.columns).agg(F.count("*").alias("n_occurrences")))
+    # The broadcast has two rows per column.
+    totals = counts.groupBy("column_name", "kind").agg(F.sum("n_occurrences").alias("total"))
+    with_totals = counts.join(F.broadcast(totals), ["column_name", "kind"])
+    return with_totals.selectExpr(*counts.columns, "n_occurrences / total AS share")
+
+
 def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     """Equal-width bins between a column's finite extremes, empty bins included. One value gives one bin."""
     values = df.select(present_value(df.schema[column]).cast("double").alias("value")).dropna()

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.functions.signatures import fingerprint, may_exceed
-from shelfweld.functions.similarity import trigram_similarity
+from shelfweld.functions.signatures import fingerprint, may_exceed, prefix_tokens
+from shelfweld.functions.similarity import spaced_words, trigram_similarity
 from shelfweld.operators.sizing import is_broadcast
 from shelfweld.operators.skew import HeavyKeys, expand_pairs, pair_join
+from shelfweld.operators.updates import union_labelled
+from shelfweld.session import ship_with_tasks
 from shelfweld.sources.scratch import materialize, materialize_all
 
+ship_with_tasks(__name__)
+
 # A signature takes 8 bytes in storage and 40 as a row of the join.
 _ENTRY_GROWTH = 5
+# A crowded bucket is subdivided in slices of about so many texts, and about so many show what is common in it.
+_TEXTS_PER_SLICE = 10_000
+_TYPICAL_TEXTS = 200
 
 
 @dataclass(frozen=True)
@@ -27,14 +37,14 @@ class TrigramJoin:
     2. Texts meet in an equi-join on partition signatures, which similar texts cannot avoid sharing.
     3. Sketches discard nearly all chance meetings, and the rest are scored on the whole texts.
 
-    ``block`` names columns that both sides have and that must be equal as well. ``max_parts`` makes the
-    join approximate: a long text then signs only that many of its parts, which fixes the join work per
-    text and risks the pairs whose differences touch every one of them.
+    ``block`` names columns that both sides have and that must be equal as well. An ``approximate`` join
+    meets on four MinHash signatures per text instead, whatever its length. It still finds all equal texts, and
+    misses at most one in twenty pairs even right at the threshold.
     """
 
     threshold: float = 0.9
     block: Sequence[str] = ()
-    max_parts: int | None = None
+    approximate: bool = False
 
     def rows(self, left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
         """Every similar pair of rows, with ``sim`` and the columns of both, whose names must differ.
@@ -59,7 +69,7 @@ class TrigramJoin:
             df.groupBy(*self.block, F.col(text).alias("text"))
             .agg((F.sum(size) if size in df.columns else F.count("*")).alias("n_rows"))
             .withColumn("hash", F.xxhash64(*self.block, "text"))
-            .withColumn("fingerprint", fingerprint("text", side, self.threshold, max_parts=self.max_parts))
+            .withColumn("fingerprint", fingerprint("text", side, self.threshold, sampled=self.approximate))
         )
 
     def match(self, signed_left: DataFrame, signed_right: DataFrame, left_on: str, right_on: str) -> DataFrame:
@@ -98,28 +108,51 @@ class TrigramJoin:
     def _meet_in_shuffle(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join the buckets of two large sides.
 
-        A large family of texts with a common stem, such as numbered volumes, can crowd a bucket without
-        being similar enough. Its members are partitioned again under another seed, which similar texts
-        survive for the same reason as the first time. That repeats while it at least halves the pairs.
+        A large family of texts with a common stem, such as numbered volumes, can crowd a bucket without being
+        similar enough. Such a bucket is subdivided by its members' rarest trigrams, unless they are so much alike
+        that this would not even halve its pairs.
         """
         heavy = HeavyKeys.between(left, right, ["bucket"])
-        meetings = []
-        while crowded := heavy.on_both_sides():
-            seed = len(meetings) + 1
-            finer_left, finer_right = materialize_all(
-                self._partition_again(crowded.heavy_rows(left), "left", seed),
-                self._partition_again(crowded.heavy_rows(right), "right", seed),
-            )
-            finer = HeavyKeys.between(finer_left, finer_right, ["bucket"])
-            if finer.pairs() > crowded.pairs() / 2:
-                break
-            meetings.append(_meet(crowded.light_rows(left), crowded.light_rows(right), heavy))
-            left, right, heavy = finer_left, finer_right, finer
-        return reduce(DataFrame.union, meetings, _meet(left, right, heavy))
-
-    def _partition_again(self, entries: DataFrame, side: str, seed: int) -> DataFrame:
-        signed = entries.withColumn("fingerprint", fingerprint("text", side, self.threshold, seed))
-        return _into_buckets(signed, F.col("bucket"))
+        crowded = heavy.on_both_sides()
+        if not crowded:
+            return _meet(left, right, heavy)
+        finer = materialize(self._subdivide(left, right, crowded))
+        sizes = finer.groupBy("parent", "bucket").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS n_pairs"))
+        helped = crowded.halved_to(sizes.groupBy(F.col("parent").alias("bucket")).agg(F.sum("n_pairs").alias("n_pairs")))
+        if not helped:
+            return _meet(left, right, heavy)
+        finer = replace(helped, on=["parent"]).heavy_rows(finer)
+        sides = finer.where("is_left"), finer.where("NOT is_left")
+        in_subdivided = _meet(*sides, HeavyKeys.between(*sides, ["bucket"]))
+        return _meet(helped.light_rows(left), helped.light_rows(right), heavy).union(in_subdivided)
+
+    def _subdivide(self, left: DataFrame, right: DataFrame, crowded: HeavyKeys) -> DataFrame:
+        """The entries of both sides in the finer buckets of each crowded ``parent``.
+
+        All slices of a bucket get the same typical texts. Which they are affects only how well it divides.
+        """
+        entries = crowded.with_sizes(union_labelled("role", {"left": left, "right": right})).dropna(subset="_n_left")
+        n_slices = f"ceil((_n_left + _n_right) / {_TEXTS_PER_SLICE})"
+        members = entries.withColumn("slice", F.expr(f"pmod(hash, {n_slices})"))
+        typical = entries.where(f"pmod(xxhash64(hash), _n_left + _n_right) < {_TYPICAL_TEXTS}").withColumns(
+            {"role": F.lit("typical"), "slice": F.expr(f"explode(sequence(0L, {n_slices} - 1))")}
+        )
+        slices = members.union(typical).withColumn("text", spaced_words("text")).groupBy("bucket", "slice")
+        divide = partial(_finer_entries, self.threshold)
+        schema = "hash bigint, size int, sketch bigint, parent bigint, bucket bigint, is_left boolean"
+        return slices.applyInArrow(lambda rows: divide(rows), schema)
+
+
+def _finer_entries(threshold: float, rows: pa.Table) -> pa.Table:
+    typical = rows.filter(pc.field("role") == "typical")["text"]
+    parts = []
+    for side in ("left", "right"):
+        members = rows.filter(pc.field("role") == side)
+        owners, tokens = prefix_tokens(members["text"], side, typical, threshold)
+        entries = members.select(["hash", "size", "sketch", "bucket"]).take(owners).rename_columns({"bucket": "parent"})
+        finer = entries.append_column("bucket", [tokens ^ entries["parent"].to_numpy()])
+        parts.append(finer.append_column("is_left", [np.full(len(owners), side == "left")]))
+    return pa.concat_tables(parts)
 
 
 def _meet(left: DataFrame, right: DataFrame, heavy: HeavyKeys) -> DataFrame:

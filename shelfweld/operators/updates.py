@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from shelfweld.operators.ordering import with_positions
 from shelfweld.operators.skew import lookup_join, without_keys
@@ -72,3 +74,31 @@ def merge_by_key(target: DataFrame, changes: DataFrame, key: str, id_column: str
     new_rows = without_keys(changes, target, key)
     inserted = with_positions(new_rows, [key], id_column, start=last_id + 1).withColumn("action", F.lit("inserted"))
     return union_all(existing, inserted)
+
+
+def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """Every row of either table with its ``change``: ``added``, ``removed``, ``updated`` or ``kept``.
+
+    ``key`` is unique in both, with nulls equal to each other. Doubles within ``tolerance`` count as equal.
+    A removed row shows its earlier values, any other its new ones.
+    """
+    values = [name for name in after.columns if name not in key]
+    old, new = (
+        df.select(F.struct(*key).alias("key"), F.struct(*values).alias(name))
+        for name, df in (("old", before), ("new", after))
+    )
+
+    def is_same(name: str) -> Column:
+        earlier, later = F.col("old")[name], F.col("new")[name]
+        if not isinstance(after.schema[name].dataType, DoubleType):
+            return earlier.eqNullSafe(later)
+        return earlier.eqNullSafe(later) | (F.abs(earlier - later) <= tolerance)
+
+    change = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(reduce(and_, map(is_same, values)), "kept")
+        .otherwise("updated")
+    )
+    compared = old.join(new, "key", "full").withColumns({"change": change, "shown": F.coalesce("new", "old")})
+    return compared.select("key.*", "change", "shown.*")

@@ -20,10 +20,9 @@ from shelfweld.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Batches define the result, commits define what a stop can lose. A batch is far too small for a Spark
-# job of its own, so by default a run commits at most this often, and at least this many batches at a time.
-MOST_COMMITS = 16
-FEWEST_BATCHES_PER_COMMIT = 1000
+# Batches define the result, commits define what a stop can lose. A commit costs a few Spark jobs, so a run
+# over very many editions should choose more batches per commit.
+BATCHES_PER_COMMIT = 8
 
 # The label of the commit that completes a run.
 _FINAL = "final"
@@ -45,28 +44,29 @@ class BatchRun:
         self.opening = warehouse.table("link_run")
         self.progress = warehouse.table("link_progress")
 
-    def complete(self, books: DataFrame, editions: DataFrame, batches_per_commit: int | None = None) -> None:
+    def complete(self, books: DataFrame, editions: DataFrame, batches_per_commit: int = BATCHES_PER_COMMIT) -> None:
         """Open the run, or continue it after its last stored batch, and take it to the end."""
-        state = self.opening.read_parts() if self.opening.exists() else self._open(books, editions)
+        if batches_per_commit < 1:
+            raise ValueError("batches_per_commit must be positive")
+        state = self.opening.read_parts() or self._open(books, editions)
         record = state["run"].first()
         if record.batch_size != self.batch_size:
             raise ValueError(f"this run was opened with batch_size={record.batch_size}")
         if self.progress.commits(_FINAL):
             return
         n_batches = max(1, math.ceil(record.n_editions / self.batch_size))
-        step = batches_per_commit or max(FEWEST_BATCHES_PER_COMMIT, math.ceil(n_batches / MOST_COMMITS))
-        for first in range(self._stored("batch_no") + 1, n_batches + 1, step):
-            last = min(first + step - 1, n_batches)
+        for first in range(self._stored("batch_no") + 1, n_batches + 1, batches_per_commit):
+            last = min(first + batches_per_commit - 1, n_batches)
             with scratch_scope():
                 parts = self._link_batches(state, first, last, record.n_editions)
                 self.progress.commit(_FINAL if last == n_batches else "batches", **parts)
             log.info("Linked %d of %d batches", last, n_batches)
 
     def matches(self) -> DataFrame:
-        return self.progress.read_all("matches")
+        return self.progress.read("matches")
 
     def status(self) -> DataFrame:
-        return self.progress.read_all("status")
+        return self.progress.read("status")
 
     def _open(self, books: DataFrame, editions: DataFrame) -> dict[str, DataFrame]:
         record = editions.agg(F.lit(datetime.now(UTC)), F.lit(self.batch_size), F.count("*"))
@@ -83,14 +83,14 @@ class BatchRun:
 
     def _stored(self, total: str) -> int:
         """A column of the status table as of the last stored batch."""
-        return self.status().agg(F.max(total)).first()[0] if self.progress.exists() else 0
+        return self.progress.read_last("status").agg(F.max(total)).first()[0] if self.progress.exists() else 0
 
     def _link_batches(
         self, state: dict[str, DataFrame], first: int, last: int, n_editions: int
     ) -> dict[str, DataFrame]:
         free_books = state["books"]
         if first > 1:
-            free_books = free_books.join(self.progress.read_all("claimed"), "l1_id", "anti")
+            free_books = free_books.join(self.progress.read("claimed"), "l1_id", "anti")
         editions = state["editions"].where(F.col("batch_no").between(first, last))
         matches = materialize(batches.claim_books(editions, state["links"], free_books))
         status = batches.batch_progress(matches, self.batch_size, n_editions, self._stored("total_matched"))
@@ -106,7 +106,7 @@ def link_in_batches(
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int = 1000,
-    batches_per_commit: int | None = None,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
 ) -> DataFrame:
     """Link all editions in title order, batch by batch, each to its best book that no earlier batch claimed.
 
@@ -122,7 +122,7 @@ def link_run_status(
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int = 1000,
-    batches_per_commit: int | None = None,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
 ) -> DataFrame:
     """Finish the run of ``link_in_batches`` and give its totals after each batch."""
     run = BatchRun(Warehouse(spark, output_dir), batch_size)
@@ -153,11 +153,11 @@ def link_next_batch(
         if not state.exists():
             confirmed = read_table(spark, data_dir, "pair_reviews").where("same_book")
             _record_links(state, confirmed.selectExpr("l2_id", "l1_id", "1D AS sim").limit(0), settled=confirmed)
-        unprocessed = editions.join(state.read_all("processed").toDF("id"), "id", "anti")
+        unprocessed = editions.join(state.read("processed").toDF("id"), "id", "anti")
         return TitleIndex.of(batches.first_batch(unprocessed, batch_size), "l2")
 
     indexes = concurrently(spark, index_books, index_batch)
-    matches = materialize(batches.link_one_batch(*indexes, claimed=state.read_all("claimed")))
+    matches = materialize(batches.link_one_batch(*indexes, claimed=state.read("claimed")))
     return _record_links(state, matches, settled=matches)
 
 

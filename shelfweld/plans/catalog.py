@@ -9,7 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfweld.operators import fusion
+from shelfweld.operators import fusion, repair, works
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.catalog_quality import branch_quality
 from shelfweld.operators.constraints import (
@@ -20,8 +20,10 @@ from shelfweld.operators.constraints import (
     require_none,
     violation_report,
 )
+from shelfweld.operators.fusion import Matches
 from shelfweld.operators.ordering import top_k
-from shelfweld.operators.ratings import average_ratings, with_average
+from shelfweld.operators.ratings import average_ratings, rating_totals, with_average
+from shelfweld.operators.resolution import cluster_records
 from shelfweld.operators.updates import union_labelled
 from shelfweld.plans.cleaning import write_reviewed_lines
 from shelfweld.plans.inputs import read_catalogs
@@ -29,7 +31,7 @@ from shelfweld.plans.loading import load_books, load_editions, load_ratings
 from shelfweld.plans.ratings import store_averages
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD
-from shelfweld.sources.scratch import materialize, materialize_all, scratch_scope
+from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import delivery_path, read_delivery, read_tables
 from shelfweld.sources.text_files import write_csv
 from shelfweld.sources.warehouse import Table, Warehouse
@@ -37,54 +39,49 @@ from shelfweld.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
-def store_match_table(
-    books: DataFrame, editions: DataFrame, warehouse: Warehouse, list_every_pair: bool = False
-) -> DataFrame:
-    """Link the sources and replace the table ``matches``, provided that its keys hold.
-
-    Unless ``list_every_pair``, the unverified pairs of a title that has hundreds of thousands of them are
-    stored by their members, in the part ``blocks``; see ``Cascade.pairs_and_blocks``.
-    """
+def store_match_table(books: DataFrame, editions: DataFrame, warehouse: Warehouse) -> Matches:
+    """Link the sources and replace the table ``matches``, provided that its keys hold."""
 
-    def check_keys(matches: DataFrame) -> None:
+    def check_keys(matches: Matches) -> None:
         violations = violation_report(
-            id_primary_key=primary_key_violations(matches, "id"),
-            l1_foreign_key=foreign_key_violations(matches, "l1_id", books),
-            l2_foreign_key=foreign_key_violations(matches, "l2_id", editions),
+            l1_primary_key=primary_key_violations(matches.books, "id"),
+            l2_primary_key=primary_key_violations(matches.editions, "id"),
+            l1_foreign_key=foreign_key_violations(matches.paired_ids(), "l1_id", books),
+            l2_foreign_key=foreign_key_violations(matches.paired_ids(), "l2_id", editions),
         )
         require_none(violations, "The match table breaks its key constraints")
 
-    cascade, table = Cascade(books, editions), warehouse.table("matches")
-    if list_every_pair:
-        matches = fusion.match_rows(materialize(cascade.pairs()), books, editions)
-        return table.replace(fusion.with_unique_id(matches), check_keys)
-    pairs, blocks = materialize_all(*cascade.pairs_and_blocks())
-    matches = fusion.match_rows(pairs, books, editions, blocks)
-    return table.replace(fusion.with_unique_id(matches), check_keys, blocks=blocks)
+    return warehouse.matches.replace_matches(Matches.between(books, editions), check_keys)
 
 
-def store_catalog(matches: DataFrame, averages: DataFrame, editions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the table ``catalog``, and list its over-long ISBNs, whose rows stay, in ``long_isbns``."""
+def store_catalog(matches: Matches, averages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the table ``catalog``, and list its over-long ISBNs, whose rows stay, in ``long_isbns``.
+
+    Editions that are marked as ``delivered`` have no id in their source, and get no ``l2_id``.
+    """
 
     def check_row_count(catalog: DataFrame) -> None:
-        expected, found = concurrently(
-            warehouse.spark,
-            matches.where(F.isnotnull(fusion.match_branch())).count,
-            catalog.where("branch != 'ratings_only'").count,
-        )
+        from_matches = catalog.where("branch != 'ratings_only'")
+        expected, found = concurrently(warehouse.spark, matches.n_decided, from_matches.count)
         if found != expected:
             raise DataError(f"Attaching the averages turned {expected} entries into {found}")
 
-    entries = fusion.with_unique_id(fusion.fuse(matches, averages, editions))
-    catalog = warehouse.table("catalog").replace(entries, check_row_count)
+    entries = fusion.fuse(matches.decided_rows(), averages, matches.editions)
+    if "delivered" in matches.editions.columns:
+        # A merge numbers the rows that it inserts above all others.
+        last_source_id = matches.editions.where("NOT delivered").agg(F.max("id")).first()[0]
+        entries = entries.withColumn("l2_id", F.when(F.col("l2_id") <= last_source_id, F.col("l2_id")))
+    catalog = warehouse.table("catalog").replace(fusion.with_unique_id(entries), check_row_count)
     warehouse.table("long_isbns").replace(length_violations(catalog, "isbn", fusion.LONGEST_ISBN))
     return catalog
 
 
 @scratch_scope()
 def build_match_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every candidate pair with both payloads, then a one-sided row for each book in no pair."""
-    return store_match_table(*read_catalogs(spark, data_dir), Warehouse(spark, output_dir), list_every_pair=True)
+    """Store the match table and read it: every candidate pair with both payloads, and each book in no pair."""
+    rows = store_match_table(*read_catalogs(spark, data_dir), Warehouse(spark, output_dir)).rows()
+    require_none(primary_key_violations(rows, "id"), "The ids of the match table are not unique")
+    return rows
 
 
 @scratch_scope()
@@ -99,7 +96,7 @@ def fuse_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
     matches, averages = concurrently(
         spark, lambda: store_match_table(books, editions, warehouse), lambda: store_averages(ratings, warehouse)
     )
-    return store_catalog(matches, averages, editions, warehouse)
+    return store_catalog(matches, averages, warehouse)
 
 
 @scratch_scope()
@@ -114,7 +111,8 @@ def fuse_catalog_lossless(spark: SparkSession, data_dir: str, output_dir: str |
         }
         require_none(union_labelled("source", absent), "Some books did not reach the catalog")
 
-    matches = materialize(fusion.match_rows(materialize(Cascade(books, editions).verified_pairs()), books, editions))
+    pairs = materialize(Cascade(books, editions).verified_pairs())
+    matches = fusion.with_payloads(materialize(fusion.with_unpaired(pairs, books, editions, pairs)), books, editions)
     entries = fusion.with_unique_id(fusion.fuse(matches, average_ratings(ratings), editions))
     return Warehouse(spark, output_dir).table("lossless_catalog").replace(entries, check_nothing_lost)
 
@@ -136,34 +134,45 @@ def integrate_deliveries(
     """
     warehouse = Warehouse(spark, output_dir)
     stage = partial(_run_stage_once, warehouse.table("stages"))
-    lines = cache(partial(read_delivery, spark))
+    reviewed = cache(lambda: materialize(repair.review_lines(read_delivery(spark, book_path, "l1_lines"))))
 
     def stored(name: str) -> DataFrame:
         return warehouse.table(name).read()
 
     def prepare_books() -> None:
-        stage("reviewed_lines", lambda: write_reviewed_lines(lines(book_path, "l1_lines"), warehouse))
-        stage("l1_books", lambda: load_books(lines(book_path, "l1_lines"), warehouse))
+        stage("reviewed_lines", lambda: write_reviewed_lines(reviewed(), warehouse).count())
+        stage("l1_books", lambda: load_books(reviewed(), warehouse).count())
 
     def prepare_editions() -> None:
-        stage("l2_books", lambda: load_editions(lines(edition_path, "l2_book_lines"), warehouse))
+        stage("l2_books", lambda: load_editions(read_delivery(spark, edition_path, "l2_book_lines"), warehouse).count())
 
     def prepare_ratings() -> None:
-        stage("l2_ratings", lambda: load_ratings(lines(rating_path, "l2_rating_lines"), warehouse))
-        stage("rating_averages", lambda: store_averages(warehouse.table("l2_ratings").read_all(), warehouse))
+        stage("l2_ratings", lambda: load_ratings(rating_path, warehouse).count())
+        stage("rating_averages", lambda: store_averages(stored("l2_ratings"), warehouse).count())
 
-    def export(catalog: DataFrame) -> DataFrame:
+    def export() -> int:
         with warehouse.table("catalog_csv").new_commit() as folder:
-            write_csv(catalog.select("id", *CATALOG_RECORD), folder)
-        return catalog
+            write_csv(stored("catalog").select("id", *CATALOG_RECORD), folder)
+        return stored("catalog").count()
 
     concurrently(spark, prepare_books, prepare_editions, prepare_ratings)
-    editions = stored("l2_books")
-    stage("matches", lambda: store_match_table(stored("l1_books"), editions, warehouse))
-    stage("catalog", lambda: store_catalog(stored("matches"), stored("rating_averages"), editions, warehouse))
-    catalog = stored("catalog")
-    stage("catalog_csv", lambda: export(catalog))
-    return catalog
+    stage("matches", lambda: store_match_table(stored("l1_books"), stored("l2_books"), warehouse).n_rows())
+    stage("catalog", lambda: store_catalog(warehouse.matches.matches(), stored("rating_averages"), warehouse).count())
+    stage("catalog_csv", export)
+    return stored("catalog")
+
+
+@scratch_scope()
+def consolidate_works(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a catalog without duplicates: one entry for each work that links or a shared ISBN hold together.
+
+    Each field takes its most frequent value, and the ratings of all the work's ISBNs are pooled. The table
+    ``works`` is replaced together with its part ``crosswalk``, which leads from every source book to its work.
+    """
+    books, editions, ratings = read_tables(spark, data_dir, "l1_books", "l2_books", "l2_ratings")
+    members = materialize(works.crosswalk(cluster_records(Cascade(books, editions, carry=["isbn"])), editions))
+    entries = works.consolidate(members, books, editions, rating_totals(ratings))
+    return Warehouse(spark, output_dir).table("works").replace(entries, crosswalk=members)
 
 
 def top_rated_books(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -192,10 +201,10 @@ def catalog_branch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return branch_quality(books, editions, materialize(average_ratings(ratings)))
 
 
-def _run_stage_once(stages: Table, name: str, store: Callable[[], DataFrame]) -> None:
+def _run_stage_once(stages: Table, name: str, store: Callable[[], int]) -> None:
     if stages.commits(name):
         log.info("Stage %s is already finished", name)
         return
-    summary = store().agg(F.lit(name), F.count("*"), F.current_timestamp())
+    summary = stages.spark.range(1).select(F.lit(name), F.lit(store()).cast("long"), F.current_timestamp())
     stages.commit(name, rows=summary.toDF("stage", "n_rows", "finished_at"))
     log.info("Finished stage %s", name)

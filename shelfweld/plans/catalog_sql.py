@@ -1,12 +1,12 @@
 """The results of the catalog jobs in DuckDB SQL. The column ``id``, which may be any unique number, is left out."""
 
 from shelfweld.plans import sql_fragments as sql
-from shelfweld.plans.linking_sql import CASCADE_PAIRS, cascade
+from shelfweld.plans.linking_sql import CASCADE_PAIRS, LINKED_CLUSTERS, cascade
 from shelfweld.plans.loading_sql import LOADED_BOOKS, LOADED_EDITIONS, LOADED_RATINGS
 from shelfweld.plans.sql_fragments import FIELD_LIST, FIELDS, RATING
 
 
-def _fused(pairs: str, books: str = "l1_books", editions: str = "l2_books", ratings: str = "l2_ratings") -> str:
+def fused(pairs: str, books: str = "l1_books", editions: str = "l2_books", ratings: str = "l2_ratings") -> str:
     return f"""
     WITH pairs AS MATERIALIZED ({pairs}),
     averages AS (SELECT isbn, avg({RATING}) AS avg_rating FROM {ratings} GROUP BY isbn)
@@ -31,13 +31,13 @@ SELECT b.id AS l1_id, e.id AS l2_id, sim, authors_match, CASE WHEN stage IS NOT
        CASE WHEN stage IS NOT NULL THEN {sql.key("book_author")} END AS l2_author_clean
 FROM ({CASCADE_PAIRS}) p FULL JOIN l1_books b ON b.id = p.l1_id FULL JOIN l2_books e ON e.id = p.l2_id"""
 
-FUSED_CATALOG = _fused(CASCADE_PAIRS)
+FUSED_CATALOG = fused(CASCADE_PAIRS)
 
-LOSSLESS_CATALOG = _fused(f"FROM ({CASCADE_PAIRS}) WHERE authors_match")
+LOSSLESS_CATALOG = fused(f"FROM ({CASCADE_PAIRS}) WHERE authors_match")
 
 CATALOG_OF_RAW_FILES = f"""
 WITH books AS MATERIALIZED ({LOADED_BOOKS}), editions AS MATERIALIZED ({LOADED_EDITIONS}), ratings AS ({LOADED_RATINGS})
-FROM ({_fused(cascade("books", "editions"), "books", "editions", "ratings")})"""
+FROM ({fused(cascade("books", "editions"), "books", "editions", "ratings")})"""
 
 TOP_RATED_BOOKS = f"""
 SELECT (row_number() OVER (ORDER BY avg_rating DESC, l2_id, l1_id))::INT AS position, * EXCLUDE (branch)
@@ -49,3 +49,26 @@ SELECT branch, count(*) AS n_rows, count(avg_rating) AS n_rated, avg(avg_rating)
 FROM (SELECT *, 8 - len(list_filter([isbn, {FIELD_LIST}, avg_rating::VARCHAR], lambda text: text != '')) AS missing
       FROM ({FUSED_CATALOG}))
 GROUP BY branch"""
+
+
+def _commonest(column: str) -> str:
+    return f"""(SELECT {column} FROM members m WHERE m.work = w.work AND {column} NOT IN ('', 'NaN')
+                GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"""
+
+
+CONSOLIDATED_WORKS = f"""
+WITH members AS MATERIALIZED (
+    SELECT {{source: root_source, id: root_id}} AS work, source, isbn, book_title, book_author, {FIELD_LIST}
+    FROM ({LINKED_CLUSTERS})
+    JOIN (SELECT 'l1' AS source, * FROM l1_books UNION ALL BY NAME SELECT 'l2' AS source, * FROM l2_books)
+    USING (source, id)),
+sizes AS (SELECT work, count(*) FILTER (source = 'l1') AS n_l1, count(*) FILTER (source = 'l2') AS n_l2,
+                 count(DISTINCT nullif(isbn, '')) AS n_isbns FROM members GROUP BY work),
+rated AS (SELECT work, count({RATING}) AS n_ratings, avg({RATING}) AS avg_rating
+          FROM (SELECT DISTINCT work, isbn FROM members WHERE isbn != '') JOIN l2_ratings USING (isbn) GROUP BY work)
+SELECT w.work.source AS root_source, w.work.id AS root_id, n_l1, n_l2,
+       coalesce({_commonest("book_title")}, {_commonest("title")}) AS title, {_commonest("description")} AS description,
+       coalesce({_commonest("authors")}, {_commonest("book_author")}) AS authors,
+       {", ".join(f"{_commonest(field)} AS {field}" for field in FIELDS[3:])},
+       n_isbns, coalesce(n_ratings, 0) AS n_ratings, avg_rating
+FROM sizes w LEFT JOIN rated USING (work)"""

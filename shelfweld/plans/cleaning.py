@@ -21,9 +21,8 @@ from shelfweld.sources.text_files import write_csv, write_text_lines
 from shelfweld.sources.warehouse import Warehouse
 
 
-def write_reviewed_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Review the lines and write them, marked and in order, as the text output ``reviewed_lines``."""
-    reviewed = materialize(repair.review_lines(lines).select("line_no", "correct", "reviewed"))
+def write_reviewed_lines(reviewed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write reviewed lines, marked and in order, as the text output ``reviewed_lines``."""
     with warehouse.table("reviewed_lines").new_commit() as folder:
         write_text_lines(reviewed, "reviewed", "line_no", folder)
     return reviewed
@@ -31,7 +30,8 @@ def write_reviewed_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def review_raw_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every raw line against the six-field grammar and write the file with each line marked 1 or 0."""
-    return write_reviewed_lines(read_lines(spark, data_dir, "l1_lines"), Warehouse(spark, output_dir))
+    reviewed = materialize(repair.review_lines(read_lines(spark, data_dir, "l1_lines")).drop("line"))
+    return write_reviewed_lines(reviewed, Warehouse(spark, output_dir))
 
 
 def repair_raw_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

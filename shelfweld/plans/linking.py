@@ -28,16 +28,16 @@ def link_cascade(
     """Link both catalogs: exact title and author first, then similar titles among the rest, then verify authors.
 
     The table ``pairs`` is replaced. Its parts ``l1_books`` and ``l2_books`` hold the sources with their
-    title key and whether they are in an exact pair.
+    title key and whether they are in an exact pair, and ``rules`` the settings that were used.
     """
     books, editions = read_catalogs(spark, data_dir)
     cascade = Cascade(books, editions, LinkSpec(title_threshold=threshold, guarded=guarded))
-    stored = Warehouse(spark, output_dir).table("pairs").commit(
-        rows=cascade.pairs(),
+    return Warehouse(spark, output_dir).table("pairs").replace(
+        cascade.pairs(),
+        rules=cascade.spec.as_table(spark),
         l1_books=cascade.flag_source(books, cascade.left),
         l2_books=cascade.flag_source(editions, cascade.right),
     )
-    return stored["rows"]
 
 
 def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +80,13 @@ def similarity_join(spark: SparkSession, data_dir: str, threshold: float = 0.9)
     return _similar_title_pairs(spark, data_dir, TrigramJoin(threshold))
 
 
-def similarity_join_approx(spark: SparkSession, data_dir: str, threshold: float = 0.9, max_parts: int = 8) -> DataFrame:
-    """Find nearly all similar title pairs, with a fixed amount of join work per title however long it is.
+def similarity_join_approx(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Find nearly all similar title pairs, with four join rows per title however long it is.
 
-    Scores are exact and equal keys are always found. With eight parts, a pair of long titles right
-    at the threshold is missed about one time in forty, and more similar pairs far less often.
+    Scores are exact and equal keys are always found. A pair of very long titles right at the threshold is
+    missed one time in twenty, and shorter or more similar ones far less often.
     """
-    return _similar_title_pairs(spark, data_dir, TrigramJoin(threshold, max_parts=max_parts))
+    return _similar_title_pairs(spark, data_dir, TrigramJoin(threshold, approximate=True))
 
 
 def similarity_preview(

@@ -83,3 +83,9 @@ FROM reach GROUP BY record"""
 EXACT_PAIRS = f"""
 SELECT b.id AS l1_id, e.id AS l2_id, {key("title")} AS title_key, isbn
 FROM l1_books b JOIN l2_books e ON {EQUAL_KEYS} WHERE {NAMES_AUTHOR}"""
+
+RAW_TITLE_MATCHES = f"""
+WITH first_books AS (SELECT e.id, min(b.id) AS l1_id, 1::DOUBLE AS sim
+                     FROM l1_books b JOIN l2_books e ON title = book_title WHERE {NAMES_AUTHOR} GROUP BY e.id)
+SELECT id AS l2_id, l1_id, sim, isbn AS l2_isbn, book_title AS l2_book_title
+FROM l2_books LEFT JOIN first_books USING (id)"""

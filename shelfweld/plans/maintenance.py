@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date with later deliveries.
 
-Each continues from its table in ``output_dir`` if there is one, and from the source table otherwise.
-Running a job twice on the same delivery leaves the table as it was.
+Each continues from its table in ``output_dir`` if there is one, and from the source table otherwise. A table's
+part ``files`` is committed with its rows and lists the delivered files that went into them, so running a job
+twice on the same delivery leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -9,32 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfweld.operators import fusion
 from shelfweld.operators.cascade import Cascade
+from shelfweld.operators.matching import BOOKS, LinkSpec
 from shelfweld.operators.ratings import average_ratings, mean_rating, rating_totals
-from shelfweld.operators.updates import flag_members, latest_per_key, merge_by_key, union_all, union_labelled
+from shelfweld.operators.updates import (
+    changes_between,
+    flag_members,
+    latest_per_key,
+    merge_by_key,
+    union_all,
+    union_labelled,
+    update_where,
+)
+from shelfweld.plans.catalog import store_catalog, store_match_table
 from shelfweld.plans.inputs import read_catalogs
 from shelfweld.plans.loading import delivered_editions, delivered_ratings
 from shelfweld.session import concurrently
 from shelfweld.sources.schemas import EDITION_RECORD
 from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import read_lines, read_table
-from shelfweld.sources.warehouse import Warehouse
+from shelfweld.sources.warehouse import SNAPSHOT, Warehouse
 
 _OLD_ID = "IF(action = 'inserted', NULL, id) AS old_id"
+_SUMMED = ("n_ratings", "n_added", "rating_sum")
 
 
 def upsert_l2_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered edition files into the table ``l2_books`` by ISBN; the last record of an ISBN wins.
 
-    The parts ``refused_files`` and ``without_isbn`` report what could not be merged.
+    Its column ``delivered`` marks the editions that a delivery added. The parts ``refused_files`` and
+    ``without_isbn`` report what could not be merged.
     """
     table = Warehouse(spark, output_dir).table("l2_books")
-    editions = table.read() if table.exists() else read_table(spark, data_dir, "l2_books")
-    delivered, refused = delivered_editions(read_lines(spark, data_dir, "l2_book_lines"))
-    delivered = materialize(delivered)
+    stored = table.read_parts() or {"rows": read_table(spark, data_dir, "l2_books")}
+    late = delivered_editions(read_lines(spark, data_dir, "l2_book_lines", stored.get("files")))
+    delivered = materialize(late["rows"])
     changes = materialize(latest_per_key(delivered.where("isbn IS NOT NULL"), "isbn", order_by="id"))
-    merged = materialize(merge_by_key(editions, changes, "isbn"))
-    table.commit(rows=merged.drop("action"), refused_files=refused, without_isbn=delivered.where("isbn IS NULL"))
+    delivered_before = F.col("delivered") if "delivered" in stored["rows"].columns else F.lit(False)
+    merged = materialize(merge_by_key(stored["rows"], changes, "isbn"))
+    table.replace(
+        merged.withColumn("delivered", delivered_before | (F.col("action") == "inserted")).drop("action"),
+        files=_with_stored(late["files"], stored.get("files")),
+        refused_files=late["refused_files"],
+        without_isbn=_with_stored(delivered.where("isbn IS NULL"), stored.get("without_isbn")),
+    )
     return merged.selectExpr(_OLD_ID, *EDITION_RECORD, "action")
 
 
@@ -44,6 +64,8 @@ def merge_catalog_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     catalog = table.read() if table.exists() else read_table(spark, data_dir, "old_catalog")
     fresh = materialize(average_ratings(read_table(spark, data_dir, "l2_ratings")).dropna())
     merged = merge_by_key(catalog, fresh, "isbn")
+    if "branch" in catalog.columns:
+        merged = update_where(merged, F.col("action") == "inserted", {"branch": F.lit("ratings_only")})
     table.replace(merged.drop("action"))
     return merged.selectExpr(_OLD_ID, "isbn", "title", "avg_rating", "action")
 
@@ -52,46 +74,91 @@ def merge_catalog_ratings(spark: SparkSession, data_dir: str, output_dir: str |
 def refresh_rating_averages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold late rating files into the table ``rating_totals`` without reading the old ratings again.
 
-    The table keeps sums and counts. Its part ``files`` is committed with them and lists the files applied.
+    The table keeps sums and counts beside the averages.
     """
     table = Warehouse(spark, output_dir).table("rating_totals")
-    summed = ("n_ratings", "n_added", "rating_sum")
-    if not table.exists():
-        start = rating_totals(read_table(spark, data_dir, "l2_ratings")).withColumn("n_added", F.lit(0).cast("long"))
-        no_files = spark.range(0).selectExpr("string(id) AS file_name", "id AS n_records")
-        table.commit(rows=start.select("isbn", *summed, mean_rating()), files=no_files)
-    late = delivered_ratings(read_lines(spark, data_dir, "l2_rating_lines"), table.read_all("files"))
+    stored = table.read_parts() or {"rows": table.replace(_first_totals(read_table(spark, data_dir, "l2_ratings")))}
+    late = delivered_ratings(read_lines(spark, data_dir, "l2_rating_lines", stored.get("files")))
     added = rating_totals(late["rows"]).withColumn("n_added", F.col("n_ratings"))
-    totals = union_all(table.read(), added).groupBy("isbn").agg(*(F.sum(name).alias(name) for name in summed))
-    stored = table.commit(**{**late, "rows": totals.select("*", mean_rating())})
-    return stored["rows"].drop("rating_sum")
+    totals = union_all(stored["rows"], added).groupBy("isbn").agg(*(F.sum(name).alias(name) for name in _SUMMED))
+    return table.replace(
+        totals.select("*", mean_rating()),
+        files=_with_stored(late["files"], stored.get("files")),
+        refused_files=late["refused_files"],
+    ).drop("rating_sum")
 
 
 @scratch_scope()
 def relink_after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table ``pairs`` up to date with delivered editions, and list the pairs added and withdrawn.
 
-    Only the new editions are linked. Stored pairs stay valid, except the fuzzy ones of a book that now has
-    an exact partner. ``origin`` tells whether an ``l2_id`` is a ``stored`` id or a ``delivered`` line number.
+    Only the new editions are linked, by the rules that the table was made with. Stored pairs stay valid, except
+    the fuzzy ones of a book that now has an exact partner. ``origin`` tells whether an ``l2_id`` is a ``stored``
+    id or a ``delivered`` line number.
     """
     table = Warehouse(spark, output_dir).table("pairs")
     books, editions = read_catalogs(spark, data_dir)
+    parts = table.read_parts()
+    spec = LinkSpec.from_row(parts["rules"].first()) if "rules" in parts else BOOKS
 
     def stored_pairs() -> DataFrame:
-        pairs = table.read() if table.exists() else table.replace(Cascade(books, editions).pairs())
+        pairs = parts["rows"] if parts else table.replace(Cascade(books, editions, spec).pairs())
         return pairs if "origin" in pairs.columns else pairs.withColumn("origin", F.lit("stored"))
 
-    def new_editions() -> DataFrame:
-        return materialize(delivered_editions(read_lines(spark, data_dir, "l2_book_lines"))[0])
-
-    stored, delivered = concurrently(spark, stored_pairs, new_editions)
-    cascade = Cascade(books, delivered, already_matched=stored.where("stage = 'exact'"))
-    linked = cascade.pairs().withColumn("origin", F.lit("delivered"))
-    added = materialize(linked.join(stored.where("origin = 'delivered'"), ["l1_id", "l2_id"], "anti"))
+    stored, late = concurrently(
+        spark, stored_pairs, lambda: delivered_editions(read_lines(spark, data_dir, "l2_book_lines", parts.get("files")))
+    )
+    cascade = Cascade(books, materialize(late["rows"]), spec, already_matched=stored.where("stage = 'exact'"))
+    added = materialize(cascade.pairs().withColumn("origin", F.lit("delivered")))
     flagged = flag_members(stored, added.where("stage = 'exact'"), ["l1_id"], "now_matched")
     outdated = F.expr("stage = 'fuzzy' AND now_matched")
     changes = union_labelled("change", {"added": added, "withdrawn": flagged.where(outdated)})
     return table.commit(
+        SNAPSHOT,
         rows=union_all(flagged.where(~outdated).drop("now_matched"), added),
         changes=changes.select("l1_id", "origin", "l2_id", "change", "stage", "sim", "authors_match"),
+        rules=spec.as_table(spark),
+        files=_with_stored(late["files"], parts.get("files")),
+        refused_files=late["refused_files"],
     )["changes"]
+
+
+@scratch_scope()
+def catalog_after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply delivered edition and rating files to the stored sources, fuse them anew, and compare the catalogs.
+
+    The first call stores the sources and their catalog; later ones need only the two deliveries in ``data_dir``.
+    Every entry of either catalog is listed as ``added``, ``removed``, ``updated`` or ``kept``. An edition that a
+    delivery added has no id in the source, so its entries have a null ``l2_id`` and are known by their ISBN.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    books, editions, totals, catalog = map(warehouse.table, ("l1_books", "l2_books", "rating_totals", "catalog"))
+
+    def fuse_stored_sources() -> DataFrame:
+        matches = store_match_table(books.read(), editions.read(), warehouse)
+        return store_catalog(matches, totals.read().select("isbn", "avg_rating"), warehouse)
+
+    def ratings() -> DataFrame:
+        return read_table(spark, warehouse.folder if warehouse.table("l2_ratings").exists() else data_dir, "l2_ratings")
+
+    concurrently(
+        spark,
+        lambda: books.exists() or books.replace(read_table(spark, data_dir, "l1_books")),
+        lambda: editions.exists() or editions.replace(read_table(spark, data_dir, "l2_books")),
+        lambda: totals.exists() or totals.replace(_first_totals(ratings())),
+    )
+    earlier = catalog.read() if catalog.exists() else fuse_stored_sources()
+    concurrently(
+        spark,
+        lambda: upsert_l2_books(spark, data_dir, warehouse.folder),
+        lambda: refresh_rating_averages(spark, data_dir, warehouse.folder),
+    )
+    return changes_between(earlier.drop("id"), fuse_stored_sources().drop("id"), fusion.ENTRY_KEY)
+
+
+def _first_totals(ratings: DataFrame) -> DataFrame:
+    return rating_totals(ratings).withColumn("n_added", F.lit(0).cast("long")).select("isbn", *_SUMMED, mean_rating())
+
+
+def _with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    return rows if stored is None else stored.unionByName(rows)

@@ -1,9 +1,10 @@
 """The results of a first run of the maintenance jobs in DuckDB SQL, each computed from scratch."""
 
+from shelfweld.plans.catalog_sql import FUSED_CATALOG, fused
 from shelfweld.plans.linking_sql import CASCADE_PAIRS, cascade
 from shelfweld.plans.loading_sql import LOADED_EDITIONS, LOADED_RATINGS
 from shelfweld.plans.ratings_sql import RATING_AVERAGES
-from shelfweld.plans.sql_fragments import RATING
+from shelfweld.plans.sql_fragments import FIELD_LIST, RATING
 
 UPSERTED_EDITIONS = f"""
 WITH changes AS (FROM ({LOADED_EDITIONS}) WHERE isbn IS NOT NULL QUALIFY id = max(id) OVER (PARTITION BY isbn))
@@ -35,3 +36,19 @@ FROM after ANTI JOIN before USING (l1_id, origin, l2_id)
 UNION ALL
 SELECT l1_id, origin, l2_id, 'withdrawn', stage, sim, authors_match
 FROM before ANTI JOIN after USING (l1_id, origin, l2_id)"""
+
+CATALOG_CHANGES = f"""
+WITH editions AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM ({UPSERTED_EDITIONS})),
+ratings AS (SELECT isbn, book_rating FROM l2_ratings UNION ALL SELECT isbn, book_rating FROM ({LOADED_RATINGS})),
+before AS MATERIALIZED (SELECT *, row(branch, l1_id, l2_id, isbn) AS entry, [{FIELD_LIST}] AS texts
+                        FROM ({FUSED_CATALOG})),
+after AS MATERIALIZED (
+    SELECT f.* REPLACE (old_id AS l2_id), row(branch, l1_id, old_id, f.isbn) AS entry, [{FIELD_LIST}] AS texts
+    FROM ({fused(cascade(editions="editions"), editions="editions", ratings="ratings")}) f
+    LEFT JOIN editions e ON e.id = f.l2_id)
+SELECT branch, l1_id, l2_id, isbn, change, {FIELD_LIST}, avg_rating FROM (
+    SELECT *, 'added' AS change FROM after ANTI JOIN before USING (entry)
+    UNION ALL SELECT *, 'removed' FROM before ANTI JOIN after USING (entry)
+    UNION ALL SELECT a.*, if(a.texts IS DISTINCT FROM b.texts OR (a.avg_rating IS NULL) != (b.avg_rating IS NULL)
+                             OR abs(a.avg_rating - b.avg_rating) > 1e-9, 'updated', 'kept')
+              FROM after a JOIN before b USING (entry))"""

@@ -12,10 +12,15 @@ from shelfweld.functions.text import digit_mask, shape_mask
 from shelfweld.functions.values import is_list, is_name, is_prose
 from shelfweld.operators import profiling
 from shelfweld.operators.associations import association_report
+from shelfweld.operators.constraints import DataError
+from shelfweld.operators.sizing import spread
 from shelfweld.operators.updates import union_labelled
+from shelfweld.plans.catalog import fuse_catalog
 from shelfweld.plans.inputs import read_catalog_entries
-from shelfweld.plans.tables import export_catalog_halves
+from shelfweld.plans.tables import export_catalog_halves, export_halves
+from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS
+from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import read_table
 from shelfweld.sources.warehouse import Warehouse
 
@@ -40,6 +45,48 @@ def profile_exported_halves(spark: SparkSession, data_dir: str, output_dir: str
     return profiling.completeness(read_catalog_entries(spark, data_dir, warehouse.table("catalog_halves").current()))
 
 
+def publish_fused_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the catalog that the main job stored in ``output_dir`` as two CSV halves, and profile what they hold.
+
+    If there is no catalog yet, the main job is run first.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.table("catalog").exists():
+        fuse_catalog(spark, data_dir, warehouse.folder)
+    return publish_catalog(warehouse.table("catalog").read(), warehouse)
+
+
+@scratch_scope()
+def publish_catalog(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the export ``catalog_halves`` and the report ``published_profile`` on its columns, as read back."""
+
+    def check_row_count(rejoined: DataFrame) -> None:
+        stored, exported = concurrently(warehouse.spark, catalog.count, rejoined.count)
+        if exported != stored:
+            raise DataError(f"The halves hold {exported} entries, but the catalog has {stored}")
+
+    # Equal means of different ratings can differ in their last bits, and must still count as one value.
+    mean = F.when(F.isnotnull("avg_rating"), F.format_string("%.12e", "avg_rating").cast("double"))
+    rejoined = materialize(export_halves(catalog, warehouse, check_row_count).withColumn("avg_rating", mean))
+    entries = rejoined.drop("id", "half")
+    columns, halves, overview = concurrently(
+        warehouse.spark,
+        lambda: profiling.column_profile(entries),
+        rejoined.selectExpr("count_if(half = 1) AS first_half_rows", "count_if(half = 2) AS second_half_rows").first,
+        profiling.table_profile(entries).select("duplicate_rows", "complete_rows", "complete_pct").first,
+    )
+    figures = {
+        name: F.lit(value).cast("double" if name.endswith("_pct") else "long")
+        for name, value in (halves.asDict() | overview.asDict()).items()
+    }
+    return warehouse.table("published_profile").replace(columns.withColumns(figures))
+
+
+def profile_words_and_characters(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Count every word and character of the catalog's text columns, which shows markup and broken encodings."""
+    return profiling.token_counts(spread(read_catalog_entries(spark, data_dir, csv_dir), "isbn", "title"))
+
+
 def profile_columns(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Profile each catalog column exactly: missing and distinct counts, text lengths, rating statistics."""
     return profiling.column_profile(read_catalog_entries(spark, data_dir, csv_dir))

@@ -1,6 +1,7 @@
 """The results of the exact profiling jobs in DuckDB SQL."""
 
 from shelfweld.plans import sql_fragments as sql
+from shelfweld.plans.catalog_sql import FUSED_CATALOG
 from shelfweld.plans.sql_fragments import FIELDS
 
 _TEXTS = ("isbn", *FIELDS)
@@ -78,3 +79,20 @@ FORMAT_PATTERNS = sql.union_all(
 DUPLICATE_TITLES = """
 SELECT title, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, title NULLS LAST) AS position
 FROM l1_books GROUP BY title HAVING n_rows >= 2"""
+
+PUBLISHED_PROFILE = f"""
+WITH old_catalog AS MATERIALIZED (SELECT * REPLACE (round(avg_rating, 12) AS avg_rating) FROM ({FUSED_CATALOG}))
+SELECT c.*, n_rows // 2 AS first_half_rows, n_rows - n_rows // 2 AS second_half_rows,
+       duplicate_rows, complete_rows, complete_pct
+FROM ({COLUMN_PROFILES}) c, ({CATALOG_PROFILE})"""
+
+_WORDS = f"""[regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')
+              FOR piece IN regexp_split_to_array(lower(value), '{sql.SPACE}')]"""
+
+TOKEN_COUNTS = f"""
+WITH cells AS (UNPIVOT (SELECT {", ".join(_TEXTS)} FROM old_catalog) ON COLUMNS(*) INTO NAME column_name VALUE value),
+tokens AS (SELECT column_name, 'character' AS kind, unnest(regexp_extract_all(value, '(?s).')) AS token FROM cells
+           UNION ALL SELECT column_name, 'word', unnest({_WORDS}) FROM cells)
+SELECT column_name, kind, token, count(*) AS n_occurrences,
+       count(*) / sum(count(*)) OVER (PARTITION BY column_name, kind) AS share
+FROM tokens WHERE token != '' GROUP BY column_name, kind, token"""

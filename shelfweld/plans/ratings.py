@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfweld.functions.values import is_numeric, plain_isbn
+from shelfweld.functions.values import is_numeric, list_elements, plain_isbn, present_value
 from shelfweld.operators import joins
 from shelfweld.operators.cascade import Cascade
 from shelfweld.operators.ordering import with_positions
@@ -35,6 +35,18 @@ def edition_average_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("id", "isbn", "book_title", "avg_rating")
 
 
+def author_and_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the catalog's author and category lists into single names, and count and rate the entries of each."""
+    catalog = read_table(spark, data_dir, "old_catalog")
+    rated = catalog.withColumn("rating", present_value(catalog.schema["avg_rating"]))
+    lists = rated.unpivot("rating", ["authors", "categories"], "field", "value")
+    return (
+        lists.select("field", "rating", F.explode(list_elements("value")).alias("name"))
+        .groupBy("field", "name")
+        .agg(F.count("*").alias("n_entries"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating"))
+    )
+
+
 def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and average the ratings of each distinct edition. Repeated edition rows multiply the count."""
     editions, ratings = read_tables(spark, data_dir, "l2_books", "l2_ratings")

@@ -1,5 +1,6 @@
 """The results of the rating jobs in DuckDB SQL."""
 
+from shelfweld.plans import sql_fragments as sql
 from shelfweld.plans.linking_sql import CASCADE_PAIRS
 from shelfweld.plans.sql_fragments import RATING
 
@@ -42,3 +43,17 @@ SELECT (SELECT count(*) FROM l2_books) AS book_rows,
        (SELECT count(*) FROM l2_books ANTI JOIN l2_ratings USING (isbn)) AS unrated_books,
        (SELECT count(*) FROM ({ORPHAN_RATINGS})) AS orphan_ratings,
        (SELECT count(*) FROM l2_books WHERE isbn NOT IN (SELECT isbn FROM l2_ratings)) AS surely_unrated"""
+
+# A run between two like quotes, or else all from an unclosed quote on.
+_QUOTED = r"regexp_extract_all(value, '\x27[^\x27]*\x27|\x22[^\x22]*\x22|(?s)[\x22\x27].*')"
+
+RATINGS_PER_NAME = f"""
+WITH lists AS (SELECT id, avg_rating, 'authors' AS field, authors AS value FROM old_catalog
+               UNION ALL SELECT id, avg_rating, 'categories', categories FROM old_catalog),
+elements AS (SELECT *, unnest(if({sql.is_list("value")},
+                                 [run[2:-2] FOR run IN {_QUOTED} IF length(run) > 1 AND run[1] = run[-1]],
+                                 [value])) AS element FROM lists),
+names AS (SELECT DISTINCT id, field, {sql.strip("element")} AS name,
+                 CASE WHEN isfinite(avg_rating) THEN avg_rating END AS rating FROM elements)
+SELECT field, name, count(*) AS n_entries, count(rating) AS n_rated, avg(rating) AS mean_rating
+FROM names WHERE name NOT IN ('', 'NaN') GROUP BY ALL"""

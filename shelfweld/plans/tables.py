@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +113,15 @@ def export_catalog_halves(spark: SparkSession, data_dir: str, output_dir: str |
 
     The output ``catalog_halves`` gets the folders ``half=1`` and ``half=2`` in one commit.
     """
-    halves = split_contiguous(read_table(spark, data_dir, "old_catalog"), "id", 2, "half")
-    with Warehouse(spark, output_dir).table("catalog_halves").new_commit() as folder:
+    return export_halves(read_table(spark, data_dir, "old_catalog"), Warehouse(spark, output_dir))
+
+
+def export_halves(catalog: DataFrame, warehouse: Warehouse, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Replace the output ``catalog_halves`` and return it as read back. If ``check`` raises on that, it stays as it was."""
+    halves = split_contiguous(catalog.select("id", *CATALOG_RECORD), "id", 2, "half")
+    with warehouse.table("catalog_halves").new_commit() as folder:
         write_csv(halves.orderBy("half", "id"), folder, folder_per="half")
-    return read_csv(spark, folder, halves.schema).select("id", "half", *CATALOG_RECORD)
+        rejoined = read_csv(warehouse.spark, folder, halves.schema).select("id", "half", *CATALOG_RECORD)
+        if check:
+            check(rejoined)
+        return rejoined

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to a path."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under a folder that fit a glob pattern."""
     literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)

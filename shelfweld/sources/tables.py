@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfweld.operators.sizing import spread
+from shelfweld.operators.skew import lookup_join
 from shelfweld.sources import files
 from shelfweld.sources.schemas import TABLES, ddl
 from shelfweld.sources.text_files import read_text_lines
+from shelfweld.sources.warehouse import Warehouse
+
+# Inputs that jobs store under another name.
+_STORED_AS = {"old_catalog": "catalog"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,7 +21,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """``<data_dir>/<name>.parquet``, one file or a folder of files, or else the table that a job stored in that folder."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        return Warehouse(spark, data_dir).table(_STORED_AS.get(name, name)).read().select(*TABLES[name])
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
@@ -29,16 +37,22 @@ def delivery_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return table if files.exists(spark, table) else f"{data_dir}/{name}.csv"
 
 
-def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One row per physical line, from a ``.parquet`` table of lines or from a UTF-8 text file or folder of files."""
+def read_delivery(spark: SparkSession, path: str, name: str, applied: DataFrame | None = None) -> DataFrame:
+    """One row per physical line, from a ``.parquet`` table of lines or from a UTF-8 text file or folder of files.
+
+    ``applied`` lists the ``file_name`` and ``last_line_no`` of files that were taken in before. Those are left out,
+    and text files are numbered on from their last line, so that no line number is given out twice.
+    """
     if path.endswith(".parquet"):
-        return spread(spark.read.schema(ddl(TABLES[name])).parquet(path), "line_no")
-    return read_text_lines(spark, path).select(*TABLES[name])
+        lines = spread(spark.read.schema(ddl(TABLES[name])).parquet(path), "line_no")
+        return lines if applied is None else lookup_join(lines, applied, ["file_name"], "anti")
+    last_line_no = 0 if applied is None else applied.agg(F.max("last_line_no")).first()[0] or 0
+    return read_text_lines(spark, path, applied, last_line_no + 1).select(*TABLES[name])
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_lines(spark: SparkSession, data_dir: str, name: str, applied: DataFrame | None = None) -> DataFrame:
     """The raw delivery of that name in a data folder."""
-    return read_delivery(spark, delivery_path(spark, data_dir, name), name)
+    return read_delivery(spark, delivery_path(spark, data_dir, name), name, applied)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

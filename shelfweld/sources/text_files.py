@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfweld.operators.ordering import with_running_total
 from shelfweld.operators.skew import lookup_join
+from shelfweld.sources import files
 from shelfweld.sources.scratch import materialize
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and white space belongs to the value.
@@ -24,24 +25,29 @@ _CSV_DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """UTF-8 text files as ``line_no, file_name, line``, numbered from 1 in order of path and place.
+def read_text_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None, start: int = 1) -> DataFrame:
+    """A UTF-8 text file or folder of files as ``line_no, file_name, line``, numbered in order of name and place.
 
-    A task reads its split in order, so only the sizes of the splits are sorted and not the lines.
+    A file is named by its path below the folder, so it keeps its name when the folder moves. Files whose
+    ``file_name`` is in ``skipped`` are left out. A task reads its split in order, so only the sizes of the splits
+    are sorted and not the lines.
     """
     split = ["file_name", "split_start"]
     lines = materialize(
-        spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("file_name"),
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
         )
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-    ends = materialize(with_running_total(splits, split, "n_lines", "last_line_no"))
-    line_no = F.expr("last_line_no - (last_place - place) AS line_no")
-    return lookup_join(lines, ends, split).select(line_no, "file_name", "line")
+    splits = lines.groupBy("uri", "split_start").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+    splits = splits.withColumn("file_name", _path_below(F.col("uri"), files.depth(spark, path)))
+    if skipped is not None:
+        splits = splits.join(skipped, "file_name", "anti")
+    ends = materialize(with_running_total(splits, split, "n_lines", "n_so_far"))
+    line_no = F.expr(f"{start - 1}L + n_so_far - (last_place - place) AS line_no")
+    return lookup_join(lines, ends, ["uri", "split_start"]).select(line_no, "file_name", "line")
 
 
 def write_text_lines(df: DataFrame, column: str, order_by: str, path: str) -> None:
@@ -61,3 +67,9 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
     Without a schema the header names the columns and all of them are text.
     """
     return spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(paths, schema=schema)
+
+
+def _path_below(uri: Column, depth: int) -> Column:
+    """A URI's path without its first ``depth`` names, but at least its last one."""
+    encoded = F.regexp_replace(uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

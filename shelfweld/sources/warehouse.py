@@ -1,26 +1,31 @@
 """Output tables that a stopped job never leaves half written.
 
 A table is a folder of numbered commits. A job fills a new commit folder and then marks it, and
-readers see marked commits only. A table that gets *replaced* is read from its last commit, one that
-gets *appended to* from all of them. A commit may hold several named parts, which then appear
-together or not at all. Nothing is overwritten or deleted, so readers of an earlier commit are never
-disturbed. One job writes to a table at a time.
+readers see marked commits only. A commit either appends to the table or is a *snapshot*, which hides
+all commits before it; replacing, emptying and dropping are snapshots. A commit may hold several named
+parts, which then appear together or not at all. Nothing is overwritten or deleted, so readers of an
+earlier commit are never disturbed. One job writes to a table at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfweld.operators.fusion import Matches
 from shelfweld.session import concurrently
 from shelfweld.sources import files
 from shelfweld.sources.scratch import new_folder
 
 MARKER = "_COMMITTED"
 ROWS = "rows"
+# A commit whose label ends like this hides the earlier ones.
+SNAPSHOT = "snapshot"
+_DROPPED = f"dropped-{SNAPSHOT}"
 
 
 class Table:
@@ -29,12 +34,18 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._remembered: tuple[int, list[str]] | None = None
 
-    def commits(self, label: str = "*") -> list[str]:
-        """The folders of the finished commits, oldest first; optionally only those with one label."""
-        markers = files.glob(self.spark, self.path, f"[0-9]*.{label}/{MARKER}")
+    def history(self) -> list[str]:
+        """The folders of all finished commits, hidden ones too, oldest first."""
+        markers = files.glob(self.spark, self.path, f"[0-9]*/{MARKER}")
         return [marker.removesuffix(f"/{MARKER}") for marker in markers]
 
+    def commits(self, label: str = "*") -> list[str]:
+        """The folders of the commits that readers see, oldest first; optionally only those with one label."""
+        visible = self._remembered[1] if self._remembered else _visible(self.history())
+        return [folder for folder in visible if fnmatchcase(_name(folder).partition(".")[2], label)]
+
     def exists(self) -> bool:
         return bool(self.commits())
 
@@ -42,16 +53,30 @@ class Table:
         """The folder of the last commit."""
         return self._required_commits()[-1]
 
+    def read(self, part: str = ROWS) -> DataFrame:
+        """A part of the table: what the last snapshot holds, and all that was appended since."""
+        return self.spark.read.parquet(*(f"{folder}/{part}" for folder in self._required_commits()))
+
+    def read_last(self, part: str = ROWS) -> DataFrame:
+        """A part of the last commit alone."""
+        return self.spark.read.parquet(f"{self.current()}/{part}")
+
+    def read_parts(self) -> dict[str, DataFrame]:
+        """All parts of the last commit, by name; none if the table does not exist."""
+        folders = files.glob(self.spark, self.current(), "[a-z]*") if self.exists() else []
+        return {_name(folder): self.spark.read.parquet(folder) for folder in folders}
+
     @contextmanager
-    def new_commit(self, label: str = "commit") -> Iterator[str]:
+    def new_commit(self, label: str = SNAPSHOT) -> Iterator[str]:
         """Yield an unused folder, which becomes visible only if the block ends without an error."""
-        started = files.glob(self.spark, self.path, "[0-9]*")
-        number = int(started[-1].rpartition("/")[2].partition(".")[0]) + 1 if started else 1
+        number = self._last_number() + 1
         folder = f"{self.path}/{number:010d}.{label}"
         yield folder
         files.create_marker(self.spark, f"{folder}/{MARKER}")
+        if self._remembered:
+            self._remembered = number, _visible([*self.commits(), folder])
 
-    def commit(self, label: str = "commit", /, **parts: DataFrame) -> dict[str, DataFrame]:
+    def commit(self, label: str = "append", /, **parts: DataFrame) -> dict[str, DataFrame]:
         """Store several named parts in one commit and return them as read back."""
         with self.new_commit(label) as folder:
             return self._store(folder, parts)
@@ -69,23 +94,37 @@ class Table:
                 check(stored)
             return stored
 
-    def read(self, part: str = ROWS) -> DataFrame:
-        """A part as of the last commit."""
-        return self.spark.read.parquet(f"{self.current()}/{part}")
+    def empty(self) -> None:
+        """Take all rows out of a table that exists. Its parts keep their columns."""
+        self._required_commits()
+        self.commit(SNAPSHOT, **{name: part.limit(0) for name, part in self.read_parts().items()})
 
-    def read_parts(self) -> dict[str, DataFrame]:
-        """All parts of the last commit, by name."""
-        folders = files.glob(self.spark, self.current(), "[a-z]*")
-        return {folder.rpartition("/")[2]: self.spark.read.parquet(folder) for folder in folders}
+    def drop(self) -> None:
+        """Make the table absent for all readers, if it is not already. It may then be created anew."""
+        if self.exists():
+            with self.new_commit(_DROPPED):
+                pass
 
-    def read_all(self, part: str = ROWS) -> DataFrame:
-        """A part over all commits."""
-        return self.spark.read.parquet(*(f"{folder}/{part}" for folder in self._required_commits()))
+    @contextmanager
+    def sole_writer(self) -> Iterator[None]:
+        """List the folder once, for a block that makes many commits through this object and ends if one fails."""
+        self._remembered = self._last_number(), self.commits()
+        try:
+            yield
+        finally:
+            self._remembered = None
+
+    def _last_number(self) -> int:
+        """That of the last commit that was begun, finished or not."""
+        if self._remembered:
+            return self._remembered[0]
+        started = files.glob(self.spark, self.path, "[0-9]*")
+        return int(_name(started[-1]).partition(".")[0]) if started else 0
 
     def _required_commits(self) -> list[str]:
         commits = self.commits()
         if not commits:
-            raise FileNotFoundError(f"{self.path} holds no finished commit")
+            raise FileNotFoundError(f"There is no table at {self.path}")
         return commits
 
     def _store(self, folder: str, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -96,12 +135,40 @@ class Table:
         return dict(zip(parts, concurrently(self.spark, *(partial(store, name) for name in parts)), strict=True))
 
 
+class MatchTable(Table):
+    """The match table. It is stored as the parts of ``Matches``, and its rows are spelt out when they are read."""
+
+    def read(self, part: str = ROWS) -> DataFrame:
+        return self.matches().rows() if part == ROWS else super().read(part)
+
+    def matches(self) -> Matches:
+        self._required_commits()
+        return Matches(**self.read_parts())
+
+    def replace_matches(self, matches: Matches, check: Callable[[Matches], None]) -> Matches:
+        """``replace`` for this table."""
+        with self.new_commit() as folder:
+            stored = Matches(**self._store(folder, matches._asdict()))
+            check(stored)
+            return stored
+
+
 class Warehouse:
     """The output folder of a job. Without a folder, a new one in the shared scratch space is used."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, "output")
+        self.matches = MatchTable(spark, f"{self.folder}/matches")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        return self.matches if name == "matches" else Table(self.spark, f"{self.folder}/{name}")
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _visible(commits: list[str]) -> list[str]:
+    first = max((index for index, folder in enumerate(commits) if folder.endswith(SNAPSHOT)), default=0)
+    return [folder for folder in commits[first:] if not folder.endswith(_DROPPED)]

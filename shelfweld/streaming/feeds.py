@@ -16,7 +16,7 @@ from shelfweld.operators.sizing import spread
 from shelfweld.operators.updates import flag_members
 from shelfweld.sources.scratch import materialize, scratch_scope
 from shelfweld.sources.tables import read_table, stream_table
-from shelfweld.sources.warehouse import ROWS, Table, Warehouse
+from shelfweld.sources.warehouse import ROWS, SNAPSHOT, Table, Warehouse
 from shelfweld.streaming.runner import KeyedTable, run_stream
 
 
@@ -56,7 +56,7 @@ def stream_daily_rating_quality(
         counts = flag_members(totals, known_isbns, ["isbn"], "known").selectExpr(
             "rating_day", "n_rows AS n_events", "IF(known, 0, n_rows) AS n_orphans", "n_ratings", "rating_sum"
         )
-        table.commit(label, rows=_added_to_stored(counts, ["rating_day"], table))
+        table.commit(f"{label}-{SNAPSHOT}", rows=_added_to_stored(counts, ["rating_day"], table))
 
     run_stream(_distinct_events(spark, data_dir, files_per_batch), table, revise_days, interval)
     unusable = F.expr("n_events - n_ratings AS n_unusable")
@@ -107,7 +107,7 @@ def stream_link_editions(
         table.commit(label, rows=best_candidates(books, TitleIndex.of(editions, "l2"), keep_misses=True))
 
     run_stream(stream_table(spark, data_dir, "l2_books", files_per_batch).drop("isbn"), table, append, interval)
-    return table.read_all()
+    return table.read()
 
 
 def _distinct_events(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -117,5 +117,5 @@ def _distinct_events(spark: SparkSession, data_dir: str, files_per_batch: int |
 
 def _added_to_stored(counts: DataFrame, keys: list[str], table: Table, part: str = ROWS) -> DataFrame:
     """The sums per key of a micro-batch's counts and those of the last commit."""
-    both = counts.unionByName(table.read(part)) if table.exists() else counts
+    both = counts.unionByName(table.read_last(part)) if table.exists() else counts
     return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from shelfweld.operators.updates import latest_per_key
 from shelfweld.session import default_setting
 from shelfweld.sources.scratch import scratch_scope
-from shelfweld.sources.warehouse import ROWS, Table
+from shelfweld.sources.warehouse import SNAPSHOT, Table
 
 # State that grows with the feed belongs on disk, not on the executors' heaps.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A micro-batch then uploads its changes to the state, and not the state's files.
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # A keyed table is rewritten in full after this many commits of changed rows.
 COMMITS_PER_SNAPSHOT = 20
@@ -40,14 +42,16 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_stream")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with default_setting(stream.sparkSession, _STATE_STORE, _ROCKS_DB):
-        query = writer.foreachBatch(commit_once).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark = stream.sparkSession
+    with table.sole_writer():
+        with default_setting(spark, _STATE_STORE, _ROCKS_DB), default_setting(spark, _CHANGELOG, "true"):
+            query = writer.foreachBatch(commit_once).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not table.exists():
-        commit(stream.sparkSession.createDataFrame([], stream.schema), "empty")
+        commit(spark.createDataFrame([], stream.schema), "empty")
 
 
 class KeyedTable:
@@ -62,20 +66,12 @@ class KeyedTable:
         self.key = key
 
     def upsert(self, changed: DataFrame, label: str) -> None:
-        live = self._live_commits()
-        rows = changed.withColumn("_revision", F.lit(len(live)))
-        if len(live) >= COMMITS_PER_SNAPSHOT:
-            merged = latest_per_key(self._revisions(live).unionByName(rows), self.key, "_revision")
-            rows, label = merged.withColumn("_revision", F.lit(0)), f"{label}-snapshot"
+        revision = len(self.table.commits())
+        rows = changed.withColumn("_revision", F.lit(revision))
+        if revision >= COMMITS_PER_SNAPSHOT:
+            merged = latest_per_key(self.table.read().unionByName(rows), self.key, "_revision")
+            rows, label = merged.withColumn("_revision", F.lit(0)), f"{label}-{SNAPSHOT}"
         self.table.commit(label, rows=rows)
 
     def read(self) -> DataFrame:
-        return latest_per_key(self._revisions(self._live_commits()), self.key, "_revision")
-
-    def _live_commits(self) -> list[str]:
-        commits = self.table.commits()
-        snapshots = [index for index, folder in enumerate(commits) if folder.endswith("-snapshot")]
-        return commits[max(snapshots, default=0) :]
-
-    def _revisions(self, commits: Sequence[str]) -> DataFrame:
-        return self.table.spark.read.parquet(*(f"{folder}/{ROWS}" for folder in commits))
+        return latest_per_key(self.table.read(), self.key, "_revision")
