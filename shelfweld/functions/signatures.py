@@ -119,7 +119,8 @@ def prefix_tokens(spaced: pa.Array, side: str, typical: pa.Array, threshold: flo
         owners, later = _count_up(np.minimum(prefix + 1, sizes) * in_pairs)
         chosen, earlier = _count_up(later)
         starts = firsts[owners[chosen]]
-        tokens.append((owners[chosen], (hashes[starts + earlier] + hashes[starts + later[chosen]]).view(np.int64) ^ case))
+        both = hashes[starts + earlier] + hashes[starts + later[chosen]]
+        tokens.append((owners[chosen], both.view(np.int64) ^ case))
     owners, values = map(np.concatenate, zip(*tokens, strict=True))
     return owners, values
 

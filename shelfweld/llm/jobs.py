@@ -107,7 +107,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, threshold: float
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
     """Give every document the smallest id among those that chains of near duplicates connect it to."""
-    return jaccard_join.group_near_duplicates(read_corpus_table("documents", spark, data_dir), threshold).drop("version")
+    docs = read_corpus_table("documents", spark, data_dir)
+    return jaccard_join.group_near_duplicates(docs, threshold).drop("version")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:

@@ -35,6 +35,8 @@ GRAMS_PER_PARTITION = 1_000_000
 # The partitions are shuffled in so many passes, each of which frees its disk space before the next.
 PASSES = 3
 
+_FULL_BYTE = 255
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -187,7 +189,7 @@ def _count(blocks: DataFrame, order: int, min_count: int) -> NgramModel:
 def _join_counts(blocks: DataFrame, model: NgramModel, share: range) -> DataFrame:
     """Left-join the exploded n-grams to the count table: in each partition they stream past the table's rows.
 
-    The counts come back as 32-bit floats, which are exact up to 16 million and within 1e-7 beyond.
+    Nearly all counts are ``small`` and come back as one byte. Where that is full, the count is the next of ``large``.
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -204,15 +206,21 @@ def _join_counts(blocks: DataFrame, model: NgramModel, share: range) -> DataFram
                 asking = rows.slice(n_table_rows)
                 grams, sizes = from_blobs(asking["grams"], np.uint64)
                 present, places = find(known, grams)
-                counts = np.zeros(len(grams), np.float32)
+                counts = np.zeros(len(grams), np.int64)
                 counts[present] = known_counts[places]
-                yield {"block": asking["block"], "partition": asking["partition"], "counts": to_blobs(counts, sizes)}
+                is_large = counts >= _FULL_BYTE
+                yield {
+                    "block": asking["block"],
+                    "partition": asking["partition"],
+                    "small": to_blobs(np.minimum(counts, _FULL_BYTE).astype(np.uint8), sizes),
+                    "large": to_blobs(counts[is_large], np.bincount(owners_of(sizes)[is_large], minlength=len(sizes))),
+                }
 
     exploded = _explode(blocks, model.order, model.n_partitions, share).drop("occurrences")
     counted = model.counts.where(F.col("partition").between(share.start, share.stop - 1))
     both = counted.unionByName(exploded, allowMissingColumns=True)
     dealt = both.repartition("partition").sortWithinPartitions(F.expr("2L * partition + int(block IS NOT NULL)"))
-    return store(map_batches(dealt, join, "block long, partition int, counts binary"))
+    return store(map_batches(dealt, join, "block long, partition int, small binary, large binary"))
 
 
 def _sorted_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +236,9 @@ def _score_block(
     lengths = np.array(block["lengths"])
     owners = owners_of(lengths)
     ends, grams = zip(*_grams_of(block, order), strict=True)
-    totals, _ = from_blobs(matched.sort_by("partition")["counts"].combine_chunks(), np.float32)
+    (in_order,) = matched.sort_by("partition").combine_chunks().to_batches()
+    totals = from_blobs(in_order["small"], np.uint8)[0].astype(np.int64)
+    totals[totals == _FULL_BYTE] = from_blobs(in_order["large"], np.int64)[0]
     holders = np.concatenate([owners[each].astype(np.int32) for each in ends])
     all_counts = _counts_in_place(np.concatenate(grams), holders, totals, leave_own_out)
     counts = np.split(all_counts, np.cumsum([len(each) for each in ends])[:-1])
@@ -261,12 +271,12 @@ def _counts_in_place(grams: np.ndarray, holders: np.ndarray, totals: np.ndarray,
     """For each n-gram of a block, its count, given the ``totals`` of the sorted distinct ones."""
     by_gram = np.argsort(grams, kind="stable")
     grams = grams[by_gram]
-    in_order = np.repeat(totals.astype(np.float64), runs(grams)[1])
+    in_order = np.repeat(totals, runs(grams)[1])
     if leave_own_out:
         _, own = runs(grams, holders[by_gram])
         in_order -= np.repeat(own, own)
-    counts = np.empty(len(grams))
-    counts[by_gram] = np.maximum(in_order, 0, out=in_order)
+    counts = np.empty_like(in_order)
+    counts[by_gram] = in_order
     return counts
 
 

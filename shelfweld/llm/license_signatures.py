@@ -322,7 +322,7 @@ _NOTICES = [
     ("mit", "spdx", f"{SPDX} mit(?! 0 )"),
     ("mpl-2.0", "source code form", "this source code form is subject to the terms of the mozilla public license"),
     ("mpl-2.0", "spdx", f"{SPDX} mpl 2 0"),
-    ("no-ai-training", "be used", "(?:may|must) not be used (?:to train|for training) (?:any )?(?:ai|machine learning)"),
+    ("no-ai-training", "be used", "(?:may|must) not be used (?:to train|for training) (?:ai|machine learning)"),
     ("no-ai-training", "data mining", "rights (?:including )?(?:those )?for text and data mining"),
     ("no-redistribution", "no part of this", r"no part of this \S+ may be (?:reproduced|copied|transmitted)"),
     ("no-redistribution", "broadcast rewritten", "may not be published broadcast rewritten or redistributed"),

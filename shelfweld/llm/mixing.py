@@ -118,9 +118,10 @@ def _lanes(sources: DataFrame, resolution: int) -> DataFrame:
     """What is scheduled: at most ``resolution`` sources and one pool, each with its ``share`` of the ``period``."""
     total = sources.agg(F.sum("weight")).first()[0] or 1.0
     parts = F.round(F.col("weight") / total * resolution, 6)
+    share = F.round(F.round(F.sum("weight") / total * resolution, 6)).cast("long")
     bounded = (
         sources.groupBy((parts < 1).alias("pooled"), F.when(parts >= 1, F.col("source")).alias("own_source"))
-        .agg(F.round(F.sum("weight") / total * resolution).cast("long").alias("share"), F.sum("n_rows").alias("lane_rows"))
+        .agg(share.alias("share"), F.sum("n_rows").alias("lane_rows"))
         .where("share > 0")
     )
     lane = F.row_number().over(Window.orderBy(F.desc("share"), "pooled", "own_source")) - 1
@@ -136,7 +137,7 @@ def _timetable(lanes: DataFrame) -> DataFrame:
 
 
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``rank``, from 0 within each lane. A lane of n rows is ranked as √n buckets of √n, and never in one task."""
+    """Add ``rank``, from 0 within each lane. A lane is ranked in as many buckets as a bucket has rows."""
     lot = F.xxhash64("doc_id", F.lit(seed))
     dealt = rows.withColumn("bucket", F.pmod(lot, F.ceil(F.sqrt("lane_rows"))))
     sizes = dealt.groupBy("lane", "bucket").count()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.llm.steps import hot_keys, ids_and_texts, salted_join, store, stored, version_of
@@ -41,10 +41,10 @@ def judge_documents(
     """One row per input row: ``doc_id``, its counts, ``failed_rules``, ``host_rate``, ``host_blocked`` and ``kept``.
 
     A document is kept if it fails no rule and the shrunk failure rate of its host is at most ``max_host_rate``.
-    Hosts are compared without case. A null or blank host is no host: the rules alone judge such a document.
+    Hosts are compared by ``domain_of``. A null or blank host is no host: the rules alone judge such a document.
     A null text is empty. Repeated rows and rows without an id are judged, and counted, like any other.
     """
-    host = F.nullif(F.lower(F.trim(docs[host_col].cast("string"))), F.lit("")).alias("host")
+    host = domain_of(docs[host_col]).alias("host")
     texts = ids_and_texts(docs, id_col, text_col, version_of(docs[text_col]).alias("version"), host)
     schema = "doc_id long, version int, host string, " + ", ".join(f"{name} long" for name in COUNTS)
     failed = F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in rules.items())))
@@ -58,6 +58,12 @@ def judge_documents(
     )
 
 
+def domain_of(origin: Column) -> Column:
+    """A URL, host or source name in lower case, without scheme, ``www.``, port and path. Null if nothing is left."""
+    plain = F.lower(F.trim(origin.cast("string")))
+    return F.nullif(F.regexp_extract(plain, r"\A(?:[a-z][a-z0-9+.-]*://)?(?:www\.)?([^/?#:]*)", 1), F.lit(""))
+
+
 def drop_rejected(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_documents`` kept.
 

@@ -120,9 +120,9 @@ def _narrowed(bids: DataFrame, seats: DataFrame) -> DataFrame:
     At best, the earlier turns take only the seats that they are sure to take.
     """
     turns = _with_sureness(bids).groupBy("pool", "turn").agg(F.expr("max(int(is_sure)) AS takes"))
-    counted = with_running_total(turns, ["pool", "turn"], "takes", "taken").withColumn("before", F.expr("taken - takes"))
-    starts = counted.groupBy("pool").agg(F.min("before").alias("start"))
-    ranked = lookup_join(counted, starts, ["pool"]).withColumn("rank", F.expr("before - start + 1"))
+    counted = with_running_total(turns, ["pool", "turn"], "takes", "taken")
+    starts = counted.groupBy("pool").agg(F.expr("min(taken - takes) AS start"))
+    ranked = lookup_join(counted, starts, ["pool"]).withColumn("rank", F.expr("taken - takes - start + 1"))
     at_best = bids.join(_seats_at(ranked, seats), ["pool", "turn"])
     offers = _with_offers(bids, seats).where("seat IS NOT NULL")
     at_worst = offers.groupBy("bidder").agg(F.min(_preference()).alias("at_worst"))

@@ -80,7 +80,9 @@ def with_unpaired(pairs: DataFrame, books: DataFrame, editions: DataFrame, paire
     return union_all(pairs.select("l1_id", "l2_id", "sim", "authors_match"), *alone)
 
 
-def with_payloads(rows: DataFrame, books: DataFrame, editions: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
+def with_payloads(
+    rows: DataFrame, books: DataFrame, editions: DataFrame, keys_of: DataFrame | None = None
+) -> DataFrame:
     """Pairs and one-sided rows with the fields of their records. Ids in many pairs are looked for in ``keys_of``.
 
     The wide book rows are joined last and once, so descriptions cross the network a single time.

@@ -118,7 +118,7 @@ class TrigramJoin:
             return _meet(left, right, heavy)
         finer = materialize(self._subdivide(left, right, crowded))
         sizes = finer.groupBy("parent", "bucket").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS n_pairs"))
-        helped = crowded.halved_to(sizes.groupBy(F.col("parent").alias("bucket")).agg(F.sum("n_pairs").alias("n_pairs")))
+        helped = crowded.halved_to(sizes.groupBy("parent").sum("n_pairs").toDF("bucket", "n_pairs"))
         if not helped:
             return _meet(left, right, heavy)
         finer = replace(helped, on=["parent"]).heavy_rows(finer)

@@ -80,7 +80,8 @@ class HeavyKeys:
     def halved_to(self, remaining: DataFrame) -> HeavyKeys:
         """The keys for which a table with one row per key gives under half as many ``n_pairs`` as they have here."""
         halved = self.with_sizes(remaining).where("2 * n_pairs < double(_n_left) * _n_right")
-        return HeavyKeys(self.on, halved.select(F.xxhash64(*self.on).alias("_key_hash"), "_n_left", "_n_right").toArrow())
+        sizes = halved.select(F.xxhash64(*self.on).alias("_key_hash"), "_n_left", "_n_right")
+        return HeavyKeys(self.on, sizes.toArrow())
 
     def on_both_sides(self) -> HeavyKeys:
         """The keys whose cost is quadratic, because each side alone exceeds a tile."""

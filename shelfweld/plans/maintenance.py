@@ -105,9 +105,10 @@ def relink_after_delivery(spark: SparkSession, data_dir: str, output_dir: str |
         pairs = parts["rows"] if parts else table.replace(Cascade(books, editions, spec).pairs())
         return pairs if "origin" in pairs.columns else pairs.withColumn("origin", F.lit("stored"))
 
-    stored, late = concurrently(
-        spark, stored_pairs, lambda: delivered_editions(read_lines(spark, data_dir, "l2_book_lines", parts.get("files")))
-    )
+    def new_editions() -> dict[str, DataFrame]:
+        return delivered_editions(read_lines(spark, data_dir, "l2_book_lines", parts.get("files")))
+
+    stored, late = concurrently(spark, stored_pairs, new_editions)
     cascade = Cascade(books, materialize(late["rows"]), spec, already_matched=stored.where("stage = 'exact'"))
     added = materialize(cascade.pairs().withColumn("origin", F.lit("delivered")))
     flagged = flag_members(stored, added.where("stage = 'exact'"), ["l1_id"], "now_matched")

@@ -116,8 +116,10 @@ def export_catalog_halves(spark: SparkSession, data_dir: str, output_dir: str |
     return export_halves(read_table(spark, data_dir, "old_catalog"), Warehouse(spark, output_dir))
 
 
-def export_halves(catalog: DataFrame, warehouse: Warehouse, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Replace the output ``catalog_halves`` and return it as read back. If ``check`` raises on that, it stays as it was."""
+def export_halves(
+    catalog: DataFrame, warehouse: Warehouse, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Replace the output ``catalog_halves`` and return it as read back, unless ``check`` raises on that."""
     halves = split_contiguous(catalog.select("id", *CATALOG_RECORD), "id", 2, "half")
     with warehouse.table("catalog_halves").new_commit() as folder:
         write_csv(halves.orderBy("half", "id"), folder, folder_per="half")

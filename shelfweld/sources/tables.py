@@ -21,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, one file or a folder of files, or else the table that a job stored in that folder."""
+    """``<data_dir>/<name>.parquet``, one file or a folder of files, or else the table that a job stored there."""
     if not files.exists(spark, table_path(data_dir, name)):
         return Warehouse(spark, data_dir).table(_STORED_AS.get(name, name)).read().select(*TABLES[name])
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))

@@ -39,14 +39,14 @@ def test_each_rule(spark):
 
 def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark, everything_hot):
     failures = {f"good{host}": (host % 4, 20) for host in range(30)}
-    failures |= {"Farm": (45, 50), "unlucky": (2, 3), None: (9, 10), " ": (9, 10)}
+    failures |= {"https://www.Farm:80/a": (45, 50), "unlucky": (2, 3), None: (9, 10), " ": (9, 10)}
     texts = [(host, place < n_bad) for host, (n_bad, n) in failures.items() for place in range(n)]
     rows = [(doc_id, "junk" if bad else prose(doc_id, 30), host) for doc_id, (host, bad) in enumerate(texts)]
     docs = documents(spark, rows)
     verdicts = judge_documents(docs)
     assert set(rows_of(verdicts.where("host_blocked"), "host")) == {("farm",)}
     assert 0.15 < verdicts.where("host = 'unlucky'").first().host_rate < 0.6
-    expected = docs.where("text != 'junk' AND source IS DISTINCT FROM 'Farm'")
+    expected = docs.where("text != 'junk' AND source IS DISTINCT FROM 'https://www.Farm:80/a'")
     assert rows_of(drop_rejected(docs, verdicts)) == rows_of(expected)
 
 

@@ -25,7 +25,7 @@ def expected_status(matches):
 def test_run_equals_going_batch_by_batch(spark, sample_data, odd_data, empty_data, tmp_path, data, batch_size):
     folder = {"sample": str(sample_data / "sf0.01"), "odd": odd_data, "empty": empty_data}[data]
     expected = expected_run(folder, batch_size)
-    assert bag(link_in_batches(spark, folder, tmp_path, batch_size)) == Counter(expected)
+    assert bag(link_in_batches(spark, folder, tmp_path, batch_size, batches_per_commit=100)) == Counter(expected)
     assert bag(link_run_status(spark, folder, tmp_path, batch_size)) == expected_status(expected)
 
 
@@ -33,7 +33,7 @@ def test_stopped_run_continues_without_losing_or_repeating_a_row(spark, odd_data
     warehouse = Warehouse(spark, tmp_path)
     with stopped_at("link_progress", commit=2):
         link_in_batches(spark, odd_data, tmp_path, batch_size=4, batches_per_commit=15)
-    stored = warehouse.table("link_progress").read_all("status").collect()
+    stored = warehouse.table("link_progress").read("status").collect()
     assert len(stored) == 15 and not any(row.completed for row in stored)
 
     with pytest.raises(ValueError, match="batch_size=4"):
@@ -42,10 +42,21 @@ def test_stopped_run_continues_without_losing_or_repeating_a_row(spark, odd_data
     expected = expected_run(odd_data, 4)
     assert bag(link_in_batches(spark, odd_data, tmp_path, batch_size=4)) == Counter(expected)
     assert bag(link_run_status(spark, odd_data, tmp_path, batch_size=4)) == expected_status(expected)
-    (run,) = warehouse.table("link_run").read_all("run").collect()
+    (run,) = warehouse.table("link_run").read("run").collect()
     assert run.started_at < stored[0].finished_at
 
 
+def test_by_default_progress_is_stored_as_the_run_goes(spark, sample_data, tmp_path):
+    folder, progress = str(sample_data / "sf0.1"), Warehouse(spark, tmp_path).table("link_progress")
+    with stopped_at("link_progress", commit=3):
+        link_in_batches(spark, folder, tmp_path)
+    status, commits = bag(progress.read("status")), progress.commits()
+    assert len(status) == 16 and len({row[-1] for row in status}) == 2
+    assert progress.read("matches").count() == 16_000 and not progress.read("claimed").isEmpty()
+    assert link_in_batches(spark, folder, tmp_path).count() == 20_000
+    assert progress.commits()[:-1] == commits and not status - bag(progress.read("status"))
+
+
 def test_each_call_takes_the_following_batch_and_a_failed_call_takes_none(spark, odd_data, tmp_path):
     confirmed = [row for row in read_rows(odd_data, "pair_reviews") if row["same_book"]]
     processed, claimed = ({row[side] for row in confirmed} for side in ("l2_id", "l1_id"))
@@ -57,4 +68,4 @@ def test_each_call_takes_the_following_batch_and_a_failed_call_takes_none(spark,
     with stopped_at("batch_links"):
         link_next_batch(spark, odd_data, tmp_path, batch_size=55)
     assert bag(link_next_batch(spark, odd_data, tmp_path, batch_size=55)) == second
-    assert bag(Warehouse(spark, tmp_path).table("batch_links").read_all("matches")) == first + second
+    assert bag(Warehouse(spark, tmp_path).table("batch_links").read("matches")) == first + second

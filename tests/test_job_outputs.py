@@ -1,30 +1,28 @@
 """What the jobs store, and how they behave when they are stopped or run again. The broken records are made up."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
 
 from shelfweld.operators import author_rules
-from shelfweld.operators.cascade import unlisted_pairs
 from shelfweld.operators.constraints import DataError
-from shelfweld.operators.updates import union_all
-from shelfweld.plans import (
-    catalog,
-    catalog_sql,
-    cleaning,
-    linking,
-    linking_sql,
-    loading,
-    maintenance,
-    profiling,
-    tables,
-)
+from shelfweld.plans import catalog, catalog_sql, cleaning, linking, loading, maintenance, profiling, tables
 from shelfweld.sources.schemas import BOOK_FIELDS, L1_HEADER
 from shelfweld.sources.tables import read_table
 from shelfweld.sources.text_files import read_csv
 from shelfweld.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_table, bag, read_rows, stopped_at, written_lines
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    bag,
+    deliver_file,
+    read_rows,
+    stopped_at,
+    write_tables,
+    written_lines,
+)
 
 BOOK_LINES = [
     L1_HEADER,
@@ -110,7 +108,7 @@ def test_rating_files_load_once_whatever_happens(spark, text_data, warehouse):
     Path(text_data, "l2_rating_lines.csv/second.csv").write_text("header\n2,008,n/a\n")
     with stopped_at("l2_ratings"):
         loading.load_l2_ratings(spark, text_data, warehouse.folder)
-    assert warehouse.table("l2_ratings").read_all().count() == 2
+    assert warehouse.table("l2_ratings").read().count() == 2
     for _ in range(2):
         loaded = loading.load_l2_ratings(spark, text_data, warehouse.folder)
         assert bag(loaded.select("isbn", "book_rating")) == {("007", "8"): 2, ("008", "n/a"): 1}
@@ -124,15 +122,79 @@ def test_sources_are_stored_with_key_and_matched_flag(spark, odd_data, warehouse
         assert {row.id for row in stored.where("matched").collect()} == {pair[f"{side}_id"] for pair in exact}
 
 
-def test_match_table_holds_every_pair_either_listed_or_in_a_block(spark, odd_data, warehouse, monkeypatch):
-    monkeypatch.setattr(author_rules, "CROWDED_TITLE_PAIRS", 10)
+@pytest.mark.parametrize("crowded_pairs", [author_rules.CROWDED_TITLE_PAIRS, 10])
+def test_the_main_job_stores_the_whole_match_table(spark, odd_data, warehouse, monkeypatch, crowded_pairs):
+    monkeypatch.setattr(author_rules, "CROWDED_TITLE_PAIRS", crowded_pairs)
     assert_matches_sql(catalog.fuse_catalog(spark, odd_data, warehouse.folder), catalog_sql.FUSED_CATALOG, odd_data)
-    table = warehouse.table("matches")
-    listed = table.read().where("sim IS NOT NULL").select("l1_id", "l2_id", "sim", "authors_match")
-    unlisted = unlisted_pairs(listed, table.read("blocks"))
-    assert not unlisted.isEmpty()
-    every_pair = f"SELECT * EXCLUDE (stage) FROM ({linking_sql.CASCADE_PAIRS})"
-    assert_matches_sql(union_all(listed, unlisted), every_pair, odd_data)
+    assert_matches_sql(warehouse.table("matches").read(), catalog_sql.MATCH_TABLE, odd_data)
+
+
+def test_a_stock_title_keeps_all_its_pairs_in_little_space(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path,
+        l1_lines=[(number, f"Poems,Verse,['A{number}'],,,") for number in range(501)],
+        l2_book_lines=[(number, "file", f"{number},Poems,B{number}") for number in range(501)],
+    )
+    assert catalog.catalog_from_raw_files(spark, folder, warehouse.folder).isEmpty()
+    totals = "count(DISTINCT id)", "count(DISTINCT l1_id, l2_id)", "count(l1_description)", "count(l2_isbn)"
+    assert set(warehouse.table("matches").read().selectExpr(*totals).first()) == {501 * 500}
+    assert warehouse.table("stages").read().where("stage = 'matches'").first().n_rows == 501 * 500
+    assert max(part.count() for part in warehouse.matches.matches()) == 501
+
+
+def test_a_file_that_sorts_first_and_a_moved_delivery_change_no_line_number(spark, text_data, tmp_path, warehouse):
+    def apply_delivery(folder):
+        maintenance.relink_after_delivery(spark, folder, warehouse.folder)
+        totals = maintenance.refresh_rating_averages(spark, folder, warehouse.folder)
+        return loading.load_l2_ratings(spark, folder, warehouse.folder), totals
+
+    books = [{"id": 1, "title": "Emma", "authors": "['NA']"}, {"id": 2, "title": "Dune", "authors": "['F H']"}]
+    for table, rows in {"l1_books": books, "l2_books": [], "l2_ratings": []}.items():
+        deliver_file(text_data, table, "all", rows)
+    apply_delivery(text_data)
+    moved = shutil.copytree(text_data, tmp_path / "moved", ignore=shutil.ignore_patterns("out"))
+    (moved / "l2_rating_lines.csv/a.csv").write_text("header\n2,007,2\n")
+    (moved / "l2_book_lines.csv/a.csv").write_text("header\n008,Dune,F H\n")
+
+    loaded, totals = apply_delivery(str(moved))
+    assert sorted(bag(loaded.select("line_no", "file_name")).elements()) == [
+        (2, "first.csv"),
+        (3, "first.csv"),
+        (5, "a.csv"),
+    ]
+    assert list(bag(totals)) == [("007", 3, 3, 6.0)]
+    assert bag(warehouse.table("pairs").read().select("l1_id", "l2_id")) == {(1, 2): 1, (2, 4): 1}
+
+
+def test_relinking_keeps_to_the_stored_rules(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path,
+        l1_books=[{"id": 1, "title": "Emma", "authors": "['Jane']"}],
+        l2_book_lines=[(1, "file", "header"), (2, "file", "1,Emma,%"), (3, "file", "2,Emma,Jane")],
+    )
+    linking.link_cascade(spark, folder, warehouse.folder, guarded=True)
+    assert [row.l2_id for row in maintenance.relink_after_delivery(spark, folder, warehouse.folder).collect()] == [3]
+
+
+def test_jobs_read_what_earlier_jobs_stored(spark, text_data, tmp_path, warehouse):
+    stored = warehouse.folder
+    for load in (loading.load_l1_file, loading.load_l2_books, loading.load_l2_ratings):
+        load(spark, text_data, stored)
+    late = write_tables(
+        tmp_path / "late",
+        l2_book_lines=[(10, "late.csv", "header"), (11, "late.csv", "007,Emma,J")],
+        l2_ratings=[("1", "900", "3")],
+    )
+    maintenance.upsert_l2_books(spark, late, stored)
+    catalog.fuse_catalog(spark, stored, stored)
+    maintenance.merge_catalog_ratings(spark, late, stored)
+    assert set(bag(warehouse.table("catalog").read().select("branch", "isbn", "avg_rating"))) == {
+        ("linked", "007", 8.0),
+        ("l1_only", None, None),
+        ("ratings_only", "900", 3.0),
+    }
+    assert bag(tables.export_catalog_halves(spark, stored, stored).select("half")) == {(1,): 1, (2,): 2}
+    assert profiling.profile_catalog(spark, stored).first().n_rows == 3
 
 
 def test_integration_resumes_and_skips_finished_stages(spark, odd_data, warehouse):
@@ -144,9 +206,9 @@ def test_integration_resumes_and_skips_finished_stages(spark, odd_data, warehous
     assert_matches_sql(result, catalog_sql.CATALOG_OF_RAW_FILES, odd_data)
     assert bag(catalog.catalog_from_raw_files(spark, odd_data, warehouse.folder)) == bag(result)
 
-    stages = bag(warehouse.table("stages").read_all().select("stage", "n_rows"))
+    stages = bag(warehouse.table("stages").read().select("stage", "n_rows"))
     stored = ("l1_books", "l2_books", "l2_ratings", "rating_averages", "matches", "catalog")
-    counts = {name: warehouse.table(name).read_all().count() for name in stored}
+    counts = {name: warehouse.table(name).read().count() for name in stored}
     counts["reviewed_lines"] = len(written_lines(warehouse.table("reviewed_lines").current(), "txt"))
     counts["catalog_csv"] = read_csv(spark, warehouse.table("catalog_csv").current()).count()
     assert stages == dict.fromkeys(counts.items(), 1)
@@ -156,10 +218,10 @@ def test_integration_resumes_and_skips_finished_stages(spark, odd_data, warehous
 def test_catalog_is_not_published_if_the_averages_multiply_rows(spark, sample_data, warehouse):
     folder = str(sample_data / "sf0.001")
     catalog.fuse_catalog(spark, folder, warehouse.folder)
-    matches, averages = warehouse.table("matches").read(), warehouse.table("rating_averages").read()
+    matches, averages = warehouse.matches.matches(), warehouse.table("rating_averages").read()
     with pytest.raises(DataError, match="averages"):
-        catalog.store_catalog(matches, averages.union(averages), read_table(spark, folder, "l2_books"), warehouse)
-    assert len(warehouse.table("catalog").commits()) == 1
+        catalog.store_catalog(matches, averages.union(averages), warehouse)
+    assert len(warehouse.table("catalog").history()) == 1
 
 
 @pytest.mark.parametrize(

@@ -143,3 +143,32 @@ def test_time_is_linear_even_on_lines_built_to_backtrack(spark, parser):
 def test_parsers_need_no_shuffle_and_no_python(spark, odd_data, parser, capsys):
     parser(spark.read.parquet(f"{odd_data}/l1_lines.parquet")).explain()
     assert not re.search("Exchange|Python|Arrow", capsys.readouterr().out)
+
+
+CLEAN = "Dune,Epic,['F H'],Ace,1965-08-01,['Fiction']"
+IN_QUOTES = '"Cats, Dogs","Said ""hi""","[A B, C D]",Ace,1999,[Pets]'
+BARE_COMMA = "Dune,Sand, spice,['F H'],Ace,1965,['Fiction']"
+SLASH_DATE = "Dune,Epic,['F H'],Ace,08/01/65"
+
+
+@pytest.mark.parametrize(
+    ("parser", "line", "fields"),
+    [
+        (parsers.fit_width_merge, IN_QUOTES, 'Cats, Dogs|Said "hi"|[A B, C D]|Ace|1999|[Pets]'),
+        (parsers.fit_width_merge, BARE_COMMA, "Dune|Sand| spice|['F H']|Ace|1965,['Fiction']"),
+        (parsers.fit_width_merge, SLASH_DATE, "Dune|Epic|['F H']|Ace|08/01/65|"),
+        (parsers.fit_width_truncate, BARE_COMMA, "Dune|Sand| spice|['F H']|Ace|1965"),
+        (parsers.fit_width_truncate, "garbage,", "garbage||null|null|null|null"),
+        (parsers.parse_from_right, IN_QUOTES, 'Cats, Dogs|Said "hi"|[A B, C D]|Ace|1999|[Pets]'),
+        (parsers.parse_from_right, BARE_COMMA, "Dune,Sand| spice|['F H']|Ace|1965|['Fiction']"),
+        (parsers.parse_from_right, SLASH_DATE, "|Dune|Epic|['F H']|Ace|08/01/65"),
+        (parsers.extract_by_landmarks, CLEAN, "Dune|Epic|'F H'|Ace|1965-08-01|'Fiction'"),
+        (parsers.extract_by_landmarks, BARE_COMMA, "Dune|Sand, spice|'F H'|Ace|1965|'Fiction'"),
+        (parsers.extract_by_landmarks, SLASH_DATE, "Dune|Epic|null|null|null|null"),
+        (parsers.parse_by_brackets, CLEAN, "Dune|Epic,|'F H'|Ace|1965-08-01|'Fiction'"),
+        (parsers.parse_by_brackets, BARE_COMMA, "Dune|Sand|spice|['F H']|Ace|1965,['Fiction']"),
+        (parsers.parse_by_brackets, '"A","B",[c],Ace,May 65,[d]', "A|B|c|Ace||d"),
+    ],
+)
+def test_fields_worked_out_by_hand(spark, parser, line, fields):
+    assert apply(spark, parser, [line]) == [tuple(None if field == "null" else field for field in fields.split("|"))]

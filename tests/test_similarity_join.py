@@ -3,17 +3,20 @@ from collections import Counter
 from itertools import product
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfweld.functions.signatures import fingerprint, may_exceed
-from shelfweld.operators import skew
+from shelfweld.functions.signatures import fingerprint, may_exceed, prefix_tokens
+from shelfweld.operators import author_rules, similarity_join, skew
 from shelfweld.operators.author_rules import Contained, Similar, verified
 from shelfweld.operators.similarity_join import TrigramJoin
 from shelfweld.plans import linking, linking_sql
 from tests import brute_force
 from tests.odd_tables import AUTHOR_LISTS, AUTHORS, TITLES
-from tests.support import bag, frame, run_sql
+from tests.support import bag, frame, run_sql, write_tables
+
+STEM = "proceedingsoftheinternationalsymposiumonquantumhydrologyvolumex"
 
 
 def variants(rng, originals, most_edits):
@@ -70,16 +73,61 @@ def test_pairs_right_above_the_threshold_always_share_a_signature(spark, thresho
     assert bag(frame(spark, pairs, "a string, b string").withColumns(prints).select(found)) == {(True,): len(pairs)}
 
 
-def test_crowded_family_is_partitioned_again_and_loses_no_pair(spark, monkeypatch):
+def numbered_volumes(seed, count):
+    rng = random.Random(seed)
+    return [f"{STEM}{rng.randrange(10**8):08d}" for _ in range(count)]
+
+
+@pytest.fixture
+def meetings(monkeypatch):
+    """Counts the ``entries`` that go into the bucket joins, and the ``pairs`` that come out."""
+    counts, meet = Counter(), similarity_join._meet
+
+    def counting(left, right, heavy):
+        met = meet(left, right, heavy)
+        counts.update(entries=left.count() + right.count(), pairs=met.count())
+        return met
+
+    monkeypatch.setattr(similarity_join, "is_broadcast", lambda *table: False)
+    monkeypatch.setattr(similarity_join, "_meet", counting)
+    return counts
+
+
+def test_crowded_family_is_subdivided_and_loses_no_pair(spark, monkeypatch, meetings):
     monkeypatch.setattr(skew, "TILE_SIDE", 8)
+    monkeypatch.setattr(similarity_join, "_TEXTS_PER_SLICE", 100)
     rng = random.Random(5)
     stem = "the collected poems of the northern coast "
     numbers = [rng.randrange(10**7, 10**8) for _ in range(900)]
     left, right = ([f"{stem}{number + rng.randrange(2)}" for number in numbers] for _ in "ab")
-    seeds, original = set(), TrigramJoin._partition_again
-    monkeypatch.setattr(TrigramJoin, "_partition_again", lambda *call: seeds.add(call[-1]) or original(*call))
     assert joined(spark, TrigramJoin(), left, right) == all_similar(left, right, 0.9)
-    assert len(seeds) > 1
+    assert meetings["pairs"] < 900**2 / 20
+
+
+def test_a_large_family_meets_in_few_pairs_and_the_approximate_join_in_fewer(spark, meetings):
+    left, right = numbered_volumes(1, 16_000), numbered_volumes(2, 16_000)
+    exact, exact_work = joined(spark, TrigramJoin(), left, right), meetings.copy()
+    assert exact_work["pairs"] < 16_000**2 / 50
+    assert Counter(pair for pair in exact if pair[0] < 100) == all_similar(left[:100], right, 0.9)
+    approximate = joined(spark, TrigramJoin(approximate=True), left, right)
+    assert not approximate - exact and len(approximate) >= 0.95 * len(exact)
+    assert (meetings - exact_work)["entries"] < exact_work["entries"]
+    print("FAMILY", exact_work, meetings - exact_work, len(exact), len(approximate))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
+def test_similar_texts_always_share_a_prefix_token(threshold):
+    rng = random.Random(20)
+    originals = ["".join(rng.choices("abcdefgh", k=size)) for size in [*range(1, 60), *range(230, 290, 4)]]
+    left, right = ([*filter(None, variants(rng, originals, lambda n: 1 + int(n * (1 - threshold) / 6)))] for _ in "ab")
+    spaced = {"left": pa.array([f"  {text} " for text in left]), "right": pa.array([f"  {text} " for text in right])}
+    tokens = {side: prefix_tokens(texts, side, spaced["left"][::9], threshold) for side, texts in spaced.items()}
+
+    def tokens_of(side, row):
+        owners, values = tokens[side]
+        return set(values[owners == row])
+
+    assert all(tokens_of("left", a) & tokens_of("right", b) for a, b, _ in all_similar(left, right, threshold))
 
 
 def test_unrelated_texts_hardly_ever_share_a_signature(spark):
@@ -93,17 +141,20 @@ def test_approximate_join_finds_nearly_all_long_pairs(spark):
     rng = random.Random(6)
     originals = ["".join(rng.choices(ascii_lowercase, k=rng.randint(80, 600))) for _ in range(150)]
     left, right = (variants(rng, originals, lambda size: 1 + size // 80) for _ in "ab")
-    found, expected = joined(spark, TrigramJoin(max_parts=8), left, right), all_similar(left, right, 0.9)
+    found, expected = joined(spark, TrigramJoin(approximate=True), left, right), all_similar(left, right, 0.9)
     assert not found - expected
     assert all(sim < 1 for _, _, sim in expected - found)
     assert len(expected - found) <= 0.05 * sum(sim < 1 for _, _, sim in expected)
 
 
-def test_approximate_job_on_sample_tables(spark, sample_data):
+def test_approximate_job_on_sample_tables(spark, sample_data, meetings):
     folder = str(sample_data / "sf0.01")
     expected = Counter(tuple(row.values()) for row in run_sql(linking_sql.SIMILAR_TITLE_PAIRS, folder).to_pylist())
     found = bag(linking.similarity_join_approx(spark, folder))
     assert not found - expected and len(expected - found) <= 2
+    approximate_entries = meetings.pop("entries")
+    linking.similarity_join(spark, folder)
+    assert approximate_entries < 0.8 * meetings["entries"]
 
 
 @pytest.mark.parametrize("threshold", [0, 1, 1.5])
@@ -121,3 +172,16 @@ def test_accepted_authors_always_share_a_token(spark, rule):
     pairs = frame(spark, list(product(AUTHOR_LISTS, AUTHORS)), "l1_author string, l2_author string")
     accepted = rule.accepted(rule.prepare(rule.prepare(pairs, "l1"), "l2"))
     assert set(bag(accepted.select(F.arrays_overlap(rule.tokens("l1"), rule.tokens("l2"))))) == {(True,)}
+
+
+def test_short_names_under_one_title_meet_few_books_but_their_own(spark, tmp_path, monkeypatch):
+    names = [chr(0x4E00 + number // 50) + chr(0x5E00 + number % 50) for number in range(2000)]
+    folder = write_tables(
+        tmp_path,
+        l1_books=[{"id": at, "title": "詩集", "authors": f"['{name}']"} for at, name in enumerate(names)],
+        l2_books=[{"id": at, "book_title": "詩集", "book_author": name} for at, name in enumerate(names)],
+    )
+    joins = []
+    monkeypatch.setattr(author_rules, "pair_join", lambda *sides: joins.append(skew.pair_join(*sides)) or joins[-1])
+    assert bag(linking.best_match_exact(spark, folder).select("l1_id", "l2_id")) == {(at, at): 1 for at in range(2000)}
+    assert [candidates.count() for candidates in joins] == [2000]

@@ -27,7 +27,31 @@ def test_replacing_a_table_is_all_or_nothing(spark, tmp_path):
     assert table.read().count() == 3
 
     table.replace(table.read().where("id > 0"))
-    assert (table.read().count(), first.count(), table.read_all().count()) == (2, 3, 5)
+    assert (table.read().count(), first.count()) == (2, 3)
+
+
+def test_appending_emptying_and_dropping(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).table("numbers")
+    table.drop()
+    for size in (2, 3):
+        table.commit(rows=spark.range(size), notes=spark.range(1).toDF("note"))
+    assert (table.read().count(), table.read_last().count()) == (5, 3)
+    table.empty()
+    assert (table.read().count(), table.read("notes").count(), table.read("notes").columns) == (0, 0, ["note"])
+    table.commit(rows=spark.range(4))
+    assert table.read().count() == 4
+    table.drop()
+    assert not table.exists()
+    table.commit(rows=spark.range(1).toDF("other"))
+    assert table.read().collect()[0].asDict() == {"other": 0}
+
+
+def test_text_files_are_named_by_their_path_within_the_delivery(spark, tmp_path):
+    delivery = tmp_path / "a delivery"
+    delivery.mkdir()
+    (delivery / "100% a+b.csv").write_text("line\n")
+    for path in (delivery, delivery / "100% a+b.csv"):
+        assert list(bag(read_text_lines(spark, str(path)))) == [(1, "100% a+b.csv", "line")]
 
 
 def test_scope_removes_its_own_intermediates_only(spark):

@@ -32,15 +32,15 @@ def test_result_survives_any_arrival_order_and_stops(spark, odd_data, tmp_path,
         job(spark, data, out, files_per_batch=1)
     deliver_file(data, source, "late", rows[2::3])
     assert_matches_sql(job(spark, data, out, files_per_batch=1), sql, data)
-    assert len(Warehouse(spark, out).table(output).commits()) == 3
+    assert len(Warehouse(spark, out).table(output).history()) == 3
     assert_matches_sql(job(spark, data, out), sql, data)
 
 
 def test_every_record_is_either_repaired_or_quarantined(spark, odd_data, tmp_path):
     counts = feeds.stream_repair_lines(spark, odd_data, str(tmp_path)).collect()
     table = Warehouse(spark, tmp_path).table("repaired_feed")
-    assert table.read_all("quarantine").count() == sum(row.n_records for row in counts if row.parse_stage == "none")
-    assert table.read_all().count() == sum(row.n_records for row in counts if row.parse_stage != "none")
+    assert table.read("quarantine").count() == sum(row.n_records for row in counts if row.parse_stage == "none")
+    assert table.read().count() == sum(row.n_records for row in counts if row.parse_stage != "none")
 
 
 def test_with_an_interval_the_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
