@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from shelfweld.llm.arrays import find, from_blobs, owners_of, ranges, runs, scramble, to_blobs, to_lists
 from shelfweld.llm.steps import ids_and_texts, store
 from shelfweld.llm.texts import LOWER_CASE, Columns, Texts, Words, map_batches, map_texts
+from shelfweld.operators.sizing import shuffle_partitions
 
 BLOCK_BYTES = 3 << 20
 GRAMS_PER_PARTITION = 1_000_000
+# Partitions are dealt to tasks by hash, so it takes several for each task to give all a like share.
+PARTITIONS_PER_TASK = 4
 # The partitions are shuffled in so many passes, each of which frees its disk space before the next.
 PASSES = 3
 
@@ -164,17 +167,17 @@ def _count(blocks: DataFrame, order: int, min_count: int) -> NgramModel:
     if order < 1:
         raise ValueError("The order must be at least 1")
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    n_partitions = n_words * order // GRAMS_PER_PARTITION + 1
+    to_fill_tasks = PASSES * PARTITIONS_PER_TASK * shuffle_partitions(blocks)
+    n_partitions = max(math.ceil(n_words * order / GRAMS_PER_PARTITION), to_fill_tasks)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for partition, slices in _by_partition(batches):
-            grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+            tallies = []
             for rows in slices:
-                grams = np.concatenate([grams, from_blobs(rows["grams"], np.uint64)[0]])
-                counts = np.concatenate([counts, from_blobs(rows["occurrences"], np.uint32)[0]])
-                by_gram = np.argsort(grams, kind="stable")
-                heads, _ = runs(grams[by_gram])
-                grams, counts = grams[by_gram[heads]], np.add.reduceat(counts[by_gram], heads)
+                tallies.append((from_blobs(rows["grams"], np.uint64)[0], from_blobs(rows["occurrences"], np.uint32)[0]))
+                if sum(len(grams) for grams, _ in tallies[1:]) > GRAMS_PER_PARTITION:
+                    tallies = [_sum_by_gram(tallies)]
+            grams, counts = _sum_by_gram(tallies)
             kept = counts >= min_count
             yield {"partition": np.full(kept.sum(), partition), "gram": grams[kept].view(np.int64), "n": counts[kept]}
 
@@ -186,6 +189,14 @@ def _count(blocks: DataFrame, order: int, min_count: int) -> NgramModel:
     return NgramModel(_union([count(share) for share in _passes(n_partitions)]), order, n_partitions, n_words)
 
 
+def _sum_by_gram(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several pairs of n-grams and their counts as one, with each n-gram once."""
+    grams, counts = map(np.concatenate, zip(*tallies, strict=True))
+    by_gram = np.argsort(grams)
+    heads, _ = runs(grams[by_gram])
+    return grams[by_gram[heads]], np.add.reduceat(counts[by_gram], heads, dtype=np.int64)
+
+
 def _join_counts(blocks: DataFrame, model: NgramModel, share: range) -> DataFrame:
     """Left-join the exploded n-grams to the count table: in each partition they stream past the table's rows.
 
