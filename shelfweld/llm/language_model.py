@@ -247,9 +247,9 @@ def _score_block(
     lengths = np.array(block["lengths"])
     owners = owners_of(lengths)
     ends, grams = zip(*_grams_of(block, order), strict=True)
-    (in_order,) = matched.sort_by("partition").combine_chunks().to_batches()
-    totals = from_blobs(in_order["small"], np.uint8)[0].astype(np.int64)
-    totals[totals == _FULL_BYTE] = from_blobs(in_order["large"], np.int64)[0]
+    in_order = matched.sort_by("partition")
+    totals = np.frombuffer(b"".join(in_order["small"].to_pylist()), np.uint8).astype(np.int64)
+    totals[totals == _FULL_BYTE] = np.frombuffer(b"".join(in_order["large"].to_pylist()), np.int64)
     holders = np.concatenate([owners[each].astype(np.int32) for each in ends])
     all_counts = _counts_in_place(np.concatenate(grams), holders, totals, leave_own_out)
     counts = np.split(all_counts, np.cumsum([len(each) for each in ends])[:-1])
