@@ -16,9 +16,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfweld.llm.steps import store, stored
+from shelfweld.llm.steps import MAX_HOT_KEYS, store, stored
+from shelfweld.operators.ordering import with_positions
 
-# Bounds the period, and with it the two tables that are broadcast.
+# Bounds the period, and with it the lanes and the timetable, which are broadcast.
 MAX_RESOLUTION = 10_000
 
 # Goes through the slots of a period. ``served`` counts each lane's blocks so far, and ``picks`` lists the lanes.
@@ -56,8 +57,9 @@ def mix_sources(
     """A mix of ``n_docs`` rows, by default as many as ``docs`` has, in which each source has its target weight.
 
     The targets are ``weights`` by source, or else each source's number of rows to the power ``exponent``. They are
-    scaled over the sources present and rounded to multiples of ``1 / resolution``; sources below one such part are
-    scheduled together as one. A source that ``weights`` does not name is left out.
+    scaled over the sources present and rounded to multiples of ``1 / resolution``. Sources below one such part, any
+    number of them, are scheduled as one pool, whose blocks they fill in proportion to their weights. A pool below
+    one part takes in the next lightest source. A source that ``weights`` does not name is left out.
 
     A source is read in a shuffled order that depends on ``seed``. If it has more rows than its weight calls for,
     the rest go unused; if it has fewer, it starts over in the next ``epoch``. Returns the gapless ``position``,
@@ -72,32 +74,36 @@ def mix_sources(
     rows = docs.select(
         docs[id_col].alias("doc_id"), docs[source_col].cast("string").alias("source"), F.struct("*").alias("document")
     )
-    sizes = store(rows.groupBy("source").agg(F.count("*").alias("n_rows")))
+    # Unlike a source, its key is never null and can be joined on.
+    rows = rows.withColumn("key", F.concat_ws("=", F.lit(""), "source"))
+    sizes = store(rows.groupBy("key", "source").agg(F.count("*").alias("n_rows")))
     if n_docs is None:
         n_docs = sizes.agg(F.sum("n_rows")).first()[0] or 0
-    lanes = _lanes(sizes.withColumn("weight", _weight(weights, exponent)).where("weight > 0"), resolution)
+    sources = _assign_lanes(sizes.withColumn("weight", _weight(weights, exponent)).where("weight > 0"), resolution)
+    lanes = _lanes(sources)
     timetable = _timetable(lanes)
 
-    in_lanes = rows.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("own_source")) & ~F.col("pooled"), "left")
-    pool = lanes.where("pooled").first()
-    if pool:
-        pooled = F.lit(True) if weights is None else _weight(weights, exponent) > 0
-        in_lanes = in_lanes.withColumns(
-            {name: F.coalesce(name, F.when(pooled, pool[name])) for name in ("lane", "share", "period", "lane_rows")}
-        )
-    most_draws = f"({n_docs}L DIV (period * {block_docs}) + 1) * share * {block_docs}"
+    lane_draws = f"({n_docs}L DIV (period * {block_docs}) + 1) * share * {block_docs}"
+    quotas = sources.join(F.broadcast(lanes), "lane_key").selectExpr(
+        *("key", "n_rows", "lane", "share", "period", "n_sources", "parts / lane_parts AS portion"),
+        f"ceil(parts / lane_parts * ({lane_draws} + n_sources)) AS quota",
+    )
+    draws = (
+        _ranked(rows, quotas, seed)
+        .where("rank < quota")
+        .withColumn("epoch", F.expr("explode(sequence(0L, (quota - 1 - rank) DIV n_rows))"))
+        .withColumn("draw", F.expr("epoch * n_rows + rank"))
+    )
+    if not lanes.where("n_sources > 1").isEmpty():
+        draws = _merge_pooled_draws(draws, seed)
     return (
-        _ranked(in_lanes.where("lane IS NOT NULL"), seed)
-        .where(f"rank < {most_draws}")
-        .withColumn("epoch", F.expr(f"explode(sequence(0L, ({most_draws} - 1 - rank) DIV lane_rows))"))
-        .withColumn("draw", F.expr("epoch * lane_rows + rank"))
-        .withColumn("block", F.expr(f"draw DIV {block_docs}"))
+        draws.withColumn("block", F.expr(f"draw DIV {block_docs}"))
         .withColumn("turn", F.expr("block % share"))
         .join(F.broadcast(timetable), ["lane", "turn"])
         .withColumn("slot", F.expr("block DIV share * period + phase"))
         .selectExpr(
             f"slot * {block_docs} + draw % {block_docs} AS position",
-            *("doc_id", "source", "epoch", "share / period AS target_weight", "slot"),
+            *("doc_id", "source", "epoch", "share / period * portion AS target_weight", "slot"),
             "block * period DIV share AS release",
             "((block + 1) * period + share - 1) DIV share AS deadline",
             "document",
@@ -113,18 +119,28 @@ def _weight(weights: Mapping[str, float] | None, exponent: float) -> Column:
     return F.try_element_at(F.map_from_arrays(sources, values.cast("array<double>")), F.col("source"))
 
 
-@stored
-def _lanes(sources: DataFrame, resolution: int) -> DataFrame:
-    """What is scheduled: at most ``resolution`` sources and one pool, each with its ``share`` of the ``period``."""
+def _assign_lanes(sources: DataFrame, resolution: int) -> DataFrame:
+    """Add each source's ``parts`` of the resolution, and a ``lane_key`` that is its own or the pool's."""
     total = sources.agg(F.sum("weight")).first()[0] or 1.0
-    parts = F.round(F.col("weight") / total * resolution, 6)
-    share = F.round(F.round(F.sum("weight") / total * resolution, 6)).cast("long")
+    scaled = sources.withColumn("parts", F.col("weight") / total * resolution)
+    pooled = F.round("parts", 6) < 1
+    pool_parts, next_lightest = scaled.agg(
+        F.sum(F.when(pooled, F.col("parts"))), F.min(F.when(~pooled, F.struct("parts", "key")))["key"]
+    ).first()
+    if pool_parts and pool_parts < 1:
+        pooled |= F.col("key") == next_lightest
+    return scaled.withColumn("lane_key", F.when(pooled, "pool").otherwise(F.col("key")))
+
+
+@stored
+def _lanes(sources: DataFrame) -> DataFrame:
+    """What is scheduled, each with its ``share`` of the ``period``. There are no more lanes than parts."""
     bounded = (
-        sources.groupBy((parts < 1).alias("pooled"), F.when(parts >= 1, F.col("source")).alias("own_source"))
-        .agg(share.alias("share"), F.sum("n_rows").alias("lane_rows"))
-        .where("share > 0")
+        sources.groupBy("lane_key")
+        .agg(F.sum("parts").alias("lane_parts"), F.count("*").alias("n_sources"))
+        .withColumn("share", F.round(F.round("lane_parts", 6)).cast("long"))
     )
-    lane = F.row_number().over(Window.orderBy(F.desc("share"), "pooled", "own_source")) - 1
+    lane = F.row_number().over(Window.orderBy(F.desc("share"), "lane_key")) - 1
     return bounded.withColumns({"lane": lane, "period": F.sum("share").over(Window.partitionBy())})
 
 
@@ -136,12 +152,30 @@ def _timetable(lanes: DataFrame) -> DataFrame:
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1)
 
 
-def _ranked(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``rank``, from 0 within each lane. A lane is ranked in as many buckets as a bucket has rows."""
+def _ranked(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """The rows of the given sources, with the columns of their source and their ``rank`` in it, from 0.
+
+    Each of the largest sources is ranked in as many buckets as a bucket has rows. Any other is too small a share
+    of the rows to burden a task.
+    """
+    largest = sources.orderBy(F.desc("n_rows"), "key").limit(MAX_HOT_KEYS)
+    split = rows.join(F.broadcast(largest.selectExpr("key", "ceil(sqrt(n_rows)) AS n_buckets")), "key", "left")
     lot = F.xxhash64("doc_id", F.lit(seed))
-    dealt = rows.withColumn("bucket", F.pmod(lot, F.ceil(F.sqrt("lane_rows"))))
-    sizes = dealt.groupBy("lane", "bucket").count()
-    so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket"))
-    offsets = store(sizes.select("lane", "bucket", (so_far - F.col("count")).alias("offset")))
-    in_bucket = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy(lot, "doc_id")) - 1
-    return dealt.join(offsets, ["lane", "bucket"]).withColumn("rank", F.col("offset") + in_bucket)
+    dealt = split.withColumn("bucket", F.pmod(lot, F.coalesce("n_buckets", F.lit(1))))
+    sizes = dealt.groupBy("key", "bucket").count()
+    so_far = F.sum("count").over(Window.partitionBy("key").orderBy("bucket"))
+    offsets = store(sizes.select("key", "bucket", (so_far - F.col("count")).alias("offset")).join(sources, "key"))
+    in_bucket = F.row_number().over(Window.partitionBy("key", "bucket").orderBy(lot, "doc_id")) - 1
+    return dealt.join(offsets, ["key", "bucket"]).withColumn("rank", F.col("offset") + in_bucket)
+
+
+def _merge_pooled_draws(draws: DataFrame, seed: int) -> DataFrame:
+    """Number the draws of all pooled sources as one sequence, in the order in which they fall due.
+
+    A source's draws fall due at even intervals. Each source starts at a point of its own within the first
+    interval, so that a multitude of tiny ones is spread over the whole mix.
+    """
+    start = F.xxhash64("key", F.lit(seed)) / 2.0**64 + 0.5
+    due = draws.where("n_sources > 1").select("key", "draw", ((F.col("draw") + start) / F.col("portion")).alias("due"))
+    merged = with_positions(due, ["due", "key"], "pool_draw", start=0)
+    return draws.join(merged, ["key", "draw"], "left").withColumn("draw", F.coalesce("pool_draw", "draw"))

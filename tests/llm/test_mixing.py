@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from shelfweld.llm import jobs
+from shelfweld.llm import jobs, mixing
 from shelfweld.llm.mixing import mix_sources
 from tests.llm.corpora import documents, rows_of
 
@@ -55,6 +55,27 @@ def test_sources_below_the_resolution_share_a_lane(spark):
     assert mix.where("position < 10 AND source = 'big'").count() == 6
 
 
+def test_pooled_sources_follow_their_weights_and_not_their_sizes(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_HOT_KEYS", 5)
+    weights = {f"site{number}": 1 + 2 * (number % 2) for number in range(50)} | {"big": 100}
+    docs = corpus(spark, {source: 30 if weight == 1 else 2 for source, weight in weights.items()})
+    rows = sorted(mix_sources(docs, weights, n_docs=2000, resolution=10).collect())
+    assert [row.position for row in rows] == list(range(2000))
+    assert len({(row.doc_id, row.epoch) for row in rows}) == 2000
+    served = Counter()
+    for n_rows, row in enumerate(rows, 1):
+        served[row.source] += 1
+        assert row.target_weight == pytest.approx(weights[row.source] / 200)
+        assert all(abs(served[source] - weight / 200 * n_rows) < 4 for source, weight in weights.items())
+
+
+def test_a_lone_source_far_below_the_resolution_gets_its_weight(spark):
+    weights = {"web": 79, "books": 20, "poems": 1}
+    mix = mix_sources(corpus(spark, dict.fromkeys(weights, 9)), weights, n_docs=4000, resolution=19)
+    served = rows_of(mix, "source")
+    assert [served[source,] for source in weights] == pytest.approx([3160, 800, 40], abs=4)
+
+
 def test_odd_rows_and_empty_mixes(spark):
     rows = [(1, None, None), (1, None, None), (None, "", "a"), (2, "x" * 100_000, "a")]
     docs = documents(spark, rows)
