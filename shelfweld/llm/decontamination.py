@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfweld.llm.arrays import bounds_of, find, from_lists, owners_of, ranges, runs, scramble, to_lists
-from shelfweld.llm.steps import ids_and_texts, store, version_of
+from shelfweld.llm.steps import ids_and_texts, same_row, store, version_of
 from shelfweld.llm.texts import LETTERS_AND_DIGITS, Columns, Texts, Words, map_texts
 from shelfweld.operators.ordering import with_running_total
 
@@ -67,8 +67,23 @@ def find_benchmark_items(
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_benchmark_items`` found nothing."""
-    same_row = docs[id_col].eqNullSafe(matches["doc_id"]) & (version_of(docs[text_col]) == matches["version"])
-    return docs.join(matches, same_row, "anti")
+    return docs.join(matches, same_row(docs[id_col], docs[text_col], matches), "anti")
+
+
+def flag_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, the sorted ``item_ids`` found in it, and the highest ``containment``, or 0.
+
+    Rows without an id, and different texts under one id, are each judged by their own text.
+    """
+    found = matches.groupBy("doc_id", "version").agg(
+        F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"),
+        F.max("containment").alias("containment"),
+    )
+    return docs.join(found, same_row(docs[id_col], docs[text_col], found), "left").select(
+        docs[id_col].alias("doc_id"),
+        F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
+        F.coalesce(found["containment"], F.lit(0.0)).alias("containment"),
+    )
 
 
 def _item_blocks(items: DataFrame, width: int) -> Iterator[pa.Table]:

@@ -91,17 +91,13 @@ def host_quality_rules(spark: SparkSession, data_dir: str, max_host_rate: float
 def benchmark_contamination(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Tell for every document whether it contains benchmark items, which ones, and the highest containment."""
     docs, items = (read_corpus_table(name, spark, data_dir) for name in ("documents", "benchmark"))
-    per_document = (
-        decontamination.find_benchmark_items(docs, items, threshold)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("found"), F.max("containment").alias("highest"))
-    )
-    return docs.select("doc_id").join(per_document, "doc_id", "left").selectExpr(
+    matches = decontamination.find_benchmark_items(docs, items, threshold)
+    return decontamination.flag_contaminated(docs, matches).selectExpr(
         "doc_id",
-        "highest IS NOT NULL AS contaminated",
-        "coalesce(highest, 0) AS containment",
-        "coalesce(array_size(found), 0) AS n_items",
-        "coalesce(array_join(found, ','), '') AS item_ids",
+        "containment > 0 AS contaminated",
+        "containment",
+        "size(item_ids) AS n_items",
+        "array_join(item_ids, ',') AS item_ids",
     )
 
 

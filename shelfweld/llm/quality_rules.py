@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.llm.steps import hot_keys, ids_and_texts, salted_join, store, stored, version_of
+from shelfweld.llm.steps import hot_keys, ids_and_texts, salted_join, same_row, store, stored, version_of
 from shelfweld.llm.text_statistics import COUNTS, count_texts
 from shelfweld.llm.texts import Columns, Texts, map_texts
 
@@ -70,8 +70,7 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id",
     Rows that are equal in id and text stay if any of them is kept.
     """
     kept = verdicts.where("kept").select("doc_id", "version")
-    same_row = docs[id_col].eqNullSafe(kept["doc_id"]) & (version_of(docs[text_col]) == kept["version"])
-    return docs.join(kept, same_row, "semi")
+    return docs.join(kept, same_row(docs[id_col], docs[text_col], kept), "semi")
 
 
 @stored

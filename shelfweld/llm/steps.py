@@ -62,6 +62,11 @@ def version_of(text: Column) -> Column:
     return F.hash(utf8(text))
 
 
+def same_row(doc_id: Column, text: Column, findings: DataFrame) -> Column:
+    """The condition that joins a document to what was found under its ``doc_id``, null included, and ``version``."""
+    return doc_id.eqNullSafe(findings["doc_id"]) & (version_of(text) == findings["version"])
+
+
 def hot_keys(counts: DataFrame, on: Sequence[str], n_rows: str = "n_rows") -> list[int]:
     """The hashes of the keys that ``salted_join`` should spread, from a table with the row count of each key."""
     hottest = counts.where(F.col(n_rows) > HOT_ROWS).orderBy(F.desc(n_rows)).limit(MAX_HOT_KEYS)

@@ -1,7 +1,7 @@
 from collections import Counter
 
 from shelfweld.llm import decontamination, jobs
-from shelfweld.llm.decontamination import drop_contaminated, find_benchmark_items
+from shelfweld.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_rows, prose, rows_of
 from tests.support import frame, read_rows
@@ -20,6 +20,14 @@ def test_odd_rows_and_items(spark):
     assert rows_of(drop_contaminated(docs, matches)) == rows_of(documents(spark, clean))
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_flagged_by_their_own_text(spark):
+    item, unnamed, clean = prose("item", 30), prose("unnamed", 30), prose("clean", 30)
+    docs = documents(spark, [(None, item), (None, clean), (1, item), (1, item), (1, clean), (2, unnamed), (3, None)])
+    matches = find_benchmark_items(docs, benchmark(spark, [(7, item), (None, unnamed)]))
+    expected = [(None, (7,), 1), (None, (), 0), (1, (7,), 1), (1, (7,), 1), (1, (), 0), (2, (None,), 1), (3, (), 0)]
+    assert rows_of(flag_contaminated(docs, matches)) == Counter(expected)
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 30))]
     assert find_benchmark_items(documents(spark, []), benchmark(spark, some)).collect() == []
