@@ -40,21 +40,31 @@ def link_one_batch(books: TitleIndex, batch: TitleIndex, claimed: DataFrame, spe
     return best.select("l2_id", "l1_id", "sim")
 
 
-def claim_books(editions: DataFrame, links: DataFrame, free_books: DataFrame) -> DataFrame:
-    """Settle any number of consecutive batches at once: ``l2_id, batch_no, l1_id, sim``, null for a miss.
+def place_bids(editions: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The editions as ``l2_id, batch_no, bidder``, and the bids of those bidders on groups of books.
 
-    ``editions`` are ``Side.rows`` with a ``batch_no``, ``links`` lead to their candidates, and
-    ``free_books`` has the ``l1_id, l1_group`` of the books that no earlier batch has claimed.
+    ``editions`` are ``Side.rows`` with a ``batch_no``, and ``links`` lead to their candidates. Copies within a batch
+    bid as one. Both results are in batch order, so once they are stored, some batches can be read without the rest.
     """
-    demand = [*_EDITION_GROUP, "batch_no"]
-    demands = materialize(editions.groupBy(*demand).agg(F.min("l2_id").alias("bidder")).dropna())
-    bids = pair_join(demands, links.select(*_EDITION_GROUP, "l1_group", "sim"), _EDITION_GROUP)
-    won = allocate(
-        bids.selectExpr("bidder", "l1_group AS pool", "batch_no AS turn", "sim AS score"),
-        free_books.selectExpr("l1_group AS pool", "l1_id AS seat"),
+    # A window holds no more than one batch.
+    bidder = F.min("l2_id").over(Window.partitionBy("batch_no", *_EDITION_GROUP))
+    bidding = materialize(editions.repartitionByRange("batch_no").withColumn("bidder", bidder))
+    bidders = bidding.where("l2_id = bidder").select(*_EDITION_GROUP, "batch_no", "bidder")
+    bids = pair_join(bidders, links.select(*_EDITION_GROUP, "l1_group", "sim"), _EDITION_GROUP)
+    return (
+        bidding.select("l2_id", "batch_no", "bidder"),
+        bids.selectExpr("bidder", "l1_group AS pool", "batch_no AS turn", "sim AS score").orderBy("turn"),
     )
-    settled = editions.join(demands.join(won, "bidder"), demand, "left")
-    return settled.selectExpr("l2_id", "batch_no", "seat AS l1_id", "score AS sim")
+
+
+def claim_books(editions: DataFrame, bids: DataFrame, free_books: DataFrame) -> DataFrame:
+    """Settle any number of consecutive batches at once: ``l2_id, batch_no, l1_id, sim``, null for a miss.
+
+    ``editions`` and ``bids`` are what ``place_bids`` gave for these batches, and ``free_books`` has the
+    ``l1_id, l1_group`` of the books that no earlier batch has claimed.
+    """
+    won = allocate(bids, free_books.selectExpr("l1_group AS pool", "l1_id AS seat"))
+    return editions.join(won, "bidder", "left").selectExpr("l2_id", "batch_no", "seat AS l1_id", "score AS sim")
 
 
 def batch_progress(matches: DataFrame, batch_size: int, n_editions: int, matched_before: int) -> DataFrame:

@@ -31,8 +31,8 @@ _FINAL = "final"
 class BatchRun:
     """One run over all editions, with its state in a warehouse.
 
-    The table ``link_run`` is written once, when the run opens: the run record, the editions with their
-    batch numbers, and all candidates. Each commit to ``link_progress`` appends the parts ``matches`` (hits
+    The table ``link_run`` is written once, when the run opens: the run record, the editions with their batch
+    numbers, and their bids on all candidates. Each commit to ``link_progress`` appends the parts ``matches`` (hits
     and misses, hence the processed editions), ``claimed`` books and ``status`` of some batches together.
     """
 
@@ -74,10 +74,11 @@ class BatchRun:
             numbered = batches.number_batches(editions, self.batch_size, self.spec)
             book_index, edition_index = index_both(books, numbered, self.spec, carry=["batch_no"])
             links = candidate_links(book_index, edition_index, self.spec)
+            bidding, bids = batches.place_bids(edition_index.side.rows, links)
             return self.opening.commit(
                 run=record.toDF("started_at", "batch_size", "n_editions"),
-                editions=edition_index.side.rows,
-                links=links,
+                editions=bidding,
+                bids=bids,
                 books=book_index.side.members(links),
             )
 
@@ -92,7 +93,8 @@ class BatchRun:
         if first > 1:
             free_books = free_books.join(self.progress.read("claimed"), "l1_id", "anti")
         editions = state["editions"].where(F.col("batch_no").between(first, last))
-        matches = materialize(batches.claim_books(editions, state["links"], free_books))
+        bids = state["bids"].where(F.col("turn").between(first, last))
+        matches = materialize(batches.claim_books(editions, bids, free_books))
         status = batches.batch_progress(matches, self.batch_size, n_editions, self._stored("total_matched"))
         return {
             "matches": matches,
