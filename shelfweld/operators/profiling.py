@@ -20,6 +20,8 @@ from shelfweld.operators.ordering import with_positions, with_running_total
 from shelfweld.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# One task merges the sketches of all others, so no more tasks than this share a scan, however large the table.
+MAX_SKETCHES = 4096
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -154,7 +156,7 @@ def approximate_text_profile(df: DataFrame) -> DataFrame:
             "p99_length": F.get(lengths, 1),
         }
 
-    return per_column(df.select(*map(named, text_columns(df))), aggregates)
+    return per_column(df.select(*map(named, text_columns(df))).coalesce(MAX_SKETCHES), aggregates)
 
 
 def heavy_hitters(df: DataFrame, share: float) -> DataFrame:
@@ -168,7 +170,7 @@ def heavy_hitters(df: DataFrame, share: float) -> DataFrame:
     def aggregates(field: StructField) -> dict[str, Column]:
         return {"top": F.expr(f"approx_top_k(`{field.name}`, {most_reported}, {tracked})"), "n_rows": F.count("*")}
 
-    counted = per_column(df, aggregates).select("column_name", "n_rows", F.inline("top"))
+    counted = per_column(df.coalesce(MAX_SKETCHES), aggregates).select("column_name", "n_rows", F.inline("top"))
     frequent = counted.where(F.isnotnull("item") & (F.col("count") >= F.col("n_rows") * (0.75 * share)))
     return frequent.selectExpr("column_name", "item AS value", "count AS approx_rows")
 
