@@ -88,7 +88,7 @@ def stream_repair_lines(
         )
 
     run_stream(stream_table(spark, data_dir, "l1_lines", files_per_batch), table, append, interval)
-    return table.read("counts")
+    return table.read_last("counts")
 
 
 @scratch_scope()
