@@ -112,7 +112,6 @@ def test_a_large_family_meets_in_few_pairs_and_the_approximate_join_in_fewer(spa
     approximate = joined(spark, TrigramJoin(approximate=True), left, right)
     assert not approximate - exact and len(approximate) >= 0.95 * len(exact)
     assert (meetings - exact_work)["entries"] < exact_work["entries"]
-    print("FAMILY", exact_work, meetings - exact_work, len(exact), len(approximate))
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
