@@ -6,9 +6,12 @@
    for the others.
 3. The remaining sets get ``partenum`` signatures. Each signature elects a *leader*, the most typical set
    that has it, and all sets with a signature that a leader leads are its *block*. Similar sets share a block.
-4. Every member is compared with its leader. Those linked to it are thereby connected to each other. Only the
-   others are compared with the rest of the block, in bounded tiles that return a spanning forest, not pairs.
-5. The groups are the connected components.
+4. Every member is compared with its leader. These links connect the sets into *families*, and only a link
+   between two families of one block can still change the result. Most blocks hold one family, and are done.
+5. A family with many members in a block is a *crowd*. Others are compared with its most typical member, and
+   with the whole crowd only if they come near enough. Comparisons run in bounded tiles that return a spanning
+   forest, not pairs.
+6. The groups are the connected components.
 
 No link is missed. Shingles are compared by their 64-bit hashes.
 """
@@ -24,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.llm.arrays import find, from_lists, owners_of, scramble, to_lists
+from shelfweld.llm.arrays import find, from_lists, owners_of, to_lists
 from shelfweld.llm.partenum import PartEnum
 from shelfweld.llm.steps import hot_keys, ids_and_texts, in_groups, salted_join, store, stored, version_of
 from shelfweld.llm.texts import LOWER_CASE, Columns, Texts, Words, cut_by_weight, map_batches, map_texts
@@ -33,6 +36,8 @@ from shelfweld.operators.components import connected_components
 # Each side of a tile has about this many shingles at most, and about this many sets.
 TILE_SHINGLES = 200_000
 TILE_SETS = 500
+# A family with more members than this in one block is a crowd.
+CROWD_SETS = 200
 
 _SIGNED_AT_A_TIME = 200_000
 _MATRIX_COLUMNS = 4096
@@ -117,14 +122,18 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def _components(texts: DataFrame, profiles: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     sets = _linkable_sets(texts, profiles.where("may_link AND doc_id = set_id"), width, scheme.threshold)
     members = _compare_with_leaders(_blocks(sets, scheme), sets, scheme.threshold)
-    stars = members.where("is_linked").selectExpr("leader AS a", "set_id AS b")
-    links = stars.union(_compare_the_rest(members, sets, scheme.threshold))
-    return connected_components(links).withColumnRenamed("node", "set_id")
+    families = store(connected_components(members.where("is_linked").selectExpr("leader AS a", "set_id AS b")))
+    bridges = _bridges(members, families.toDF("set_id", "family"), sets, scheme.threshold)
+    groups = families if bridges.isEmpty() else connected_components(bridges.union(families))
+    return groups.toDF("set_id", "component")
 
 
 @stored
 def _linkable_sets(texts: DataFrame, candidates: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The sets with enough ``shingles`` that another candidate has too: only those, with their ``frequencies``."""
+    """The sets with enough ``shingles`` that another candidate has too: only those, with their ``frequencies``.
+
+    A set's ``typicality`` is the mean frequency of its shingles.
+    """
 
     def explode(rows: pa.RecordBatch, batch: Texts) -> Columns:
         shingles, sizes = Words(batch, LOWER_CASE).shingle_sets(width)
@@ -136,76 +145,128 @@ def _linkable_sets(texts: DataFrame, candidates: DataFrame, width: int, threshol
     n_shared = F.size("shared").cast("long")
     return (
         shared.groupBy("set_id")
-        .agg(F.collect_list(F.struct("shingle", "n_rows")).alias("shared"))
+        .agg(F.collect_list(F.struct("shingle", "n_rows")).alias("shared"), F.sum("n_rows").alias("total"))
         .join(candidates.select("set_id", "size"), "set_id")
         .where(_similar(n_shared, F.col("size") + n_shared, threshold))
-        .selectExpr("set_id", "size", "shared.shingle AS shingles", "shared.n_rows AS frequencies")
+        .withColumn("typicality", F.col("total") / F.col("size"))
+        .selectExpr("set_id", "size", "typicality", "shared.shingle AS shingles", "shared.n_rows AS frequencies")
     )
 
 
 @stored
 def _blocks(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """``leader, set_id`` for all members of all blocks. The set with the least share of private shingles leads."""
+    """``leader, set_id`` for all members of all blocks. Of the sets with a signature, the most typical leads."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in (rows for batch in batches for rows in cut_by_weight(batch, batch["size"], _SIGNED_AT_A_TIME)):
             ids, sizes = rows["set_id"].to_numpy(), rows["size"].to_numpy()
             (shingles, n_shared), (frequencies, _) = from_lists(rows["shingles"]), from_lists(rows["frequencies"])
             owners, signatures = scheme.sign(sizes, n_shared, shingles.view(np.uint64), frequencies)
-            tie_break = (scramble(ids.view(np.uint64)) >> np.uint64(44)).view(np.int64)
-            oddness = (sizes - n_shared) * 1024 // sizes << 20 | tie_break
-            yield {"signature": signatures.view(np.int64), "set_id": ids[owners], "oddness": oddness[owners]}
+            ranks = rows["typicality"].to_numpy().astype(np.float32)[owners]
+            yield {"signature": signatures.view(np.int64), "set_id": ids[owners], "rank": ranks}
 
-    signed = store(map_batches(sets, sign, "signature long, set_id long, oddness int"))
-    led = in_groups(signed, ["signature"], F.min_by("set_id", "oddness").alias("leader"))
+    signed = store(map_batches(sets, sign, "signature long, set_id long, rank float"))
+    # Ties are broken alike for all signatures, so that few sets lead.
+    leader = F.expr("max_by(set_id, rank * (1 + hash(set_id) * 1e-17)) AS leader")
+    led = in_groups(signed, ["signature"], leader)
     return led.where("set_id != leader").select("leader", "set_id").distinct()
 
 
+def _measured_against(members: DataFrame, pivot: str, sets: DataFrame) -> DataFrame:
+    """Add each member's ``size``, ``typicality`` and ``n_shared``, and its ``overlap`` with the set in ``pivot``."""
+    pivots = sets.selectExpr(f"set_id AS {pivot}", "size AS pivot_size", "shingles AS pivot_shingles")
+    hot = hot_keys(members.groupBy(pivot).count(), [pivot], "count")
+    pairs = salted_join(members.join(sets.drop("frequencies"), "set_id"), pivots, [pivot], hot)
+    return pairs.selectExpr(
+        *(*members.columns, "size", "typicality", "pivot_size", "bigint(size(shingles)) AS n_shared"),
+        "bigint(size(array_intersect(shingles, pivot_shingles))) AS overlap",
+    )
+
+
 @stored
 def _compare_with_leaders(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per member: whether it ``is_linked`` to the leader, its ``size``, and the ``largest`` set it could link to."""
-    leaders = sets.selectExpr("set_id AS leader", "size AS leader_size", "shingles AS leader_shingles")
-    hot = hot_keys(blocks.groupBy("leader").count(), ["leader"], "count")
-    pairs = salted_join(blocks.join(sets.drop("frequencies"), "set_id"), leaders, ["leader"], hot)
-    overlap = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    largest = f"size(shingles) * {threshold.numerator + threshold.denominator}L DIV {threshold.numerator} - size"
-    is_linked = _similar(overlap, F.expr("size + leader_size"), threshold)
-    return pairs.select("leader", "set_id", "size", F.expr(largest).alias("largest"), is_linked.alias("is_linked"))
-
-
-def _compare_the_rest(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges ``a, b`` that connect each member that is not linked to its leader with its partners in the block."""
-    weight = f"greatest(size / {TILE_SHINGLES}, 1 / {TILE_SETS})"
+    """The measured members of all blocks, and whether each ``is_linked`` to its leader."""
+    is_linked = _similar(F.col("overlap"), F.expr("size + pivot_size"), threshold)
+    return _measured_against(blocks, "leader", sets).withColumn("is_linked", is_linked)
+
+
+@stored
+def _bridges(members: DataFrame, families: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges ``a, b`` between the families that a link inside some block connects."""
+    placed = store(members.join(families, "set_id", "left").withColumn("family", F.coalesce("family", "set_id")))
+    is_mixed = F.expr("min(family) < max(family) AS is_mixed")
+    leading_family = F.expr("max(family) FILTER (WHERE is_linked) AS leading_family")
+    mixed = in_groups(placed, ["leader"], is_mixed, leading_family, having="is_mixed").drop("n_rows")
+    key = ["leader", "family"]
+    sizes = mixed.groupBy(*key).agg(F.count("*").alias("n_rows"), F.max_by("set_id", "typicality").alias("centre"))
+    crowds = store(sizes.where(F.col("n_rows") > CROWD_SETS))
+    mixed = store(salted_join(mixed, crowds.drop("n_rows"), key, hot_keys(crowds, key), "left"))
+    # Of two families, at least one is not the leader's.
+    searches = mixed.where("centre IS NULL").selectExpr(
+        *("leader", "leader AS centre", "set_id", "family", "size", "n_shared AS reach"),
+        *("family IS DISTINCT FROM leading_family AS seeks", "true AS is_sought"),
+    )
+    if not crowds.isEmpty():
+        searches = searches.unionByName(_searches_of_crowds(mixed, crowds, sets, threshold))
+    return _search_in_tiles(searches, sets, threshold)
+
+
+@stored
+def _searches_of_crowds(members: DataFrame, crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each crowd, its members and those others of its block that could be linked to one. Two crowds meet once.
+
+    No member has more than ``radius`` shared shingles that the centre lacks. So no set has more in common with a
+    member than its overlap with the centre and that radius together: its ``reach``.
+    """
+    hot = hot_keys(members.groupBy("leader").count(), ["leader"], "count")
+    visitors = members.selectExpr("leader", "set_id", "family", "centre AS home")
+    visits = salted_join(visitors, crowds.select("leader", "centre"), ["leader"], hot)
+    measured = store(_measured_against(visits.where("home IS NULL OR home <= centre"), "centre", sets))
+    radius = F.expr("max(n_shared - overlap) FILTER (WHERE home = centre) AS radius")
+    searches = in_groups(measured, ["leader", "centre"], radius).selectExpr(
+        *("leader", "centre", "set_id", "family", "size", "least(n_shared, overlap + radius) AS reach"),
+        *("home IS DISTINCT FROM centre AS seeks", "home <=> centre AS is_sought"),
+    )
+    return searches.where(_similar(F.col("reach"), F.expr("size + reach"), threshold))
+
+
+def _search_in_tiles(searches: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per ``leader`` and ``centre``, compare every set that ``seeks`` with every one that ``is_sought``.
+
+    A set's ``reach``, the most that it can have in common with another, limits how large its partner can be.
+    """
+    largest = f"reach * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - size"
+    weight = f"least(greatest(size / {TILE_SHINGLES}, 1 / {TILE_SETS}), 1)"
     open_members = in_groups(
-        members,
-        ["leader"],
-        F.expr("min(size) AS smallest_size"),
-        F.expr("max(largest) FILTER (WHERE NOT is_linked) AS largest_sought"),
-        F.expr(f"ceil(sum(least({weight}, 1)) FILTER (WHERE NOT is_linked)) AS tile_rows"),
-        F.expr(f"ceil(sum(least({weight}, 1))) AS tile_columns"),
+        searches.withColumn("largest", F.expr(largest)),
+        ["leader", "centre"],
+        F.expr("min(size) FILTER (WHERE is_sought) AS smallest_size"),
+        F.expr("max(largest) FILTER (WHERE seeks) AS largest_sought"),
+        F.expr(f"ceil(sum({weight}) FILTER (WHERE seeks)) AS tile_rows"),
+        F.expr(f"ceil(sum({weight}) FILTER (WHERE is_sought)) AS tile_columns"),
         having="n_rows > 1 AND largest_sought >= smallest_size",
     ).join(sets.select("set_id", "shingles"), "set_id")
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.selectExpr(
-            *("leader", "set_id", "size", "shingles", f"{own == 'row'} AS seeks"),
+            *("leader", "centre", "family", "size", "shingles", f"{own == 'row'} AS seeks"),
             f"pmod(xxhash64(set_id), tile_{own}s) AS tile_{own}",
             f"explode(sequence(0L, tile_{other}s - 1)) AS tile_{other}",
         )
 
-    seeking = tiled(open_members.where("NOT is_linked AND largest >= smallest_size"), "row", "column")
-    sought = tiled(open_members.where("size <= largest_sought"), "column", "row")
-    tiles = seeking.unionByName(sought).groupBy("leader", "tile_row", "tile_column")
+    seeking = tiled(open_members.where("seeks AND largest >= smallest_size"), "row", "column")
+    sought = tiled(open_members.where("is_sought AND size <= largest_sought"), "column", "row")
+    tiles = seeking.unionByName(sought).groupBy("leader", "centre", "tile_row", "tile_column")
     return tiles.applyInArrow(lambda tile: _connect_tile(tile, threshold), "a long, b long")
 
 
 def _connect_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """An edge from each set to the smallest that the links within the tile lead it to."""
+    """An edge from each family to the smallest that the links within the tile lead it to."""
     seeks = tile["seeks"].to_numpy()
     seeking, sought = tile.filter(seeks), tile.filter(~seeks)
     total_sizes = seeking["size"].to_numpy()[:, None] + sought["size"].to_numpy()
     rows, columns = np.nonzero(_similar(_overlaps(seeking["shingles"], sought["shingles"]), total_sizes, threshold))
-    ids, nodes = np.unique(tile["set_id"].to_numpy(), return_inverse=True)
+    ids, nodes = np.unique(tile["family"].to_numpy(), return_inverse=True)
     ends = np.stack([nodes[seeks][rows], nodes[~seeks][columns]])
     lowest = np.arange(len(ids))
     while (lowest[ends[0]] != lowest[ends[1]]).any():

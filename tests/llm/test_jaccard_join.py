@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from shelfweld.llm import jaccard_join, jobs
 from shelfweld.llm.jaccard_join import group_near_duplicates, keep_one_per_group
 from shelfweld.llm.partenum import PartEnum
+from shelfweld.operators.components import connected_components
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_texts, prose, rows_of
+from tests.support import frame
 
 RESULT = ("doc_id", "n_shingles", "component_id")
 
@@ -59,8 +61,46 @@ def test_a_crowd_of_near_copies_a_chain_and_the_exact_threshold(spark, everythin
     assert {(0, 12, 0), (1, 16, 0), (2, 12, 2)} <= set(found)
 
 
-@pytest.mark.parametrize("percent", [60, 75])
-def test_small_sets_of_few_words(spark, percent):
+def test_large_families_are_not_compared_pair_by_pair(spark, monkeypatch):
+    n_compared, overlaps = spark.sparkContext.accumulator(0), jaccard_join._overlaps
+
+    def counted(left, right):
+        n_compared.add(len(left) * len(right))
+        return overlaps(left, right)
+
+    def filled_form(seed):
+        rng, words = random.Random(seed), prose("form", 120).split()
+        for blank in rng.sample(range(4, 116, 5), 3):
+            words[blank] = f"choice{rng.randrange(3)}"
+        return " ".join(words)
+
+    monkeypatch.setattr(jaccard_join, "_overlaps", counted)
+    monkeypatch.setattr(jaccard_join, "CROWD_SETS", 20)
+    alike = [edited(f"{prose('stem', 130)} {prose(seed % 3, 70)}", seed, 2) for seed in range(600)]
+    rows = list(enumerate(alike + [filled_form(seed) for seed in range(600)]))
+    found = rows_of(group_near_duplicates(documents(spark, rows)), *RESULT)
+    assert found == Counter(brute_force.near_duplicate_groups(rows))
+    assert n_compared.value < len(rows) ** 2 / 20
+
+
+def test_links_into_and_between_crowds_are_found(spark, everything_hot, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD_SETS", 2)
+    # Each set is 20 consecutive numbers, and linked to those that start within 2 of it.
+    starts = {1: [0, 2, 4], 2: [6, 8, 10], 3: [12], 4: [15, 17, 19], 5: [40], 6: [42], 7: [60]}
+    rows = [(start + 100, family, start) for family, own in starts.items() for start in own]
+    placed = frame(spark, rows, "set_id bigint, family bigint, start bigint").selectExpr(
+        *("*", "99L AS leader", "false AS is_linked", "20L AS size", "20L AS n_shared", "-start AS typicality"),
+        "sequence(start, start + 19) AS shingles",
+    )
+    members = placed.select("leader", "set_id", "is_linked", "size", "n_shared", "typicality")
+    sets = placed.select("set_id", "size", "typicality", "shingles")
+    bridges = jaccard_join._bridges(members, placed.select("set_id", "family"), sets, Fraction(3, 4))
+    assert dict(connected_components(bridges).collect()) == {1: 1, 2: 1, 3: 1, 5: 5, 6: 5}
+
+
+@pytest.mark.parametrize(("percent", "crowd_sets"), [(60, 200), (60, 1), (75, 200)])
+def test_small_sets_of_few_words(spark, monkeypatch, percent, crowd_sets):
+    monkeypatch.setattr(jaccard_join, "CROWD_SETS", crowd_sets)
     rng = random.Random(percent)
     rows = [(doc_id, " ".join(rng.choices("abcdefghijklmnopqr", k=rng.randrange(11)))) for doc_id in range(250)]
     groups = group_near_duplicates(documents(spark, rows), percent / 100, shingle_words=1)
