@@ -79,8 +79,10 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id
         F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"),
         F.max("containment").alias("containment"),
     )
-    return docs.join(found, same_row(docs[id_col], docs[text_col], found), "left").select(
-        docs[id_col].alias("doc_id"),
+    # Hashed before the join, which would otherwise carry the texts through its shuffle.
+    rows = docs.select(docs[id_col].alias("row_id"), version_of(docs[text_col]).alias("row_version"))
+    return rows.join(found, F.expr("row_id <=> doc_id AND row_version = version"), "left").select(
+        F.col("row_id").alias("doc_id"),
         F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
         F.coalesce(found["containment"], F.lit(0.0)).alias("containment"),
     )
