@@ -9,6 +9,7 @@ from shelfweld.operators.allocation import allocate
 from shelfweld.operators.best_match import TitleIndex, best_books, candidate_links
 from shelfweld.operators.matching import BOOKS, LinkSpec
 from shelfweld.operators.ordering import slice_by_position, with_positions
+from shelfweld.operators.sizing import is_broadcast
 from shelfweld.operators.skew import lookup_join, pair_join, without_keys
 from shelfweld.sources.scratch import materialize
 
@@ -57,6 +58,19 @@ def place_bids(editions: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFr
     )
 
 
+def unclaimed_books(books: DataFrame, claimed: DataFrame, bids: DataFrame) -> DataFrame:
+    """The rows of ``books`` whose ``l1_id`` is not ``claimed``: at least those of the groups that ``bids`` name.
+
+    Once the claims are too many to broadcast, both tables are narrowed to those groups first. What is shuffled
+    for some batches then depends on their bids, and not on how far the run has come.
+    """
+    if not is_broadcast(claimed):
+        groups = materialize(bids.selectExpr("pool AS l1_group").distinct())
+        books = materialize(lookup_join(books, groups, ["l1_group"], "semi"))
+        claimed = claimed.join(books, "l1_id", "semi")
+    return books.join(claimed, "l1_id", "anti")
+
+
 def claim_books(editions: DataFrame, bids: DataFrame, free_books: DataFrame) -> DataFrame:
     """Settle any number of consecutive batches at once: ``l2_id, batch_no, l1_id, sim``, null for a miss.
 

@@ -89,11 +89,11 @@ class BatchRun:
     def _link_batches(
         self, state: dict[str, DataFrame], first: int, last: int, n_editions: int
     ) -> dict[str, DataFrame]:
-        free_books = state["books"]
-        if first > 1:
-            free_books = free_books.join(self.progress.read("claimed"), "l1_id", "anti")
         editions = state["editions"].where(F.col("batch_no").between(first, last))
         bids = state["bids"].where(F.col("turn").between(first, last))
+        free_books = state["books"]
+        if first > 1:
+            free_books = batches.unclaimed_books(free_books, self.progress.read("claimed"), bids)
         matches = materialize(batches.claim_books(editions, bids, free_books))
         status = batches.batch_progress(matches, self.batch_size, n_editions, self._stored("total_matched"))
         return {

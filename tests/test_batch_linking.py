@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from shelfweld.operators import batches
 from shelfweld.plans.batch_linking import link_in_batches, link_next_batch, link_run_status
 from shelfweld.sources.warehouse import Warehouse
 from tests.brute_force import linked_in_batches
@@ -46,6 +47,13 @@ def test_stopped_run_continues_without_losing_or_repeating_a_row(spark, odd_data
     assert run.started_at < stored[0].finished_at
 
 
+def test_claims_too_many_to_broadcast_give_the_same_run(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "is_broadcast", lambda claimed: False)
+    linked = link_in_batches(spark, odd_data, tmp_path, batch_size=4, batches_per_commit=10)
+    assert len(Warehouse(spark, tmp_path).table("link_progress").commits()) > 1
+    assert bag(linked) == Counter(expected_run(odd_data, 4))
+
+
 def test_by_default_progress_is_stored_as_the_run_goes(spark, sample_data, tmp_path):
     folder, progress = str(sample_data / "sf0.1"), Warehouse(spark, tmp_path).table("link_progress")
     with stopped_at("link_progress", commit=3):
