@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.llm.steps import hot_keys, ids_and_texts, salted_join, same_row, store, stored, version_of
+from shelfweld.llm.steps import hot_keys, ids_and_texts, salted_join, store, stored, utf8
 from shelfweld.llm.text_statistics import COUNTS, count_texts
-from shelfweld.llm.texts import Columns, Texts, map_texts
+from shelfweld.llm.texts import Columns, Texts, map_texts, text_udf
 
 # When a document fails, as SQL conditions on the counts of ``text_statistics``.
 RULES = {
@@ -29,6 +29,8 @@ RULES = {
 # The prior counts as at least and at most so many documents. The upper bound holds when hosts do not differ.
 PRIOR_STRENGTH = (2.0, 1000.0)
 
+_COUNT_FIELDS = ", ".join(f"{name} long" for name in COUNTS)
+
 
 def judge_documents(
     docs: DataFrame,
@@ -44,13 +46,12 @@ def judge_documents(
     Hosts are compared by ``domain_of``. A null or blank host is no host: the rules alone judge such a document.
     A null text is empty. Repeated rows and rows without an id are judged, and counted, like any other.
     """
-    host = domain_of(docs[host_col]).alias("host")
-    texts = ids_and_texts(docs, id_col, text_col, version_of(docs[text_col]).alias("version"), host)
-    schema = "doc_id long, version int, host string, " + ", ".join(f"{name} long" for name in COUNTS)
-    failed = F.array_compact(F.array(*(F.when(F.expr(rule), name) for name, rule in rules.items())))
-    checked = store(map_texts(texts, _count, schema).withColumn("failed_rules", failed.cast("array<string>")))
+    texts = ids_and_texts(docs, id_col, text_col, domain_of(docs[host_col]).alias("host"))
+    counted = map_texts(texts, _count, f"doc_id long, host string, {_COUNT_FIELDS}")
+    checked = store(counted.withColumn("failed_rules", _failed(rules)))
     hosts = host_failure_rates(checked)
-    hot = hot_keys(hosts, ["host"], "n_docs")
+    # Counted anew, because the documents without a host can be a hot key too.
+    hot = hot_keys(checked.groupBy("host").count(), ["host"], "count")
     return (
         salted_join(checked, hosts.select("host", "host_rate"), ["host"], hot, "left")
         .withColumn("host_blocked", F.coalesce(F.col("host_rate") > max_host_rate, F.lit(False)))
@@ -64,13 +65,28 @@ def domain_of(origin: Column) -> Column:
     return F.nullif(F.regexp_extract(plain, r"\A(?:[a-z][a-z0-9+.-]*://)?(?:www\.)?([^/?#:]*)", 1), F.lit(""))
 
 
-def drop_rejected(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_documents`` kept.
+def drop_rejected(
+    docs: DataFrame,
+    rules: Mapping[str, str] = RULES,
+    max_host_rate: float = 0.6,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    host_col: str = "source",
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps. Each is judged on its own.
 
-    Rows that are equal in id and text stay if any of them is kept.
+    Joining the verdicts back by id would shuffle the whole corpus. Instead, only the blocked hosts are taken from
+    them, and a second scan applies the rules in place. No text moves as long as Spark can broadcast those hosts.
     """
-    kept = verdicts.where("kept").select("doc_id", "version")
-    return docs.join(kept, same_row(docs[id_col], docs[text_col], kept), "semi")
+    verdicts = judge_documents(docs, rules, max_host_rate, id_col, text_col, host_col)
+    hosts = store(verdicts.groupBy("host", "host_blocked").count())
+    counts = text_udf(lambda _, texts: count_texts(texts), _COUNT_FIELDS, text=utf8(docs[text_col]))
+    host, document = domain_of(docs[host_col]).alias("host"), F.struct(docs["*"]).alias("document")
+    counted = docs.select(counts.alias("counts"), host, document).select("counts.*", "host", "document")
+    passed = counted.where(F.size(_failed(rules)) == 0).select("host", "document")
+    blocked = store(hosts.where("host_blocked").select("host"))
+    hot, identity = hot_keys(hosts, ["host"], "count"), [F.col("document")[name] for name in (id_col, text_col)]
+    return salted_join(passed, blocked, ["host"], hot, "anti", identity).select("document.*")
 
 
 @stored
@@ -104,5 +120,11 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
+def _failed(rules: Mapping[str, str]) -> Column:
+    """The names of the rules that a row of counts fails."""
+    names = (F.when(F.expr(rule), name) for name, rule in rules.items())
+    return F.array_compact(F.array(*names)).cast("array<string>")
+
+
 def _count(rows: pa.RecordBatch, texts: Texts) -> Columns:
-    return {name: rows[name] for name in ("doc_id", "version", "host")} | count_texts(texts)
+    return {name: rows[name] for name in ("doc_id", "host")} | count_texts(texts)

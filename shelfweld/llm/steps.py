@@ -74,14 +74,22 @@ def hot_keys(counts: DataFrame, on: Sequence[str], n_rows: str = "n_rows") -> li
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: Sequence[int],
+    how: str = "inner",
+    dealt_by: Sequence[Column] = (),
 ) -> DataFrame:
-    """Join to a table with one row per key. The rows of a hot key are dealt out, and its partner copied to each."""
+    """Join to a table with few rows per key. The rows of a hot key are dealt out, and its partners copied to each.
+
+    Rows are dealt by the hash of ``dealt_by``, or else of all their columns, so a repeated task deals them alike.
+    """
     if not hot:
         return rows.join(lookup, list(on), how)
     is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
     n_salts = F.when(is_hot, min(shuffle_partitions(rows), MAX_SALTS)).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), n_salts))
+    dealt = rows.withColumn("salt", F.pmod(F.hash(*dealt_by or rows.columns), n_salts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*on, "salt"], how).drop("salt")
 

@@ -5,6 +5,7 @@ import pytest
 
 from shelfweld.llm import jobs
 from shelfweld.llm.quality_rules import drop_rejected, fit_beta_prior, judge_documents
+from shelfweld.llm.steps import store
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, rows_of
 from tests.support import frame, read_rows
@@ -47,7 +48,18 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark, every
     assert set(rows_of(verdicts.where("host_blocked"), "host")) == {("farm",)}
     assert 0.15 < verdicts.where("host = 'unlucky'").first().host_rate < 0.6
     expected = docs.where("text != 'junk' AND source IS DISTINCT FROM 'https://www.Farm:80/a'")
-    assert rows_of(drop_rejected(docs, verdicts)) == rows_of(expected)
+    assert rows_of(drop_rejected(docs)) == rows_of(expected)
+
+
+def test_dropping_agrees_with_the_verdicts_and_shuffles_no_text(spark, everything_hot):
+    rows = [(*row, None if place % 3 else "web") for place, row in enumerate(odd_rows())]
+    docs = store(documents(spark, rows).selectExpr("*", "map('lang', 'xx') AS counts"))
+    kept = drop_rejected(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id") == rows_of(judge_documents(docs).where("kept"), "doc_id")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_the_prior_is_recovered_from_simulated_hosts(spark):
