@@ -24,6 +24,7 @@ its first ``d + 2``. That tells apart texts that are mostly a common stem, where
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -125,6 +126,25 @@ def prefix_tokens(spaced: pa.Array, side: str, typical: pa.Array, threshold: flo
     return owners, values
 
 
+def scores_above(left: pa.Array, right: pa.Array, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each left ``spaced_words`` text: the left row, the right row and the score of each of its similar pairs.
+
+    Here every trigram is a token. An inverted index of the right texts tells how many each shares with the left one.
+    """
+    left_rows, left_hashes = _trigram_hashes(left)
+    right_rows, right_hashes = _trigram_hashes(right)
+    right_sizes = np.bincount(right_rows, minlength=len(right))
+    order = np.argsort(right_hashes)
+    holders = right_rows[order]
+    lows, highs = (np.searchsorted(right_hashes[order], left_hashes, side).tolist() for side in ("left", "right"))
+    for row, first, size in zip(*np.unique(left_rows, return_index=True, return_counts=True), strict=True):
+        met = np.concatenate([holders[lows[at] : highs[at]] for at in range(first, first + size)])
+        shared = np.bincount(met, minlength=len(right))
+        scores = shared / (size + right_sizes - shared)
+        partners = np.flatnonzero(scores > threshold)
+        yield np.full(len(partners), row), partners, scores[partners]
+
+
 def container_tokens(text: Text) -> Column:
     """The hash of every substring that a contained text may have chosen as its anchor."""
     windows = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).")) for length in ANCHOR_LENGTHS]

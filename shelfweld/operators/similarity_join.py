@@ -1,10 +1,14 @@
-"""An exact join on trigram similarity whose work grows with its input and output, not with their product."""
+"""An exact join on trigram similarity whose work grows with its input and output, not with their product.
+
+At thresholds too low for that, ``loosely_similar_texts`` is exact as well and spreads the product over tiles.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfweld.functions.signatures import fingerprint, may_exceed, prefix_tokens
+from shelfweld.functions.signatures import fingerprint, may_exceed, prefix_tokens, scores_above
 from shelfweld.functions.similarity import spaced_words, trigram_similarity
-from shelfweld.operators.sizing import is_broadcast
+from shelfweld.operators.sizing import is_broadcast, shuffle_partitions
 from shelfweld.operators.skew import HeavyKeys, expand_pairs, pair_join
 from shelfweld.operators.updates import union_labelled
 from shelfweld.session import ship_with_tasks
@@ -27,6 +31,9 @@ _ENTRY_GROWTH = 5
 # A crowded bucket is subdivided in slices of about so many texts, and about so many show what is common in it.
 _TEXTS_PER_SLICE = 10_000
 _TYPICAL_TEXTS = 200
+# A tile has about so many texts of each side, and hands over the pairs of so many left texts at a time.
+TEXTS_PER_TILE = 5_000
+_TEXTS_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -143,6 +150,38 @@ class TrigramJoin:
         return slices.applyInArrow(lambda rows: divide(rows), schema)
 
 
+def loosely_similar_texts(
+    left: DataFrame, right: DataFrame, left_on: str, right_on: str, threshold: float
+) -> DataFrame:
+    """The pairs of distinct texts whose similarity ``sim`` is strictly above a low ``threshold``.
+
+    There a text would need thousands of signatures, and unrelated texts would share them. So the shared trigrams
+    of all pairs are counted instead. The work is quadratic in the distinct texts, and a task's memory is bounded.
+    """
+    sides = materialize_all(*(df.select(on).dropna().distinct() for df, on in ((left, left_on), (right, right_on))))
+    n_slices = [side.count() // TEXTS_PER_TILE + 1 for side in sides]
+    own = [F.pmod(F.xxhash64(on), F.lit(count)) for on, count in zip((left_on, right_on), n_slices, strict=True)]
+    every = [F.expr(f"explode(sequence(0L, {count - 1}))") for count in n_slices]
+    tiled = {
+        "left": sides[0].select(left_on, own[0], every[1]).toDF("text", "row", "column"),
+        "right": sides[1].select(right_on, every[0], own[1]).toDF("text", "row", "column"),
+    }
+    texts = union_labelled("role", tiled).withColumn("spaced", spaced_words("text"))
+
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches(list(batches))
+        ours, theirs = (tile.filter(pc.equal(tile["role"], side)) for side in ("left", "right"))
+        for found in batched(scores_above(ours["spaced"], theirs["spaced"], threshold), _TEXTS_PER_BATCH):
+            rows, partners, scores = map(np.concatenate, zip(*found, strict=True))
+            pairs = [ours["text"].take(rows), theirs["text"].take(partners), scores]
+            yield pa.record_batch(pairs, ["left", "right", "sim"])
+
+    # Tiles are small and their pairs many, so Spark must not coalesce their partitions.
+    tiles = texts.repartition(shuffle_partitions(texts), "row", "column").groupBy("row", "column")
+    scored = tiles.applyInArrow(score_tile, "left string, right string, sim double")
+    return materialize(scored.toDF(left_on, right_on, "sim"))
+
+
 def _finer_entries(threshold: float, rows: pa.Table) -> pa.Table:
     typical = rows.filter(pc.field("role") == "typical")["text"]
     parts = []

@@ -184,3 +184,15 @@ def test_short_names_under_one_title_meet_few_books_but_their_own(spark, tmp_pat
     monkeypatch.setattr(author_rules, "pair_join", lambda *sides: joins.append(skew.pair_join(*sides)) or joins[-1])
     assert bag(linking.best_match_exact(spark, folder).select("l1_id", "l2_id")) == {(at, at): 1 for at in range(2000)}
     assert [candidates.count() for candidates in joins] == [2000]
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.4])
+def test_loose_join_equals_comparing_all_pairs_across_tiles(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity_join, "TEXTS_PER_TILE", 25)
+    rng = random.Random(23)
+    # Random texts with typos, made up for the test.
+    originals = ["".join(rng.choices("abcdef ", k=length)) for length in range(1, 40)]
+    left, right = ([None, "", "?!", *variants(rng, originals, lambda length: length // 2)] for _ in range(2))
+    sides = (frame(spark, [(text,) for text in texts], f"{name} string") for texts, name in ((left, "a"), (right, "b")))
+    expected = {(left[i], right[j], score) for i, j, score in all_similar(left, right, threshold)}
+    assert bag(similarity_join.loosely_similar_texts(*sides, "a", "b", threshold)) == Counter(expected)
