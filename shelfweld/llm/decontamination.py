@@ -5,6 +5,7 @@ in LSH Ensemble (Zhu et al., VLDB 2016), the items are partitioned by size, here
 partition the documents are cut into overlapping passages of twice its upper bound. Between sets of these known
 sizes, a containment threshold is a Jaccard threshold, and that fixes how many hash functions the partition needs.
 An item that agrees with any passage in one minimum is a candidate, and is verified against the whole document.
+Items shorter than a shingle are partitioned by their number of words, and looked up among all windows of that length.
 
 The items are indexed in blocks of bounded size. Each block is broadcast for one scan; no text is shuffled.
 """
@@ -50,8 +51,8 @@ def find_benchmark_items(
     containment is exact. A pair right at the threshold is missed with a chance of about ``miss_rate``, and one
     with a whole item with about its square.
 
-    A text with fewer words than a shingle is one shingle, so such an item matches only a document that consists
-    of it. Null texts and those without words match nothing. Repeated rows give one match, and null ids are
+    An item with fewer words than a shingle is found, without fail, in every document that has all its words in a
+    row. Null texts and those without words match nothing. Repeated rows give one match, and null ids are
     reported as they are. ``version``, a hash of the text, tells apart documents that share an id.
     """
     if not 0 < threshold <= 1:
@@ -59,7 +60,7 @@ def find_benchmark_items(
     texts = ids_and_texts(docs, id_col, text_col, version_of(docs[text_col]).alias("version"))
     found = []
     for block in _item_blocks(items, shingle_words):
-        index = docs.sparkSession.sparkContext.broadcast(_index(block, threshold, miss_rate))
+        index = docs.sparkSession.sparkContext.broadcast(_index(block, shingle_words, threshold, miss_rate))
         found.append(store(map_texts(texts, partial(_search, index, shingle_words, threshold), _MATCHES)))
         index.destroy()
     return reduce(DataFrame.union, found).distinct().withColumn("containment", F.expr("n_shared / n_item_shingles"))
@@ -90,11 +91,15 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id
 
 def _item_blocks(items: DataFrame, width: int) -> Iterator[pa.Table]:
     def shingle(rows: pa.RecordBatch, texts: Texts) -> Columns:
-        shingles, sizes = Words(texts, LETTERS_AND_DIGITS).shingle_sets(width)
+        words = Words(texts, LETTERS_AND_DIGITS)
+        shingles, sizes = words.shingle_sets(width)
+        for length in range(1, width):
+            short = np.flatnonzero(words.counts == length)
+            shingles[bounds_of(sizes)[short]] = words.window_hashes(length)[words.firsts[short]]
         lists = to_lists(shingles.view(np.int64), sizes)
-        return {"item_id": rows["doc_id"], "shingles": lists, "weight": sizes + SKETCH_WEIGHT}
+        return {"item_id": rows["doc_id"], "shingles": lists, "n_words": words.counts, "weight": sizes + SKETCH_WEIGHT}
 
-    schema = "item_id long, shingles array<long>, weight long"
+    schema = "item_id long, shingles array<long>, n_words long, weight long"
     sets = store(map_texts(ids_and_texts(items, "item_id", "text"), shingle, schema).where("size(shingles) > 0"))
     total = sets.agg(F.sum("weight")).first()[0] or 0
     if total <= BLOCK_WEIGHT:
@@ -110,12 +115,20 @@ def _permutations(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64)).view(np.uint32).reshape(-1, 2) | np.uint32(1)
 
 
-def _index(block: pa.Table, threshold: float, miss_rate: float) -> dict:
-    """The items' shingles and, by upper bound, the sorted minima of each partition with the item of each."""
+def _index(block: pa.Table, width: int, threshold: float, miss_rate: float) -> dict:
+    """The items' shingles and, by upper bound, the sorted minima of each partition with the item of each.
+
+    ``phrases`` has, by number of words, the sorted hashes of the items shorter than a shingle with the item of each.
+    """
     shingles, sizes = from_lists(block["shingles"])
     bounds = np.maximum(1 << np.ceil(np.log2(sizes)).astype(np.int64), SMALLEST_BOUND)
-    partitions = {}
-    for bound in np.unique(bounds).tolist():
+    n_words, phrases, partitions = block["n_words"].to_numpy(), {}, {}
+    for length in np.unique(n_words[n_words < width]).tolist():
+        members = np.flatnonzero(n_words == length)
+        keys = shingles[bounds_of(sizes)[members]].view(np.uint64)
+        phrases[length] = np.sort(keys), members[np.argsort(keys)]
+        bounds[members] = 0
+    for bound in np.unique(bounds[bounds > 0]).tolist():
         members = np.flatnonzero(bounds == bound)
         smallest = sizes[members].min()
         jaccard = threshold * smallest / (smallest + 2 * bound)
@@ -134,14 +147,16 @@ def _index(block: pa.Table, threshold: float, miss_rate: float) -> dict:
         "starts": bounds_of(sizes),
         "sizes": sizes,
         "partitions": partitions,
+        "phrases": phrases,
     }
 
 
 def _search(shared_index: Broadcast, width: int, threshold: float, rows: pa.RecordBatch, texts: Texts) -> Columns:
     index = shared_index.value
-    shingles, counts = Words(texts, LETTERS_AND_DIGITS).shingles(width)
+    words = Words(texts, LETTERS_AND_DIGITS)
+    shingles, counts = words.shingles(width)
     starts = bounds_of(counts)
-    matches = [np.empty((3, 0), np.int64)]
+    matches = [np.empty((3, 0), np.int64), *_phrase_matches(index["phrases"], words)]
     for doc, candidates in _candidates(index["partitions"], shingles.astype(np.uint32), counts):
         sizes = index["sizes"][candidates]
         wanted = index["shingles"][ranges(index["starts"][candidates], sizes)]
@@ -158,6 +173,16 @@ def _search(shared_index: Broadcast, width: int, threshold: float, rows: pa.Reco
     }
 
 
+def _phrase_matches(phrases: dict, words: Words) -> Iterator[np.ndarray]:
+    """For each length: the documents, the short items that they have, and the one shingle that each pair shares."""
+    for length, (keys, items) in phrases.items():
+        starts = words.window_starts(length)
+        hits, firsts = find(keys, words.window_hashes(length)[starts])
+        docs, lows = np.divmod(np.unique(words.owners[starts[hits]] * len(keys) + firsts), len(keys))
+        n_items = np.searchsorted(keys, keys[lows], "right") - lows
+        yield np.stack([docs.repeat(n_items), items[ranges(lows, n_items)], np.ones(n_items.sum(), np.int64)])
+
+
 def _candidates(partitions: dict, values: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each partition and document, the items that agree with one of its passages in a minimum."""
     if not partitions:

@@ -84,8 +84,10 @@ def near_duplicate_groups(rows, percent=75, width=5):
 
 def contained_items(rows, items, threshold, width=5):
     wanted = [(item_id, shingles(plain_words(text), width)) for item_id, text in items]
+    lengths = {len(shingle) for _, own in wanted for shingle in own}
     for doc_id, text in rows:
-        present = shingles(plain_words(text), width)
+        found = plain_words(text)
+        present = {window for length in lengths for window in windows(found, length)}
         yield from ((doc_id, item) for item, own in wanted if own and len(own & present) / len(own) >= threshold)
 
 

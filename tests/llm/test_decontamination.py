@@ -45,6 +45,15 @@ def test_containment_is_exact_and_ignores_case_and_punctuation(spark):
     assert sorted(rows_of(matches, "doc_id", "item_id", "containment")) == [(1, 7, 1.0), (2, 7, 0.5)]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents_but_not_across_them(spark):
+    # Items and documents made up for the test.
+    items = [(1, "Zorb"), (2, "red fox"), (3, "Red, fox!"), (4, "the red fox"), (5, "the red fox ran"), (6, "fox red")]
+    rows = [(1, f"{prose(1, 300)} The RED fox ran, red fox"), (2, "so the red"), (3, "fox zorb"), (4, "red fox")]
+    matches = find_benchmark_items(documents(spark, rows).coalesce(1), benchmark(spark, items))
+    expected = [(1, 2, 1), (1, 3, 1), (1, 4, 1), (1, 5, 1), (3, 1, 1), (4, 2, 1), (4, 3, 1)]
+    assert rows_of(matches, "doc_id", "item_id", "containment") == Counter(expected)
+
+
 def test_recall_on_edited_items_of_all_sizes_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_WEIGHT", 25_000)
     items = [(item, prose(f"item {item}", 5 + item**2 // 100)) for item in range(200)]
