@@ -69,10 +69,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, url_filter.host_links(pages), URL_RULES)
 
 
-def source_mix(spark: SparkSession, data_dir: str, exponent: float = 0.5, n_docs: int | None = None) -> DataFrame:
-    """Schedule the documents into a training order in which each source weighs a power of its size."""
+def source_mix(
+    spark: SparkSession, data_dir: str, exponent: float = 0.5, n_docs: int | None = None, read_all: bool = False
+) -> DataFrame:
+    """Schedule the documents into a training order in which each source weighs a power of its size.
+
+    By default the order is as long as the corpus, so small sources repeat and part of a large one goes unused.
+    With ``read_all`` it runs until every document has been read once.
+    """
     docs = read_corpus_table("documents", spark, data_dir)
-    return mixing.mix_sources(docs, exponent=exponent, n_docs=n_docs).drop("document")
+    return mixing.mix_sources(docs, exponent=exponent, n_docs=n_docs, read_all=read_all).drop("document")
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str, max_host_rate: float = 0.6) -> DataFrame:

@@ -53,6 +53,7 @@ def mix_sources(
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
+    read_all: bool = False,
 ) -> DataFrame:
     """A mix of ``n_docs`` rows, by default as many as ``docs`` has, in which each source has its target weight.
 
@@ -66,11 +67,16 @@ def mix_sources(
     ``doc_id``, ``source``, ``epoch``, the rounded ``target_weight``, the block's ``slot``, ``release`` and
     ``deadline``, and the whole row as ``document``.
 
+    With ``read_all`` in place of ``n_docs``, the mix keeps its weights and ends as soon as every row of every
+    weighted source has been read once.
+
     A null source is a source of its own. Repeated rows and rows without an id count like any other, and rows that
     share an id follow each other. An empty table, or one without a weighted source, gives an empty mix.
     """
     if not 1 <= resolution <= MAX_RESOLUTION or block_docs < 1 or min((weights or {}).values(), default=0) < 0:
         raise ValueError(f"Needs a resolution of 1 to {MAX_RESOLUTION}, a positive block size and no negative weight")
+    if read_all and n_docs is not None:
+        raise ValueError("Needs either n_docs or read_all, not both")
     rows = docs.select(
         docs[id_col].alias("doc_id"), docs[source_col].cast("string").alias("source"), F.struct("*").alias("document")
     )
@@ -82,6 +88,8 @@ def mix_sources(
     sources = _assign_lanes(sizes.withColumn("weight", _weight(weights, exponent)).where("weight > 0"), resolution)
     lanes = _lanes(sources)
     timetable = _timetable(lanes)
+    if read_all:
+        n_docs = _enough_to_read_all(sources, lanes, block_docs)
 
     lane_draws = f"({n_docs}L DIV (period * {block_docs}) + 1) * share * {block_docs}"
     quotas = sources.join(F.broadcast(lanes), "lane_key").selectExpr(
@@ -96,7 +104,7 @@ def mix_sources(
     )
     if not lanes.where("n_sources > 1").isEmpty():
         draws = _merge_pooled_draws(draws, seed)
-    return (
+    mix = (
         draws.withColumn("block", F.expr(f"draw DIV {block_docs}"))
         .withColumn("turn", F.expr("block % share"))
         .join(F.broadcast(timetable), ["lane", "turn"])
@@ -110,6 +118,17 @@ def mix_sources(
         )
         .where(F.col("position") < n_docs)
     )
+    if read_all:
+        last_new = mix.where("epoch = 0").agg(F.max("position")).first()[0] or 0
+        return mix.where(F.col("position") <= last_new)
+    return mix
+
+
+def _enough_to_read_all(sources: DataFrame, lanes: DataFrame, block_docs: int) -> int:
+    """The rows of so many periods that every source is used up. In a pool, each other one may be a draw ahead."""
+    periods = f"ceil((n_rows * lane_parts / parts + n_sources) / (share * {block_docs}))"
+    needed = sources.join(F.broadcast(lanes), "lane_key").selectExpr(f"max({periods} * period * {block_docs})")
+    return needed.first()[0] or 0
 
 
 def _weight(weights: Mapping[str, float] | None, exponent: float) -> Column:

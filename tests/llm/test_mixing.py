@@ -76,6 +76,19 @@ def test_a_lone_source_far_below_the_resolution_gets_its_weight(spark):
     assert [served[source,] for source in weights] == pytest.approx([3160, 800, 40], abs=4)
 
 
+@pytest.mark.parametrize("resolution", [1000, 4])
+def test_reading_all_keeps_the_weights_and_ends_with_the_last_unread_document(spark, resolution):
+    weights = {"web": Fraction(7, 10), "books": Fraction(2, 10), "poems": Fraction(1, 10)}
+    docs = corpus(spark, {"web": 20, "books": 5, "poems": 75})
+    mix = mix_sources(docs, weights, resolution=resolution, read_all=True)
+    rows = assert_fair(mix, weights, 4) if resolution == 1000 else sorted(mix.collect())
+    assert [row.position for row in rows] == list(range(len(rows)))
+    assert sorted(row.doc_id for row in rows if row.epoch == 0) == list(range(100))
+    assert rows[-1].epoch == 0
+    with pytest.raises(ValueError, match="not both"):
+        mix_sources(docs, n_docs=10, read_all=True)
+
+
 def test_odd_rows_and_empty_mixes(spark):
     rows = [(1, None, None), (1, None, None), (None, "", "a"), (2, "x" * 100_000, "a")]
     docs = documents(spark, rows)
