@@ -20,9 +20,10 @@ from shelfweld.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Batches define the result, commits define what a stop can lose. A commit costs a few Spark jobs, so a run
-# over very many editions should choose more batches per commit.
+# Batches define the result, commits define what a stop can lose. A commit costs some Spark jobs and a scan of the
+# books and claims, so by default a long run makes larger commits and not more of them.
 BATCHES_PER_COMMIT = 8
+MAX_COMMITS = 10
 
 # The label of the commit that completes a run.
 _FINAL = "final"
@@ -44,9 +45,12 @@ class BatchRun:
         self.opening = warehouse.table("link_run")
         self.progress = warehouse.table("link_progress")
 
-    def complete(self, books: DataFrame, editions: DataFrame, batches_per_commit: int = BATCHES_PER_COMMIT) -> None:
-        """Open the run, or continue it after its last stored batch, and take it to the end."""
-        if batches_per_commit < 1:
+    def complete(self, books: DataFrame, editions: DataFrame, batches_per_commit: int | None = None) -> None:
+        """Open the run, or continue it after its last stored batch, and take it to the end.
+
+        By default a commit holds ``BATCHES_PER_COMMIT`` batches, or as many as end the run in ``MAX_COMMITS``.
+        """
+        if batches_per_commit is not None and batches_per_commit < 1:
             raise ValueError("batches_per_commit must be positive")
         state = self.opening.read_parts() or self._open(books, editions)
         record = state["run"].first()
@@ -55,6 +59,7 @@ class BatchRun:
         if self.progress.commits(_FINAL):
             return
         n_batches = max(1, math.ceil(record.n_editions / self.batch_size))
+        batches_per_commit = batches_per_commit or max(BATCHES_PER_COMMIT, math.ceil(n_batches / MAX_COMMITS))
         for first in range(self._stored("batch_no") + 1, n_batches + 1, batches_per_commit):
             last = min(first + batches_per_commit - 1, n_batches)
             with scratch_scope():
@@ -108,7 +113,7 @@ def link_in_batches(
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int = 1000,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    batches_per_commit: int | None = None,
 ) -> DataFrame:
     """Link all editions in title order, batch by batch, each to its best book that no earlier batch claimed.
 
@@ -124,7 +129,7 @@ def link_run_status(
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int = 1000,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    batches_per_commit: int | None = None,
 ) -> DataFrame:
     """Finish the run of ``link_in_batches`` and give its totals after each batch."""
     run = BatchRun(Warehouse(spark, output_dir), batch_size)

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from shelfweld.operators import batches
-from shelfweld.plans.batch_linking import link_in_batches, link_next_batch, link_run_status
+from shelfweld.plans.batch_linking import BATCHES_PER_COMMIT, link_in_batches, link_next_batch, link_run_status
 from shelfweld.sources.warehouse import Warehouse
 from tests.brute_force import linked_in_batches
 from tests.support import bag, read_rows, stopped_at
@@ -65,6 +65,13 @@ def test_by_default_progress_is_stored_as_the_run_goes(spark, sample_data, tmp_p
     assert progress.commits()[:-1] == commits and not status - bag(progress.read("status"))
 
 
+def test_by_default_a_long_run_makes_larger_commits_and_not_more(spark, odd_data, tmp_path):
+    expected = expected_run(odd_data, 1)
+    assert len(expected) > 10 * BATCHES_PER_COMMIT
+    assert bag(link_in_batches(spark, odd_data, tmp_path, batch_size=1)) == Counter(expected)
+    assert 1 < len(Warehouse(spark, tmp_path).table("link_progress").commits()) <= 10
+
+
 def test_each_call_takes_the_following_batch_and_a_failed_call_takes_none(spark, odd_data, tmp_path):
     confirmed = [row for row in read_rows(odd_data, "pair_reviews") if row["same_book"]]
     processed, claimed = ({row[side] for row in confirmed} for side in ("l2_id", "l1_id"))
