@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -72,6 +73,17 @@ def test_by_default_a_long_run_makes_larger_commits_and_not_more(spark, odd_data
     assert 1 < len(Warehouse(spark, tmp_path).table("link_progress").commits()) <= 10
 
 
+def test_a_large_commit_stores_the_totals_of_each_batch_and_a_restart_continues_them(spark, odd_data, tmp_path):
+    expected = expected_run(odd_data, 1)
+    with stopped_at("link_progress", commit=1, after_marking=True):
+        link_run_status(spark, odd_data, tmp_path, batch_size=1)
+    stored = Warehouse(spark, tmp_path).table("link_progress").read("status").collect()
+    assert len(stored) == math.ceil(len(expected) / 10) > BATCHES_PER_COMMIT
+    assert not any(row.completed for row in stored)
+    resumed = link_run_status(spark, odd_data, tmp_path, batch_size=1, batches_per_commit=len(expected))
+    assert bag(resumed) == expected_status(expected)
+
+
 def test_each_call_takes_the_following_batch_and_a_failed_call_takes_none(spark, odd_data, tmp_path):
     confirmed = [row for row in read_rows(odd_data, "pair_reviews") if row["same_book"]]
     processed, claimed = ({row[side] for row in confirmed} for side in ("l2_id", "l1_id"))
