@@ -38,19 +38,22 @@ class Cascade:
 
     Each step is computed when it is first needed and then stored. ``carry`` names source columns to
     keep in the rows of the sides. ``already_matched`` holds the ``l1_id`` of books that have an exact
-    partner outside these editions.
+    partner outside these editions. Books that are linked more than once can be given as their ``Side``.
     """
 
     def __init__(
         self,
-        books: DataFrame,
+        books: DataFrame | Side,
         editions: DataFrame,
         spec: LinkSpec = BOOKS,
         carry: Sequence[str] = (),
         already_matched: DataFrame | None = None,
     ):
         self.spec = spec
-        self.left, self.right = both_sides(books, editions, spec, carry)
+        if isinstance(books, Side):
+            self.left, self.right = books, Side.of(editions, "l2", spec, carry=carry)
+        else:
+            self.left, self.right = both_sides(books, editions, spec, carry)
         self._already_matched = already_matched
 
     @property

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfweld.functions.text import alnum_key
 from shelfweld.operators.cascade import Cascade
+from shelfweld.operators.matching import Side
 from shelfweld.operators.ordering import with_positions
 from shelfweld.operators.ratings import with_average
 from shelfweld.operators.skew import expand_pairs, lookup_join, without_keys
 from shelfweld.operators.updates import union_all
+from shelfweld.session import concurrently
 from shelfweld.sources.schemas import BOOK_FIELDS, CATALOG_RECORD, EDITION_RECORD, REVIEWED_BOOK_RECORD
 
 CATALOG_COLUMNS = ("branch", "l1_id", "l2_id", *CATALOG_RECORD)
@@ -37,10 +39,16 @@ class Matches(NamedTuple):
     editions: DataFrame
 
     @classmethod
-    def between(cls, books: DataFrame, editions: DataFrame) -> Matches:
-        cascade = Cascade(books, editions)
-        members = (cascade.fuzzy_members(side).select(side.id, side.key) for side in cascade.sides)
-        return cls(cascade.verified_pairs(), cascade.fuzzy_titles, *members, books, editions)
+    def between(cls, books: DataFrame, editions: DataFrame, keyed_books: Side | None = None) -> Matches:
+        cascade = Cascade(keyed_books or books, editions)
+        titles = cascade.fuzzy_titles
+        verified, *members = concurrently(
+            books.sparkSession,
+            cascade.verified_pairs,
+            lambda: cascade.fuzzy_members(cascade.left).select("l1_id", "l1_key"),
+            lambda: cascade.fuzzy_members(cascade.right).select("l2_id", "l2_key"),
+        )
+        return cls(verified, titles, *members, books, editions)
 
     def rows(self) -> DataFrame:
         """The match table: every pair with both payloads, and the one-sided rows. Each read gives the same ids."""

@@ -21,6 +21,7 @@ from shelfweld.operators.constraints import (
     violation_report,
 )
 from shelfweld.operators.fusion import Matches
+from shelfweld.operators.matching import Side
 from shelfweld.operators.ordering import top_k
 from shelfweld.operators.ratings import average_ratings, rating_totals, with_average
 from shelfweld.operators.resolution import cluster_records
@@ -39,8 +40,14 @@ from shelfweld.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
-def store_match_table(books: DataFrame, editions: DataFrame, warehouse: Warehouse) -> Matches:
-    """Link the sources and replace the table ``matches``, provided that its keys hold."""
+@scratch_scope()
+def store_match_table(
+    books: DataFrame, editions: DataFrame, warehouse: Warehouse, keyed_books: Side | None = None
+) -> Matches:
+    """Link the sources and replace the table ``matches``, provided that its keys hold.
+
+    A caller that has the ``Side`` of the books already passes it as ``keyed_books``.
+    """
 
     def check_keys(matches: Matches) -> None:
         violations = violation_report(
@@ -51,7 +58,7 @@ def store_match_table(books: DataFrame, editions: DataFrame, warehouse: Warehous
         )
         require_none(violations, "The match table breaks its key constraints")
 
-    return warehouse.matches.replace_matches(Matches.between(books, editions), check_keys)
+    return warehouse.matches.replace_matches(Matches.between(books, editions, keyed_books), check_keys)
 
 
 def store_catalog(matches: Matches, averages: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfweld.operators import fusion
 from shelfweld.operators.cascade import Cascade
-from shelfweld.operators.matching import BOOKS, LinkSpec
+from shelfweld.operators.matching import BOOKS, LinkSpec, Side
 from shelfweld.operators.ratings import average_ratings, mean_rating, rating_totals
 from shelfweld.operators.updates import (
     changes_between,
@@ -135,26 +135,33 @@ def catalog_after_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, output_dir)
     books, editions, totals, catalog = map(warehouse.table, ("l1_books", "l2_books", "rating_totals", "catalog"))
 
-    def fuse_stored_sources() -> DataFrame:
-        matches = store_match_table(books.read(), editions.read(), warehouse)
-        return store_catalog(matches, totals.read().select("isbn", "avg_rating"), warehouse)
-
     def ratings() -> DataFrame:
         return read_table(spark, warehouse.folder if warehouse.table("l2_ratings").exists() else data_dir, "l2_ratings")
 
-    concurrently(
+    def store_and_key_books() -> Side:
+        stored = books.read() if books.exists() else books.replace(read_table(spark, data_dir, "l1_books"))
+        return Side.of(stored, "l1", BOOKS)
+
+    def link_stored_sources() -> fusion.Matches:
+        return store_match_table(books.read(), editions.read(), warehouse, keyed_books)
+
+    def fuse(matches: fusion.Matches) -> DataFrame:
+        return store_catalog(matches, totals.read().select("isbn", "avg_rating"), warehouse)
+
+    def merge_and_link() -> fusion.Matches:
+        with scratch_scope():
+            upsert_l2_books(spark, data_dir, warehouse.folder)
+        return link_stored_sources()
+
+    keyed_books, *_ = concurrently(
         spark,
-        lambda: books.exists() or books.replace(read_table(spark, data_dir, "l1_books")),
+        store_and_key_books,
         lambda: editions.exists() or editions.replace(read_table(spark, data_dir, "l2_books")),
         lambda: totals.exists() or totals.replace(_first_totals(ratings())),
     )
-    earlier = catalog.read() if catalog.exists() else fuse_stored_sources()
-    concurrently(
-        spark,
-        lambda: upsert_l2_books(spark, data_dir, warehouse.folder),
-        lambda: refresh_rating_averages(spark, data_dir, warehouse.folder),
-    )
-    return changes_between(earlier.drop("id"), fuse_stored_sources().drop("id"), fusion.ENTRY_KEY)
+    earlier = catalog.read() if catalog.exists() else fuse(link_stored_sources())
+    matches, _ = concurrently(spark, merge_and_link, lambda: refresh_rating_averages(spark, data_dir, warehouse.folder))
+    return changes_between(earlier.drop("id"), fuse(matches).drop("id"), fusion.ENTRY_KEY)
 
 
 def _first_totals(ratings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from shelfweld.plans import linking, ratings, tables
+from shelfweld.plans import linking, maintenance, ratings, tables
 
 
 def plan_of(df):
@@ -38,6 +38,11 @@ def test_linking_reads_no_description_and_brings_nothing_into_one_task(spark, od
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", everything)
 
 
+def test_a_delivery_keys_the_books_once_for_both_catalogs(spark, odd_data, stored_plans):
+    maintenance.catalog_after_delivery(spark, odd_data)
+    assert sum("title" in scanned_columns(plan) and "l1_key#" in plan for plan in stored_plans) == 1
+
+
 def test_ratings_are_summed_before_their_shuffle(spark, odd_data):
     plan = plan_of(ratings.edition_average_ratings(spark, odd_data))
     assert "user_id" not in scanned_columns(plan)
