@@ -21,11 +21,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfweld.operators.components import connected_components, edges_through
 from shelfweld.operators.ordering import rank_within, with_running_total
+from shelfweld.operators.sizing import shuffle_partitions
 from shelfweld.operators.skew import lookup_join, without_keys
 from shelfweld.operators.updates import flag_members, union_all
 from shelfweld.session import ship_with_tasks
@@ -45,14 +46,14 @@ def allocate(bids: DataFrame, seats: DataFrame) -> DataFrame:
     """``bidder, seat, score`` for every bidder that gets a seat.
 
     ``bids`` has ``bidder, pool, turn, score``, where ``turn`` is a number or a struct of numbers. ``seats`` has
-    ``pool, seat`` and is read more than once. Bidders, pools and seats are bigint. A seat is in one pool only,
-    and a bidder bids on a pool at most once.
+    ``pool, seat``. Bidders, pools and seats are bigint. A seat is in one pool only, and a bidder bids on a pool
+    at most once.
     """
-    bids = materialize(bids.select(*_BID))
-    seats = lookup_join(seats.select("pool", "seat"), bids, ["pool"], "semi")
+    bids, seats = materialize_all(bids.select(*_BID), seats.select("pool", "seat"))
     if bids.count() <= MAX_BIDS_PER_TASK:
-        return _solve(_with_offers(bids, seats).withColumn("task", F.lit(0)))
+        return _settle_few(bids, seats)
 
+    seats = lookup_join(seats, bids, ["pool"], "semi")
     components = connected_components(edges_through(bids, "bidder", "pool")).withColumnRenamed("node", "pool")
     bids, seats = materialize_all(lookup_join(bids, components, ["pool"], "left"), seats)
     settled = []
@@ -68,6 +69,22 @@ def allocate(bids: DataFrame, seats: DataFrame) -> DataFrame:
     return union_all(*settled)
 
 
+def _settle_few(bids: DataFrame, seats: DataFrame) -> DataFrame:
+    """The wins of no more bids than fit a task, which bounds each window over them and spares the component search.
+
+    Pools whose bidders bid nowhere else are dealt out over many tasks, and the contested ones share one.
+    """
+    in_pool = Window.partitionBy("pool")
+    dealt_out = F.pmod(F.xxhash64("pool"), shuffle_partitions(bids))
+    ranked = bids.withColumn("is_sure", F.count("*").over(Window.partitionBy("bidder")) == 1).withColumns(
+        {
+            "rank": F.dense_rank().over(in_pool.orderBy("turn")).cast("long"),
+            "task": F.when(F.bool_and("is_sure").over(in_pool), dealt_out).otherwise(-1),
+        }
+    )
+    return _solve(ranked.join(rank_within(seats, ["pool"], ["seat"], "rank"), ["pool", "rank"], "left"))
+
+
 def _settle_what_fits(bids: DataFrame, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The wins of all final offers and of as many turns of each component as fit a task, and the bids left over."""
     undecided = _with_sureness(bids).where("NOT is_sure")

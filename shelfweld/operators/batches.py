@@ -58,16 +58,26 @@ def place_bids(editions: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFr
     )
 
 
-def unclaimed_books(books: DataFrame, claimed: DataFrame, bids: DataFrame) -> DataFrame:
-    """The rows of ``books`` whose ``l1_id`` is not ``claimed``: at least those of the groups that ``bids`` name.
+def books_by_span(books: DataFrame, bids: DataFrame, first: int, length: int) -> DataFrame:
+    """The rows of ``books`` that each span of ``length`` batches bids for, from batch ``first`` on.
 
-    Once the claims are too many to broadcast, both tables are narrowed to those groups first. What is shuffled
-    for some batches then depends on their bids, and not on how far the run has come.
+    A ``span`` is named after its first batch, and ``bid_before`` tells whether an earlier batch bids for the book
+    too. The result is stored in span order, so one span can be read without the rest.
+    """
+    spans = bids.selectExpr("pool AS l1_group", f"turn - pmod(turn - {first:d}, {length:d}) AS span").distinct()
+    # A window holds no more than one row for each span.
+    bid_before = F.col("span") > F.min("span").over(Window.partitionBy("l1_group"))
+    spans = materialize(spans.withColumn("bid_before", bid_before).where(F.col("span") >= first))
+    return materialize(pair_join(books, spans, ["l1_group"]).orderBy("span", "l1_id"))
+
+
+def unclaimed_books(books: DataFrame, claimed: DataFrame) -> DataFrame:
+    """The rows of one span of ``books_by_span`` whose ``l1_id`` is not ``claimed``.
+
+    Once the claims are too many to broadcast, they are first narrowed to the books that were bid for before.
     """
     if not is_broadcast(claimed):
-        groups = materialize(bids.selectExpr("pool AS l1_group").distinct())
-        books = materialize(lookup_join(books, groups, ["l1_group"], "semi"))
-        claimed = claimed.join(books, "l1_id", "semi")
+        claimed = claimed.join(materialize(books.where("bid_before").select("l1_id")), "l1_id", "semi")
     return books.join(claimed, "l1_id", "anti")
 
 
@@ -75,7 +85,7 @@ def claim_books(editions: DataFrame, bids: DataFrame, free_books: DataFrame) ->
     """Settle any number of consecutive batches at once: ``l2_id, batch_no, l1_id, sim``, null for a miss.
 
     ``editions`` and ``bids`` are what ``place_bids`` gave for these batches, and ``free_books`` has the
-    ``l1_id, l1_group`` of the books that no earlier batch has claimed.
+    ``l1_id, l1_group`` of the books that they bid for and no earlier batch has claimed.
     """
     won = allocate(bids, free_books.selectExpr("l1_group AS pool", "l1_id AS seat"))
     return editions.join(won, "bidder", "left").selectExpr("l2_id", "batch_no", "seat AS l1_id", "score AS sim")

@@ -21,7 +21,7 @@ from shelfweld.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 # Batches define the result, commits define what a stop can lose. A commit costs some Spark jobs and a scan of the
-# books and claims, so by default a long run makes larger commits and not more of them.
+# claims, so by default a long run makes larger commits and not more of them.
 BATCHES_PER_COMMIT = 8
 MAX_COMMITS = 10
 
@@ -60,12 +60,15 @@ class BatchRun:
             return
         n_batches = max(1, math.ceil(record.n_editions / self.batch_size))
         batches_per_commit = batches_per_commit or max(BATCHES_PER_COMMIT, math.ceil(n_batches / MAX_COMMITS))
-        for first in range(self._stored("batch_no") + 1, n_batches + 1, batches_per_commit):
-            last = min(first + batches_per_commit - 1, n_batches)
-            with scratch_scope():
-                parts = self._link_batches(state, first, last, record.n_editions)
-                self.progress.commit(_FINAL if last == n_batches else "batches", **parts)
-            log.info("Linked %d of %d batches", last, n_batches)
+        start = self._stored("batch_no") + 1
+        with scratch_scope():
+            state["books"] = batches.books_by_span(state["books"], state["bids"], start, batches_per_commit)
+            for first in range(start, n_batches + 1, batches_per_commit):
+                last = min(first + batches_per_commit - 1, n_batches)
+                with scratch_scope():
+                    parts = self._link_batches(state, first, last, record.n_editions)
+                    self.progress.commit(_FINAL if last == n_batches else "batches", **parts)
+                log.info("Linked %d of %d batches", last, n_batches)
 
     def matches(self) -> DataFrame:
         return self.progress.read("matches")
@@ -96,9 +99,9 @@ class BatchRun:
     ) -> dict[str, DataFrame]:
         editions = state["editions"].where(F.col("batch_no").between(first, last))
         bids = state["bids"].where(F.col("turn").between(first, last))
-        free_books = state["books"]
+        free_books = state["books"].where(F.col("span") == first)
         if first > 1:
-            free_books = batches.unclaimed_books(free_books, self.progress.read("claimed"), bids)
+            free_books = batches.unclaimed_books(free_books, self.progress.read("claimed"))
         matches = materialize(batches.claim_books(editions, bids, free_books))
         status = batches.batch_progress(matches, self.batch_size, n_editions, self._stored("total_matched"))
         return {

@@ -3,11 +3,11 @@ from collections import Counter
 
 import pytest
 
-from shelfweld.operators import batches
+from shelfweld.operators import allocation, batches
 from shelfweld.plans.batch_linking import BATCHES_PER_COMMIT, link_in_batches, link_next_batch, link_run_status
 from shelfweld.sources.warehouse import Warehouse
 from tests.brute_force import linked_in_batches
-from tests.support import bag, read_rows, stopped_at
+from tests.support import bag, read_rows, stopped_at, write_tables
 
 
 def expected_run(folder, batch_size):
@@ -55,6 +55,35 @@ def test_claims_too_many_to_broadcast_give_the_same_run(spark, odd_data, tmp_pat
     assert bag(linked) == Counter(expected_run(odd_data, 4))
 
 
+@pytest.mark.parametrize("few_claims", [True, False])
+def test_a_commit_gets_only_the_free_books_that_it_bids_for(spark, tmp_path, monkeypatch, few_claims):
+    books = [(at, True, title, None, "['Ann']", None, None, None) for at, title in enumerate("AAABCD")]
+    editions = [(at, None, title, "Ann") for at, title in enumerate("ABCaaab")]
+    folder, output = write_tables(tmp_path, l1_books=books, l2_books=editions), tmp_path / "output"
+    offered = []
+
+    def allocate(bids, seats):
+        offered.append(sorted(row.seat for row in seats.collect()))
+        return allocation.allocate(bids, seats)
+
+    monkeypatch.setattr(batches, "allocate", allocate)
+    monkeypatch.setattr(batches, "is_broadcast", lambda claimed: few_claims)
+    with stopped_at("link_progress", after_marking=True):
+        link_run_status(spark, folder, output, batch_size=1, batches_per_commit=2)
+    status = link_run_status(spark, folder, output, batch_size=1, batches_per_commit=3)
+    assert bag(status) == expected_status(expected_run(folder, 1))
+    assert offered == [[0, 1, 2, 3], [1, 2, 4], []]
+
+
+def test_bids_that_do_not_compete_are_spread_over_tasks(spark, monkeypatch):
+    solve, tasks = allocation._solve, []
+    monkeypatch.setattr(allocation, "_solve", lambda offers: tasks.append(bag(offers.select("task"))) or solve(offers))
+    bids = spark.range(400).selectExpr("id AS bidder", "id % 200 AS pool", "id AS turn", "1D AS score")
+    won = allocation.allocate(bids, spark.range(200).selectExpr("id AS pool", "id AS seat"))
+    assert bag(won) == Counter((bidder, bidder, 1.0) for bidder in range(200))
+    assert max(tasks[0].values()) < 100
+
+
 def test_by_default_progress_is_stored_as_the_run_goes(spark, sample_data, tmp_path):
     folder, progress = str(sample_data / "sf0.1"), Warehouse(spark, tmp_path).table("link_progress")
     with stopped_at("link_progress", commit=3):
